@@ -14,6 +14,8 @@ from distillframe.models.saving import model_class
 from distillframe.session import scratch_path
 from distillframe.settings import Prompting, Sampling, Training
 
+STUDENTS = ("counts", "extractive", "network")
+
 
 @dataclass(frozen=True)
 class Paths:
@@ -22,7 +24,8 @@ class Paths:
     `corpus` and `requests` are file patterns. Very many small files are better packed into a Parquet
     table with a `content` column: `corpus_table` has a `path` for the pattern to match, and
     `requests_table` a `request_id`. The train job reads `summaries`, which may also be a pattern of
-    CSV files from elsewhere.
+    CSV files from elsewhere. A network student starts from the saved `base_model` or, without one,
+    from random weights over the `vocabulary` table.
     """
 
     corpus: str = "data/raw/*.json"
@@ -30,6 +33,8 @@ class Paths:
     requests: str = "data/requests/*.json"
     requests_table: str | None = None
     summaries: str = "data/summaries"
+    base_model: str | None = None
+    vocabulary: str = "data/tokenizer_vocab.parquet"
     output_dir: str = "output"
 
     def output(self, name: str) -> str:
@@ -45,16 +50,25 @@ class Paths:
 
 @dataclass(frozen=True)
 class Config:
-    """`keep_prompt` stores the teacher's whole text as the summary; `strict` fails on any bad file."""
+    """All settings of a distillation.
+
+    `student` is one of `STUDENTS`. `keep_prompt` stores the teacher's whole text as the summary
+    instead of its answer alone. `strict` makes a job fail on a bad file instead of quarantining it.
+    """
 
     paths: Paths = Paths()
     prompting: Prompting = Prompting()
     sampling: Sampling = Sampling()
     training: Training = Training()
     teacher: TextModel = LeadSentences()
+    student: str = "counts"
     keep_prompt: bool = False
     strict: bool = False
 
+    def __post_init__(self):
+        if self.student not in STUDENTS:
+            raise ValueError(f"student must be one of {', '.join(STUDENTS)}, not {self.student!r}")
+
 
 def scratch_config(spark: SparkSession, **settings) -> Config:
     """A configuration whose outputs go to a new scratch folder, for trial runs."""

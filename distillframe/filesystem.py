@@ -3,9 +3,12 @@
 import functools
 import re
 import uuid
+from collections.abc import Sequence
+from urllib.parse import unquote
 
 import pyarrow.fs
-from pyspark.sql import SparkSession
+import pyarrow.parquet
+from pyspark.sql import DataFrame, SparkSession
 
 _URI = re.compile(r"(?P<scheme>[\w+.-]+):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
 
@@ -70,6 +73,21 @@ def open_in_task(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return filesystem, root.rstrip("/") + path
 
 
+def file_uris(stored: DataFrame) -> tuple[str, ...]:
+    """The files behind a table that was just read, in the form of `Location.uri`."""
+    return tuple(sorted(map(unquote, stored.inputFiles())))
+
+
+def read_in_task(uris: Sequence[str]) -> pyarrow.Table:
+    """The rows of some Parquet files, for a task that needs a whole small table such as a model's weights."""
+    return pyarrow.concat_tables(parquet_file(uri).read(use_threads=False) for uri in uris)
+
+
+def parquet_file(uri: str) -> pyarrow.parquet.ParquetFile:
+    filesystem, path = open_in_task(uri)
+    return pyarrow.parquet.ParquetFile(path, filesystem=filesystem)
+
+
 @functools.cache
 def _connect(scheme: str, authority: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")

@@ -36,16 +36,6 @@ class Request(NamedTuple):
 Generator = Callable[[Sequence[Request], Generation], Sequence[str]]
 
 
-@dataclass(frozen=True)
-class TrainingRun:
-    """What a training run handled, and `losses`: the `eval_loss` at each evaluated `step`."""
-
-    train_rows: int
-    test_rows: int
-    steps: int
-    losses: DataFrame
-
-
 class Model(ABC):
     """Anything that can be saved as a model: a dataclass of JSON values and DataFrames."""
 
@@ -62,6 +52,17 @@ class TextModel(Model):
         """
 
 
+@dataclass(frozen=True)
+class TrainingRun:
+    """A trained student, what its run handled, and `losses`: the `eval_loss` at each evaluated `step`."""
+
+    student: TextModel
+    train_rows: int
+    test_rows: int
+    steps: int
+    losses: DataFrame
+
+
 class ExecutorModel(TextModel):
     """A model that fits one machine. Subclasses say how to load it; every worker then runs a copy.
 

@@ -19,17 +19,17 @@ from distillframe.functions.arrays import quotient
 from distillframe.functions.tokens import tokens
 from distillframe.models.base import TrainingRun
 from distillframe.models.bigram import PAIR, BigramStudent, add_counts, count_pairs
-from distillframe.models.saving import saved
-from distillframe.operators.lookup import lookup
 from distillframe.operators.ordering import find_cut, rank_shuffled, shuffle_key, with_preceding
 from distillframe.operators.staging import materialize
 from distillframe.settings import Training
 
+_HELD_OUT = -1
+_ANY_TOKEN = ""
 _INTERVALS_PER_BLOCK = 1 << 16
 
 
-def train_bigram_student(texts: DataFrame, model_path: str, training: Training = Training()) -> TrainingRun:
-    """Split and shuffle by the hash of `text`, learn for all epochs, evaluate, and save the result."""
+def train_bigram_student(texts: DataFrame, training: Training = Training()) -> TrainingRun:
+    """Split and shuffle by the hash of `text`, learn for all epochs, and evaluate on the way."""
     # Equal texts tie in every order, so each group of copies travels as one weighted row.
     distinct = materialize(texts.groupBy("text").agg(F.count("*").alias("copies")))
     split_order, copies = shuffle_key(training.seed, "text"), F.col("copies")
@@ -38,15 +38,14 @@ def train_bigram_student(texts: DataFrame, model_path: str, training: Training =
     test = distinct.withColumn("copies", test_copies).where(copies > 0)
     train = distinct.withColumn("copies", copies - test_copies).where(copies > 0)
 
+    scheduled = _by_interval(train, training).unionByName(test.withColumn("interval", F.lit(_HELD_OUT)))
     sequence = tokens(F.col("text"), training.max_seq_length)
-    learned = materialize(count_pairs(_by_interval(train, training), sequence, "interval", copies=copies))
-    student = saved(texts.sparkSession, BigramStudent(add_counts(learned)), model_path)
-    held_out = materialize(count_pairs(test, sequence, copies=copies))
+    counts = materialize(count_pairs(scheduled, sequence, "interval", copies=copies))
 
     train_rows = cut.total - cut.before
     steps = training.epochs * training.steps_per_epoch(train_rows)
-    losses = _loss_curve(learned, held_out, student.vocabulary_size, steps, training.eval_steps)
-    return TrainingRun(train_rows, cut.before, steps, losses)
+    student = BigramStudent(add_counts(counts.where(F.col("interval") != _HELD_OUT)))
+    return TrainingRun(student, train_rows, cut.before, steps, _loss_curve(counts, steps, training.eval_steps))
 
 
 def _by_interval(train: DataFrame, training: Training) -> DataFrame:
@@ -62,25 +61,34 @@ def _by_interval(train: DataFrame, training: Training) -> DataFrame:
     return spanned.select("text", "interval", inside.alias("copies"))
 
 
-def _loss_curve(learned: DataFrame, held_out: DataFrame, vocabulary_size: int, steps: int, eval_steps: int) -> DataFrame:
-    scored = held_out.agg(F.sum("n_seen")).first()[0]
-    intervals = -(-steps // eval_steps) if scored else 0
-    span = _INTERVALS_PER_BLOCK if intervals > _INTERVALS_PER_BLOCK else None
-
-    def change(term: list[str], prior: int, sign: int) -> DataFrame:
-        """How each interval changes each term `T * ln(C + prior)`."""
-        added = learned.groupBy("interval", *term).agg(F.sum("n_seen").alias("n_seen")) if len(term) == 1 else learned
-        weights = held_out.groupBy(*term).agg(F.sum("n_seen").alias("weight"))
-        weighted = lookup(added, weights, on=term, spread_by=["interval"]).where(F.col("weight").isNotNull())
-        counted = with_preceding(weighted, "before", "sum", F.col("n_seen"), within=term, order=F.col("interval"), span=span)
-        growth = F.log1p(F.col("n_seen") / (F.col("before") + prior))
-        return counted.select("interval", (sign * F.col("weight") * growth).alias("change"))
-
-    unchanged = learned.sparkSession.range(intervals).select(F.col("id").alias("interval"), F.lit(0.0).alias("change"))
-    changes = unchanged.union(change(["context"], vocabulary_size, 1)).union(change(list(PAIR), 1, -1))
-    per_interval = materialize(changes.groupBy("interval").agg(F.sum("change").alias("change")))
-    curve = with_preceding(per_interval, "before", "sum", F.col("change"), within=[], order=F.col("interval"), span=span)
+def _loss_curve(counts: DataFrame, steps: int, eval_steps: int) -> DataFrame:
+    interval, n_seen = F.col("interval"), F.col("n_seen")
+    is_learned = interval != _HELD_OUT
+    vocabulary_size, n_scored = _sizes(counts)
+    span = _INTERVALS_PER_BLOCK if steps > eval_steps * _INTERVALS_PER_BLOCK else None
+
+    # The held-out counts come first in each term's order, so a running sum hands T to its other rows.
+    context_totals = add_counts(counts.withColumn("token", F.lit(_ANY_TOKEN)), "interval")
+    so_far = {"held_out": F.when(~is_learned, n_seen), "learned": F.when(is_learned, n_seen)}
+    terms = with_preceding(counts.unionByName(context_totals), "sum", so_far, within=PAIR, order=interval, span=span)
+    growth = F.when(F.col("token") == _ANY_TOKEN, F.log1p(n_seen / (F.col("learned") + vocabulary_size))).otherwise(
+        -F.log1p(n_seen / (F.col("learned") + 1))
+    )
+    changes = terms.where(is_learned).groupBy("interval").agg(F.sum(F.col("held_out") * growth).alias("change"))
+
+    curve = with_preceding(changes, "sum", {"earlier": F.col("change")}, within=[], order=interval, span=span)
+    mean_change = F.try_divide(F.col("earlier") + F.col("change"), F.lit(n_scored))
     return curve.select(
-        F.least((F.col("interval") + 1) * eval_steps, F.lit(steps)).alias("step"),
-        (math.log(vocabulary_size) + (F.col("before") + F.col("change")) / scored).alias("eval_loss"),
+        F.least((interval + 1) * eval_steps, F.lit(steps)).alias("step"),
+        (math.log(vocabulary_size) + mean_change).alias("eval_loss"),
     )
+
+
+def _sizes(counts: DataFrame) -> tuple[int, int]:
+    """V, the number of distinct train tokens plus one, and N, the number of held-out pairs."""
+    is_learned = F.col("interval") != _HELD_OUT
+    both_ends = counts.withColumn("end", F.explode(F.array(*PAIR)))
+    known, held_out_ends = both_ends.agg(
+        F.count_distinct(F.when(is_learned, F.col("end"))), F.zeroifnull(F.sum(F.when(~is_learned, F.col("n_seen"))))
+    ).first()
+    return known + 1, held_out_ends // 2

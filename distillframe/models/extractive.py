@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from distillframe.functions.arrays import quotient
 from distillframe.functions.summary_format import EXPECTED_LINES, MAX_LINE_LENGTH
 from distillframe.functions.text import overlap, sentences, words
-from distillframe.models.base import Generation, TextModel
+from distillframe.models.base import Generation, TextModel, TrainingRun
 from distillframe.operators.lookup import lookup
-from distillframe.operators.staging import compute_once
+from distillframe.operators.split import train_and_test
+from distillframe.operators.staging import compute_once, materialize
+from distillframe.settings import Training
 
 # A cue starts out with this many neutral observations, so that rare ones carry little weight.
 _NEUTRAL_OBSERVATIONS = 10
@@ -74,10 +76,29 @@ class ExtractiveStudent(TextModel):
         best = scored.withColumn("rank", rank).where(F.col("rank") <= count)
         return best.groupBy(key, "n_sentences").agg(F.sort_array(F.collect_list(F.col("index") + 1)).alias("picked"))
 
+    def _with_picked_sentences(self, documents: DataFrame, key: str) -> DataFrame:
+        chosen = F.filter(sentences(F.col("document")), lambda _, index: F.array_contains("picked", index + 1))
+        return documents.join(self.pick(documents, key).drop("n_sentences"), key).withColumn("picked", chosen)
+
+    def overlaps(self, pairs: DataFrame, key: str) -> DataFrame:
+        """`key` and the `overlap` of the picked sentences' words with those of the teacher's summary."""
+        texts = F.array_join("picked", " "), F.col("summary")
+        score = overlap(*(F.array_distinct(words(text)) for text in texts))
+        return self._with_picked_sentences(pairs, key).select(key, score.alias("overlap"))
+
     def complete(self, prompts: DataFrame, key: str, generation: Generation) -> DataFrame:
         """Answer with the picked sentences as dash bullets, cut to the line length that the prompt asks for."""
-        picks = self.pick(prompts.where(F.col("prompt").isNotNull()), key).select(key, "picked")
-        chosen = F.filter(sentences(F.col("document")), lambda _, index: F.array_contains("picked", index + 1))
-        bullets = F.transform(chosen, lambda text: F.rtrim(F.left(F.concat(F.lit("- "), text), F.lit(MAX_LINE_LENGTH))))
-        results = {"generated_text": F.concat("prompt", F.array_join(bullets, "\n")), "error": F.lit(None).cast("string")}
-        return prompts.join(picks, key, "left").withColumns(results).drop("picked")
+        bullets = F.transform("picked", lambda text: F.rtrim(F.concat(F.lit("- "), text).substr(1, MAX_LINE_LENGTH)))
+        generated = F.concat("prompt", F.array_join(bullets, "\n"))
+        answered = self._with_picked_sentences(prompts, key).withColumn("generated_text", generated)
+        return answered.withColumn("error", F.lit(None).cast("string")).drop("picked")
+
+
+def train_extractive_student(pairs: DataFrame, key: str, training: Training = Training()) -> TrainingRun:
+    """Fit on the train split, which takes one step. The loss is one minus the mean held-out overlap."""
+    train, test = train_and_test(pairs, key, training)
+    student = ExtractiveStudent(materialize(ExtractiveStudent.fit(train).weights))
+    loss = (1 - F.avg("overlap")).alias("eval_loss")
+    losses = student.overlaps(test, key).agg(F.lit(1).cast("bigint").alias("step"), loss)
+    total = pairs.count()
+    return TrainingRun(student, total - training.test_rows(total), training.test_rows(total), 1, losses)

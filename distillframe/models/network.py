@@ -1,0 +1,148 @@
+"""The arithmetic of a small neural language model, as it runs inside one task.
+
+The next token is a mixture of a softmax over the vocabulary and a pointer into the prompt
+(Merity et al., 2017), so even a tiny network can quote the document that it summarizes. The state
+is one hidden layer over the last few tokens (Bengio et al., 2003). The vocabulary is laid out as a
+square and predicted row first, then column (Goodman, 2001), which keeps training cheap on a CPU.
+"""
+
+import math
+from types import SimpleNamespace
+
+import numpy as np
+
+from distillframe.settings import Sampling
+
+_WINDOW = 3
+_EMBEDDING = 24
+_LINES = 8
+_DISTANCES = 16
+_ONE_HOT = np.eye(_LINES + _DISTANCES, dtype=np.float32)
+
+
+def _softmax(scores: np.ndarray) -> np.ndarray:
+    weights = np.exp(scores - scores.max(axis=-1, keepdims=True))
+    return weights / weights.sum(axis=-1, keepdims=True)
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
+    """`table[rows] += amounts`, with a row that is named several times getting all its amounts."""
+    width = table.shape[1]
+    np.add.at(table.ravel(), (rows[..., None] * width + np.arange(width)).ravel(), amounts.ravel())
+
+
+class Network:
+    """Tokens are numbers below `size`. All parameters are views of the one vector `weights`."""
+
+    def __init__(self, size: int, hidden: int, turn_marker: int, line_feed: int, seed: int = 0):
+        self._size, self._side = size, math.isqrt(size - 1) + 1
+        self._turn_marker, self._line_feed = turn_marker, line_feed
+        self._shapes = {
+            "embedding": (size, _EMBEDDING),
+            "window": (_WINDOW * _EMBEDDING, hidden),
+            "layout": (_LINES + _DISTANCES, hidden),
+            "row": (hidden, self._side),
+            "column": (hidden, self._side),
+            "cell": (self._side, self._side),
+            "query": (hidden, hidden),
+            "key": (_EMBEDDING, hidden),
+            "gate": (hidden,),
+        }
+        count = sum(map(math.prod, self._shapes.values()))
+        self.weights = np.random.default_rng(seed).standard_normal(count, np.float32) * np.float32(0.1)
+        self._parameters = self._views(self.weights)
+
+    def _views(self, vector: np.ndarray) -> SimpleNamespace:
+        pieces = np.split(vector, np.cumsum([math.prod(shape) for shape in self._shapes.values()]))
+        return SimpleNamespace(**{name: piece.reshape(shape) for (name, shape), piece in zip(self._shapes.items(), pieces)})
+
+    def _read(self, tokens: np.ndarray, start: int = 0) -> tuple[np.ndarray, ...]:
+        """The state after each token from `start` on, with the windows, inputs and layouts behind it.
+
+        A layout is the line of the model's turn (0 in the user's) and the distance into that line,
+        from which the network learns to end its lines and its answer on time.
+        """
+        own, places = self._parameters, np.arange(start, len(tokens))
+        markers = np.append(-1, np.flatnonzero(tokens == self._turn_marker))
+        breaks = np.append(-1, np.flatnonzero(tokens == self._line_feed))
+        turns, lines = markers.searchsorted(places, "right") - 1, breaks.searchsorted(places, "right") - 1
+        line = np.minimum(lines - breaks.searchsorted(markers[turns]) + 2, _LINES - 1) * (1 - turns % 2)
+        distance = np.minimum((places - breaks[lines] + 1) // 2, _DISTANCES - 1) * (1 - turns % 2)
+        layouts = np.column_stack([line, _LINES + distance])
+        windows = tokens[np.maximum(places[:, None] - np.arange(_WINDOW), 0)]
+        inputs = own.embedding[windows].reshape(len(places), -1)
+        return np.tanh(inputs @ own.window + own.layout[line] + own.layout[_LINES + distance]), windows, inputs, layouts
+
+    def loss(self, tokens: np.ndarray, gradient: np.ndarray | None = None) -> float:
+        """The summed -ln p of every token but the first. Its derivative is added to `gradient` if given."""
+        own, targets, places = self._parameters, tokens[1:], np.arange(len(tokens) - 1)
+        states, windows, inputs, layouts = self._read(tokens[:-1])
+        rows, columns = np.divmod(targets, self._side)
+        by_row, by_column = _softmax(states @ own.row), _softmax(states @ own.column + own.cell[rows])
+        likelihood = by_row[places, rows] * by_column[places, columns] + 1e-30
+
+        # A place in the model's turn may point back into the user's. Pointing to itself uses the vocabulary.
+        answer = np.flatnonzero(layouts[:, 0])
+        itself = np.arange(len(answer)), answer
+        queries, keys = states[answer] @ own.query, states + own.embedding[targets] @ own.key
+        scores = np.where((places < answer[:, None]) & (layouts[:, 0] == 0), queries @ keys.T, -np.inf)
+        scores[itself] = states[answer] @ own.gate
+        attention = _softmax(scores)
+        shares = attention * (targets == targets[answer, None])
+        shares[itself] = shares[itself] * likelihood[answer] + 1e-30
+        likelihood[answer] = shares.sum(axis=1)
+
+        if gradient is not None:
+            into, credit = self._views(gradient), shares / likelihood[answer, None]
+            for error, wanted in (by_row, rows), (by_column, columns):
+                error[places, wanted] -= 1
+                error[answer] *= credit[itself][:, None]
+            d_scores = attention - credit
+            d_gate, d_scores[itself] = d_scores[itself], 0
+            d_queries, d_keys = d_scores @ keys, d_scores.T @ queries
+            d_states = by_row @ own.row.T + by_column @ own.column.T + d_keys
+            d_states[answer] += d_queries @ own.query.T + np.outer(d_gate, own.gate)
+            d_hidden = d_states * (1 - states**2)
+            into.row += states.T @ by_row
+            into.column += states.T @ by_column
+            into.query += states[answer].T @ d_queries
+            into.key += own.embedding[targets].T @ d_keys
+            into.gate += d_gate @ states[answer]
+            into.window += inputs.T @ d_hidden
+            _add_rows(into.cell, rows, by_column)
+            into.layout += _ONE_HOT[layouts[:, 0]].T @ d_hidden + _ONE_HOT[layouts[:, 1]].T @ d_hidden
+            _add_rows(into.embedding, windows, d_hidden @ own.window.T)
+            _add_rows(into.embedding, targets, d_keys @ own.key.T)
+        return -float(np.log(likelihood).sum())
+
+    def continuation(self, prompt: np.ndarray, room: int, stops: set[int], sampling: Sampling, seed: int) -> np.ndarray:
+        """At most `room` tokens drawn after the prompt, ending before the first of `stops`."""
+        own, random = self._parameters, np.random.default_rng(seed % 2**64)
+        (states, *_, layouts), tokens = self._read(prompt), np.append(prompt, np.zeros(room, int))
+        sources = np.flatnonzero(layouts[:-1, 0] == 0)
+        quoted, by_cell = prompt[sources + 1], _softmax(own.cell)
+        keys = np.vstack([own.gate, (states[sources] + own.embedding[quoted] @ own.key) @ own.query.T])
+        for length in range(len(prompt), len(tokens)):
+            state = states[-1]
+            by_column = _softmax(state @ own.column)
+            by_row = _softmax(state @ own.row) / (by_cell @ by_column)
+            probabilities = (by_cell * by_column * by_row[:, None]).ravel()[: self._size]
+            if layouts[-1, 0]:
+                attention = _softmax(keys @ state)
+                probabilities *= attention[0]
+                np.add.at(probabilities, quoted, attention[1:])
+            tokens[length] = token = choose(probabilities, sampling, random.random())
+            if token in stops:
+                return tokens[len(prompt) : length]
+            states, *_, layouts = self._read(tokens[: length + 1], start=length)
+        return tokens[len(prompt) :]
+
+
+def choose(probabilities: np.ndarray, sampling: Sampling, uniform: float) -> int:
+    """The token that a uniform number picks after temperature, top-k and top-p."""
+    k = min(sampling.top_k if sampling.do_sample else 1, len(probabilities))
+    top = np.flatnonzero(probabilities >= np.partition(probabilities, -k)[-k])
+    top = top[np.argsort(-probabilities[top], kind="stable")[:k]]
+    mass = np.cumsum((probabilities[top].astype(float) / probabilities[top[0]]) ** (1 / sampling.temperature))
+    kept_mass = mass[np.searchsorted(mass, sampling.top_p * mass[-1])]
+    return int(top[np.searchsorted(mass, uniform * kept_mass)])

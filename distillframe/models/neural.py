@@ -1,0 +1,94 @@
+"""A neural teacher or student that Spark trains and runs with NumPy alone.
+
+It has a few hundred thousand parameters, so its summaries are rough; see `pretrained` for running a
+large model. Its weights are a table that workers read from shared storage, never a broadcast.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from distillframe.filesystem import file_uris, read_in_task
+from distillframe.models.base import ExecutorModel, Generation, Generator, Request, TextModel
+from distillframe.models.network import Network
+from distillframe.operators.staging import materialize
+from distillframe.operators.subwords import END_ID, END_OF_TURN_ID, LAST_SPECIAL_ID, START_OF_TURN_ID, PieceTrie
+
+WEIGHTS = "weights"
+
+
+@dataclass(frozen=True)
+class NeuralModel(TextModel):
+    """A `vocabulary` and the `tensors` of a network with `hidden` units, both as stored tables.
+
+    A tensor is a vector, kept as rows of `name`, `block` and `values`. An untrained model has none.
+    """
+
+    vocabulary: DataFrame
+    hidden: int
+    tensors: DataFrame | None = None
+
+    @classmethod
+    def untrained(cls, vocabulary: DataFrame, hidden: int = 64) -> "NeuralModel":
+        return cls(materialize(vocabulary.select("token_id", "piece")), hidden)
+
+    @property
+    def files(self) -> "NetworkFiles":
+        tensor_files = () if self.tensors is None else file_uris(self.tensors)
+        return NetworkFiles(file_uris(self.vocabulary), self.hidden, tensor_files)
+
+    def complete(self, prompts: DataFrame, key: str, generation: Generation) -> DataFrame:
+        return self.files.complete(prompts, key, generation)
+
+
+@dataclass(frozen=True)
+class NetworkFiles(ExecutorModel):
+    """All that a worker needs in order to load a `NeuralModel`."""
+
+    vocabulary: tuple[str, ...]
+    hidden: int
+    tensors: tuple[str, ...]
+
+    def load(self) -> Generator:
+        return LoadedNetwork(self).generator()
+
+
+class LoadedNetwork:
+    """A network in a worker's memory. Its tokens are the places of the vocabulary's ids in sorted order."""
+
+    def __init__(self, files: NetworkFiles, seed: int = 0):
+        vocabulary = read_in_task(files.vocabulary).to_pydict()
+        self._pieces = dict(zip(vocabulary["token_id"], vocabulary["piece"]))
+        self._ids = np.array(sorted({*self._pieces, *range(LAST_SPECIAL_ID + 1)}))
+        self._tensors = read_in_task(files.tensors).sort_by("block") if files.tensors else None
+        line_feed = next((self.tokens(token_id) for token_id, piece in self._pieces.items() if piece == "\n"), -1)
+        self.network = Network(len(self._ids), files.hidden, self.tokens(START_OF_TURN_ID), line_feed, seed)
+        if files.tensors:
+            self.network.weights[:] = self.tensor(WEIGHTS)
+
+    def tokens(self, ids: pa.Array | np.ndarray | int) -> np.ndarray:
+        return np.searchsorted(self._ids, ids)
+
+    def tensor(self, name: str) -> np.ndarray:
+        """A stored vector with one value per weight; zeros if there is none of that name."""
+        blocks = [] if self._tensors is None else self._tensors.filter(pc.field("name") == name)["values"]
+        return pc.list_flatten(blocks).to_numpy().copy() if len(blocks) else np.zeros_like(self.network.weights)
+
+    def generator(self) -> Generator:
+        trie = PieceTrie({piece: token_id for token_id, piece in self._pieces.items()})
+        stops = {int(self.tokens(END_ID)), int(self.tokens(END_OF_TURN_ID))}
+
+        def answer(request: Request, prompt_ids: pa.ListScalar, generation: Generation) -> str:
+            prompt, room = self.tokens(prompt_ids.values), max(generation.max_length - len(prompt_ids), 0)
+            ids = self._ids[self.network.continuation(prompt, room, stops, generation.sampling, request.seed)]
+            return "".join(self._pieces[token_id] for token_id in ids if not 0 <= token_id <= LAST_SPECIAL_ID)
+
+        def generate(requests: Sequence[Request], generation: Generation) -> list[str]:
+            encoded = trie.encode(pa.array([request.prompt for request in requests]))
+            return [request.prompt + answer(request, ids, generation) for request, ids in zip(requests, encoded)]
+
+        return generate

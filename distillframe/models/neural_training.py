@@ -1,0 +1,171 @@
+"""Data-parallel gradient training by periodic averaging (local SGD; McMahan et al., 2017).
+
+Between two evaluations each worker starts from the last checkpoint and runs Adam over its own share
+of every step. Spark then averages the workers' weights and optimizer state, block by block, into
+the next checkpoint. A task depends on stored files alone, so a lost one is simply run again.
+"""
+
+import dataclasses
+import logging
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from distillframe.functions.arrays import quotient
+from distillframe.models.base import TrainingRun
+from distillframe.models.neural import WEIGHTS, LoadedNetwork, NetworkFiles, NeuralModel
+from distillframe.operators.ordering import rank_shuffled
+from distillframe.operators.split import train_and_test
+from distillframe.operators.staging import materialize
+from distillframe.operators.subwords import encode, truncate
+from distillframe.session import ship_package
+from distillframe.settings import Training
+
+logger = logging.getLogger(__name__)
+
+# Adam's usual constants, and the length to which a step's gradient is clipped.
+_MOMENTUM_DECAY = 0.9
+_VARIANCE_DECAY = 0.999
+_EPSILON = 1e-8
+_MAX_GRADIENT_NORM = 1.0
+
+_MIN_STEPS_PER_EPOCH = 200
+_VALUES_PER_BLOCK = 1 << 14
+_LOSS = "loss"
+_LOG_SCHEMA = pa.schema({"step": pa.int64(), **dict.fromkeys(("epoch", "loss", "learning_rate", "eval_loss"), pa.float64())})
+
+
+def train_network(model: NeuralModel, texts: DataFrame, key: str, training: Training = Training()) -> TrainingRun:
+    """Train a new or pretrained network on `text`.
+
+    Besides `step` and `eval_loss`, the run's losses have the `epoch`, and the training `loss` and
+    `learning_rate` at every logging step.
+    """
+    spark = texts.sparkSession
+    ship_package(spark)
+    encoded = truncate(encode(texts.select(key, "text"), key, "text", model.vocabulary), training.max_seq_length)
+    examples = materialize(encoded.select(key, "input_ids"))
+    train, test = train_and_test(examples, key, training)
+    ranked, train_rows = rank_shuffled(train, key, training.seed, training.epochs)
+    test_rows = examples.count() - train_rows
+
+    affordable = max(1, training.steps_per_epoch(train_rows) // _MIN_STEPS_PER_EPOCH)
+    workers = training.workers or min(spark.sparkContext.defaultParallelism, affordable)
+    steps_per_epoch = -(-training.steps_per_epoch(train_rows) // workers)
+    steps = training.epochs * steps_per_epoch
+    schedule = materialize(_deal_out(ranked, workers, steps_per_epoch, training), "interval")
+
+    log = defaultdict(dict)
+    for interval, first_step in enumerate(range(0, steps, training.eval_steps)):
+        shares = schedule.where(F.col("interval") == interval).repartitionById(workers, "worker")
+        model = _next_checkpoint(model, shares.sortWithinPartitions("step", "rank"), steps, training)
+        for _, step, (loss,) in model.tensors.where(F.col("name") == _LOSS).collect():
+            log[step] |= {"loss": loss, "learning_rate": training.learning_rate_at(step, steps)}
+        step = min(first_step + training.eval_steps, steps)
+        log[step]["eval_loss"] = held_out_loss(model, test) if test_rows else None
+        logger.info("Step %d of %d: %s", step, steps, log[step])
+
+    lines = [{"step": step, "epoch": step / steps_per_epoch, **line} for step, line in sorted(log.items())]
+    if steps:
+        model = dataclasses.replace(model, tensors=model.tensors.where(F.col("name") == WEIGHTS))
+    return TrainingRun(model, train_rows, test_rows, steps, spark.createDataFrame(pa.Table.from_pylist(lines, _LOG_SCHEMA)))
+
+
+def held_out_loss(model: NeuralModel, examples: DataFrame) -> float:
+    """The mean loss per token of `input_ids`, in nats."""
+    sums = examples.select("input_ids").mapInArrow(partial(_sum_losses, model.files), "loss double, tokens bigint")
+    return sums.agg(F.sum("loss") / F.sum("tokens")).first()[0]
+
+
+def _sum_losses(files: NetworkFiles, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    loaded = LoadedNetwork(files)
+    for batch in batches:
+        examples = [loaded.tokens(ids.values) for ids in batch["input_ids"]]
+        loss = sum(map(loaded.network.loss, examples))
+        yield pa.record_batch({"loss": [loss], "tokens": [sum(len(tokens) - 1 for tokens in examples)]})
+
+
+def _deal_out(ranked: DataFrame, workers: int, steps_per_epoch: int, training: Training) -> DataFrame:
+    """Give the shuffled batches to the workers in turn; one batch for each worker makes a step."""
+    batch = quotient(F.col("rank"), training.examples_per_step)
+    earlier_steps = F.col("epoch").cast("bigint") * steps_per_epoch + quotient(batch, workers)
+    return ranked.select(
+        quotient(earlier_steps, training.eval_steps).alias("interval"),
+        (batch % workers).cast("int").alias("worker"),
+        (earlier_steps + 1).alias("step"),
+        "rank",
+        "input_ids",
+    )
+
+
+def _next_checkpoint(model: NeuralModel, shares: DataFrame, steps: int, training: Training) -> NeuralModel:
+    tensor_schema = "name string, block bigint, values array<float>"
+    learn = partial(_learn_share, model.files, steps, training)
+    results = shares.mapInArrow(learn, f"{tensor_schema}, worker int, tokens bigint")
+    averaged = results.groupBy("name", "block").applyInArrow(_weighted_mean, tensor_schema)
+    return dataclasses.replace(model, tensors=materialize(averaged))
+
+
+def _learn_share(
+    files: NetworkFiles, steps: int, training: Training, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One worker's steps. Yields its tensors and logged losses, each with the tokens that went into it."""
+    loaded = LoadedNetwork(files, training.seed)
+    network, momentum, variance = loaded.network, loaded.tensor("momentum"), loaded.tensor("variance")
+    rows = (
+        row
+        for batch in batches
+        for row in zip(batch["worker"].to_pylist(), batch["step"].to_pylist(), batch["input_ids"])
+    )
+    logged = defaultdict(lambda: np.zeros(2))
+    for (worker, step), members in groupby(rows, itemgetter(0, 1)):
+        examples = [loaded.tokens(ids.values) for _, _, ids in members]
+        gradient, tokens = np.zeros_like(network.weights), sum(len(example) - 1 for example in examples)
+        loss = sum(network.loss(example, gradient) for example in examples)
+        logged[_logging_step(step, steps, training)] += loss, tokens
+
+        gradient /= max(tokens, np.linalg.norm(gradient) / _MAX_GRADIENT_NORM)
+        momentum += (1 - _MOMENTUM_DECAY) * (gradient - momentum)
+        variance += (1 - _VARIANCE_DECAY) * (gradient**2 - variance)
+        # The momentum of a token that never comes would decay into denormal numbers, which are slow.
+        momentum *= np.abs(momentum) > _EPSILON**2
+        correction = (1 - _VARIANCE_DECAY**step) ** 0.5 / (1 - _MOMENTUM_DECAY**step)
+        network.weights -= training.learning_rate_at(step, steps) * correction * momentum / (np.sqrt(variance) + _EPSILON)
+
+    if logged:
+        all_tokens = sum(tokens for _, tokens in logged.values())
+        for name, vector in {WEIGHTS: network.weights, "momentum": momentum, "variance": variance}.items():
+            blocks = np.split(vector, range(_VALUES_PER_BLOCK, len(vector), _VALUES_PER_BLOCK))
+            yield from (_result(name, block, values, worker, all_tokens) for block, values in enumerate(blocks))
+        yield from (_result(_LOSS, step, [loss / tokens], worker, tokens) for step, (loss, tokens) in logged.items())
+
+
+def _logging_step(step: int, steps: int, training: Training) -> int:
+    """The first step from this one on at which the run logs, evaluates or ends."""
+    return min(steps, *(-(-step // every) * every for every in (training.logging_steps, training.eval_steps)))
+
+
+def _result(name: str, block: int, values, worker: int, tokens: float) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "name": [name],
+            "block": [block],
+            "values": pa.array([values], pa.list_(pa.float32())),
+            "worker": pa.array([worker], pa.int32()),
+            "tokens": [int(tokens)],
+        }
+    )
+
+
+def _weighted_mean(copies: pa.Table) -> pa.Table:
+    """The mean of one block over the workers, added in a fixed order so that runs repeat exactly."""
+    ordered = copies.sort_by("worker")
+    mean = np.average(np.stack(ordered["values"].to_numpy()), axis=0, weights=ordered["tokens"].to_numpy())
+    return ordered.select(["name", "block"]).slice(0, 1).append_column("values", pa.array([mean.astype(np.float32)]))

@@ -2,6 +2,7 @@
 
 import dataclasses
 import importlib
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructType
 from distillframe.models.base import Model
 from distillframe.sources.store import Output
 
+SomeModel = TypeVar("SomeModel", bound=Model)
+
 
 def model_class(name: str) -> type[Model]:
     """The model class with a dotted name such as `distillframe.models.lead.LeadSentences`."""
@@ -33,17 +36,20 @@ def save_model(spark: SparkSession, model: Model, path: str, **notes) -> None:
             table.write.parquet(f"{folder}/{name}")
 
 
-def load_model(spark: SparkSession, path: str) -> Model:
-    """The model last saved at `path`. Raises `FileNotFoundError` if there is none."""
+def load_model(spark: SparkSession, path: str, kind: type[SomeModel] = Model) -> SomeModel:
+    """The model last saved at `path`, which must be a `kind`. Raises `FileNotFoundError` if there is none."""
     manifest = Output(spark, path).current()
+    found = model_class(manifest.notes["model"])
+    if not issubclass(found, kind):
+        raise TypeError(f"{path} holds a {found.__name__}, but a {kind.__name__} is needed")
     tables = {
         name: spark.read.schema(StructType.fromJson(schema)).parquet(f"{manifest.parts[0]}/{name}")
         for name, schema in manifest.notes["schemas"].items()
     }
-    return model_class(manifest.notes["model"])(**manifest.notes["settings"], **tables)
+    return found(**manifest.notes["settings"], **tables)
 
 
-def saved(spark: SparkSession, model: Model, path: str, **notes) -> Model:
+def saved(spark: SparkSession, model: SomeModel, path: str, **notes) -> SomeModel:
     """Save a model and return the loaded copy, which no longer depends on its training data."""
     save_model(spark, model, path, **notes)
-    return load_model(spark, path)
+    return load_model(spark, path, type(model))

@@ -18,9 +18,7 @@ IGNORED_LABEL = -100
 def usable_examples(examples: DataFrame, training: Training = Training()) -> DataFrame:
     """Examples that have `input_ids` and no null among them, cut to the student's sequence length."""
     ids = F.col("input_ids")
-    # Looking for a value that is absent gives null exactly if the array holds a null.
-    holds_null = F.array_contains(F.array_remove(ids, IGNORED_LABEL), IGNORED_LABEL).isNull()
-    usable = examples.where((F.size(ids) > 0) & ~holds_null)
+    usable = examples.where((F.size(ids) > 0) & ~F.exists(ids, F.isnull))
     return usable.withColumn("input_ids", F.slice(ids, 1, training.max_seq_length))
 
 
@@ -48,7 +46,8 @@ def with_padding(examples: DataFrame, width: Column, pad_id: int = END_ID) -> Da
     with the end-of-sequence id therefore also hides an example's own end from the loss.
     """
     ids = F.col("input_ids")
-    own_labels = F.transform(ids, lambda token: F.when(token == pad_id, IGNORED_LABEL).otherwise(token))
+    masked = F.transform(ids, lambda token: F.when(token == pad_id, IGNORED_LABEL).otherwise(token))
+    own_labels = F.when(F.array_contains(ids, pad_id), masked).otherwise(ids)
     return examples.withColumns(
         {
             "input_ids": pad_right(ids, width, F.lit(pad_id).cast("bigint")),

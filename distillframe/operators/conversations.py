@@ -27,9 +27,8 @@ def check_conversations(turns: DataFrame) -> DataFrame:
     )
     numbered = with_preceding(
         materialize(distinct_turns),
-        "earlier",
         "sum",
-        F.lit(1),
+        {"earlier": F.lit(1)},
         within=["conv_id"],
         order=F.col("position"),
         span=_TURNS_PER_BLOCK,

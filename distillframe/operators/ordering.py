@@ -4,9 +4,10 @@ All three tools cut the order into blocks, aggregate the blocks first and combin
 totals with work that stays inside a block.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
+from typing import Literal
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -122,29 +123,36 @@ def _rank_by_bucket(rows: DataFrame, order: str, buckets: int, copies: str | Non
 
 _RUNNING = {
     "sum": (F.sum, lambda *totals: sum(F.coalesce(total, F.lit(0)) for total in totals)),
-    "min": (F.min, F.least),
+    "min": (F.min, lambda *minima: F.least(F.lit(None), *minima)),
 }
 
 
 def with_preceding(
-    rows: DataFrame, name: str, aggregate: str, value: Column, *, within: Sequence[str], order: Column, span: int | None
+    rows: DataFrame,
+    aggregate: Literal["sum", "min"],
+    values: Mapping[str, Column],
+    *,
+    within: Sequence[str],
+    order: Column,
+    span: int | None,
 ) -> DataFrame:
-    """Add the `sum` (0 if none) or `min` (null if none) of `value` over a group's earlier rows.
+    """For each named value, add its sum (0 if none) or minimum (null if none) over a group's earlier rows.
 
-    `order` is an integer that is unique in a group, and neither it nor `within` may be null. A task
-    sees at most `span` consecutive values of it, or one total per such block. Pass no span only if
+    `order` is an integer that is unique in a group, and neither it nor `within` may be null. A window
+    holds at most `span` consecutive values of it, or one total per such block. Pass no span only if
     the groups are known to be small.
     """
     total, combine = _RUNNING[aggregate]
 
-    def before(partition: Sequence[str], position: Column | str):
-        return Window.partitionBy(*partition).orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
+    def before(value: Column, partition: Sequence[str], position: Column) -> Column:
+        window = Window.partitionBy(*partition).orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
+        return total(value).over(window)
 
     if span is None:
-        return rows.withColumn(name, combine(F.lit(None), total(value).over(before(within, order))))
+        return rows.withColumns({name: combine(before(value, within, order)) for name, value in values.items()})
     block = [*within, "_block"]
     blocked = rows.withColumn("_block", quotient(order, span))
-    totals = blocked.groupBy(*block).agg(total(value).alias("_total"))
-    carried = totals.select(*block, total("_total").over(before(within, "_block")).alias("_carried"))
-    preceding = combine(F.col("_carried"), total(value).over(before(block, order)))
-    return blocked.join(carried, block).select(*rows.columns, preceding.alias(name))
+    totals = blocked.groupBy(*block).agg(*(total(value).alias(name) for name, value in values.items()))
+    carried = totals.withColumns({name: before(F.col(name), within, F.col("_block")) for name in values})
+    preceding = {name: combine(F.col(name), before(value, block, order)) for name, value in values.items()}
+    return blocked.join(carried, block).withColumns(preceding).drop("_block")

@@ -12,13 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from distillframe.functions.arrays import array_literal
-from distillframe.operators.lookup import broadcast_limit, fits_broadcast, lookup, row_bytes
+from distillframe.functions.tokenizers import Tokenizer
+from distillframe.operators.lookup import BROADCAST_LIMIT_SETTING, broadcast_limit, fits_broadcast, lookup, row_bytes
 from distillframe.operators.staging import compute_once
 from distillframe.session import ship_package
 
 # Ids 0 to 5 are padding, end, start, unknown and the two turn markers.
 END_ID = 1
 UNKNOWN_ID = 3
+START_OF_TURN_ID = 4
+END_OF_TURN_ID = 5
 LAST_SPECIAL_ID = 5
 
 _CODE_POINT_BITS = 21
@@ -36,58 +39,75 @@ def encode(texts: DataFrame, key: str, text: str, vocabulary: DataFrame) -> Data
     pieces = vocabulary.where(F.col("piece") != "").select("piece", "token_id")
     if not fits_broadcast(pieces):
         return _encode_by_join(texts, key, text, pieces)
-    ship_package(texts.sparkSession)
-    trie = texts.sparkSession.sparkContext.broadcast(PieceTrie(dict(pieces.collect())))
+    return compute_once(texts, input_ids=_PieceTokenizer(pieces).ids(F.col(text))).drop(text)
 
-    @F.arrow_udf("array<bigint>")
-    def longest_pieces(batch: pa.Array) -> pa.Array:
-        starts = range(0, len(batch), _TEXTS_PER_SLICE)
-        return pa.concat_arrays([trie.value.encode(batch.slice(start, _TEXTS_PER_SLICE)) for start in starts])
 
-    return compute_once(texts, input_ids=longest_pieces(text)).drop(text)
+def piece_tokenizer(vocabulary: DataFrame) -> Tokenizer:
+    """A tokenizer for counting length limits in the pieces of a vocabulary."""
+    if not fits_broadcast(vocabulary):
+        raise ValueError(f"The vocabulary is over {BROADCAST_LIMIT_SETTING}; raise that, or count with `encode`")
+    return _PieceTokenizer(vocabulary)
+
+
+class _PieceTokenizer(Tokenizer):
+    """Longest-match encoding as a column function, for a vocabulary within the broadcast limit."""
+
+    def __init__(self, vocabulary: DataFrame):
+        ship_package(vocabulary.sparkSession)
+        pieces = vocabulary.toArrow().to_pydict()
+        trie = PieceTrie(dict(zip(pieces["piece"], pieces["token_id"])))
+        self._trie = vocabulary.sparkSession.sparkContext.broadcast(trie)
+
+    def ids(self, text: Column) -> Column:
+        trie = self._trie
+
+        @F.arrow_udf("array<bigint>")
+        def longest_pieces(batch: pa.Array) -> pa.Array:
+            starts = range(0, len(batch), _TEXTS_PER_SLICE)
+            return pa.concat_arrays([trie.value.encode(batch.slice(start, _TEXTS_PER_SLICE)) for start in starts])
+
+        return longest_pieces(text)
+
+    def count(self, text: Column) -> Column:
+        return F.when(text.isNotNull(), F.size(self.ids(F.coalesce(text, F.lit(""))))).cast("bigint")
 
 
 class PieceTrie:
     """Longest-match encoding that advances from all positions of many texts at once."""
 
     def __init__(self, pieces: dict[str, int]):
-        edges: dict[int, int] = {}
-        ends = {}
-        for piece, token_id in pieces.items():
-            node = 0
-            for character in piece:
-                node = edges.setdefault(node << _CODE_POINT_BITS | ord(character), len(edges) + 1)
-            ends[node] = token_id
-        # The edge at index i leads to node i + 1; node 0 is the root.
-        self._edges = pd.Index(list(edges), dtype=np.int64)
-        self._ends_piece = np.array([node in ends for node in range(len(edges) + 1)])
-        self._token_ids = np.array([ends.get(node, UNKNOWN_ID) for node in range(len(edges) + 1)], np.int64)
+        # A node is a beginning of some piece. Node 0 is the empty one, and edge i leads to node i + 1.
+        beginnings = sorted({piece[:length] for piece in pieces for length in range(1, len(piece) + 1)})
+        nodes, edges, longest = {"": 0}, [], [(UNKNOWN_ID, 1)]
+        for beginning in beginnings:
+            parent, nodes[beginning] = nodes[beginning[:-1]], len(nodes)
+            edges.append(parent << _CODE_POINT_BITS | ord(beginning[-1]))
+            longest.append((pieces[beginning], len(beginning)) if beginning in pieces else longest[parent])
+        self._edges = pd.Index(edges, dtype=np.int64)
+        self._token_ids, self._lengths = np.array(longest).T.copy()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         joined = "".join(f"{text}\n" for text in texts.to_pylist())
-        codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.int64)
+        codes = np.frombuffer(joined.encode("utf-32-le"), np.int32).copy()
         separators = np.cumsum(pc.utf8_length(texts).to_numpy() + 1) - 1
         codes[separators] = _END_OF_TEXT
-        nodes, ends = self._longest_matches(codes)
-        is_start = self._piece_starts(ends)
+        nodes = self._deepest_nodes(codes)
+        is_start = self._piece_starts(np.arange(len(codes)) + self._lengths[nodes])
         is_start[separators] = False
         starts = np.flatnonzero(is_start)
         offsets = np.append(0, np.searchsorted(starts, separators)).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, self._token_ids[nodes[starts]])
 
-    def _longest_matches(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For every position, the node of the longest piece that starts there, and where it ends."""
+    def _deepest_nodes(self, codes: np.ndarray) -> np.ndarray:
+        """For every position, the last node on the path that the text spells from there."""
         starts = np.arange(len(codes))
-        best, ends = np.zeros_like(starts), starts + 1
-        nodes, length = np.zeros_like(starts), 0
+        deepest, nodes, depth = np.zeros_like(starts), 0, 0
         while len(starts):
-            nodes = self._edges.get_indexer(nodes << _CODE_POINT_BITS | codes[starts + length]) + 1
-            alive = np.flatnonzero(nodes)
-            starts, nodes, length = starts[alive], nodes[alive], length + 1
-            matched = np.flatnonzero(self._ends_piece[nodes])
-            best[starts[matched]] = nodes[matched]
-            ends[starts[matched]] = starts[matched] + length
-        return best, ends
+            edges = self._edges.get_indexer(np.left_shift(nodes, _CODE_POINT_BITS) | codes[depth:][starts])
+            alive = np.flatnonzero(edges >= 0)
+            starts, nodes, depth = starts[alive], edges[alive] + 1, depth + 1
+            deepest[starts] = nodes
+        return deepest
 
     @staticmethod
     def _piece_starts(ends: np.ndarray) -> np.ndarray:

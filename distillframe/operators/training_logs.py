@@ -43,9 +43,8 @@ def improving_evaluations(logs: DataFrame) -> DataFrame:
     loss = F.col("eval_loss")
     compared = with_preceding(
         evaluations(logs.where(loss < INFINITY)),
-        "best_before",
         "min",
-        loss,
+        {"best_before": loss},
         within=["run_id"],
         order=F.col("step"),
         span=_STEPS_PER_BLOCK,
@@ -79,7 +78,7 @@ def loss_curves(logs: DataFrame) -> DataFrame:
     evaluated_step = F.when(F.col("eval_loss").isNotNull(), F.col("step"))
     backwards = F.bitwise_not("step")
     assigned = with_preceding(
-        points, "next_evaluation", "min", evaluated_step, within=["run_id"], order=backwards, span=_STEPS_PER_BLOCK
+        points, "min", {"next_evaluation": evaluated_step}, within=["run_id"], order=backwards, span=_STEPS_PER_BLOCK
     ).withColumn("step", F.coalesce(evaluated_step, "next_evaluation"))
     return (
         assigned.where(F.col("step").isNotNull())

@@ -42,7 +42,7 @@ def answer_requests(requests: DataFrame, student: TextModel, config: Config) ->
 def infer(requests: DataFrame, config: Config) -> DataFrame:
     """Answer rows of `request_id` and JSON `content` with `final_model`; replaces and returns `answers`."""
     spark = requests.sparkSession
-    student = load_model(spark, config.paths.final_model)
+    student = load_model(spark, config.paths.final_model, TextModel)
     rejected = rejects(parse_documents(requests, REQUEST_FIELD), "request_id").distinct()
     quarantine(rejected, config.paths.quarantine("requests"), config.strict)
     answers = answer_requests(valid_requests(parse_requests(requests)), student, config)

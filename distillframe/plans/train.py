@@ -11,26 +11,46 @@ from distillframe.functions.tokens import tokens
 from distillframe.models.base import TrainingRun
 from distillframe.models.bigram import BigramStudent, UpdatedBigramStudent, add_counts, count_pairs
 from distillframe.models.bigram_training import train_bigram_student
+from distillframe.models.extractive import train_extractive_student
+from distillframe.models.neural import NeuralModel
+from distillframe.models.neural_training import train_network
 from distillframe.models.saving import load_model, saved
 from distillframe.operators.examples import training_texts
 from distillframe.operators.staging import materialize
 from distillframe.sources.pair_csv import check_pair_files, pair_records
 from distillframe.sources.quarantine import extend_quarantine, quarantine, rejects
 from distillframe.sources.store import StoredTable
+from distillframe.sources.tables import SCHEMAS, read_parquet
 
 logger = logging.getLogger(__name__)
 
 
 def train(files: DataFrame, config: Config) -> TrainingRun:
     """Train on rows of `path` and CSV `content`; replaces `final_model` and `losses` in the output folder."""
+    spark = files.sparkSession
     checked = check_pair_files(files)
     quarantine(rejects(checked), config.paths.quarantine("pairs"), config.strict)
-    texts = training_texts(pair_records(checked), config.prompting.template)
-    run = train_bigram_student(texts, config.paths.final_model, config.training)
+    pairs = pair_records(checked).withColumn("record", F.concat_ws(":", "path", "record_no"))
+    run = _train_student(training_texts(pairs, config.prompting.template), "record", config)
     logger.info("Trained for %d steps on %d pairs, with %d held out", run.steps, run.train_rows, run.test_rows)
-    losses = StoredTable(files.sparkSession, config.paths.output("losses"))
+
+    student = saved(spark, run.student, config.paths.final_model)
+    losses = StoredTable(spark, config.paths.output("losses"))
     losses.replace(run.losses)
-    return dataclasses.replace(run, losses=losses.read())
+    return dataclasses.replace(run, student=student, losses=losses.read())
+
+
+def _train_student(texts: DataFrame, key: str, config: Config) -> TrainingRun:
+    if config.student == "counts":
+        return train_bigram_student(texts, config.training)
+    if config.student == "extractive":
+        return train_extractive_student(materialize(texts.select(key, "document", "summary")), key, config.training)
+    spark, paths = texts.sparkSession, config.paths
+    if paths.base_model:
+        start = load_model(spark, paths.base_model, NeuralModel)
+    else:
+        start = NeuralModel.untrained(read_parquet(spark, paths.vocabulary, SCHEMAS["tokenizer_vocab"]))
+    return train_network(start, texts, key, config.training)
 
 
 def update_student(files: DataFrame, config: Config) -> BigramStudent:
@@ -40,9 +60,7 @@ def update_student(files: DataFrame, config: Config) -> BigramStudent:
     the counts, so offering a file again, also after a crash, never counts it twice.
     """
     spark = files.sparkSession
-    student = load_model(spark, config.paths.final_model)
-    if not isinstance(student, BigramStudent):
-        raise TypeError(f"Counts cannot be added to the {type(student).__name__} at {config.paths.final_model}")
+    student = load_model(spark, config.paths.final_model, BigramStudent)
     new_files = files.select("path", F.sha2("content", 256).alias("digest"), "content")
     earlier_files = new_files.drop("content").limit(0)
     if isinstance(student, UpdatedBigramStudent):

@@ -1,0 +1,63 @@
+"""The three jobs with neural models.
+
+A data folder holds no model weights, so these queries first pretrain a small network on the stored
+pairs. They show the jobs at work with a model that really samples and learns by gradient; for
+summaries of any quality, configure a `PretrainedModel` instead.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from distillframe.config import Config, Paths, scratch_config
+from distillframe.models.base import TrainingRun
+from distillframe.models.neural import NeuralModel
+from distillframe.models.neural_training import train_network
+from distillframe.models.saving import save_model
+from distillframe.operators.examples import training_texts
+from distillframe.operators.subwords import piece_tokenizer
+from distillframe.plans.infer import infer
+from distillframe.plans.run import open_corpus
+from distillframe.plans.summarize import summarize
+from distillframe.plans.train import train
+from distillframe.session import scratch_path
+from distillframe.settings import Prompting, Training
+from distillframe.sources.tables import read_table, read_texts, table_path
+
+PRETRAINING = Training(test_size=0, epochs=1, train_batch_size=2, learning_rate=0.02, warmup_steps=20)
+
+
+def _pretrain(spark: SparkSession, data_dir: str) -> NeuralModel:
+    untrained = NeuralModel.untrained(read_table(spark, data_dir, "tokenizer_vocab"))
+    texts = training_texts(read_texts(spark, data_dir, "summary_pairs"))
+    return train_network(untrained, texts, "pair_id", PRETRAINING).student
+
+
+def _prompting_for(model: NeuralModel) -> Prompting:
+    return Prompting(tokenizer=piece_tokenizer(model.vocabulary), add_generation_prompt=True)
+
+
+def _finetune(spark: SparkSession, data_dir: str) -> tuple[TrainingRun, Config]:
+    pretrained, base_model = _pretrain(spark, data_dir), scratch_path(spark, "base_model")
+    save_model(spark, pretrained, base_model)
+    prompting = _prompting_for(pretrained)
+    config = scratch_config(spark, paths=Paths(base_model=base_model), student="network", prompting=prompting)
+    return train(read_texts(spark, data_dir, "pair_csv_files"), config), config
+
+
+def teacher_summarize_neural(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of a summarize job whose teacher is a network that samples, with limits in its own tokens."""
+    teacher = _pretrain(spark, data_dir)
+    inputs = Paths(corpus_table=table_path(data_dir, "corpus_files"))
+    config = scratch_config(spark, paths=inputs, teacher=teacher, prompting=_prompting_for(teacher))
+    return summarize(open_corpus(spark, config.paths), config).pairs
+
+
+def student_finetune_neural(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fine-tune a pretrained network on the pair files and save it; returns the run's log of losses."""
+    run, _ = _finetune(spark, data_dir)
+    return run.losses
+
+
+def student_infer_neural(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's summary, sampled from the fine-tuned network as loaded from `final_model`."""
+    _, config = _finetune(spark, data_dir)
+    return infer(read_table(spark, data_dir, "request_files"), config)

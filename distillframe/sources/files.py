@@ -5,10 +5,10 @@ file in the application's own memory. A raw corpus has such names, an empty file
 files are very many, so here they are listed and read by tasks.
 """
 
-import math
 import re
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
@@ -20,14 +20,23 @@ from distillframe.filesystem import Location, open_in_task
 from distillframe.operators.staging import materialize
 from distillframe.session import ship_package
 
-BYTES_PER_TASK = 128 << 20
-OPEN_COST_IN_BYTES = 16 << 10
+_BYTES_PER_TASK = 128 << 20
+_OPEN_COST_IN_BYTES = 16 << 10
 _BYTES_PER_BATCH = 16 << 20
 _REMOTE_READ_THREADS = 16
 
 _WILDCARD = re.compile(r"(\*|\?|\[!?[^]/]+\])")
 
 
+@dataclass(frozen=True)
+class Listing:
+    """`files` has `path`, `uri`, `offset` and `size`; `tasks` is how many should share the reading."""
+
+    files: DataFrame
+    largest_size: int
+    tasks: int
+
+
 def matches_pattern(path: Column, pattern: str) -> Column:
     """Shell-style matching: case counts, and a wildcard matches no slash and no leading dot."""
     return path.rlike(r"\A" + "/".join(map(_segment_regex, pattern.split("/"))) + r"\z")
@@ -54,11 +63,11 @@ def matching_files(files: DataFrame, pattern: str) -> DataFrame:
     return matching
 
 
-def list_files(spark: SparkSession, pattern: str, root: str | None = None) -> DataFrame:
-    """`path`, `uri` and `size` of the matching files. Raises `FileNotFoundError` if there is none.
+def list_files(spark: SparkSession, pattern: str, root: str | None = None) -> Listing:
+    """Find the matching files. Raises `FileNotFoundError` if there is none.
 
-    Paths are spelled like the pattern, which is relative to `root` if that is given. Each level of
-    folders is listed in parallel, and the listing is stored, so later steps agree on the files.
+    Paths are spelled like the pattern, which is relative to `root` if that is given. The folders of
+    each level are listed in parallel, and the listing is stored, so later steps agree on the files.
     """
     ship_package(spark)
     segments = pattern.split("/")
@@ -70,7 +79,12 @@ def list_files(spark: SparkSession, pattern: str, root: str | None = None) -> Da
         folders = _children(entries).where(matches_pattern(F.col("path"), "/".join(segments[:depth]) + "/"))
         entries = folders.repartition(spark.sparkContext.defaultParallelism, "path")
     files = _children(entries).where(F.col("size").isNotNull() & matches_pattern(F.col("path"), pattern))
-    return matching_files(materialize(files), pattern)
+    listed = materialize(files)
+    count, total, largest = listed.agg(F.count("*"), F.sum("size"), F.max("size")).first()
+    if not count:
+        raise FileNotFoundError(f"No file matches {pattern}" + (f" in {root}" if root else ""))
+    tasks = max(spark.sparkContext.defaultParallelism, (total + count * _OPEN_COST_IN_BYTES) // _BYTES_PER_TASK)
+    return Listing(listed.withColumn("offset", F.lit(0).cast("bigint")), largest, tasks)
 
 
 def _children(folders: DataFrame) -> DataFrame:
@@ -91,10 +105,8 @@ def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from pa.table(columns, schema).to_batches(max_chunksize=10_000)
 
 
-def read_ranges(ranges: DataFrame) -> DataFrame:
-    """Add `bytes`: the `size` bytes from `offset` on of the file at `uri`, in evenly loaded tasks."""
-    cost = ranges.agg(F.sum(F.col("size") + OPEN_COST_IN_BYTES)).first()[0] or 0
-    tasks = max(ranges.sparkSession.sparkContext.defaultParallelism, math.ceil(cost / BYTES_PER_TASK))
+def read_ranges(ranges: DataFrame, tasks: int) -> DataFrame:
+    """Add `bytes`: the `size` bytes from `offset` on of the file at `uri`."""
     schema = ranges.withColumn("bytes", F.lit(None).cast("binary")).schema
     return ranges.repartition(tasks, "uri", "offset").mapInArrow(_read_batches, schema)
 
@@ -103,7 +115,7 @@ def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     with ThreadPoolExecutor(_REMOTE_READ_THREADS) as pool:
         for batch in batches:
             ranges = batch.select(["uri", "offset", "size"]).to_pylist()
-            step = max(1, _BYTES_PER_BATCH // (max(item["size"] for item in ranges) + OPEN_COST_IN_BYTES))
+            step = max(1, _BYTES_PER_BATCH // (max(item["size"] for item in ranges) + _OPEN_COST_IN_BYTES))
             # Threads hide the latency of a remote store; on a local disk they only contend.
             read_all = partial(map if ranges[0]["uri"].startswith("file:") else pool.map, _read_range)
             for start in range(0, len(ranges), step):
@@ -124,5 +136,8 @@ def utf8_text(raw: Column) -> Column:
 
 def read_folder(spark: SparkSession, pattern: str, root: str | None = None) -> DataFrame:
     """`path` and whole `content` of each matching file; null content if it is not UTF-8."""
-    files = list_files(spark, pattern, root).withColumn("offset", F.lit(0))
-    return read_ranges(files).select("path", utf8_text(F.col("bytes")).alias("content"))
+    return read_listed(list_files(spark, pattern, root))
+
+
+def read_listed(listing: Listing) -> DataFrame:
+    return read_ranges(listing.files, listing.tasks).select("path", utf8_text(F.col("bytes")).alias("content"))

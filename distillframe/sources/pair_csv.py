@@ -5,15 +5,18 @@ Spark's CSV reader repairs broken quoting silently and cannot number records, so
 and split by regular expressions instead. A file that is broken anywhere gives no records at all.
 """
 
+import glob
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from distillframe.operators.staging import compute_once
-from distillframe.sources.files import read_folder
+from distillframe.operators.staging import compute_once, materialize
+from distillframe.sources.csv_ranges import record_ranges
+from distillframe.sources.files import list_files, read_listed, read_ranges, utf8_text
 from distillframe.sources.store import Output
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-RECORDS_PER_FILE = 20_000
+RECORDS_PER_FILE = 5000
 
 # Every repetition is possessive, so matching takes linear time and no stack, whatever the size.
 _FIELD = r'(?>"(?:[^"]++|"")*+"|[^",\r\n]*+)'
@@ -42,10 +45,26 @@ def write_pairs(pairs: DataFrame, path: str) -> None:
         )
 
 
-def read_pair_files(spark: SparkSession, path: str) -> DataFrame:
-    """`path` and `content` of the files that `write_pairs` stored at `path`, or that match it as a pattern."""
+def read_pair_files(spark: SparkSession, path: str, section_bytes: int = 32 << 20) -> DataFrame:
+    """`path` and `content` of the files that `write_pairs` stored at `path`, or that match it as a pattern.
+
+    A file over `section_bytes` comes as several rows, `path#offset`, each with a header of its own,
+    so that no task has to hold it. If such a file is broken, only its broken sections are returned.
+    """
     output = Output(spark, path)
-    return read_folder(spark, f"{output.current().parts[0]}/*.csv" if output.exists() else path)
+    listing = list_files(spark, f"{glob.escape(output.current().parts[0])}/*.csv" if output.exists() else path)
+    if listing.largest_size <= section_bytes:
+        return read_listed(listing)
+
+    is_first, text = F.col("offset") == 0, utf8_text(F.col("bytes"))
+    sections = read_ranges(record_ranges(listing, section_bytes), listing.tasks).select(
+        F.col("path").alias("file"),
+        F.concat_ws("#", "path", F.when(~is_first, F.col("offset"))).alias("path"),
+        F.when(is_first, text).otherwise(F.concat(F.lit("document,summary\n"), text)).alias("content"),
+    )
+    verdicts = materialize(check_pair_files(sections).select("file", "path", (F.col("status") == "ok").alias("is_ok")))
+    withheld = verdicts.where("is_ok").join(verdicts.where(~F.col("is_ok")).select("file").distinct(), "file", "semi")
+    return (sections if withheld.isEmpty() else sections.join(withheld, "path", "anti")).drop("file")
 
 
 def check_pair_files(files: DataFrame) -> DataFrame:

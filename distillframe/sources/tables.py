@@ -1,11 +1,8 @@
 """The input tables of a data folder, read with fixed schemas."""
 
-from urllib.parse import unquote
-
-import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
 
-from distillframe.filesystem import Location, open_in_task
+from distillframe.filesystem import Location, file_uris, parquet_file
 
 SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
@@ -57,13 +54,7 @@ def spread(scan: DataFrame) -> DataFrame:
     A table with a row group per core is returned as it is, so a large input is never shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    row_groups = 0
-    files = scan.inputFiles()
-    if len(files) >= cores:
+    files = file_uris(scan)
+    if len(files) >= cores or sum(parquet_file(uri).num_row_groups for uri in files) >= cores:
         return scan
-    for uri in files:
-        filesystem, path = open_in_task(unquote(uri))
-        row_groups += pyarrow.parquet.read_metadata(path, filesystem=filesystem).num_row_groups
-        if row_groups >= cores:
-            return scan
     return scan.repartition(cores)
