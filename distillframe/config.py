@@ -1,6 +1,7 @@
 """The one configuration that all jobs run from, and its YAML form."""
 
 from dataclasses import dataclass, replace
+from functools import partial
 from pathlib import Path
 
 import yaml
@@ -80,19 +81,14 @@ def scratch_config(spark: SparkSession, **settings) -> Config:
 def load_config(path: str) -> Config:
     """Read a YAML file laid out like `Config`. Absent keys keep their defaults; unknown ones fail."""
     try:
-        sections = yaml.safe_load(Path(path).read_text(encoding="utf-8")) or {}
-        return Config(**{name: _READERS.get(name, _as_is)(value) for name, value in sections.items()})
-    except (yaml.YAMLError, TypeError, ValueError) as problem:
+        return _from_mapping(Config, yaml.safe_load(Path(path).read_text(encoding="utf-8")) or {})
+    except (yaml.YAMLError, ImportError, TypeError, ValueError) as problem:
         raise ValueError(f"Bad configuration in {path}: {problem}") from problem
 
 
-def _as_is(value):
-    return value
-
-
-def _read_prompting(section: dict) -> Prompting:
-    readers = {"template": PromptTemplate.parse, "tokenizer": FileTokenizer}
-    return Prompting(**{name: readers.get(name, _as_is)(value) for name, value in section.items()})
+def _from_mapping(settings_class: type, mapping: dict):
+    given = {name: value for name, value in dict(mapping).items() if value is not None}
+    return settings_class(**{name: _READERS[name](value) if name in _READERS else value for name, value in given.items()})
 
 
 def _read_model(section: dict) -> TextModel:
@@ -101,9 +97,13 @@ def _read_model(section: dict) -> TextModel:
 
 
 _READERS = {
-    "paths": lambda section: Paths(**section),
-    "prompting": _read_prompting,
-    "sampling": lambda section: Sampling(**section),
-    "training": lambda section: Training(**section),
+    "paths": partial(_from_mapping, Paths),
+    "prompting": partial(_from_mapping, Prompting),
+    "sampling": partial(_from_mapping, Sampling),
+    "training": partial(_from_mapping, Training),
     "teacher": _read_model,
+    "template": PromptTemplate.parse,
+    "tokenizer": FileTokenizer,
+    # YAML reads an exponent without a decimal point as a string.
+    "learning_rate": float,
 }

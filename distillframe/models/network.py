@@ -83,9 +83,10 @@ class Network:
 
         # A place in the model's turn may point back into the user's. Pointing to itself uses the vocabulary.
         answer = np.flatnonzero(layouts[:, 0])
+        quotable = (layouts[:, 0] == 0) & (targets != self._turn_marker)
         itself = np.arange(len(answer)), answer
         queries, keys = states[answer] @ own.query, states + own.embedding[targets] @ own.key
-        scores = np.where((places < answer[:, None]) & (layouts[:, 0] == 0), queries @ keys.T, -np.inf)
+        scores = np.where((places < answer[:, None]) & quotable, queries @ keys.T, -np.inf)
         scores[itself] = states[answer] @ own.gate
         attention = _softmax(scores)
         shares = attention * (targets == targets[answer, None])
@@ -119,7 +120,7 @@ class Network:
         """At most `room` tokens drawn after the prompt, ending before the first of `stops`."""
         own, random = self._parameters, np.random.default_rng(seed % 2**64)
         (states, *_, layouts), tokens = self._read(prompt), np.append(prompt, np.zeros(room, int))
-        sources = np.flatnonzero(layouts[:-1, 0] == 0)
+        sources = np.flatnonzero((layouts[:-1, 0] == 0) & (prompt[1:] != self._turn_marker))
         quoted, by_cell = prompt[sources + 1], _softmax(own.cell)
         keys = np.vstack([own.gate, (states[sources] + own.embedding[quoted] @ own.key) @ own.query.T])
         for length in range(len(prompt), len(tokens)):

@@ -37,14 +37,13 @@ class SummarizeRun:
         return self.outcomes.where(F.col("status") == "ok").select("path", "document", "summary")
 
 
-def summarize_documents(documents: DataFrame, key: str, config: Config, status: Column | None = None) -> DataFrame:
+def summarize_documents(documents: DataFrame, key: str, config: Config) -> DataFrame:
     """Add the teacher's `summary`, its `error` and a `status` to a batch or stream of documents.
 
     The status is `no_text`, `too_long` or `no_room` for a document that the teacher never sees, and
-    otherwise `error`, `empty` or `ok`. A row for which `status` is not null keeps it and is skipped.
+    otherwise `error`, `empty` or `ok`.
     """
-    admitted = admission(F.col("document"), config.prompting)
-    checked = compute_once(documents, status=admitted if status is None else F.coalesce(status, admitted))
+    checked = compute_once(documents, status=admission(F.col("document"), config.prompting))
     is_sent = F.col("status") == "ok"
     generated = generate(checked, key, config.teacher, config.prompting, config.sampling, on_error="skip", where=is_sent)
     text = F.col("generated_text")

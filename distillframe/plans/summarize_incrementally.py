@@ -82,14 +82,23 @@ class CorpusSummaries:
         is_removed, stored = F.col("content").isNull(), F.col("stored")
         extend_quarantine(rejects(parsed.where(~is_removed)), config.paths.quarantine("corpus_changes"), config.strict)
 
-        is_unchanged = stored["digest"] == F.col("digest")
         known_status = (
-            F.when(is_removed, "removed").when(F.col("status") != "ok", F.col("status")).when(is_unchanged, stored["status"])
+            F.when(is_removed, "removed")
+            .when(F.col("status") != "ok", F.col("status"))
+            .when(stored["digest"] == F.col("digest"), stored["status"])
         )
-        summarized = summarize_documents(parsed, "path", config, status=known_status)
-        summary = F.when(is_unchanged, stored["summary"]).otherwise(F.col("summary")).alias("summary")
-        is_settled = (F.col("status") != "error").alias("is_settled")
-        self.table.upsert(summarized.select("path", *self._VERSION, is_settled, "digest", "status", summary, "error"))
+        changed_document = F.when(known_status.isNull(), F.col("document"))
+        wanted = parsed.withColumns({"known_status": known_status, "document": changed_document})
+        results = summarize_documents(wanted, "path", config).select(
+            "path",
+            *self._VERSION,
+            F.col("error").isNull().alias("is_settled"),
+            "digest",
+            F.coalesce("known_status", "status").alias("status"),
+            F.when(F.col("known_status") == "ok", stored["summary"]).otherwise(F.col("summary")).alias("summary"),
+            "error",
+        )
+        self.table.upsert(results)
 
     def _newer_than_stored(self, changes: DataFrame) -> DataFrame:
         """The changes that matter, each with what is `stored` for its path if that can be reused.

@@ -1,8 +1,10 @@
 """Strict reading of JSON files that hold one document each."""
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from distillframe.operators.staging import compute_once
 from distillframe.sources.files import matches_pattern, matching_files, read_folder
@@ -22,26 +24,31 @@ def parse_documents(files: DataFrame, field: str) -> DataFrame:
     `missing_key` (not an object with `field` at its top level), `not_string` and `ok`. Of a key that
     comes twice the last value counts. `document` is null unless the status is `ok`.
     """
-    content = F.col("content")
+    content, as_objects = F.col("content"), F.col("_objects")
     # from_json ignores whatever follows the first value. Inside an array, and followed by an
     # element that the content cannot forge, anything after the value spoils the parse.
     seal = F.xxhash64(content).cast("string")
-    seal_object = F.to_json(F.struct(seal.alias(field)))
-    sealed = F.concat(F.lit("["), content, F.lit(","), seal_object, F.lit("]"))
-    parsed = files.withColumn("_objects", F.from_json(sealed, ArrayType(_object_with(field)), _STRICT))
-
-    objects = F.col("_objects")
-    value = F.get(objects, 0)[field]
-    is_object = (F.size(objects) == 2) & (F.get(objects, 1)[field] == seal)
-    is_other_value = F.slice(F.from_json(sealed, "array<string>", _STRICT), 2, 2) == F.array(seal_object)
+    seal_object = F.concat(F.lit(f'{{{json.dumps(field, ensure_ascii=False)}:"'), seal, F.lit('"}'))
+    sealed = F.concat(F.lit('{"values":['), content, F.lit(","), seal_object, F.lit("]}"))
+
+    def parse(element_type: DataType) -> Column:
+        # The parser goes on after some errors, and only the corrupt-record column tells of them.
+        schema = StructType().add("values", ArrayType(element_type)).add("corrupt", StringType())
+        return F.from_json(sealed, schema, {**_STRICT, "columnNameOfCorruptRecord": "corrupt"})
+
+    def is_one_value(parsed: Column, last: Column) -> Column:
+        return parsed["corrupt"].isNull() & (F.slice(parsed["values"], 2, 2) == F.array(last))
+
+    is_object = is_one_value(as_objects, F.struct(seal.alias(field)))
+    value = F.get(as_objects["values"], 0)[field]
     status = (
         F.when(is_object & ~value.rlike(_START_OF_NON_STRING), "ok")
         .when(is_object, _status_of_value(content, field))
-        .when(is_other_value, "missing_key")
+        .when(is_one_value(parse(StringType()), seal_object), "missing_key")
         .otherwise("malformed")
     )
-    checked = compute_once(parsed, status=status, document=value).drop("_objects")
-    return checked.withColumn("document", F.when(F.col("status") == "ok", F.col("document")))
+    checked = compute_once(files.withColumn("_objects", parse(_object_with(field))), status=status, document=value)
+    return checked.drop("_objects").withColumn("document", F.when(F.col("status") == "ok", F.col("document")))
 
 
 def _object_with(field: str) -> StructType:

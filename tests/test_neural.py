@@ -1,0 +1,113 @@
+"""The small network: its derivatives, its sampling, and training it across workers."""
+
+import json
+import math
+from dataclasses import replace
+from statistics import fmean
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from distillframe.models import network as network_module
+from distillframe.models.network import Network, choose
+from distillframe.models.neural import NeuralModel
+from distillframe.models.neural_training import train_network
+from distillframe.models.saving import save_model
+from distillframe.operators.examples import training_texts
+from distillframe.plans.infer import infer
+from distillframe.plans.train import train
+from distillframe.queries import neural
+from distillframe.settings import Prompting, Sampling, Training
+from tests.edge_tables import csv_file
+from tests.support import tuples, words
+
+# A chat of two turns, where 4 opens a turn and 6 is the line feed.
+CHAT = np.array([2, 4, 9, 6, 7, 8, 10, 7, 5, 6, 4, 3, 6, 7, 8, 6, 10, 5])
+
+
+def test_the_gradient_matches_finite_differences():
+    network = Network(size=11, hidden=5, turn_marker=4, line_feed=6)
+    network.weights *= 4
+    gradient, start = np.zeros_like(network.weights), network.weights.copy()
+    network.loss(CHAT, gradient)
+    measured = np.zeros_like(gradient)
+    for index in range(len(start)):
+        for sign in (1, -1):
+            network.weights[index] = start[index] + sign * 0.01
+            measured[index] += sign * network.loss(CHAT) / 0.02
+        network.weights[index] = start[index]
+    np.testing.assert_allclose(gradient, measured, atol=0.003)
+
+
+@pytest.mark.parametrize("prompt_length", [10, 13])
+def test_generation_uses_the_probabilities_that_training_scores(monkeypatch, prompt_length):
+    network = Network(size=11, hidden=5, turn_marker=4, line_feed=6)
+    network.weights *= 4
+    wanted, losses = iter(CHAT[prompt_length:]), []
+
+    def follow_the_chat(probabilities, sampling, uniform):
+        token = next(wanted)
+        losses.append(-math.log(probabilities[token]))
+        return token
+
+    monkeypatch.setattr(network_module, "choose", follow_the_chat)
+    assert list(network.continuation(CHAT[:prompt_length], 99, {5}, Sampling(), seed=0)) == list(CHAT[prompt_length:-1])
+    assert sum(losses) == pytest.approx(network.loss(CHAT) - network.loss(CHAT[:prompt_length]), rel=1e-4)
+
+
+def test_choosing_applies_temperature_top_k_and_top_p():
+    probabilities = np.exp([-1.0, 1.0, 2.0, 0.0, 1.5])
+    uniforms = (0.0, 0.7306, 0.7307, 0.9400, 0.9401, 0.99999)
+    assert [choose(probabilities, Sampling(top_k=4), uniform) for uniform in uniforms] == [2, 2, 4, 4, 1, 1]
+    assert choose(probabilities, Sampling(do_sample=False), 0.99999) == 2
+
+
+def test_the_learning_rate_warms_up_and_then_decays():
+    rates = [Training().learning_rate_at(step, steps=1500) for step in (1, 250, 500, 1001, 1500)]
+    assert rates == pytest.approx([4e-7, 1e-4, 2e-4, 1e-4, 2e-7])
+
+
+def test_a_network_pretrained_on_several_workers_is_fine_tuned_and_answers(spark, config, tmp_path):
+    pieces = ["<pad>", "<eos>", "<bos>", "<unk>", "<start_of_turn>", "<end_of_turn>", "\n", "model", "old", "new"]
+    vocabulary = spark.createDataFrame(list(zip([*range(7), -3, 2**40, 77], pieces)), "token_id bigint, piece string")
+    pairs = spark.range(150).withColumns({"document": F.col("id").cast("string"), "summary": F.lit("old")})
+    training = Training(workers=3, eval_steps=12, logging_steps=5, learning_rate=0.03, warmup_steps=2)
+
+    run = train_network(NeuralModel.untrained(vocabulary, hidden=8), training_texts(pairs), "id", training)
+    log = run.losses.orderBy("step").collect()
+    assert (run.train_rows, run.test_rows, run.steps) == (120, 30, 20)
+    assert [row.step for row in log] == [5, 10, 12, 15, 20]
+    assert [row.step for row in log if row.eval_loss] == [12, 20]
+    assert log[-1].eval_loss < log[2].eval_loss < log[0].loss
+
+    save_model(spark, run.student, f"{tmp_path}/base")
+    config = replace(
+        config,
+        paths=replace(config.paths, base_model=f"{tmp_path}/base"),
+        prompting=Prompting(add_generation_prompt=True),
+        training=replace(training, workers=2, eval_steps=500),
+        student="network",
+    )
+    content = csv_file([(str(number), "new") for number in range(600)])
+    train(spark.createDataFrame([("pairs.csv", content)], "path string, content string"), config)
+    requests = spark.createDataFrame([(1, json.dumps({"document": "any"}))], "request_id bigint, content string")
+    assert tuples(infer(requests, config)) == [(1, "any", "new")]
+
+
+def test_the_neural_teacher_quotes_the_document_that_it_is_given(spark, sample_tables):
+    pairs = neural.teacher_summarize_neural(spark, sample_tables).collect()
+
+    def quoted(summary: str, document: str) -> float:
+        return fmean([word in document for word in words(summary)] or [0])
+
+    own = fmean(quoted(pair.summary, pair.document) for pair in pairs)
+    others = fmean(quoted(pair.summary, other.document) for pair, other in zip(pairs, reversed(pairs)))
+    assert len(pairs) > 500
+    assert own > others + 0.2
+
+
+def test_the_neural_student_answers_odd_requests(spark, edge_tables):
+    answers = neural.student_infer_neural(spark, edge_tables).collect()
+    assert len({row.request_id for row in answers}) == len(answers) > 30
+    assert all(row.output is not None for row in answers if len(row.input) < 1000)
