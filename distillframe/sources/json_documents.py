@@ -14,6 +14,7 @@ REQUEST_FIELD = "document"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+")'
+_NULL_MEMBER = r'"\s*+:\s*+null'
 _START_OF_NON_STRING = r'\A(?:[-\d{\[]|true\z|false\z|"-?Infinity"\z)'
 
 
@@ -61,9 +62,8 @@ def _status_of_value(content: Column, field: str) -> Column:
     The few files in doubt are parsed again with every string marked by a leading `s` and every
     null turned into a number.
     """
-    marked = F.replace(F.regexp_replace(content, _STRING_LITERAL, '"s$1'), F.lit("null"), F.lit("0"))
-    marked_field = "s" + field.replace("null", "0")
-    value = F.from_json(marked, _object_with(marked_field), _STRICT)[marked_field]
+    marked = F.regexp_replace(F.regexp_replace(content, _STRING_LITERAL, '"s$1'), _NULL_MEMBER, '":0')
+    value = F.from_json(marked, _object_with(f"s{field}"), _STRICT)[f"s{field}"]
     return F.when(value.isNull(), "missing_key").when(value.startswith("s"), "ok").otherwise("not_string")
 
 
