@@ -11,8 +11,13 @@ from distillframe.session import build_session
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="distillframe", description="Distil a summarizer on Spark.")
-    parser.add_argument("jobs", nargs="+", choices=JOBS, help="the jobs to run, in this order")
+    parser = argparse.ArgumentParser(
+        prog="distillframe",
+        description="Distil a summarizer on Spark.",
+        epilog="jobs:\n" + "\n".join(f"  {name:21}{job.__doc__}" for name, job in JOBS.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    parser.add_argument("jobs", nargs="+", choices=JOBS, metavar="JOB", help="the jobs to run, in this order")
     parser.add_argument("--config", help="a YAML file of paths and settings; the defaults apply without it")
     arguments = parser.parse_args(argv)
     config = load_config(arguments.config) if arguments.config else Config()

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 _URI = re.compile(r"(?P<scheme>[\w+.-]+):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
 
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 # Hadoop schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -24,7 +26,7 @@ class Location:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    @property
+    @functools.cached_property
     def uri(self) -> str:
         """The absolute path with its scheme, which means the same on every machine."""
         return self._fs.makeQualified(self._path).toString()
@@ -58,13 +60,32 @@ class Location:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(f"Cannot create {target.uri}; is another job writing there?")
 
-    def create_temporary_folder(self) -> None:
-        """Make a new folder that goes away when the application ends."""
+    def parquet_splits(self, enough: int) -> int:
+        """How many tasks would get rows from the Parquet file or folder here, counted up to `enough`."""
+        reader = getattr(self._spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        files, splits = self._fs.listFiles(self._path, True), 0
+        while splits < enough and files.hasNext():
+            file = files.next()
+            if file.getPath().getName().endswith(".parquet"):
+                row_groups = reader.readFooter(self._fs.getConf(), file).getBlocks().size()
+                splits += min(row_groups, 1 + file.getLen() // _SMALLEST_SPLIT_BYTES)
+        return splits
+
+
+class TemporaryFolder(Location):
+    """A folder that this object makes, and that goes away when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(self.uri)
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
+
 
 def open_in_task(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """An Arrow file system and path for a `Location.uri`, for Python workers, which have no JVM."""
@@ -80,12 +101,8 @@ def file_uris(stored: DataFrame) -> tuple[str, ...]:
 
 def read_in_task(uris: Sequence[str]) -> pyarrow.Table:
     """The rows of some Parquet files, for a task that needs a whole small table such as a model's weights."""
-    return pyarrow.concat_tables(parquet_file(uri).read(use_threads=False) for uri in uris)
-
-
-def parquet_file(uri: str) -> pyarrow.parquet.ParquetFile:
-    filesystem, path = open_in_task(uri)
-    return pyarrow.parquet.ParquetFile(path, filesystem=filesystem)
+    files = (pyarrow.parquet.ParquetFile(path, filesystem=filesystem) for filesystem, path in map(open_in_task, uris))
+    return pyarrow.concat_tables(file.read(use_threads=False) for file in files)
 
 
 @functools.cache

@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from distillframe.functions.chat import END_OF_TURN
-from distillframe.operators.lookup import broadcast_limit, row_bytes, salted_lookup
+from distillframe.operators.lookup import broadcast_limit, restrict, row_bytes, salted_lookup
 from distillframe.operators.staging import materialize
 from distillframe.session import ship_package
 
+_WALK = ("start", "room", "seed", "fetched")
 _EDGE = ("context", "token", "last_draw")
 _EDGES_TYPE = "array<struct<context: string, token: string, last_draw: bigint>>"
 _DRAW_BITS = 32
@@ -45,16 +46,14 @@ def continue_texts(walks: DataFrame, successors: DataFrame) -> DataFrame:
     nothing_fetched = F.array().cast(_EDGES_TYPE)
     paused = walks.withColumns({"output": F.lit(""), "fetched": nothing_fetched})
     if is_whole:
-        finished = [advance(paused).fillna("dead_end", ["stop_reason"])]
-    else:
-        finished = []
-        while not paused.isEmpty():
-            advanced = materialize(advance(paused))
-            finished.append(advanced.where(F.col("stop_reason").isNotNull()))
-            resumed = materialize(_fetch(advanced.where(F.col("stop_reason").isNull()), edges))
-            finished.append(resumed.where(F.col("stop_reason").isNotNull()))
-            paused = resumed.where(F.col("stop_reason").isNull())
-    return reduce(DataFrame.unionByName, finished).drop("start", "room", "seed", "fetched")
+        return advance(paused).fillna("dead_end", ["stop_reason"]).drop(*_WALK)
+    finished, has_stopped = [], F.col("stop_reason").isNotNull()
+    while not (finished and paused.isEmpty()):
+        advanced = materialize(advance(paused))
+        resumed = materialize(_fetch(advanced.where(~has_stopped), edges))
+        finished += [advanced.where(has_stopped), resumed.where(has_stopped)]
+        paused = resumed.where(~has_stopped)
+    return reduce(DataFrame.unionByName, finished).drop(*_WALK)
 
 
 def _resident_edges(edges: DataFrame) -> tuple[DataFrame, bool]:
@@ -72,7 +71,7 @@ def _resident_edges(edges: DataFrame) -> tuple[DataFrame, bool]:
 
 def _fetch(paused: DataFrame, edges: DataFrame) -> DataFrame:
     """Give each paused walk the successors of its latest token, or end it if there are none."""
-    wanted = edges.join(paused.select(F.col("start").alias("context")).distinct(), "context", "semi")
+    wanted = restrict(edges, paused.select(F.col("start").alias("context")).distinct())
     found = wanted.groupBy(F.col("context").alias("start")).agg(F.collect_list(F.struct(*_EDGE)).alias("found"))
     joined = salted_lookup(paused, found, on=["start"], spread_by=["seed"])
     return joined.withColumns(
@@ -95,7 +94,7 @@ def _walker(resident: DataFrame) -> Callable[[DataFrame], DataFrame]:
 
     def advance(walks: DataFrame) -> DataFrame:
         step = F.col("_step")
-        stepped = walks.withColumn("_step", walk.asNondeterministic()("start", "room", "seed", "fetched"))
+        stepped = walks.withColumn("_step", walk.asNondeterministic()(*_WALK))
         state = {name: step[name] for name in ("start", "room", "stop_reason")}
         return stepped.withColumns({"output": _join_words(F.col("output"), step["added"]), **state}).drop("_step")
 

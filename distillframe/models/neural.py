@@ -6,6 +6,7 @@ large model. Its weights are a table that workers read from shared storage, neve
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +14,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from distillframe.filesystem import file_uris, read_in_task
+from distillframe.functions.tokenizers import Tokenizer
 from distillframe.models.base import ExecutorModel, Generation, Generator, Request, TextModel
 from distillframe.models.network import Network
 from distillframe.operators.staging import materialize
-from distillframe.operators.subwords import END_ID, END_OF_TURN_ID, LAST_SPECIAL_ID, START_OF_TURN_ID, PieceTrie
+from distillframe.operators.subwords import (
+    END_ID,
+    END_OF_TURN_ID,
+    LAST_SPECIAL_ID,
+    START_OF_TURN_ID,
+    PieceTokenizer,
+    PieceTrie,
+)
 
 WEIGHTS = "weights"
 
@@ -41,6 +50,11 @@ class NeuralModel(TextModel):
         tensor_files = () if self.tensors is None else file_uris(self.tensors)
         return NetworkFiles(file_uris(self.vocabulary), self.hidden, tensor_files)
 
+    @property
+    def tokenizer(self) -> Tokenizer:
+        """Counts in this model's own tokens."""
+        return PieceTokenizer(partial(_stored_trie, file_uris(self.vocabulary)))
+
     def complete(self, prompts: DataFrame, key: str, generation: Generation) -> DataFrame:
         return self.files.complete(prompts, key, generation)
 
@@ -54,7 +68,12 @@ class NetworkFiles(ExecutorModel):
     tensors: tuple[str, ...]
 
     def load(self) -> Generator:
-        return LoadedNetwork(self).generator()
+        return LoadedNetwork(self).generator(_stored_trie(self.vocabulary))
+
+
+@lru_cache(maxsize=1)
+def _stored_trie(vocabulary_files: tuple[str, ...]) -> PieceTrie:
+    return PieceTrie(read_in_task(vocabulary_files))
 
 
 class LoadedNetwork:
@@ -78,8 +97,7 @@ class LoadedNetwork:
         blocks = [] if self._tensors is None else self._tensors.filter(pc.field("name") == name)["values"]
         return pc.list_flatten(blocks).to_numpy().copy() if len(blocks) else np.zeros_like(self.network.weights)
 
-    def generator(self) -> Generator:
-        trie = PieceTrie({piece: token_id for token_id, piece in self._pieces.items()})
+    def generator(self, trie: PieceTrie) -> Generator:
         stops = {int(self.tokens(END_ID)), int(self.tokens(END_OF_TURN_ID))}
 
         def answer(request: Request, prompt_ids: pa.ListScalar, generation: Generation) -> str:

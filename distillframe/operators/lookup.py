@@ -43,6 +43,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequ
     return salted_lookup(rows, table, on, spread_by)
 
 
+def restrict(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table that match some distinct keys; it is not shuffled if they fit the limit."""
+    return table.join(F.broadcast(keys) if fits_broadcast(keys) else keys, keys.columns, "semi")
+
+
 def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """Left-join a table that has one row per key, in a shuffle that no key can dominate.
 

@@ -1,10 +1,17 @@
 """Keeping Spark from doing expensive work twice."""
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from distillframe.filesystem import TemporaryFolder
 from distillframe.session import scratch_path
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """`withColumns` for costly expressions that are filtered on later.
@@ -23,6 +30,19 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     The copy outlives any executor, and later passes read only the columns that they need.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "stage")
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = TemporaryFolder(spark, scratch_path(spark, "stage"))
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    rows.write.parquet(folder.uri, mode="append", partitionBy=list(partition_by) or None)
+    return spark.read.schema(rows.schema).parquet(folder.uri)
+
+
+@contextmanager
+def releasing_stages() -> Iterator[None]:
+    """Free the copies that `materialize` makes in a job as soon as it ends, not with the application.
+
+    Whatever the job returns must come from its stored outputs.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield

@@ -4,16 +4,19 @@ A vocabulary within the broadcast limit is applied where the texts are, with no
 one is joined instead, which is far slower but gives the same result.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from distillframe.functions.arrays import array_literal
 from distillframe.functions.tokenizers import Tokenizer
-from distillframe.operators.lookup import BROADCAST_LIMIT_SETTING, broadcast_limit, fits_broadcast, lookup, row_bytes
+from distillframe.operators.lookup import broadcast_limit, fits_broadcast, lookup, row_bytes
 from distillframe.operators.staging import compute_once
 from distillframe.session import ship_package
 
@@ -39,32 +42,23 @@ def encode(texts: DataFrame, key: str, text: str, vocabulary: DataFrame) -> Data
     pieces = vocabulary.where(F.col("piece") != "").select("piece", "token_id")
     if not fits_broadcast(pieces):
         return _encode_by_join(texts, key, text, pieces)
-    return compute_once(texts, input_ids=_PieceTokenizer(pieces).ids(F.col(text))).drop(text)
-
-
-def piece_tokenizer(vocabulary: DataFrame) -> Tokenizer:
-    """A tokenizer for counting length limits in the pieces of a vocabulary."""
-    if not fits_broadcast(vocabulary):
-        raise ValueError(f"The vocabulary is over {BROADCAST_LIMIT_SETTING}; raise that, or count with `encode`")
-    return _PieceTokenizer(vocabulary)
+    shared = texts.sparkSession.sparkContext.broadcast(PieceTrie(pieces.toArrow()))
+    return compute_once(texts, input_ids=PieceTokenizer(lambda: shared.value).ids(F.col(text))).drop(text)
 
 
-class _PieceTokenizer(Tokenizer):
-    """Longest-match encoding as a column function, for a vocabulary within the broadcast limit."""
+@dataclass(frozen=True)
+class PieceTokenizer(Tokenizer):
+    """Longest-match encoding as a column function. Workers get the vocabulary by calling `get_trie`."""
 
-    def __init__(self, vocabulary: DataFrame):
-        ship_package(vocabulary.sparkSession)
-        pieces = vocabulary.toArrow().to_pydict()
-        trie = PieceTrie(dict(zip(pieces["piece"], pieces["token_id"])))
-        self._trie = vocabulary.sparkSession.sparkContext.broadcast(trie)
+    get_trie: Callable[[], "PieceTrie"]
 
     def ids(self, text: Column) -> Column:
-        trie = self._trie
+        ship_package(SparkSession.active())
 
         @F.arrow_udf("array<bigint>")
         def longest_pieces(batch: pa.Array) -> pa.Array:
-            starts = range(0, len(batch), _TEXTS_PER_SLICE)
-            return pa.concat_arrays([trie.value.encode(batch.slice(start, _TEXTS_PER_SLICE)) for start in starts])
+            trie, starts = self.get_trie(), range(0, len(batch), _TEXTS_PER_SLICE)
+            return pa.concat_arrays([trie.encode(batch.slice(start, _TEXTS_PER_SLICE)) for start in starts])
 
         return longest_pieces(text)
 
@@ -75,7 +69,8 @@ class _PieceTokenizer(Tokenizer):
 class PieceTrie:
     """Longest-match encoding that advances from all positions of many texts at once."""
 
-    def __init__(self, pieces: dict[str, int]):
+    def __init__(self, vocabulary: pa.Table):
+        pieces = dict(zip(vocabulary["piece"].to_pylist(), vocabulary["token_id"].to_pylist()))
         # A node is a beginning of some piece. Node 0 is the empty one, and edge i leads to node i + 1.
         beginnings = sorted({piece[:length] for piece in pieces for length in range(1, len(piece) + 1)})
         nodes, edges, longest = {"": 0}, [], [(UNKNOWN_ID, 1)]

@@ -5,8 +5,8 @@ read once and joined with nothing.
 """
 
 import logging
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from itertools import batched, chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,36 +15,42 @@ from distillframe.functions.prompts import InvalidTemplate, PromptTemplate
 from distillframe.functions.tokens import count_prompt_tokens, count_tokens
 from distillframe.operators.staging import compute_once
 from distillframe.operators.sweeps import aggregate_per_setting
+from distillframe.session import scratch_path
 from distillframe.settings import Prompting
+from distillframe.sources.store import StoredTable
 
 logger = logging.getLogger(__name__)
 
-MAX_TEMPLATES = 1000
+TEMPLATES_PER_PASS = 64
 
 
-@dataclass(frozen=True)
-class TemplateSet:
-    """Templates by name, and for each invalid one what is wrong with it."""
-
-    valid: dict[str, PromptTemplate]
-    invalid: dict[str, str]
-
-
-def load_templates(table: DataFrame) -> TemplateSet:
-    """Parse a table of `template_name` and `template`, logging each invalid template by name."""
-    rows = table.select("template_name", "template").take(MAX_TEMPLATES + 1)
-    if len(rows) > MAX_TEMPLATES:
-        raise ValueError(f"More than {MAX_TEMPLATES} templates; try them in several runs")
-    templates = TemplateSet({}, {})
-    for name, text in sorted(rows):
+def parse_templates(texts: Mapping[str, str]) -> dict[str, PromptTemplate]:
+    """The valid templates by name. Each invalid one is logged with its name and what is wrong."""
+    templates = {}
+    for name, text in texts.items():
         try:
-            templates.valid[name] = PromptTemplate.parse(text)
+            templates[name] = PromptTemplate.parse(text)
         except InvalidTemplate as problem:
             logger.warning("Skipping invalid template %s: %s", name, problem)
-            templates.invalid[name] = str(problem)
     return templates
 
 
+def try_templates(table: DataFrame, trial: Callable[[dict[str, PromptTemplate]], DataFrame]) -> DataFrame:
+    """The rows that `trial` gives for the valid ones in a table of `template_name` and `template`.
+
+    More templates than one plan should hold are tried in several passes, each stored as it ends.
+    """
+    rows = table.select("template_name", "template").toLocalIterator()
+    pages = (parse_templates(dict(page)) for page in batched(rows, TEMPLATES_PER_PASS))
+    first, second = next(pages, {}), next(pages, None)
+    if second is None:
+        return trial(first)
+    results = StoredTable(table.sparkSession, scratch_path(table.sparkSession, "template_trials"))
+    for page in chain([first, second], pages):
+        results.append(trial(page))
+    return results.read()
+
+
 def fill_templates(documents: DataFrame, key: str, templates: Mapping[str, PromptTemplate]) -> DataFrame:
     """`template_name`, `key` and `prompt` for every template and non-null document."""
     prompts = [F.struct(F.lit(name), template.fill(F.col("document"))) for name, template in templates.items()]

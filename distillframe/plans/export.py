@@ -10,14 +10,15 @@ from distillframe.functions.arrays import quotient
 from distillframe.operators.batching import shuffled_batches, with_padding
 from distillframe.operators.examples import complete_pairs, training_texts
 from distillframe.operators.split import train_and_test
-from distillframe.operators.staging import materialize
+from distillframe.operators.staging import materialize, releasing_stages
 from distillframe.operators.subwords import encode, truncate
-from distillframe.sources.store import StoredTable
 from distillframe.settings import Training
+from distillframe.sources.store import StoredTable
 
 BATCHES_PER_RUN = 256
 
 
+@releasing_stages()
 def export_batch_plan(examples: DataFrame, key: str, config: Config) -> DataFrame:
     """Store the `shuffled_batches` of all epochs as `batch_plan`, one folder per epoch, and return them."""
     table = StoredTable(examples.sparkSession, config.paths.output("batch_plan"))
@@ -25,6 +26,7 @@ def export_batch_plan(examples: DataFrame, key: str, config: Config) -> DataFram
     return table.read()
 
 
+@releasing_stages()
 def export_training_shards(pairs: DataFrame, key: str, vocabulary: DataFrame, config: Config) -> DataFrame:
     """Store the pairs as `shards`, one folder per `split` and `epoch`, and return the stored rows.
 

@@ -9,7 +9,7 @@ from distillframe.models.base import TextModel
 from distillframe.models.saving import load_model
 from distillframe.operators.budget import admission
 from distillframe.operators.generation import generate
-from distillframe.operators.staging import compute_once
+from distillframe.operators.staging import compute_once, releasing_stages
 from distillframe.sources.json_documents import REQUEST_FIELD, parse_documents
 from distillframe.sources.quarantine import quarantine, rejects
 from distillframe.sources.store import Output
@@ -39,6 +39,7 @@ def answer_requests(requests: DataFrame, student: TextModel, config: Config) ->
     return answered.withColumnRenamed("document", "input").drop("has_room", "prompt", "generated_text", "error")
 
 
+@releasing_stages()
 def infer(requests: DataFrame, config: Config) -> DataFrame:
     """Answer rows of `request_id` and JSON `content` with `final_model`; replaces and returns `answers`."""
     spark = requests.sparkSession

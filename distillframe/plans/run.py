@@ -1,50 +1,93 @@
-"""One entry point for the three jobs. Each reads the files that the one before it wrote."""
+"""One entry point for the batch jobs. Each reads the files that the one before it wrote."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from distillframe.config import Config, Paths
-from distillframe.operators.staging import materialize
+from distillframe.operators.staging import materialize, releasing_stages
+from distillframe.plans.export import export_training_shards
 from distillframe.plans.infer import infer
 from distillframe.plans.summarize import summarize
-from distillframe.plans.train import train
+from distillframe.plans.summarize_incrementally import summarize_resumably
+from distillframe.plans.train import load_pairs, train
 from distillframe.sources.files import matching_files, read_folder
-from distillframe.sources.pair_csv import read_pair_files
-from distillframe.sources.tables import read_parquet, spread
+from distillframe.sources.json_documents import CORPUS_FIELD, parse_documents
+from distillframe.sources.pair_csv import read_pair_files, write_pairs
+from distillframe.sources.quarantine import quarantine, rejects, store_verdicts
+from distillframe.sources.tables import SCHEMAS, read_parquet
 
 
 def open_corpus(spark: SparkSession, paths: Paths) -> DataFrame:
-    """`path` and `content` of the corpus files. Loose files are opened once and packed for later passes."""
+    """`path` and `content` of the corpus files, loose or packed in a table."""
     if paths.corpus_table is None:
-        return materialize(read_folder(spark, paths.corpus))
-    return spread(matching_files(read_parquet(spark, paths.corpus_table, "path string, content string"), paths.corpus))
+        return read_folder(spark, paths.corpus)
+    packed = read_parquet(spark, paths.corpus_table, "path string, content string", spread=True)
+    return matching_files(packed, paths.corpus)
 
 
 def open_requests(spark: SparkSession, paths: Paths) -> DataFrame:
-    """`request_id` and `content` of the requests. A loose file's id is its path."""
+    """`request_id` and `content` of the requests. A loose file is opened once, and its id is its path."""
     if paths.requests_table is None:
         return materialize(read_folder(spark, paths.requests)).withColumnRenamed("path", "request_id")
     return read_parquet(spark, paths.requests_table, "request_id bigint, content string")
 
 
+def _validate(spark: SparkSession, config: Config) -> dict[str, int]:
+    """Check the corpus files and quarantine the bad ones, without calling the teacher."""
+    verdicts = store_verdicts(parse_documents(open_corpus(spark, config.paths), CORPUS_FIELD))
+    quarantine(rejects(verdicts), config.paths.quarantine("corpus"), config.strict)
+    return dict(sorted(verdicts.groupBy("status").count().collect()))
+
+
 def _summarize(spark: SparkSession, config: Config) -> dict[str, int]:
-    statuses = summarize(open_corpus(spark, config.paths), config).statuses
-    return {"documents": statuses.total(), "pairs": statuses["ok"]}
+    """Have the teacher summarize the corpus, and write the pairs as CSV."""
+    run = summarize(open_corpus(spark, config.paths), config)
+    return {"documents": run.n_documents, "pairs": run.statuses["ok"]}
+
+
+def _summarize_resumably(spark: SparkSession, config: Config) -> dict[str, int]:
+    """The same in stored chunks, leaving out the files that an earlier start has finished."""
+    parsed = parse_documents(open_corpus(spark, config.paths), CORPUS_FIELD)
+    verdicts = store_verdicts(parsed, "document")
+    quarantine(rejects(verdicts), config.paths.quarantine("corpus"), config.strict)
+    documents = verdicts.where(F.col("status") == "ok").select("path", "document")
+    pairs = documents.join(summarize_resumably(documents, "path", config), "path")
+    write_pairs(pairs, config.paths.summaries)
+    return {"documents": documents.count(), "pairs": pairs.count()}
 
 
 def _train(spark: SparkSession, config: Config) -> dict[str, int]:
+    """Train the student on the pair CSV, and save it as final_model."""
     run = train(read_pair_files(spark, config.paths.summaries), config)
     return {"train_rows": run.train_rows, "test_rows": run.test_rows, "train_steps": run.steps}
 
 
+def _export(spark: SparkSession, config: Config) -> dict[str, int]:
+    """Turn the pair CSV into shards of padded batches for a trainer outside Spark."""
+    pairs = load_pairs(read_pair_files(spark, config.paths.summaries), config)
+    vocabulary = read_parquet(spark, config.paths.vocabulary, SCHEMAS["tokenizer_vocab"])
+    first_epoch = export_training_shards(materialize(pairs), "record", vocabulary, config).where(F.col("epoch") == 0)
+    sides = [F.count_if(F.col("split") == side).alias(f"{side}_rows") for side in ("train", "test")]
+    return first_epoch.agg(*sides).first().asDict()
+
+
 def _infer(spark: SparkSession, config: Config) -> dict[str, int]:
+    """Answer the requests with final_model, and write the answers as JSON."""
     answers = infer(open_requests(spark, config.paths), config)
     return answers.agg(F.count("*").alias("requests"), F.count("output").alias("answered")).first().asDict()
 
 
-JOBS = {"summarize": _summarize, "train": _train, "infer": _infer}
+JOBS = {
+    "validate": _validate,
+    "summarize": _summarize,
+    "summarize-resumably": _summarize_resumably,
+    "train": _train,
+    "export": _export,
+    "infer": _infer,
+}
 
 
+@releasing_stages()
 def run_job(spark: SparkSession, name: str, config: Config) -> dict[str, int]:
     """Run a job by name and return counts of what it handled.
 

@@ -4,7 +4,7 @@ import logging
 from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from distillframe.config import Config
@@ -15,11 +15,13 @@ from distillframe.operators.generation import generate
 from distillframe.operators.staging import compute_once
 from distillframe.sources.json_documents import CORPUS_FIELD, parse_documents
 from distillframe.sources.pair_csv import write_pairs
-from distillframe.sources.quarantine import quarantine, rejects
+from distillframe.sources.quarantine import quarantine, rejects, require_no_rejects
 from distillframe.sources.store import StoredTable
 
 logger = logging.getLogger(__name__)
 
+DOCUMENT_STATUSES = ("too_long", "no_room", "error", "empty", "ok")
+
 
 class TeacherFailed(RuntimeError):
     """Every call failed, which points to the model or its setup rather than to the documents."""
@@ -27,11 +29,16 @@ class TeacherFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class SummarizeRun:
-    """`outcomes` has each document's `path`, `status`, `summary` and `error`; `statuses` counts them."""
+    """`outcomes` has each file's `path`, `status`, `summary` and `error`; `statuses` counts them."""
 
     outcomes: DataFrame
     statuses: Counter
 
+    @property
+    def n_documents(self) -> int:
+        """The number of files that held a document."""
+        return sum(self.statuses[status] for status in DOCUMENT_STATUSES)
+
     @property
     def pairs(self) -> DataFrame:
         return self.outcomes.where(F.col("status") == "ok").select("path", "document", "summary")
@@ -60,18 +67,24 @@ def summarize_documents(documents: DataFrame, key: str, config: Config) -> DataF
 def summarize(files: DataFrame, config: Config) -> SummarizeRun:
     """Summarize rows of `path` and JSON `content`, and replace the pair CSV with the result.
 
-    Bad files are dealt with before the teacher starts. Its results are stored once, as `outcomes`
-    under the output folder, and the CSV and the counts are made from that table.
+    One pass parses the files, calls the teacher and stores what became of each file as `outcomes`
+    in the output folder. The quarantine, the counts and the CSV are all made from that table. Only
+    a strict run reads the files once more, beforehand, to fail before the teacher has cost anything.
     """
     parsed = parse_documents(files, CORPUS_FIELD)
-    quarantine(rejects(parsed), config.paths.quarantine("corpus"), config.strict)
-    documents = parsed.where(F.col("status") == "ok").select("path", "document")
+    if config.strict:
+        require_no_rejects(rejects(parsed))
+    is_bad = F.col("verdict") != "ok"
+    checked = parsed.withColumnRenamed("status", "verdict").withColumn("content", F.when(is_bad, F.col("content")))
+    status = F.when(is_bad, F.col("verdict")).otherwise(F.col("status")).alias("status")
+    summarized = summarize_documents(checked, "path", config)
 
     table = StoredTable(files.sparkSession, config.paths.output("outcomes"))
-    table.replace(summarize_documents(documents, "path", config))
+    table.replace(summarized.select("path", status, "document", "summary", "error", "content"))
     outcomes = table.read()
+    quarantine(rejects(outcomes.where(~F.col("status").isin(*DOCUMENT_STATUSES))), config.paths.quarantine("corpus"))
     run = SummarizeRun(outcomes, Counter(dict(outcomes.groupBy("status").count().collect())))
-    logger.info("Documents by outcome: %s", dict(run.statuses))
+    logger.info("Files by outcome: %s", dict(run.statuses))
     if run.statuses["error"] and not run.statuses["ok"] + run.statuses["empty"]:
         failed = outcomes.where(F.col("status") == "error").first()
         raise TeacherFailed(f"The teacher failed on every document, as on {failed['path']}: {failed['error']}")

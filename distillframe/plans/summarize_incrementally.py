@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from distillframe.config import Config
 from distillframe.operators.latest import latest
-from distillframe.operators.staging import materialize
+from distillframe.operators.staging import materialize, releasing_stages
 from distillframe.plans.summarize import summarize_documents
 from distillframe.sources.files import matches_pattern
 from distillframe.sources.json_documents import CORPUS_FIELD, parse_documents
@@ -18,6 +18,7 @@ from distillframe.sources.store import StoredTable, UpsertTable
 logger = logging.getLogger(__name__)
 
 
+@releasing_stages()
 def summarize_resumably(
     documents: DataFrame, key: str, config: Config, chunks: int = 64, stop_after: int | None = None
 ) -> DataFrame:
@@ -72,6 +73,7 @@ class CorpusSummaries:
         """Take in changes, in any order and any number of times. Null `content` removes a file."""
         self._apply(latest(updates, per=["path"], by=self._VERSION))
 
+    @releasing_stages()
     def _apply(self, changes: DataFrame) -> None:
         config = self._config
         in_corpus = changes.where(matches_pattern(F.col("path"), config.paths.corpus))
@@ -106,14 +108,14 @@ class CorpusSummaries:
         A version on which the teacher failed is tried again when it is offered again.
         """
         if not self.table.exists():
-            return changes.withColumn("stored", F.lit(None).cast("struct<digest: binary, status: string, summary: string>"))
-        version = F.struct(*self._VERSION)
-        current = self.table.read().select(
+            nothing = F.lit(None).cast("struct<digest: binary, status: string, summary: string>")
+            return changes.withColumn("stored", nothing)
+        version, stored_version, is_settled = F.struct(*self._VERSION), F.col("stored_version"), F.col("is_settled")
+        current = self.table.read(keys=changes.select("path")).select(
             "path",
+            "is_settled",
             version.alias("stored_version"),
-            F.when(F.col("is_settled"), F.struct("digest", "status", "summary")).alias("stored"),
+            F.when(is_settled, F.struct("digest", "status", "summary")).alias("stored"),
         )
-        is_stale = F.when(F.col("stored").isNull(), version < F.col("stored_version")).otherwise(
-            version <= F.col("stored_version")
-        )
-        return materialize(changes.join(current, "path", "left").where(~is_stale.eqNullSafe(True)).drop("stored_version"))
+        matters = stored_version.isNull() | (version > stored_version) | ((version == stored_version) & ~is_settled)
+        return materialize(changes.join(current, "path", "left").where(matters).select(*changes.columns, "stored"))

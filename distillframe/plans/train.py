@@ -16,7 +16,7 @@ from distillframe.models.neural import NeuralModel
 from distillframe.models.neural_training import train_network
 from distillframe.models.saving import load_model, saved
 from distillframe.operators.examples import training_texts
-from distillframe.operators.staging import materialize
+from distillframe.operators.staging import materialize, releasing_stages
 from distillframe.sources.pair_csv import check_pair_files, pair_records
 from distillframe.sources.quarantine import extend_quarantine, quarantine, rejects
 from distillframe.sources.store import StoredTable
@@ -25,13 +25,18 @@ from distillframe.sources.tables import SCHEMAS, read_parquet
 logger = logging.getLogger(__name__)
 
 
+def load_pairs(files: DataFrame, config: Config) -> DataFrame:
+    """`document`, `summary` and a unique `record` name from the good CSV files; the bad ones are quarantined."""
+    checked = check_pair_files(files)
+    quarantine(rejects(checked), config.paths.quarantine("pairs"), config.strict)
+    return pair_records(checked).select(F.concat_ws(":", "path", "record_no").alias("record"), "document", "summary")
+
+
+@releasing_stages()
 def train(files: DataFrame, config: Config) -> TrainingRun:
     """Train on rows of `path` and CSV `content`; replaces `final_model` and `losses` in the output folder."""
     spark = files.sparkSession
-    checked = check_pair_files(files)
-    quarantine(rejects(checked), config.paths.quarantine("pairs"), config.strict)
-    pairs = pair_records(checked).withColumn("record", F.concat_ws(":", "path", "record_no"))
-    run = _train_student(training_texts(pairs, config.prompting.template), "record", config)
+    run = _train_student(training_texts(load_pairs(files, config), config.prompting.template), "record", config)
     logger.info("Trained for %d steps on %d pairs, with %d held out", run.steps, run.train_rows, run.test_rows)
 
     student = saved(spark, run.student, config.paths.final_model)
@@ -53,6 +58,7 @@ def _train_student(texts: DataFrame, key: str, config: Config) -> TrainingRun:
     return train_network(start, texts, key, config.training)
 
 
+@releasing_stages()
 def update_student(files: DataFrame, config: Config) -> BigramStudent:
     """Add the pairs in newly delivered CSV files to the saved count-based student.
 

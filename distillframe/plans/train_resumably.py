@@ -10,12 +10,14 @@ from distillframe.config import Config
 from distillframe.models.bigram import BigramStudent, add_counts, count_pairs
 from distillframe.models.saving import load_model, saved
 from distillframe.operators.ordering import find_cut, shuffle_key
-from distillframe.sources.store import Output, StoredTable
+from distillframe.operators.staging import materialize, releasing_stages
 from distillframe.settings import Training
+from distillframe.sources.store import Output, StoredTable
 
 logger = logging.getLogger(__name__)
 
 
+@releasing_stages()
 def train_resumably(
     examples: DataFrame, key: str, config: Config, checkpoints_per_epoch: int = 4, stop_after: int | None = None
 ) -> BigramStudent | None:
@@ -28,7 +30,8 @@ def train_resumably(
     """
     spark, training = examples.sparkSession, config.training
     checkpoint = StoredTable(spark, config.paths.output("checkpoint"))
-    n_examples, keys_digest = examples.agg(F.count("*"), F.bit_xor(F.xxhash64(key))).first()
+    keys = materialize(examples.select(key))
+    n_examples, keys_digest = keys.agg(F.count("*"), F.bit_xor(F.xxhash64(key))).first()
     run = [n_examples, keys_digest, training.seed, training.examples_per_step]
     progress = checkpoint.current().notes if checkpoint.exists() else {"run": run, "epoch": None, "step": 0}
     if progress["run"] != run:
@@ -42,7 +45,7 @@ def train_resumably(
         batches = examples.where(order >= progress["next_key"]) if progress["epoch"] == epoch else examples
         next_key = None
         if learned < n_examples:
-            next_key = find_cut(examples, order, learned).key
+            next_key = find_cut(keys, order, learned).key
             batches = batches.where(order < next_key)
         counts = count_pairs(batches, F.col("input_ids"))
         if checkpoint.exists():

@@ -6,7 +6,7 @@ constants as well as its logic.
 
 _SPACE = r"[\t-\r\x1C-\x1F\x85\p{Z}]"
 _TOKEN = r"<(?:bos|eos|start_of_turn|end_of_turn)>|[\p{L}\p{N}]+|[^\p{L}\p{N}\x20\t\r\f\x0B]"
-_CSV_FIELD = r'(?:"(?:[^"]|"")*"|[^",\r\n]*)'
+CSV_FIELD = r'(?:"(?:[^"]|"")*"|[^",\r\n]*)'
 
 IN_CORPUS = r"regexp_full_match(path, 'data/raw/[^./][^/]*\.json')"
 
@@ -71,19 +71,19 @@ REQUESTS = f"(SELECT request_id, document FROM {PARSED_REQUESTS} WHERE status =
 
 
 def _csv_value(group: int) -> str:
-    field = rf"regexp_extract(line, '^({_CSV_FIELD}),({_CSV_FIELD})$', {group})"
+    field = rf"regexp_extract(line, '^({CSV_FIELD}),({CSV_FIELD})$', {group})"
     return f"""nullif(if({field} LIKE '"%', replace({field}[2:-2], '""', '"'), {field}), '')"""
 
 
-IS_PAIR_FILE = rf"""regexp_full_match(content,
-    '\x{{FEFF}}?(\r?\n)*(document|"document"),(summary|"summary")((\r?\n)+{_CSV_FIELD},{_CSV_FIELD})*(\r?\n)*')"""
+CSV_HEADER = r'\x{FEFF}?(\r?\n)*(document|"document"),(summary|"summary")'
+IS_PAIR_FILE = rf"regexp_full_match(content, '{CSV_HEADER}((\r?\n)+{CSV_FIELD},{CSV_FIELD})*(\r?\n)*')"
 
 CSV_RECORDS = f"""(
     SELECT path, line_no - 1 AS record_no, {_csv_value(1)} AS document, {_csv_value(2)} AS summary
     FROM (
         SELECT path, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
         FROM (
-            SELECT path, regexp_extract_all(ltrim(content, chr(65279)), '{_CSV_FIELD},{_CSV_FIELD}') AS lines
+            SELECT path, regexp_extract_all(ltrim(content, chr(65279)), '{CSV_FIELD},{CSV_FIELD}') AS lines
             FROM pair_csv_files WHERE {IS_PAIR_FILE}
         )
     )

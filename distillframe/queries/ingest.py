@@ -33,6 +33,11 @@ def pairs_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_records(check_pair_files(read_pair_files(spark, folder))).select("document", "summary")
 
 
+def pairs_csv_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `status` of every pair file, so that a broken teacher run shows before training starts."""
+    return check_pair_files(read_texts(spark, data_dir, "pair_csv_files")).select("path", "status")
+
+
 def pairs_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered records of all valid pair files as one table. Bad files are quarantined."""
     checked = check_pair_files(read_texts(spark, data_dir, "pair_csv_files"))

@@ -1,6 +1,15 @@
 """The results of `ingest`, and of scanning a corpus folder, in DuckDB's SQL."""
 
-from distillframe.queries.common_sql import CORPUS, CSV_RECORDS, IN_CORPUS, PARSED_REQUESTS, parsed_json
+from distillframe.queries.common_sql import (
+    CORPUS,
+    CSV_FIELD,
+    CSV_HEADER,
+    CSV_RECORDS,
+    IN_CORPUS,
+    IS_PAIR_FILE,
+    PARSED_REQUESTS,
+    parsed_json,
+)
 
 CORPUS_DOCUMENTS = f"SELECT path, document FROM {CORPUS}"
 
@@ -12,4 +21,14 @@ REQUEST_STATUSES = f"SELECT request_id, status, document FROM {PARSED_REQUESTS}"
 
 PAIRS_READ_BACK = "SELECT nullif(document, '') AS document, nullif(summary, '') AS summary FROM summary_pairs"
 
+PAIR_FILE_STATUSES = rf"""
+SELECT path,
+    CASE WHEN {IS_PAIR_FILE} THEN 'ok'
+         WHEN regexp_full_match(content, '\x{{FEFF}}?(\r?\n)*') THEN 'empty'
+         WHEN NOT regexp_matches(content, '^{CSV_HEADER}(\r?\n|$)') THEN 'bad_header'
+         WHEN regexp_full_match(content, '{CSV_HEADER}((,|\r?\n){CSV_FIELD})*') THEN 'field_count'
+         ELSE 'bad_quoting' END AS status
+FROM pair_csv_files
+"""
+
 PAIR_FILE_RECORDS = f"SELECT path, record_no, document, summary FROM {CSV_RECORDS}"

@@ -13,7 +13,6 @@ from distillframe.models.neural import NeuralModel
 from distillframe.models.neural_training import train_network
 from distillframe.models.saving import save_model
 from distillframe.operators.examples import training_texts
-from distillframe.operators.subwords import piece_tokenizer
 from distillframe.plans.infer import infer
 from distillframe.plans.run import open_corpus
 from distillframe.plans.summarize import summarize
@@ -32,7 +31,7 @@ def _pretrain(spark: SparkSession, data_dir: str) -> NeuralModel:
 
 
 def _prompting_for(model: NeuralModel) -> Prompting:
-    return Prompting(tokenizer=piece_tokenizer(model.vocabulary), add_generation_prompt=True)
+    return Prompting(tokenizer=model.tokenizer, add_generation_prompt=True)
 
 
 def _finetune(spark: SparkSession, data_dir: str) -> tuple[TrainingRun, Config]:

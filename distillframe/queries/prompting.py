@@ -1,6 +1,7 @@
 """Token counts, length limits, prompts and chats."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from distillframe.operators.budget import (
 from distillframe.operators.conversations import render_conversations
 from distillframe.operators.examples import with_messages
 from distillframe.operators.subwords import count_unknown, encode
-from distillframe.operators.templates import compare_template_budgets, fill_templates, load_templates
+from distillframe.operators.templates import compare_template_budgets, fill_templates, try_templates
 from distillframe.operators.vocabulary import estimate_vocabulary_size
 from distillframe.session import scratch_path
 from distillframe.settings import Prompting
@@ -42,6 +43,12 @@ def token_length_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept
 
 
+def skipped_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports over the teacher's input limit, with their committees and lengths."""
+    _, skipped = split_by_length(read_texts(spark, data_dir, "report_texts"))
+    return skipped.select("doc_id", "committee", "n_tokens")
+
+
 def subword_token_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's length in the ready subword vocabulary, its unknown ids, and whether it is too long."""
     reports = read_texts(spark, data_dir, "report_texts").dropna(subset="document")
@@ -57,8 +64,8 @@ def subword_token_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prompt_render(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid template filled with every report. Invalid templates are logged by name."""
-    templates = load_templates(read_table(spark, data_dir, "prompt_templates"))
-    return fill_templates(read_table(spark, data_dir, "report_texts"), "doc_id", templates.valid)
+    reports = read_table(spark, data_dir, "report_texts")
+    return try_templates(read_table(spark, data_dir, "prompt_templates"), partial(fill_templates, reports, "doc_id"))
 
 
 def chat_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +92,8 @@ def length_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def template_budget_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each valid template, the tokens it costs and the reports it leaves no room to answer."""
-    templates = load_templates(read_table(spark, data_dir, "prompt_templates"))
-    return compare_template_budgets(read_texts(spark, data_dir, "report_texts"), templates.valid)
+    reports = read_texts(spark, data_dir, "report_texts")
+    return try_templates(read_table(spark, data_dir, "prompt_templates"), partial(compare_template_budgets, reports))
 
 
 def token_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

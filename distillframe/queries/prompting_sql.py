@@ -20,6 +20,10 @@ REPORTS_WITHIN_LIMIT = f"""
 SELECT doc_id, document, {n_tokens("document")} + 1 AS n_tokens FROM report_texts WHERE n_tokens <= 2000
 """
 
+REPORTS_OVER_LIMIT = f"""
+SELECT doc_id, committee, {n_tokens("document")} + 1 AS n_tokens FROM report_texts WHERE n_tokens > 2000
+"""
+
 SUBWORD_COUNTS = f"""
 SELECT doc_id, len(ids) + 1 AS n_tokens, len([1 FOR id IN ids IF id = 3]) AS n_unknown, len(ids) + 1 > 2000 AS too_long
 FROM {encoded(_REPORTS, "doc_id", "document")}

@@ -103,6 +103,13 @@ def student_extractive_learn(spark: SparkSession, data_dir: str) -> DataFrame:
     return student.pick(test_pairs.select("pair_id", "document"), "pair_id")
 
 
+def student_extractive_infer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the extractive student on the pair files, and answer every request with it in three bullets."""
+    config = scratch_config(spark, student="extractive")
+    train(read_texts(spark, data_dir, "pair_csv_files"), config)
+    return infer(read_table(spark, data_dir, "request_files"), config)
+
+
 def infer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the infer job with the stand-in saved as `final_model`, and return the records that it wrote."""
     config = scratch_config(spark)

@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
-from distillframe.filesystem import Location
+from distillframe.filesystem import Location, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -58,9 +58,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 @functools.cache
 def _scratch_root(spark: SparkSession, shared_folder: str) -> str:
-    root = Location(spark, f"{shared_folder}/distillframe-{uuid.uuid4().hex}")
-    root.create_temporary_folder()
-    return root.uri
+    return TemporaryFolder(spark, f"{shared_folder}/distillframe-{uuid.uuid4().hex}").uri
 
 
 _shipped_to: set[SparkContext] = set()

@@ -108,7 +108,7 @@ def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def read_ranges(ranges: DataFrame, tasks: int) -> DataFrame:
     """Add `bytes`: the `size` bytes from `offset` on of the file at `uri`."""
     schema = ranges.withColumn("bytes", F.lit(None).cast("binary")).schema
-    return ranges.repartition(tasks, "uri", "offset").mapInArrow(_read_batches, schema)
+    return ranges.repartition(tasks).mapInArrow(_read_batches, schema)
 
 
 def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,7 @@ from distillframe.sources.files import matches_pattern, matching_files, read_fol
 CORPUS_FIELD = "paragraph"
 REQUEST_FIELD = "document"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+")'
 _NULL_MEMBER = r'"\s*+:\s*+null'
 _START_OF_NON_STRING = r'\A(?:[-\d{\[]|true\z|false\z|"-?Infinity"\z)'

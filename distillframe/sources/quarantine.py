@@ -20,19 +20,26 @@ def rejects(checked: DataFrame, key: str = "path") -> DataFrame:
     return checked.where(_is_bad()).select(key, F.col("status").alias("reason"), "content")
 
 
-def store_verdicts(checked: DataFrame, key: str = "path") -> DataFrame:
-    """Run a check once and keep each `key` and `status`, with the `content` of the bad files only."""
-    return materialize(checked.select(key, "status", F.when(_is_bad(), F.col("content")).alias("content")))
+def store_verdicts(checked: DataFrame, *keep: str) -> DataFrame:
+    """Run a check once and store `path`, `status` and `keep`, with the `content` of the bad files only."""
+    return materialize(checked.select("path", "status", *keep, F.when(_is_bad(), F.col("content")).alias("content")))
+
+
+def require_no_rejects(rejected: DataFrame) -> DataFrame:
+    """Raise `BadInput`, naming a file and its reason, unless the result of `rejects` is empty."""
+    if bad := rejected.drop("content").first():
+        raise BadInput(f"Cannot use {bad[0]}: {bad['reason']}")
+    return rejected.limit(0)
 
 
 def quarantine(rejected: DataFrame, path: str, strict: bool = False) -> None:
     """Make the result of `rejects` the quarantine at `path` or, in strict mode, fail on any bad file."""
-    _table(rejected.sparkSession, path).replace(_require_none(rejected) if strict else rejected)
+    _table(rejected.sparkSession, path).replace(require_no_rejects(rejected) if strict else rejected)
 
 
 def extend_quarantine(rejected: DataFrame, path: str, strict: bool = False) -> None:
     """`quarantine` for jobs that take their input bit by bit, and so keep the earlier rejects."""
-    _table(rejected.sparkSession, path).upsert(_require_none(rejected) if strict else rejected)
+    _table(rejected.sparkSession, path).upsert(require_no_rejects(rejected) if strict else rejected)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
@@ -41,9 +48,3 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 def _table(spark: SparkSession, path: str) -> UpsertTable:
     return UpsertTable(spark, path, merge=DataFrame.distinct)
-
-
-def _require_none(rejected: DataFrame) -> DataFrame:
-    if bad := rejected.drop("content").first():
-        raise BadInput(f"Cannot use {bad[0]}: {bad['reason']}")
-    return rejected.limit(0)

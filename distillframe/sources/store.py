@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from distillframe.filesystem import Location
+from distillframe.operators.lookup import restrict
 
 _PART_PREFIX = "version-"
 
@@ -110,9 +111,10 @@ class UpsertTable(StoredTable):
         self.merge = merge
         self.max_parts = max_parts
 
-    def read(self) -> DataFrame:
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """One row per key; with `keys`, only their rows are read out and folded."""
         manifest = self.current()
-        rows = self._rows(manifest)
+        rows = self._rows(manifest) if keys is None else restrict(self._rows(manifest), keys)
         return rows if len(manifest.parts) == 1 else self.merge(rows)
 
     def upsert(self, rows: DataFrame) -> None:

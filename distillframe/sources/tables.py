@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from distillframe.filesystem import Location, file_uris, parquet_file
+from distillframe.filesystem import Location
 
 SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
@@ -32,11 +32,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a Parquet file or folder; a missing one raises `FileNotFoundError` with its path."""
-    if not Location(spark, path).exists():
+def read_parquet(spark: SparkSession, path: str, schema: str, spread: bool = False) -> DataFrame:
+    """Read a Parquet file or folder; a missing one raises `FileNotFoundError` with its path.
+
+    `spread` deals the rows out to all cores if the table has too few row groups to occupy half of
+    them. A large input is therefore never shuffled for this.
+    """
+    location = Location(spark, path)
+    if not location.exists():
         raise FileNotFoundError(f"No table at {path}")
-    return spark.read.schema(schema).parquet(path)
+    rows, cores = spark.read.schema(schema).parquet(path), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if spread and 0 < location.parquet_splits(cores // 2) < cores // 2 else rows
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,16 +51,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`read_table` ahead of heavy work per row, such as parsing, tokenizing or generating."""
-    return spread(read_table(spark, data_dir, name))
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a Parquet table that has too few row groups to be split.
-
-    A table with a row group per core is returned as it is, so a large input is never shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    files = file_uris(scan)
-    if len(files) >= cores or sum(parquet_file(uri).num_row_groups for uri in files) >= cores:
-        return scan
-    return scan.repartition(cores)
+    return read_parquet(spark, table_path(data_dir, name), SCHEMAS[name], spread=True)

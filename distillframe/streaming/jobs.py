@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from distillframe.config import Config
-from distillframe.models.base import ExecutorModel
+from distillframe.models.base import TextModel
+from distillframe.models.saving import load_model
 from distillframe.operators.examples import training_texts
 from distillframe.operators.split import with_lasting_split
 from distillframe.plans.infer import answer_requests, valid_requests
@@ -35,13 +36,13 @@ def summarize_stream(files: DataFrame, config: Config, trigger: Trigger = UNTIL_
     ]
 
 
-def infer_stream(
-    requests: DataFrame, student: ExecutorModel, config: Config, trigger: Trigger = UNTIL_CAUGHT_UP
-) -> list[StreamingQuery]:
-    """Append JSON records to `streamed_answers` for a stream of `request_id` and `content`.
+def infer_stream(requests: DataFrame, config: Config, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
+    """Append `final_model`'s JSON records to `streamed_answers` for a stream of `request_id` and `content`.
 
-    Repeats are dropped before the model. Bad requests go to `quarantine/streamed_requests`.
+    The model must be one that answers row by row on the executors. Repeats are dropped before it
+    is called. Bad requests go to `quarantine/streamed_requests`.
     """
+    student = load_model(requests.sparkSession, config.paths.final_model, TextModel)
     parsed = parse_documents(requests, REQUEST_FIELD)
     answers = answer_requests(first_deliveries(valid_requests(parsed), "request_id"), student, config)
     rejected = first_deliveries(rejects(parsed, "request_id"), "request_id")

@@ -2,6 +2,7 @@
 
 import sys
 from dataclasses import dataclass
+from functools import partial
 from unittest.mock import MagicMock
 
 import pytest
@@ -17,7 +18,7 @@ from distillframe.models.pretrained import PretrainedModel
 from distillframe.models.saving import load_model, save_model
 from distillframe.operators.budget import admission, split_by_length
 from distillframe.operators.generation import generate
-from distillframe.operators.templates import fill_templates, load_templates
+from distillframe.operators.templates import TEMPLATES_PER_PASS, fill_templates, try_templates
 from distillframe.settings import Prompting, Sampling
 from tests.support import prompt, tuples
 
@@ -109,11 +110,13 @@ def test_any_other_brace_makes_a_template_invalid(template):
         PromptTemplate.parse(template)
 
 
-def test_invalid_templates_are_reported_by_name(spark, caplog):
-    templates = load_templates(spark.createDataFrame([("stray", "a }")], "template_name string, template string"))
-    assert list(templates.invalid) == ["stray"]
-    assert "stray" in caplog.text
-    assert fill_templates(documents_of(spark, "a"), "id", templates.valid).isEmpty()
+def test_many_templates_take_several_passes_and_invalid_ones_are_named(spark, caplog):
+    rows = [(f"stray {number}", "}") for number in range(TEMPLATES_PER_PASS)]
+    rows += [(f"valid {number}", f"{number}:{{document}}") for number in range(TEMPLATES_PER_PASS + 1)]
+    templates = spark.createDataFrame(rows, "template_name string, template string")
+    filled = try_templates(templates, partial(fill_templates, documents_of(spark, "a", None), "id"))
+    assert tuples(filled, "prompt") == sorted((f"{number}:a",) for number in range(TEMPLATES_PER_PASS + 1))
+    assert "stray 7" in caplog.text
 
 
 def test_a_saved_model_replaces_the_earlier_one(spark, tmp_path):

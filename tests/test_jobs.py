@@ -42,7 +42,7 @@ def test_summarize_accounts_for_every_file(spark, config, model):
     files = corpus_of(spark, cut="{", **{status: paragraph(text) for status, text in texts.items()})
     run = summarize(files, config)
 
-    assert tuples(run.outcomes, "path", "status") == sorted((status, status) for status in texts)
+    assert tuples(run.outcomes, "path", "status") == sorted([("cut", "malformed"), *zip(texts, texts)])
     assert tuples(run.pairs) == [("ok", "fine", "- fine")]
     assert set(model.recorded()) == {"fine", "poison", "..."}
     assert tuples(read_quarantine(spark, config.paths.quarantine("corpus"))) == [("cut", "malformed", "{")]

@@ -24,9 +24,11 @@ STATEMENTS = {
     ingest.json_corpus_validate: ingest_sql.CORPUS_FILE_STATUSES,
     ingest.inference_request_scan: ingest_sql.REQUEST_STATUSES,
     ingest.pairs_csv_sink: ingest_sql.PAIRS_READ_BACK,
+    ingest.pairs_csv_validate: ingest_sql.PAIR_FILE_STATUSES,
     ingest.pairs_csv_scan: ingest_sql.PAIR_FILE_RECORDS,
     prompting.token_count: prompting_sql.TOKEN_COUNTS,
     prompting.token_length_filter: prompting_sql.REPORTS_WITHIN_LIMIT,
+    prompting.skipped_documents: prompting_sql.REPORTS_OVER_LIMIT,
     prompting.subword_token_count: prompting_sql.SUBWORD_COUNTS,
     prompting.prompt_render: prompting_sql.FILLED_TEMPLATES,
     prompting.chat_messages: prompting_sql.MESSAGE_LISTS,

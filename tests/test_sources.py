@@ -14,7 +14,7 @@ from distillframe.sources.json_documents import parse_documents, scan_corpus, va
 from distillframe.sources.pair_csv import check_pair_files, pair_records, read_pair_files, write_pairs
 from distillframe.sources.quarantine import BadInput, quarantine, read_quarantine, rejects
 from distillframe.sources.store import Output, StoredTable, UpsertTable
-from distillframe.sources.tables import read_table, spread
+from distillframe.sources.tables import read_parquet, read_table
 from tests.edge_tables import BAD_CSV_FILES, DOCUMENTS, csv_file, json_files
 from tests.support import plan_of, tuples
 
@@ -172,6 +172,9 @@ def test_upserts_survive_compaction(spark, tmp_path):
     assert len(table.current().parts) == 2
 
 
-def test_a_table_with_enough_files_is_not_spread(spark, tmp_path):
-    spark.range(1000, numPartitions=spark.sparkContext.defaultParallelism).write.parquet(f"{tmp_path}/table")
-    assert "Exchange" not in plan_of(spread(spark.read.parquet(f"{tmp_path}/table")))
+def test_only_a_table_with_too_few_splits_is_spread(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for files in (1, cores):
+        spark.range(1000, numPartitions=files).write.parquet(f"{tmp_path}/{files}")
+        is_spread = "Exchange" in plan_of(read_parquet(spark, f"{tmp_path}/{files}", "id bigint", spread=True))
+        assert is_spread == (files < cores // 2)

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from distillframe.models.saving import save_model
 from distillframe.sources.tables import SCHEMAS
 from distillframe.streaming import jobs, monitors
 from distillframe.streaming.sinks import await_all
@@ -54,9 +55,10 @@ def test_arriving_files_are_summarized_once(spark, config, model, deliver):
 
 
 def test_a_request_is_answered_once_however_late_it_repeats(spark, config, model, deliver):
+    save_model(spark, model, config.paths.final_model)
     old = [(1, DAYS_BEFORE, '{"document": "same"}'), (2, DAYS_BEFORE, "{")]
     for rows in (old * 2 + [(3, NOON, '{"document": "same"}')], old):
-        await_all(jobs.infer_stream(deliver("request_files", rows), model, config))
+        await_all(jobs.infer_stream(deliver("request_files", rows), config))
 
     assert tuples(jobs.read_answers(spark, config)) == [(1, "same", "- same"), (3, "same", "- same")]
     assert model.recorded() == {"same": 2}
@@ -64,9 +66,10 @@ def test_a_request_is_answered_once_however_late_it_repeats(spark, config, model
 
 
 def test_a_student_error_stops_all_streams_of_the_job(spark, config, model, deliver):
+    save_model(spark, model, config.paths.final_model)
     requests = deliver("request_files", [(1, NOON, '{"document": "poison"}')])
     with pytest.raises(StreamingQueryException, match="poisoned"):
-        await_all(jobs.infer_stream(requests, model, config, {"processingTime": "1 second"}))
+        await_all(jobs.infer_stream(requests, config, {"processingTime": "1 second"}))
     assert not spark.streams.active
 
 

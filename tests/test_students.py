@@ -174,3 +174,14 @@ def test_the_extractive_student_beats_the_first_three_sentences(spark, sample_ta
 
     picks = picks_for_every_test_pair(spark, sample_tables)
     assert fmean(score(pair, picked) - score(pair, [1, 2, 3]) for pair, picked in picks) >= 0.08
+
+
+def test_the_extractive_student_answers_in_the_format_that_the_prompt_asks_for(spark, edge_tables):
+    answers = students.student_extractive_infer(spark, edge_tables).collect()
+    assert len({row.request_id for row in answers}) == len(answers) > 30
+    for _, document, output in answers:
+        assert (output is None) == (len(tokens(prompt(document))) >= 2000)
+        if output is not None:
+            lines = [line.strip() for line in output.split("\n") if line]
+            assert len(lines) == min(len(sentences(document)), 3)
+            assert set(lines) <= {f"- {sentence}"[:50].strip() for sentence in sentences(document)}
