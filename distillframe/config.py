@@ -88,7 +88,8 @@ def load_config(path: str) -> Config:
 
 def _from_mapping(settings_class: type, mapping: dict):
     given = {name: value for name, value in dict(mapping).items() if value is not None}
-    return settings_class(**{name: _READERS[name](value) if name in _READERS else value for name, value in given.items()})
+    converted = {name: _READERS[name](value) for name, value in given.items() if name in _READERS}
+    return settings_class(**given | converted)
 
 
 def _read_model(section: dict) -> TextModel:

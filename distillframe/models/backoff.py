@@ -44,7 +44,8 @@ class BackoffStudent(Model):
         history = _history(order)
         longest = _places(examples, order).groupBy(*history, "actual_id").count()
         # Shorter histories are derived from these counts, not from the examples again.
-        lengths = longest.withColumn("length", F.explode(F.sequence(F.lit(0), F.size(F.array_compact(F.array(*history))))))
+        known = sum(F.col(name).isNotNull().cast("int") for name in history)
+        lengths = longest.withColumn("length", F.explode(F.sequence(F.lit(0), known)))
         shortened = [F.when(F.col("length") > index, F.col(name)).alias(name) for index, name in enumerate(history)]
         counts = lengths.groupBy("length", *shortened, "actual_id").agg(F.sum("count").alias("count"))
         rules = counts.groupBy("length", *history).agg(

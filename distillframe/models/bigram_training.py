@@ -19,6 +19,7 @@ from distillframe.functions.arrays import quotient
 from distillframe.functions.tokens import tokens
 from distillframe.models.base import TrainingRun
 from distillframe.models.bigram import PAIR, BigramStudent, add_counts, count_pairs
+from distillframe.operators.examples import distinct_texts
 from distillframe.operators.ordering import find_cut, rank_shuffled, shuffle_key, with_preceding
 from distillframe.operators.staging import materialize
 from distillframe.settings import Training
@@ -31,7 +32,7 @@ _INTERVALS_PER_BLOCK = 1 << 16
 def train_bigram_student(texts: DataFrame, training: Training = Training()) -> TrainingRun:
     """Split and shuffle by the hash of `text`, learn for all epochs, and evaluate on the way."""
     # Equal texts tie in every order, so each group of copies travels as one weighted row.
-    distinct = materialize(texts.groupBy("text").agg(F.count("*").alias("copies")))
+    distinct = materialize(distinct_texts(texts))
     split_order, copies = shuffle_key(training.seed, "text"), F.col("copies")
     cut = find_cut(distinct, split_order, training.test_rows, copies)
     test_copies = cut.copies_before(split_order, copies)

@@ -7,6 +7,7 @@ square and predicted row first, then column (Goodman, 2001), which keeps trainin
 """
 
 import math
+from dataclasses import dataclass
 from types import SimpleNamespace
 
 import numpy as np
@@ -54,7 +55,7 @@ class Network:
 
     def _views(self, vector: np.ndarray) -> SimpleNamespace:
         pieces = np.split(vector, np.cumsum([math.prod(shape) for shape in self._shapes.values()]))
-        return SimpleNamespace(**{name: piece.reshape(shape) for (name, shape), piece in zip(self._shapes.items(), pieces)})
+        return SimpleNamespace(**{name: piece.reshape(self._shapes[name]) for name, piece in zip(self._shapes, pieces)})
 
     def _read(self, tokens: np.ndarray, start: int = 0) -> tuple[np.ndarray, ...]:
         """The state after each token from `start` on, with the windows, inputs and layouts behind it.
@@ -139,6 +140,25 @@ class Network:
         return tokens[len(prompt) :]
 
 
+@dataclass
+class Adam:
+    """The Adam optimizer (Kingma and Ba, 2015), applied only to the weights that a step has touched."""
+
+    weights: np.ndarray
+    momentum: np.ndarray
+    variance: np.ndarray
+
+    def update(self, summed_gradient: np.ndarray, tokens: int, step: int, learning_rate: float) -> None:
+        """Take a step along the mean gradient per token, clipped to length 1."""
+        touched = np.flatnonzero(summed_gradient != 0)
+        gradient = summed_gradient[touched]
+        gradient /= max(tokens, np.linalg.norm(gradient))
+        self.momentum[touched] = momentum = 0.9 * self.momentum[touched] + 0.1 * gradient
+        self.variance[touched] = variance = 0.999 * self.variance[touched] + 0.001 * gradient**2
+        corrected_rate = learning_rate * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+        self.weights[touched] -= corrected_rate * momentum / (np.sqrt(variance) + 1e-8)
+
+
 def choose(probabilities: np.ndarray, sampling: Sampling, uniform: float) -> int:
     """The token that a uniform number picks after temperature, top-k and top-p."""
     k = min(sampling.top_k if sampling.do_sample else 1, len(probabilities))

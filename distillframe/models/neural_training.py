@@ -7,19 +7,21 @@ the next checkpoint. A task depends on stored files alone, so a lost one is simp
 
 import dataclasses
 import logging
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from distillframe.functions.arrays import quotient
 from distillframe.models.base import TrainingRun
+from distillframe.models.network import Adam
 from distillframe.models.neural import WEIGHTS, LoadedNetwork, NetworkFiles, NeuralModel
 from distillframe.operators.ordering import rank_shuffled
 from distillframe.operators.split import train_and_test
@@ -30,16 +32,10 @@ from distillframe.settings import Training
 
 logger = logging.getLogger(__name__)
 
-# Adam's usual constants, and the length to which a step's gradient is clipped.
-_MOMENTUM_DECAY = 0.9
-_VARIANCE_DECAY = 0.999
-_EPSILON = 1e-8
-_MAX_GRADIENT_NORM = 1.0
-
 _MIN_STEPS_PER_EPOCH = 200
-_VALUES_PER_BLOCK = 1 << 14
+_VALUES_PER_BLOCK = 1 << 13
 _LOSS = "loss"
-_LOG_SCHEMA = pa.schema({"step": pa.int64(), **dict.fromkeys(("epoch", "loss", "learning_rate", "eval_loss"), pa.float64())})
+_LOG_SCHEMA = "step bigint, epoch double, loss double, learning_rate double, eval_loss double"
 
 
 def train_network(model: NeuralModel, texts: DataFrame, key: str, training: Training = Training()) -> TrainingRun:
@@ -75,7 +71,7 @@ def train_network(model: NeuralModel, texts: DataFrame, key: str, training: Trai
     lines = [{"step": step, "epoch": step / steps_per_epoch, **line} for step, line in sorted(log.items())]
     if steps:
         model = dataclasses.replace(model, tensors=model.tensors.where(F.col("name") == WEIGHTS))
-    return TrainingRun(model, train_rows, test_rows, steps, spark.createDataFrame(pa.Table.from_pylist(lines, _LOG_SCHEMA)))
+    return TrainingRun(model, train_rows, test_rows, steps, spark.createDataFrame(lines, _LOG_SCHEMA))
 
 
 def held_out_loss(model: NeuralModel, examples: DataFrame) -> float:
@@ -108,7 +104,7 @@ def _deal_out(ranked: DataFrame, workers: int, steps_per_epoch: int, training: T
 def _next_checkpoint(model: NeuralModel, shares: DataFrame, steps: int, training: Training) -> NeuralModel:
     tensor_schema = "name string, block bigint, values array<float>"
     learn = partial(_learn_share, model.files, steps, training)
-    results = shares.mapInArrow(learn, f"{tensor_schema}, worker int, tokens bigint")
+    results = shares.mapInArrow(learn, f"{tensor_schema}, worker bigint, tokens bigint")
     averaged = results.groupBy("name", "block").applyInArrow(_weighted_mean, tensor_schema)
     return dataclasses.replace(model, tensors=materialize(averaged))
 
@@ -118,33 +114,23 @@ def _learn_share(
 ) -> Iterator[pa.RecordBatch]:
     """One worker's steps. Yields its tensors and logged losses, each with the tokens that went into it."""
     loaded = LoadedNetwork(files, training.seed)
-    network, momentum, variance = loaded.network, loaded.tensor("momentum"), loaded.tensor("variance")
-    rows = (
-        row
-        for batch in batches
-        for row in zip(batch["worker"].to_pylist(), batch["step"].to_pylist(), batch["input_ids"])
-    )
-    logged = defaultdict(lambda: np.zeros(2))
-    for (worker, step), members in groupby(rows, itemgetter(0, 1)):
-        examples = [loaded.tokens(ids.values) for _, _, ids in members]
-        gradient, tokens = np.zeros_like(network.weights), sum(len(example) - 1 for example in examples)
-        loss = sum(network.loss(example, gradient) for example in examples)
-        logged[_logging_step(step, steps, training)] += loss, tokens
-
-        gradient /= max(tokens, np.linalg.norm(gradient) / _MAX_GRADIENT_NORM)
-        momentum += (1 - _MOMENTUM_DECAY) * (gradient - momentum)
-        variance += (1 - _VARIANCE_DECAY) * (gradient**2 - variance)
-        # The momentum of a token that never comes would decay into denormal numbers, which are slow.
-        momentum *= np.abs(momentum) > _EPSILON**2
-        correction = (1 - _VARIANCE_DECAY**step) ** 0.5 / (1 - _MOMENTUM_DECAY**step)
-        network.weights -= training.learning_rate_at(step, steps) * correction * momentum / (np.sqrt(variance) + _EPSILON)
-
-    if logged:
-        all_tokens = sum(tokens for _, tokens in logged.values())
-        for name, vector in {WEIGHTS: network.weights, "momentum": momentum, "variance": variance}.items():
+    network = loaded.network
+    optimizer = Adam(network.weights, loaded.tensor("momentum"), loaded.tensor("variance"))
+    losses, tokens = Counter(), Counter()
+    rows = (row for batch in batches for row in zip(batch["step"].to_pylist(), batch["input_ids"]))
+    for step, members in groupby(rows, itemgetter(0)):
+        examples = [loaded.tokens(ids.values) for _, ids in members]
+        gradient, scored = np.zeros_like(network.weights), sum(len(example) - 1 for example in examples)
+        logged_at = _logging_step(step, steps, training)
+        losses[logged_at] += sum(network.loss(example, gradient) for example in examples)
+        tokens[logged_at] += scored
+        optimizer.update(gradient, scored, step, training.learning_rate_at(step, steps))
+
+    if tokens:
+        for name, vector in vars(optimizer).items():
             blocks = np.split(vector, range(_VALUES_PER_BLOCK, len(vector), _VALUES_PER_BLOCK))
-            yield from (_result(name, block, values, worker, all_tokens) for block, values in enumerate(blocks))
-        yield from (_result(_LOSS, step, [loss / tokens], worker, tokens) for step, (loss, tokens) in logged.items())
+            yield from (_result(name, block, values, tokens.total()) for block, values in enumerate(blocks))
+        yield from (_result(_LOSS, step, [losses[step] / tokens[step]], tokens[step]) for step in tokens)
 
 
 def _logging_step(step: int, steps: int, training: Training) -> int:
@@ -152,14 +138,14 @@ def _logging_step(step: int, steps: int, training: Training) -> int:
     return min(steps, *(-(-step // every) * every for every in (training.logging_steps, training.eval_steps)))
 
 
-def _result(name: str, block: int, values, worker: int, tokens: float) -> pa.RecordBatch:
+def _result(name: str, block: int, values: Sequence[float], tokens: int) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "name": [name],
             "block": [block],
             "values": pa.array([values], pa.list_(pa.float32())),
-            "worker": pa.array([worker], pa.int32()),
-            "tokens": [int(tokens)],
+            "worker": [TaskContext.get().partitionId()],
+            "tokens": [tokens],
         }
     )
 

@@ -85,7 +85,10 @@ def outcome_report(documents: DataFrame, calls: DataFrame, by: str, prompting: P
     outcomes = _teacher_calls(calls).select("doc_id", *CALL_ORDER, outcome.alias("outcome"))
     document = F.col("document")
     measured = documents.select(
-        "doc_id", by, admission(document, prompting).alias("admission"), input_length(document, prompting).alias("length")
+        "doc_id",
+        by,
+        admission(document, prompting).alias("admission"),
+        input_length(document, prompting).alias("length"),
     )
     status = F.coalesce(F.nullif("admission", F.lit("ok")), "outcome", F.lit("not_called"))
     return (
@@ -101,7 +104,9 @@ def daily_format_rates(calls: DataFrame) -> DataFrame:
     utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("called_at") / (24 * 60 * 60)).cast("int"))
     checked = with_format_flags(answered.withColumn("summary", logged_answer()))
     verdicts = checked.select("call_id", "model", utc_day.alias("call_day"), "passes").distinct()
-    days = verdicts.groupBy("model", "call_day").agg(F.count("*").alias("answers"), F.count_if("passes").alias("passed"))
+    days = verdicts.groupBy("model", "call_day").agg(
+        F.count("*").alias("answers"), F.count_if("passes").alias("passed")
+    )
     return days.withColumn("pass_rate", F.col("passed") / F.col("answers"))
 
 

@@ -22,6 +22,11 @@ def training_texts(pairs: DataFrame, template: PromptTemplate = DEFAULT_TEMPLATE
     return complete_pairs(pairs).withColumn("text", exchange_text(template.fill(F.col("document")), F.col("summary")))
 
 
+def distinct_texts(texts: DataFrame) -> DataFrame:
+    """Each `text` once with its number of `copies`, dealt evenly however the texts were spread over files."""
+    return texts.groupBy("text").agg(F.count("*").alias("copies"))
+
+
 def with_messages(pairs: DataFrame, template: PromptTemplate = DEFAULT_TEMPLATE) -> DataFrame:
     """Add `messages` to the pairs that have a document, for tools that apply their own chat template."""
     present = pairs.where(F.col("document").isNotNull())

@@ -41,7 +41,7 @@ def encode(texts: DataFrame, key: str, text: str, vocabulary: DataFrame) -> Data
     """
     pieces = vocabulary.where(F.col("piece") != "").select("piece", "token_id")
     if not fits_broadcast(pieces):
-        return _encode_by_join(texts, key, text, pieces)
+        return _encode_by_join(texts, key, text, pieces.groupBy("piece").agg(F.min("token_id").alias("token_id")))
     shared = texts.sparkSession.sparkContext.broadcast(PieceTrie(pieces.toArrow()))
     return compute_once(texts, input_ids=PieceTokenizer(lambda: shared.value).ids(F.col(text))).drop(text)
 
@@ -70,7 +70,8 @@ class PieceTrie:
     """Longest-match encoding that advances from all positions of many texts at once."""
 
     def __init__(self, vocabulary: pa.Table):
-        pieces = dict(zip(vocabulary["piece"].to_pylist(), vocabulary["token_id"].to_pylist()))
+        lowest_last = vocabulary.sort_by([("token_id", "descending")]).to_pydict()
+        pieces = dict(zip(lowest_last["piece"], lowest_last["token_id"]))
         # A node is a beginning of some piece. Node 0 is the empty one, and edge i leads to node i + 1.
         beginnings = sorted({piece[:length] for piece in pieces for length in range(1, len(piece) + 1)})
         nodes, edges, longest = {"": 0}, [], [(UNKNOWN_ID, 1)]
@@ -152,7 +153,8 @@ def _encode_by_join(texts: DataFrame, key: str, text: str, pieces: DataFrame) ->
 def truncate(encoded: DataFrame, limit: int) -> DataFrame:
     """Cut `input_ids` to `limit`, and add `n_ids`, the length before, and `truncated`."""
     n_ids = F.size("input_ids").cast("bigint")
-    return encoded.withColumns({"input_ids": F.slice("input_ids", 1, limit), "n_ids": n_ids, "truncated": n_ids > limit})
+    kept = F.slice("input_ids", 1, limit)
+    return encoded.withColumns({"input_ids": kept, "n_ids": n_ids, "truncated": n_ids > limit})
 
 
 def count_unknown(ids: Column) -> Column:

@@ -52,7 +52,9 @@ def summarize_documents(documents: DataFrame, key: str, config: Config) -> DataF
     """
     checked = compute_once(documents, status=admission(F.col("document"), config.prompting))
     is_sent = F.col("status") == "ok"
-    generated = generate(checked, key, config.teacher, config.prompting, config.sampling, on_error="skip", where=is_sent)
+    generated = generate(
+        checked, key, config.teacher, config.prompting, config.sampling, on_error="skip", where=is_sent
+    )
     text = F.col("generated_text")
     outcome = (
         F.when(~is_sent, F.col("status"))

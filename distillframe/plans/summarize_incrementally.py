@@ -34,8 +34,10 @@ def summarize_resumably(
     if results.exists():
         pending = pending.join(results.read().where(F.col("status") != "error"), key, "anti")
 
-    # One folder per chunk lets each chunk read its own share instead of the whole input.
-    staged = materialize(pending.withColumn("chunk", F.pmod(F.xxhash64(key), F.lit(chunks))), "chunk")
+    # Each chunk gets a folder with about one file per core, so it reads its own share and no more.
+    chunked = pending.withColumn("chunk", F.pmod(F.xxhash64(key), F.lit(chunks)))
+    core = F.pmod(F.hash(key), F.lit(documents.sparkSession.sparkContext.defaultParallelism))
+    staged = materialize(chunked.repartition("chunk", core), "chunk")
     remaining = sorted(row["chunk"] for row in staged.select("chunk").distinct().collect())
     for chunk in remaining[:stop_after]:
         outcomes = summarize_documents(staged.where(F.col("chunk") == chunk), key, config)

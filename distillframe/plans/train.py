@@ -15,7 +15,7 @@ from distillframe.models.extractive import train_extractive_student
 from distillframe.models.neural import NeuralModel
 from distillframe.models.neural_training import train_network
 from distillframe.models.saving import load_model, saved
-from distillframe.operators.examples import training_texts
+from distillframe.operators.examples import distinct_texts, training_texts
 from distillframe.operators.staging import materialize, releasing_stages
 from distillframe.sources.pair_csv import check_pair_files, pair_records
 from distillframe.sources.quarantine import extend_quarantine, quarantine, rejects
@@ -77,8 +77,8 @@ def update_student(files: DataFrame, config: Config) -> BigramStudent:
 
     checked = check_pair_files(new_files)
     extend_quarantine(rejects(checked), config.paths.quarantine("pair_updates"), config.strict)
-    texts = training_texts(pair_records(checked), config.prompting.template)
-    new_counts = count_pairs(texts, tokens(F.col("text"), config.training.max_seq_length))
+    texts = distinct_texts(training_texts(pair_records(checked), config.prompting.template))
+    new_counts = count_pairs(texts, tokens(F.col("text"), config.training.max_seq_length), copies=F.col("copies"))
     updated = UpdatedBigramStudent(
         counts=add_counts(student.counts.unionByName(new_counts)),
         merged_files=earlier_files.unionByName(new_files.drop("content")),

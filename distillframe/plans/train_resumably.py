@@ -66,7 +66,8 @@ def train_resumably(
 
 def _stops(training: Training, steps_per_epoch: int, checkpoints_per_epoch: int) -> Iterator[tuple[int, int]]:
     """The epoch and step of each checkpoint; every epoch ends with one."""
-    within_epoch = {-(-steps_per_epoch * share // checkpoints_per_epoch) for share in range(1, checkpoints_per_epoch + 1)}
+    shares = range(1, checkpoints_per_epoch + 1)
+    within_epoch = sorted({steps_per_epoch * share // checkpoints_per_epoch for share in shares} - {0})
     for epoch in range(training.epochs):
-        for step in sorted(within_epoch):
+        for step in within_epoch:
             yield epoch, epoch * steps_per_epoch + step

@@ -12,7 +12,9 @@ from distillframe.queries.common_sql import (
 _IS_LATEST = "row_number() OVER (PARTITION BY doc_id, model ORDER BY called_at DESC, call_id DESC) = 1"
 _TEACHER_CALLS = "(SELECT DISTINCT * FROM model_calls WHERE model = 'teacher')"
 _LAST_TEACHER_CALLS = f"(SELECT * FROM {_TEACHER_CALLS} QUALIFY {_IS_LATEST})"
-_GOOD_TEACHER_CALLS = f"(SELECT * FROM {_TEACHER_CALLS} WHERE error IS NULL AND generated_text <> '' QUALIFY {_IS_LATEST})"
+_GOOD_TEACHER_CALLS = f"""(
+    SELECT * FROM {_TEACHER_CALLS} WHERE error IS NULL AND generated_text <> '' QUALIFY {_IS_LATEST}
+)"""
 _ANSWERED_CALLS = "(SELECT DISTINCT * FROM model_calls WHERE error IS NULL AND generated_text IS NOT NULL)"
 
 COMPLETIONS = f"SELECT DISTINCT call_id, {LOGGED_ANSWER} AS completion FROM model_calls"
@@ -62,7 +64,8 @@ FROM model_calls WHERE error IS NULL AND answer <> '' QUALIFY {_IS_LATEST}
 ANSWER_OVERLAPS = f"""
 WITH answers AS (SELECT *, {distinct_words("answer")} AS words FROM ({LATEST_ANSWERS}))
 SELECT doc_id, teacher.answer AS teacher_answer, student.answer AS student_answer,
-    2 * len(list_intersect(teacher.words, student.words)) / greatest(len(teacher.words) + len(student.words), 1) AS overlap
+    2 * len(list_intersect(teacher.words, student.words))
+        / greatest(len(teacher.words) + len(student.words), 1) AS overlap
 FROM answers teacher JOIN answers student USING (doc_id)
 WHERE teacher.model = 'teacher' AND student.model = 'student'
 """

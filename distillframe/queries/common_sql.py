@@ -31,7 +31,9 @@ def user_turn(request: str) -> str:
     return f"('<bos><start_of_turn>user' || chr(10) || {trimmed(request)} || '<end_of_turn>' || chr(10))"
 
 
-REQUEST = "('Summarize the text in three plain lines of at most 50 characters each.' || chr(10) || 'Text: ' || document)"
+REQUEST = """(
+    'Summarize the text in three plain lines of at most 50 characters each.' || chr(10) || 'Text: ' || document
+)"""
 PROMPT = user_turn(REQUEST)
 BEFORE_SUMMARY = f"({PROMPT} || '<start_of_turn>model' || chr(10))"
 TRAINING_TEXT = f"({BEFORE_SUMMARY} || {trimmed('summary')} || '<end_of_turn>' || chr(10))"
@@ -97,7 +99,8 @@ def training_texts(pairs: str) -> str:
 
 def with_split(rows: str, key: str) -> str:
     return f"""(
-    SELECT *, if(row_number() OVER (ORDER BY md5('42:' || {key})) <= (count(*) OVER () + 4) // 5, 'test', 'train') AS split
+    SELECT *,
+        if(row_number() OVER (ORDER BY md5('42:' || {key})) <= (count(*) OVER () + 4) // 5, 'test', 'train') AS split
     FROM {rows}
 )"""
 
@@ -137,11 +140,12 @@ def encoded(rows: str, key: str, text: str) -> str:
     ),
     walk AS (
         SELECT * FROM matches
-        QUALIFY start >= coalesce(
-            max(start + width) OVER (PARTITION BY {key} ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 1
-        )
+        QUALIFY start >= coalesce(max(start + width) OVER (
+            PARTITION BY {key} ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ), 1)
         UNION
-        SELECT matches.* FROM walk JOIN matches ON matches.{key} = walk.{key} AND matches.start = walk.start + walk.width
+        SELECT matches.*
+        FROM walk JOIN matches ON matches.{key} = walk.{key} AND matches.start = walk.start + walk.width
     )
     SELECT {key}, coalesce(list(id ORDER BY start) FILTER (id IS NOT NULL), []) AS ids
     FROM {rows} LEFT JOIN walk USING ({key})
@@ -158,7 +162,8 @@ def with_format_flags(rows: str, summary: str) -> str:
             len([1 FOR line IN lines IF length(line) > 50]) = 0 AS short_lines,
             len([1 FOR line IN lines IF regexp_matches(line, '^[#>*]|\*\*|__|\]\(|`')]) = 0 AS no_markdown
         FROM (
-            SELECT *, [line FOR line IN [{trimmed("raw")} FOR raw IN string_split(body, chr(10))] IF line <> ''] AS lines
+            SELECT *,
+                [line FOR line IN [{trimmed("raw")} FOR raw IN string_split(body, chr(10))] IF line <> ''] AS lines
             FROM (
                 SELECT *, if(regexp_matches(whole, {tagged}), regexp_extract(whole, {tagged}, 1), whole) AS body
                 FROM (SELECT *, coalesce({summary}, '') AS whole FROM {rows})

@@ -11,7 +11,9 @@ _VALID_TEMPLATES = r"""(
 )"""
 
 _FILLED = """coalesce(array_to_string(
-    [CASE piece WHEN '{{' THEN '{' WHEN '}}' THEN '}' WHEN '{document}' THEN document ELSE piece END FOR piece IN pieces], ''
+    [CASE piece WHEN '{{' THEN '{' WHEN '}}' THEN '}' WHEN '{document}' THEN document ELSE piece END
+        FOR piece IN pieces],
+    ''
 ), '')"""
 
 TOKEN_COUNTS = f"SELECT doc_id, {n_tokens('text')} + 1 AS n_tokens FROM documents"
@@ -36,7 +38,8 @@ FROM (SELECT *, unnest((SELECT list(valid) FROM {_VALID_TEMPLATES} valid), max_d
 
 MESSAGE_LISTS = f"""
 SELECT pair_id,
-    [{{'role': 'user', 'content': {REQUEST}}}] || if(summary <> '', [{{'role': 'model', 'content': summary}}], []) AS messages
+    [{{'role': 'user', 'content': {REQUEST}}}]
+        || if(summary <> '', [{{'role': 'model', 'content': summary}}], []) AS messages
 FROM summary_pairs WHERE document IS NOT NULL
 """
 
@@ -51,7 +54,10 @@ SELECT conv_id,
             || '<end_of_turn>' || chr(10),
         '' ORDER BY turn
     ) END AS chat_text
-FROM (SELECT *, row_number() OVER (PARTITION BY conv_id ORDER BY turn) AS place FROM (SELECT DISTINCT * FROM conversations))
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY conv_id ORDER BY turn) AS place
+    FROM (SELECT DISTINCT * FROM conversations)
+)
 GROUP BY conv_id
 """
 
@@ -66,7 +72,8 @@ SELECT token_limit,
     count(*) FILTER (own <= token_limit AND cost < token_limit) AS kept,
     coalesce(sum(cost) FILTER (own <= token_limit AND cost < token_limit), 0)::BIGINT AS prompt_tokens
 FROM (
-    SELECT {n_tokens("document")} + 1 AS own, {n_tokens(PROMPT)} AS cost, unnest([512, 1024, 2000, 4096, 8192]) AS token_limit
+    SELECT {n_tokens("document")} + 1 AS own, {n_tokens(PROMPT)} AS cost,
+        unnest([512, 1024, 2000, 4096, 8192]) AS token_limit
     FROM (SELECT text AS document FROM documents UNION ALL SELECT NULL)
 )
 GROUP BY token_limit

@@ -8,7 +8,9 @@ _TOP_K = """(
     QUALIFY token_rank <= 50
 )"""
 
-_EVALUATIONS = "(SELECT run_id, step, min(eval_loss) AS eval_loss FROM trainer_logs WHERE eval_loss IS NOT NULL GROUP BY ALL)"
+_EVALUATIONS = """(
+    SELECT run_id, step, min(eval_loss) AS eval_loss FROM trainer_logs WHERE eval_loss IS NOT NULL GROUP BY ALL
+)"""
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 PRUNED_DISTRIBUTIONS = f"""

@@ -74,7 +74,9 @@ _ALL_TEXTS = f"(SELECT text FROM {PAIR_TEXTS} UNION ALL SELECT text FROM {traini
 MERGED_COUNTS = f"SELECT context, token, count(*) AS n_seen FROM {adjacent(_ALL_TEXTS, KEPT_TOKENS)} GROUP BY ALL"
 
 TWO_EPOCH_COUNTS = f"""
-SELECT context AS previous_id, token AS token_id, 2 * count(*) AS n_seen FROM {adjacent(USABLE_EXAMPLES, "ids")} GROUP BY ALL
+SELECT context AS previous_id, token AS token_id, 2 * count(*) AS n_seen
+FROM {adjacent(USABLE_EXAMPLES, "ids")}
+GROUP BY ALL
 """
 
 GREEDY_ANSWERS = f"""
@@ -93,7 +95,8 @@ walk AS (
     WHERE length < 2000 AND token <> '<end_of_turn>'
 )
 SELECT request_id, coalesce(string_agg(context, ' ' ORDER BY length) FILTER (is_added), '') AS output,
-    CASE WHEN max(length) >= 2000 THEN 'length' WHEN bool_or(token IS NULL) THEN 'dead_end' ELSE 'end' END AS stop_reason
+    CASE WHEN max(length) >= 2000 THEN 'length' WHEN bool_or(token IS NULL) THEN 'dead_end'
+         ELSE 'end' END AS stop_reason
 FROM walk LEFT JOIN successors USING (context)
 GROUP BY request_id
 """

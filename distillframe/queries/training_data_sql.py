@@ -28,7 +28,8 @@ WHERE summary <> ''
 """
 
 FORMAT_FLAGS = f"""
-SELECT pair_id, n_lines, three_lines, short_lines, no_markdown, passes FROM {with_format_flags("summary_pairs", "summary")}
+SELECT pair_id, n_lines, three_lines, short_lines, no_markdown, passes
+FROM {with_format_flags("summary_pairs", "summary")}
 """
 
 TRUNCATION_BY_COMMITTEE = f"""
@@ -95,7 +96,8 @@ FROM (SELECT unnest([1, 4, 16, 64]) AS batch_size)
 LEFT JOIN (
     SELECT batch_size, place // batch_size AS batch_id, sum(length) AS own, max(length) * count(*) AS padded
     FROM (
-        SELECT len(ids) AS length, row_number() OVER (ORDER BY example_id) - 1 AS place, unnest([1, 4, 16, 64]) AS batch_size
+        SELECT len(ids) AS length, row_number() OVER (ORDER BY example_id) - 1 AS place,
+            unnest([1, 4, 16, 64]) AS batch_size
         FROM {USABLE_EXAMPLES}
     )
     GROUP BY ALL

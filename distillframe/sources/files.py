@@ -55,6 +55,13 @@ def _segment_regex(segment: str) -> str:
     return regex
 
 
+def split_pattern(pattern: str) -> tuple[str, list[str]]:
+    """The leading folders that have no wildcard, with their final slash, and the levels below them."""
+    segments = pattern.split("/")
+    fixed = next((depth for depth, name in enumerate(segments) if _WILDCARD.search(name)), len(segments) - 1)
+    return "".join(f"{name}/" for name in segments[:fixed]), segments[fixed:]
+
+
 def matching_files(files: DataFrame, pattern: str) -> DataFrame:
     """The rows of a file table whose `path` matches. Raises `FileNotFoundError` if none does."""
     matching = files.where(matches_pattern(F.col("path"), pattern))
@@ -70,15 +77,13 @@ def list_files(spark: SparkSession, pattern: str, root: str | None = None) -> Li
     each level are listed in parallel, and the listing is stored, so later steps agree on the files.
     """
     ship_package(spark)
-    segments = pattern.split("/")
-    fixed = next((depth for depth, name in enumerate(segments) if _WILDCARD.search(name)), len(segments) - 1)
-    prefix = "".join(f"{name}/" for name in segments[:fixed])
+    prefix, levels = split_pattern(pattern)
     start = Location(spark, f"{root}/{prefix}" if root else prefix or ".").uri
-    entries = spark.range(1, numPartitions=1).select(F.lit(prefix).alias("path"), F.lit(start).alias("uri"))
-    for depth in range(fixed + 1, len(segments)):
-        folders = _children(entries).where(matches_pattern(F.col("path"), "/".join(segments[:depth]) + "/"))
-        entries = folders.repartition(spark.sparkContext.defaultParallelism, "path")
-    files = _children(entries).where(F.col("size").isNotNull() & matches_pattern(F.col("path"), pattern))
+    folders = spark.range(1, numPartitions=1).select(F.lit(prefix).alias("path"), F.lit(start).alias("uri"))
+    for depth in range(1, len(levels)):
+        folders = _children(folders).where(matches_pattern(F.col("path"), f"{prefix}{'/'.join(levels[:depth])}/"))
+        folders = folders.repartition(spark.sparkContext.defaultParallelism)
+    files = _children(folders).where(F.col("size").isNotNull() & matches_pattern(F.col("path"), pattern))
     listed = materialize(files)
     count, total, largest = listed.agg(F.count("*"), F.sum("size"), F.max("size")).first()
     if not count:

@@ -25,7 +25,12 @@ def _writer(rows: DataFrame, name: str, paths: Paths, trigger: Trigger) -> DataS
 
 
 def append_to_files(
-    rows: DataFrame, name: str, paths: Paths, trigger: Trigger, file_format: str = "parquet", partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    name: str,
+    paths: Paths,
+    trigger: Trigger,
+    file_format: str = "parquet",
+    partition_by: Sequence[str] = (),
 ) -> StreamingQuery:
     """Append with Spark's file sink, whose log shows readers each batch exactly once."""
     writer = _writer(rows, name, paths, trigger).format(file_format).option("ignoreNullFields", False)

@@ -67,7 +67,8 @@ def json_files(field: str) -> list[str]:
     good = [json.dumps({"n": 1, field: text}, ensure_ascii=index % 2 == 0) for index, text in enumerate(DOCUMENTS)]
     odd = [
         *("", " ", "null", "5", '"K"', "{}", '[{"K": "a"}]', '{"x": {"K": "a"}}', '{"sK": "a"}'),
-        *('{"K": ', '{"K": "a"', "{'K': 'a'}", '{"K": "a",}', '{"K": "a\nb"}', '{"K": "a", "x": "\t"}', '\ufeff{"K": "a"}'),
+        *('{"K": ', '{"K": "a"', "{'K': 'a'}", '{"K": "a",}', '{"K": "a\nb"}'),
+        *('{"K": "a", "x": "\t"}', '\ufeff{"K": "a"}'),
         *('{"K": "a"} x', '{"K": "a"}{"K": "b"}', '{"K": "a"},{"K": "b"}', '{"K": "a"}]', '{"K": "a"},{"K": "0"}]'),
         *('{"K": "a", "x": NaN}', '{"K": "a", "x": 01}', '{"K": "\\q"}', '{K: "a"}', '{"K": "a"} // note'),
         *('{"K": null}', '{"K": 5}', '{"K": -1.5}', '{"K": true}', '{"K": ["a"]}', '{"K": {"k": 1, "k": 2}}'),
@@ -104,7 +105,8 @@ def _corpus() -> dict[str, list[tuple]]:
     def body(text: str) -> str:
         return json.dumps({"paragraph": text})
 
-    names = ["_a.json", "a b (1).json", "%41+é.json", "[x]*.json", ".a.json", ".json", "a.JSON", "a.json.bak", "sub/a.json"]
+    names = ["_a.json", "a b (1).json", "%41+é.json", "[x]*.json"]
+    names += [".a.json", ".json", "a.JSON", "a.json.bak", "sub/a.json"]
     changed = ["same", "edited", "stale", "tied", "removed", "broken", "returned"]
     files = [
         *((f"data/raw/{index}.json", START, text) for index, text in enumerate(json_files("paragraph"))),
@@ -127,7 +129,7 @@ def _corpus() -> dict[str, list[tuple]]:
         ("never", 1, None),
         ("sub/added", 1, body("outside")),
     ]
-    updates = [(index - 5, f"data/raw/{name}.json", _at(when), text) for index, (name, when, text) in enumerate(changes)]
+    updates = [(at, f"data/raw/{name}.json", _at(when), text) for at, (name, when, text) in enumerate(changes, -5)]
     requests = [(index, START, text) for index, text in enumerate(json_files("document"))]
     return {"corpus_files": files, "corpus_updates": updates * 2, "request_files": requests + requests[15:45]}
 
@@ -147,7 +149,7 @@ def _pairs(choose: random.Random) -> dict[str, list[tuple]]:
     committees = [None, "", "a", "A", "a "]
     return {
         "report_texts": [(index, choose.choice(committees), text) for index, text in enumerate([None, *DOCUMENTS])],
-        "summary_pairs": [(index * 2**56 - 2**62, choose.choice(committees), *pair) for index, pair in enumerate(pairs)],
+        "summary_pairs": [(at * 2**56 - 2**62, choose.choice(committees), *pair) for at, pair in enumerate(pairs)],
         "pair_csv_files": [(f"runs/{index}.csv", text) for index, text in enumerate(files)],
         "documents": [
             (index, text, choose.choice([None, "en", "EN"]) if text else "none", "test", 0)
@@ -164,7 +166,8 @@ def _model_calls(choose: random.Random) -> list[tuple]:
         logged_at = called_at + timedelta(seconds=choose.choice([0, 3600, 3600.000001, 3 * 86400]))
         model = choose.choice(["teacher", "teacher", "student", "student", "Teacher"])
         doc_id = choose.choice([20, choose.randrange(60), choose.randrange(30)])
-        calls.append((call_id, doc_id, model, called_at, logged_at, asked, text, choose.choice([None] * 4 + ["", "oom"])))
+        error = choose.choice([None] * 4 + ["", "oom"])
+        calls.append((call_id, doc_id, model, called_at, logged_at, asked, text, error))
     return calls + calls[::3]
 
 
@@ -223,10 +226,12 @@ def edge_rows() -> dict[str, list[tuple]]:
     choose = random.Random(7)
     pieces = ["<pad>", "<eos>", "<bos>", "<unk>", "<start_of_turn>", "<end_of_turn>", "", "\n", "\n\n", " ", "w", "w w"]
     pieces += [" w w w", "!!", "!!!", "xxx", "😀z", "가나", "first", "firs", "t. s", "loop of", "a", "e", "o", "\nText"]
-    id_lists = [None, [], [None], [9, None], [1], [7], [10, 1, 10, 1], [-100, -1, 2**40, 6], [11] * 2048, [10, 11] * 1100]
+    id_lists = [None, [], [None], [9, None], [1], [7], [10, 1, 10, 1], [-100, -1, 2**40, 6]]
+    id_lists += [[11] * 2048, [10, 11] * 1100]
     id_lists += [[choose.randrange(30) for _ in range(choose.randrange(1, 40))] for _ in range(71)]
-    templates = ["", "{document}", " \n{document}\n ", "a{document}b", "<{document}bos>", "{document}{document}", "no slot\n"]
-    templates += ["\n{document}\n{document}\n", "x\n{document}", "{{{document}}} {{document}} %s $1", "{title}", "}", "{{{"]
+    templates = ["", "{document}", " \n{document}\n ", "a{document}b", "<{document}bos>", "{document}{document}"]
+    templates += ["\n{document}\n{document}\n", "x\n{document}", "{{{document}}} {{document}} %s $1", "no slot\n"]
+    templates += ["{title}", "}", "{{{"]
     return {
         **_corpus(),
         **_pairs(choose),

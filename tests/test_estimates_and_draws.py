@@ -31,7 +31,7 @@ def test_length_quantiles_are_within_half_a_percent_in_rank(spark, any_tables):
 
 
 def test_length_quantiles_hold_once_the_sketch_has_to_compress(spark):
-    documents = spark.range(40_000).select(F.lit("a").alias("group"), F.expr("repeat('!', id * id % 307)").alias("document"))
+    documents = spark.range(40_000).selectExpr("'a' AS group", "repeat('!', id * id % 307) AS document")
     estimates = length_quantiles(documents, "group", prompting.LENGTH_QUANTILES).collect()
     assert_quantiles_hold(estimates, {"a": [number * number % 307 + 1 for number in range(40_000)]})
 

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from distillframe.__main__ import main
 from distillframe.config import Config, load_config
+from distillframe.filesystem import Location
 from distillframe.models.bigram import BigramStudent
 from distillframe.models.saving import save_model
+from distillframe.operators.staging import materialize, releasing_stages
 from distillframe.plans.export import export_training_shards
 from distillframe.plans.infer import infer
 from distillframe.plans.run import JOBS, run_job
@@ -24,7 +26,7 @@ from distillframe.plans.train import update_student
 from distillframe.plans.train_resumably import train_resumably
 from distillframe.sources.quarantine import BadInput, read_quarantine
 from distillframe.sources.store import Output, StoredTable
-from distillframe.sources.tables import SCHEMAS, read_table
+from distillframe.sources.tables import SCHEMAS, read_table, table_path
 from tests.edge_tables import csv_file
 from tests.support import tuples
 
@@ -103,7 +105,8 @@ def test_merging_summarizes_only_what_changed(spark, config, model):
     summaries.merge(updates.union(changes((6, "removed", 3, paragraph("late")))))
 
     assert summaries.table.version() == version
-    assert [(time.day, text) for _, time, text in tuples(summaries.read())] == [(1, "- added"), (2, "- new text"), (3, "- same")]
+    current = [(time.day, text) for _, time, text in tuples(summaries.read())]
+    assert current == [(1, "- added"), (2, "- new text"), (3, "- same")]
     assert model.recorded() == dict.fromkeys(["same", "edited", "removed", "broken", "new text", "added"], 1)
     quarantined = read_quarantine(spark, config.paths.quarantine("corpus_changes"))
     assert tuples(quarantined) == [("data/raw/broken.json", "malformed", "{")]
@@ -131,7 +134,8 @@ def test_a_pair_file_offered_again_is_not_counted_twice(spark, config):
 
 def test_training_goes_on_from_the_last_whole_checkpoint(spark, config):
     examples = spark.range(21).withColumn("input_ids", F.array("id", F.lit(0)))
-    checkpoint, final_model = StoredTable(spark, config.paths.output("checkpoint")), Output(spark, config.paths.final_model)
+    checkpoint = StoredTable(spark, config.paths.output("checkpoint"))
+    final_model = Output(spark, config.paths.final_model)
 
     assert train_resumably(examples, "id", config, checkpoints_per_epoch=3, stop_after=2) is None
     assert [checkpoint.current().notes[name] for name in ("epoch", "step")] == [0, 4]
@@ -214,6 +218,28 @@ def test_the_command_line_distils_a_folder_and_a_rerun_replaces_the_answers(spar
     assert tuples(StoredTable(spark, f"{tmp_path}/output/losses").read()) == [(1, 0.0)]
 
 
+def test_validate_resume_and_export_run_by_name(spark, config, model, edge_tables, tmp_path):
+    corpus_of(spark, a=paragraph("first"), b=paragraph("second"), c="{").write.parquet(f"{tmp_path}/packed")
+    vocabulary = table_path(edge_tables, "tokenizer_vocab")
+    paths = replace(config.paths, corpus="*", corpus_table=f"{tmp_path}/packed", vocabulary=vocabulary)
+    config = replace(config, paths=paths)
+
+    assert run_job(spark, "validate", config) == {"malformed": 1, "ok": 2}
+    for _ in range(2):
+        assert run_job(spark, "summarize-resumably", config) == {"documents": 2, "pairs": 2}
+    assert model.recorded() == {"first": 1, "second": 1}
+    assert run_job(spark, "export", config) == {"train_rows": 1, "test_rows": 1}
+
+
+def test_a_job_frees_its_own_scratch_tables_and_no_others(spark):
+    earlier = materialize(spark.range(3))
+    with releasing_stages():
+        (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
+        assert Location(spark, file).exists()
+    assert not Location(spark, file).exists()
+    assert earlier.count() == 3
+
+
 def test_the_example_configuration_spells_out_the_defaults():
     assert load_config(str(Path(__file__).parents[1] / "config.example.yaml")) == Config()
 

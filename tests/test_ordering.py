@@ -15,7 +15,9 @@ from distillframe.settings import Training
 from tests.support import md5, plan_of, tuples
 
 
-@pytest.mark.parametrize(("rows", "held_out"), [(0, 0), (1, 1), (5, 1), (6, 2), (10, 2), (15, 3), (10**18 + 1, 2 * 10**17 + 1)])
+@pytest.mark.parametrize(
+    ("rows", "held_out"), [(0, 0), (1, 1), (5, 1), (6, 2), (10, 2), (15, 3), (10**18 + 1, 2 * 10**17 + 1)]
+)
 def test_the_test_side_is_a_fifth_rounded_up(rows, held_out):
     assert Training().test_rows(rows) == held_out
 
@@ -60,9 +62,10 @@ def test_accumulated_batches_share_a_step(spark):
 def test_running_totals_carry_across_blocks(spark, span):
     choose = random.Random(3)
     groups = {group: [(at, choose.randrange(99)) for at in sorted(choose.sample(range(-90, 90), 60))] for group in "ab"}
-    rows = spark.createDataFrame([(name, *row) for name in groups for row in groups[name]], "name string, at int, value int")
-    for aggregate in ("sum", "min"):
-        rows = with_preceding(rows, aggregate, {aggregate: F.col("value")}, within=["name"], order=F.col("at"), span=span)
+    schema = "name string, at int, value int"
+    rows = spark.createDataFrame([(name, *row) for name in groups for row in groups[name]], schema)
+    for kind in ("sum", "min"):
+        rows = with_preceding(rows, kind, {kind: F.col("value")}, within=["name"], order=F.col("at"), span=span)
 
     expected = []
     for name, members in groups.items():

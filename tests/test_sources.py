@@ -42,7 +42,8 @@ def test_patterns_match_like_a_shell(spark, pattern, matching):
 
 
 def test_folder_reader_sees_the_files_that_spark_hides(spark, tmp_path):
-    write_files(tmp_path, {"_a.json": "가", "empty.json": "", "latin.json": b"\xe9", ".b.json": "", "dir.json/c.json": ""})
+    write_files(tmp_path, {"_a.json": "가", "empty.json": "", "latin.json": b"\xe9"})
+    write_files(tmp_path, {".hidden.json": "", "folder.json/inside.json": ""})
     assert tuples(read_folder(spark, f"{tmp_path}/*.json")) == [
         (f"{tmp_path}/_a.json", "가"),
         (f"{tmp_path}/empty.json", ""),

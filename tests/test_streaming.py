@@ -1,6 +1,7 @@
 """Streams across restarts and replayed batches. All documents and log lines are made up for the tests."""
 
 import json
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from distillframe.models.saving import save_model
 from distillframe.sources.tables import SCHEMAS
 from distillframe.streaming import jobs, monitors
+from distillframe.streaming.arrivals import arriving_files, arriving_rows
 from distillframe.streaming.sinks import await_all
 from tests.support import tuples
 
@@ -25,7 +27,7 @@ def deliver(spark, tmp_path):
         inbox = str(tmp_path / "inbox")
         if rows:
             spark.createDataFrame(rows, SCHEMAS[table]).repartition(1).write.parquet(inbox, mode="append")
-        return spark.readStream.schema(SCHEMAS[table]).parquet(inbox)
+        return arriving_rows(spark, inbox, table)
 
     return add
 
@@ -54,6 +56,15 @@ def test_arriving_files_are_summarized_once(spark, config, model, deliver):
     assert tuples(quarantined, "path", "reason") == [("data/raw/b.json", "not_string")]
 
 
+def test_loose_files_are_summarized_as_they_appear(spark, config, tmp_path):
+    config = replace(config, paths=replace(config.paths, corpus=f"{tmp_path}/*.json"))
+    for name in ("a", "b (1)"):
+        (tmp_path / f"{name}.json").write_text(json.dumps({"paragraph": name}))
+        await_all(jobs.summarize_stream(arriving_files(spark, config.paths.corpus), config))
+    expected = [(f"{tmp_path}/{name}.json", name, f"- {name}") for name in ("a", "b (1)")]
+    assert tuples(jobs.read_pairs(spark, config)) == expected
+
+
 def test_a_request_is_answered_once_however_late_it_repeats(spark, config, model, deliver):
     save_model(spark, model, config.paths.final_model)
     old = [(1, DAYS_BEFORE, '{"document": "same"}'), (2, DAYS_BEFORE, "{")]
@@ -79,7 +90,8 @@ def test_examples_keep_their_side_as_more_arrive(spark, config, deliver):
         await_all(jobs.format_stream(deliver("summary_pairs", [(number, "", "a", "b") for number in numbers]), config))
         stored.append(tuples(jobs.read_examples(spark, config), "pair_id", "split"))
     assert (len(stored[1]), stored[1][:50]) == (400, stored[0])
-    assert {path.name for path in Path(config.paths.output(jobs.EXAMPLES)).glob("split=*")} == {"split=test", "split=train"}
+    folders = Path(config.paths.output(jobs.EXAMPLES)).glob("split=*")
+    assert {folder.name for folder in folders} == {"split=test", "split=train"}
 
 
 def call(call_id: int, called_at: datetime, answer: str, error: str | None = None) -> tuple:
@@ -97,7 +109,7 @@ def test_only_a_newer_good_call_replaces_an_answer(spark, config, deliver):
 
 def test_hourly_counts_ignore_repeats_and_replays_but_not_late_records(spark, config, deliver):
     monitor, counts = monitors.CALL_OUTCOMES, ("calls", "errors", "empty_answers", "late_calls")
-    await_all(monitor.start(deliver("model_calls", [call(1, NOON, "a"), call(1, NOON, "a"), call(2, NOON, " ")]), config))
+    await_all(monitor.start(deliver("model_calls", [call(1, NOON, "a")] * 2 + [call(2, NOON, " ")]), config))
     assert tuples(monitor.read(spark, config), *counts) == [(2, 0, 1, 0)]
     forget_last_commit(config, monitor.name)
     for rows in ([], [call(1, NOON, "a"), call(3, NOON, "", "timeout"), call(4, DAYS_BEFORE, "a")]):

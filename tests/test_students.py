@@ -3,7 +3,7 @@
 import json
 import math
 from collections import Counter, defaultdict
-from itertools import accumulate, pairwise
+from itertools import accumulate, batched, pairwise
 from statistics import fmean
 
 import pytest
@@ -24,7 +24,7 @@ def train_step_by_step(texts: list[str], training: Training) -> dict[int, float]
     batches = []
     for epoch in range(training.epochs):
         shuffled = sorted(train, key=lambda text: md5(f"42:{epoch}:{text}"))
-        batches += [shuffled[at : at + training.examples_per_step] for at in range(0, len(train), training.examples_per_step)]
+        batches += batched(shuffled, training.examples_per_step)
 
     def pairs(batch: list[str]) -> list[tuple[str, str]]:
         return [pair for text in batch for pair in pairwise(tokens(text)[: training.max_seq_length])]
@@ -42,7 +42,8 @@ def test_the_loss_curve_equals_training_step_by_step(spark, monkeypatch):
     monkeypatch.setattr(bigram_training, "_INTERVALS_PER_BLOCK", 4)
     texts = ["a b a b c"] * 50 + [f"a {number % 11} b {number % 5} c cut{number}" for number in range(57)]
     training = Training(max_seq_length=5, epochs=3, train_batch_size=3, gradient_accumulation_steps=2, eval_steps=2)
-    run = bigram_training.train_bigram_student(spark.createDataFrame([(text,) for text in texts], "text string"), training)
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    run = bigram_training.train_bigram_student(rows, training)
     assert (run.train_rows, run.test_rows, run.steps) == (85, 22, 45)
     assert dict(run.losses.collect()) == pytest.approx(train_step_by_step(texts, training), rel=1e-12)
 
@@ -77,7 +78,8 @@ def test_sampled_answers_follow_the_pruned_successors_and_stop_for_their_reason(
 
 @pytest.fixture
 def small_student(spark) -> BigramStudent:
-    counts = [("go", "a", 400), ("go", "b", 300), ("go", "never", 100), ("a", "go", 900), ("b", "rare", 2), ("b", "void", 2)]
+    counts = [("go", "a", 400), ("go", "b", 300), ("go", "never", 100), ("a", "go", 900)]
+    counts += [("b", "rare", 2), ("b", "void", 2)]
     counts += [("rare", "<end_of_turn>", 1), ("rare", "spin", 1), ("spin", "again", 1), ("again", "spin", 1)]
     return BigramStudent(spark.createDataFrame(counts, "context string, token string, n_seen bigint"))
 
@@ -116,7 +118,8 @@ def test_results_are_the_same_when_nothing_may_be_broadcast(spark, edge_tables,
 
 
 def usable_sequences(data_dir: str) -> tuple[list[dict], list[dict]]:
-    rows = [row for row in table_rows(data_dir, "encoded_examples") if row["input_ids"] and None not in row["input_ids"]]
+    examples = table_rows(data_dir, "encoded_examples")
+    rows = [row for row in examples if row["input_ids"] and None not in row["input_ids"]]
     return train_and_test([{**row, "input_ids": row["input_ids"][:2048]} for row in rows], "example_id")
 
 
@@ -144,7 +147,8 @@ def test_the_back_off_student_beats_the_one_token_baseline(spark, sample_tables)
 
 def test_the_back_off_student_uses_the_longest_reliable_history_and_no_later_id(spark):
     schema = "id bigint, input_ids array<bigint>"
-    student = BackoffStudent.fit(spark.createDataFrame([(0, [6, 9, 9, 7])] * 9 + [(0, [8, 9, 9, 5])] * 8, schema), order=3)
+    examples = spark.createDataFrame([(0, [6, 9, 9, 7])] * 9 + [(0, [8, 9, 9, 5])] * 8, schema)
+    student = BackoffStudent.fit(examples, order=3)
     guesses = student.predict(spark.createDataFrame([(1, [8, 9, 9, 0]), (2, [40, 41])], schema), "id")
     assert tuples(guesses) == [(1, 2, 9, 9), (1, 3, 9, 9), (1, 4, 0, 5), (2, 2, 41, 9)]
 
