@@ -56,18 +56,14 @@ class BackoffStudent(Model):
 
     def predict(self, examples: DataFrame, key: str) -> DataFrame:
         """`key`, `place`, `actual_id` and the `predicted_id`, guessed from the earlier ids alone."""
+        lengths = range(1, self.order + 1)
+        rule = F.struct("reliability", "length", "guess")
+        tables = [
+            self.rules.where(F.col("length") == length).select(*_history(length), rule.alias(f"rule_{length}"))
+            for length in lengths
+        ]
         overall = self.rules.where(F.col("length") == 0).first()
-        guess, reliability = F.lit(overall["guess"] if overall else END_ID).cast("bigint"), F.lit(0.0)
-        places = _places(examples, self.order, key).withColumns({"predicted_id": guess, "best": reliability})
-        for length in range(1, self.order + 1):
-            history = _history(length)
-            rules = self.rules.where(F.col("length") == length).select(*history, "guess", "reliability")
-            matched = lookup(places, rules, on=history, spread_by=[key, "place"])
-            is_better = F.col("reliability") >= F.col("best")
-            places = matched.withColumns(
-                {
-                    "predicted_id": F.when(is_better, F.col("guess")).otherwise(F.col("predicted_id")),
-                    "best": F.greatest("best", "reliability"),
-                }
-            ).drop("guess", "reliability")
-        return places.select(key, "place", "actual_id", "predicted_id")
+        matched = lookup(_places(examples, self.order, key), *tables, spread_by=[key, "place"])
+        best = F.array_max(F.array(*(f"rule_{length}" for length in lengths)))
+        guess = F.coalesce(best["guess"], F.lit(overall["guess"] if overall else END_ID))
+        return matched.select(key, "place", "actual_id", guess.alias("predicted_id"))

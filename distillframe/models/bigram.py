@@ -63,18 +63,16 @@ class BigramStudent(TextModel):
 
     def probabilities(self) -> DataFrame:
         """The counts with their smoothed `probability`."""
-        return self._with_probability(self.counts, spread_by="token").select(*PAIR, "n_seen", "probability")
+        with_totals = lookup(self.counts, self.totals, spread_by=["token"])
+        return with_totals.select(*PAIR, "n_seen", self._probability().alias("probability"))
 
     def losses(self, rows: DataFrame, key: str, sequence: Column) -> DataFrame:
         """For each row, the `n_scored` pairs in its sequence and their mean `loss` in nats."""
-        seen = lookup(token_pairs(rows, sequence, key), self.counts, on=PAIR, spread_by=[key])
-        scored = self._with_probability(seen, spread_by=key)
-        return scored.groupBy(key).agg(F.count("*").alias("n_scored"), F.avg(-F.log("probability")).alias("loss"))
-
-    def _with_probability(self, pairs: DataFrame, spread_by: str) -> DataFrame:
-        with_total = lookup(pairs, self.totals, on=["context"], spread_by=[spread_by])
-        smoothed = (F.zeroifnull("n_seen") + 1) / (F.zeroifnull("total") + self.vocabulary_size)
-        return with_total.withColumn("probability", smoothed)
+        pairs = lookup(token_pairs(rows, sequence, key), self.counts, self.totals, spread_by=[key])
+        return pairs.groupBy(key).agg(F.count("*").alias("n_scored"), F.avg(-F.log(self._probability())).alias("loss"))
+
+    def _probability(self) -> Column:
+        return (F.zeroifnull("n_seen") + 1) / (F.zeroifnull("total") + self.vocabulary_size)
 
     def continue_documents(self, documents: DataFrame, key: str, prompting: Prompting, sampling: Sampling) -> DataFrame:
         """`key`, the generated tokens joined by spaces as `output`, and the `stop_reason`.

@@ -73,7 +73,7 @@ def _fetch(paused: DataFrame, edges: DataFrame) -> DataFrame:
     """Give each paused walk the successors of its latest token, or end it if there are none."""
     wanted = restrict(edges, paused.select(F.col("start").alias("context")).distinct())
     found = wanted.groupBy(F.col("context").alias("start")).agg(F.collect_list(F.struct(*_EDGE)).alias("found"))
-    joined = salted_lookup(paused, found, on=["start"], spread_by=["seed"])
+    joined = salted_lookup(paused, found, spread_by=["seed"])
     return joined.withColumns(
         {"fetched": F.concat("fetched", "found"), "stop_reason": F.when(F.col("found").isNull(), "dead_end")}
     ).drop("found")

@@ -70,7 +70,7 @@ class ExtractiveStudent(TextModel):
         each = counted.select(key, "n_sentences", F.posexplode_outer("sentences").alias("index", "sentence"))
         cues = _cues(F.col("words"), F.col("index"), F.col("n_sentences"))
         observed = each.withColumn("words", words(F.col("sentence"))).withColumn("cue", F.explode(cues))
-        weighted = lookup(observed, self.weights, on=["cue"], spread_by=[key, "index"])
+        weighted = lookup(observed, self.weights, spread_by=[key, "index"])
         scored = weighted.groupBy(key, "n_sentences", "index").agg(F.zeroifnull(F.sum("weight")).alias("score"))
         rank = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("score"), "index"))
         best = scored.withColumn("rank", rank).where(F.col("rank") <= count)

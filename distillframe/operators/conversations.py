@@ -48,7 +48,7 @@ def render_conversations(turns: DataFrame) -> DataFrame:
     The check comes first and copies collapse before the shuffle, so the only text that is ever
     gathered in one place is that of a single result value.
     """
-    checked = lookup(turns, materialize(check_conversations(turns)), on=["conv_id"], spread_by=["turn", "text"])
+    checked = lookup(turns, materialize(check_conversations(turns)), spread_by=["turn", "text"])
     is_ok = F.col("status") == "ok"
     messages = F.sort_array(F.collect_set(F.when(is_ok, F.struct("turn", "role", F.col("text").alias("content")))))
     return checked.groupBy("conv_id", "status").agg(F.when(is_ok, chat_text(messages)).alias("chat_text"))

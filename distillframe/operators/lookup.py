@@ -1,10 +1,11 @@
 """Looking rows up in a model table of any size, with any skew in the keys."""
 
 from collections.abc import Sequence
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DataType, NumericType, StringType, StructType
 
 from distillframe.session import shuffle_partitions
 
@@ -22,10 +23,19 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def row_bytes(table: DataFrame) -> Column:
-    """The size in memory of a row of numbers and strings."""
-    texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
-    fixed = F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("bigint")
-    return sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
+    """The size in memory of a row of numbers, strings and structs of them."""
+    return sum(_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
+
+
+def _value_bytes(value: Column, data_type: DataType) -> Column:
+    fixed = F.lit(_BYTES_PER_FIELD).cast("bigint")
+    if isinstance(data_type, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in data_type), fixed)
+    if isinstance(data_type, StringType):
+        return fixed + F.zeroifnull(F.octet_length(value))
+    if isinstance(data_type, NumericType):
+        return fixed
+    raise TypeError(f"Cannot bound the size of a {data_type.simpleString()}")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -33,38 +43,43 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(F.sum(row_bytes(table))).first()[0] or 0) <= broadcast_limit(table.sparkSession)
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """Left-join a table that has one row per key: by broadcast if it fits the limit, else salted.
-
-    The table is read once more to measure it, so it should be stored.
-    """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(on), "left")
-    return salted_lookup(rows, table, on, spread_by)
-
-
 def restrict(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of a large table that match some distinct keys; it is not shuffled if they fit the limit."""
     return table.join(F.broadcast(keys) if fits_broadcast(keys) else keys, keys.columns, "semi")
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """Left-join a table that has one row per key, in a shuffle that no key can dominate.
+def lookup(rows: DataFrame, *tables: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """Left-join tables that have one row per key, the key being the columns shared with `rows`.
+
+    A table that fits the limit is broadcast, and the others are joined by `salted_lookup`. Each is
+    read once more to measure it, so it should be stored.
+    """
+    is_small = [fits_broadcast(table) for table in tables]
+    large = [table for table, small in zip(tables, is_small) if not small]
+    joined = salted_lookup(rows, *large, spread_by=spread_by) if large else rows
+    for table in compress(tables, is_small):
+        joined = joined.join(F.broadcast(table), _shared_columns(rows, table), "left")
+    return joined
+
+
+def salted_lookup(rows: DataFrame, *tables: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """`lookup` in shuffles that no key can dominate.
 
-    One pass finds the keys that would overfill a partition, such as the commonest tokens. Their
-    rows are dealt out by `spread_by`, which should vary within a key, and only their table rows are
-    copied to meet them.
+    One pass finds the keys that would overfill a partition, such as the commonest tokens; there can
+    be only a few per partition. Their rows are dealt out by `spread_by`, which should vary within a
+    key, and only their table rows are copied to meet them.
     """
     partitions = shuffle_partitions(rows.sparkSession)
-    salts = min(partitions, _MAX_SALTS)
-    is_hot = _is_frequent(rows, on, share=max(_SMALLEST_HOT_SHARE, 1 / (4 * partitions)))
-    salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(copied, [*on, "_salt"], "left").drop("_salt")
-
-
-def _is_frequent(rows: DataFrame, key: Sequence[str], share: float) -> Column:
-    """A test for at most `1 / share` keys, among them all that hold more than that share of the rows."""
-    key_hash = f"xxhash64({', '.join(f'`{name}`' for name in key)})"
-    frequent = rows.select(F.expr(key_hash).alias("key")).freqItems(["key"], share).first()[0]
-    return F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in frequent)})") if frequent else F.lit(False)
+    salts, hot_share = min(partitions, _MAX_SALTS), max(_SMALLEST_HOT_SHARE, 1 / (4 * partitions))
+    keys = [_shared_columns(rows, table) for table in tables]
+    hashes = rows.select(*(F.xxhash64(*key).alias(f"key_{index}") for index, key in enumerate(keys)))
+    for table, key, frequent in zip(tables, keys, hashes.freqItems(hashes.columns, hot_share).first()):
+        is_hot = F.xxhash64(*key).isin(frequent)
+        salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0))
+        copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+        rows = salted.join(copied, [*key, "_salt"], "left").drop("_salt")
+    return rows
+
+
+def _shared_columns(rows: DataFrame, table: DataFrame) -> list[str]:
+    return [name for name in table.columns if name in rows.columns]

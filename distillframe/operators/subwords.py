@@ -130,7 +130,7 @@ def _encode_by_join(texts: DataFrame, key: str, text: str, pieces: DataFrame) ->
         .withColumn("length", F.explode(F.sequence(F.lit(1), F.length("stretch"))))
         .select(key, "start", "length", F.left("stretch", "length").alias("piece"))
     )
-    found = lookup(candidates, pieces, on=["piece"], spread_by=[key, "start"])
+    found = lookup(candidates, pieces, spread_by=[key, "start"])
     match = F.struct("start", "length", F.coalesce("token_id", F.lit(UNKNOWN_ID)).alias("token_id"))
     matches = (
         found.where(F.col("token_id").isNotNull() | (F.col("length") == 1))
@@ -185,6 +185,6 @@ def _pieces_by_join(examples: DataFrame, key: str, pieces: DataFrame) -> DataFra
     exploded = examples.select(
         key, F.col("input_ids").isNotNull().alias("has_ids"), F.posexplode_outer("input_ids").alias("place", "token_id")
     )
-    found = lookup(exploded, pieces, on=["token_id"], spread_by=[key, "place"])
+    found = lookup(exploded, pieces, spread_by=[key, "place"])
     in_order = F.sort_array(F.collect_list(F.when(F.col("place").isNotNull(), F.struct("place", "piece"))))
     return found.groupBy(key, "has_ids").agg(F.when(F.col("has_ids"), in_order["piece"]).alias("pieces"))

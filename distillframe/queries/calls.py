@@ -19,7 +19,7 @@ def nonempty_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports that a rerun must still send to the teacher, with their earlier failures."""
-    return call_log.backlog(read_table(spark, data_dir, "report_texts"), read_table(spark, data_dir, "model_calls"))
+    return call_log.backlog(read_texts(spark, data_dir, "report_texts"), read_table(spark, data_dir, "model_calls"))
 
 
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:

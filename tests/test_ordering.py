@@ -83,7 +83,7 @@ def test_a_table_over_the_limit_is_joined_without_a_hot_partition(spark):
     rows = session.range(9000).withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
     table = session.range(4000).select(F.col("id").alias("key"), (F.col("id") + 1).alias("value"))
 
-    joined = lookup(rows, table, on=["key"], spread_by=["id"]).withColumn("task", F.spark_partition_id())
+    joined = lookup(rows, table, spread_by=["id"]).withColumn("task", F.spark_partition_id())
     found = joined.collect()
     assert "Broadcast" not in plan_of(joined)
     assert len(found) == 9000
