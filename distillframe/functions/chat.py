@@ -28,10 +28,10 @@ def turn(role: Column, content: Column) -> Column:
     return F.concat(F.lit(START_OF_TURN), speaker, F.lit("\n"), trim(content), F.lit(_TURN_END))
 
 
-def chat_text(message_list: Column) -> Column:
+def chat_text(message_list: Column, add_generation_prompt: bool = False) -> Column:
     """Serialize an array of structs with `role` and `content`."""
     turns = F.transform(message_list, lambda message: turn(message["role"], message["content"]))
-    return F.concat(F.lit(BOS), F.array_join(turns, ""))
+    return F.concat(F.lit(BOS), F.array_join(turns, ""), F.lit(_ANSWER_START if add_generation_prompt else ""))
 
 
 def prompt_text(request: Column, add_generation_prompt: bool = False) -> Column:
@@ -40,6 +40,12 @@ def prompt_text(request: Column, add_generation_prompt: bool = False) -> Column:
     return F.concat(F.lit(BOS), turn(F.lit("user"), request), F.lit(cue))
 
 
+def read_prompt_text(prompt: str) -> tuple[str, bool]:
+    """The arguments that `prompt_text` was given, for a model with a chat format of its own."""
+    request, _, cue = prompt.removeprefix(_PROMPT_START).rpartition(_TURN_END)
+    return request, cue == _ANSWER_START
+
+
 def exchange_text(request: Column, answer: Column) -> Column:
     """A chat of a user turn and the model's answer."""
     return F.concat(prompt_text(request), turn(F.lit("model"), answer))

@@ -1,4 +1,4 @@
-"""The tokenizers that length limits can be counted in."""
+"""The tokenizers that texts can be measured and encoded with."""
 
 import functools
 from abc import ABC, abstractmethod
@@ -36,13 +36,24 @@ class PatternTokenizer(Tokenizer):
         return (F.length(text) > limit) & (self.count(text) > limit)
 
 
+class SubwordTokenizer(Tokenizer):
+    """A tokenizer with a vocabulary, which can also encode texts for training."""
+
+    @abstractmethod
+    def ids(self, text: Column) -> Column:
+        """The ids of a non-null text, with no start or end id added."""
+
+    def count(self, text: Column) -> Column:
+        return F.when(text.isNotNull(), F.size(self.ids(F.coalesce(text, F.lit(""))))).cast("bigint")
+
+
 @dataclass(frozen=True)
-class FileTokenizer(Tokenizer):
+class FileTokenizer(SubwordTokenizer):
     """A model's own tokenizer: a `tokenizers` JSON file or a SentencePiece model on shared storage."""
 
     path: str
 
-    def count(self, text: Column) -> Column:
+    def ids(self, text: Column) -> Column:
         spark = SparkSession.active()
         ship_package(spark)
         location = Location(spark, self.path)
@@ -50,12 +61,11 @@ class FileTokenizer(Tokenizer):
             raise FileNotFoundError(f"No tokenizer at {self.path}")
         uri = location.uri
 
-        @F.arrow_udf("bigint")
-        def count_ids(texts: pa.Array) -> pa.Array:
-            encode = _load_encoder(uri)
-            return pa.array([None if item is None else len(encode(item)) for item in texts.to_pylist()], pa.int64())
+        @F.arrow_udf("array<bigint>")
+        def encode(texts: pa.Array) -> pa.Array:
+            return pa.array(map(_load_encoder(uri), texts.to_pylist()), pa.list_(pa.int64()))
 
-        return count_ids(text)
+        return encode(text)
 
 
 @functools.cache

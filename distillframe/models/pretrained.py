@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark import TaskContext
 
+from distillframe.functions.chat import read_prompt_text
 from distillframe.models.base import ExecutorModel, Generation, Generator, Request
 
 
@@ -13,8 +14,8 @@ class PretrainedModel(ExecutorModel):
     """`name` is a model id or a folder that all executors can read, such as an outside trainer's output.
 
     The executors need `torch` and `transformers`. The model runs on the GPU that Spark gave the task,
-    or on the CPU if it has none. Requests go one at a time, each from its own seed, so an answer
-    does not depend on the rows around it.
+    or on the CPU if it has none, and is prompted in its own chat format. Requests go one at a time,
+    each from its own seed, so an answer does not depend on the rows around it.
     """
 
     name: str
@@ -31,8 +32,13 @@ class PretrainedModel(ExecutorModel):
 
         def answer(request: Request, generation: Generation) -> str:
             sampling = generation.sampling
-            # The prompt brings its own start token.
-            inputs = tokenizer(request.prompt, add_special_tokens=False, return_tensors="pt").to(network.device)
+            content, opens_answer = read_prompt_text(request.prompt)
+            inputs = tokenizer.apply_chat_template(
+                [{"role": "user", "content": content}],
+                add_generation_prompt=opens_answer,
+                return_dict=True,
+                return_tensors="pt",
+            ).to(network.device)
             transformers.set_seed(request.seed % 2**32)
             (ids,) = network.generate(
                 **inputs,

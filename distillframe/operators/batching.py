@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from distillframe.functions.arrays import pad_right, quotient
 from distillframe.operators.ordering import rank_shuffled, rank_sorted
 from distillframe.operators.staging import materialize
-from distillframe.operators.subwords import END_ID
 from distillframe.operators.sweeps import aggregate_per_setting
 from distillframe.settings import Training
 
@@ -39,7 +38,7 @@ def shuffled_batches(rows: DataFrame, key: str, training: Training = Training())
     )
 
 
-def with_padding(examples: DataFrame, width: Column, pad_id: int = END_ID) -> DataFrame:
+def with_padding(examples: DataFrame, width: Column, pad_id: int) -> DataFrame:
     """Pad `input_ids` on the right to `width`, and add `attention_mask` and `labels`.
 
     Labels copy the ids, prompt included, and are masked by id as the usual collators do. Padding
@@ -64,7 +63,7 @@ def evaluation_batches(examples: DataFrame, key: str, training: Training = Train
     """
     batches = _ranked_lengths(examples, key).withColumn("batch_id", quotient(F.col("rank"), training.eval_batch_size))
     widths = batches.select(key, "batch_id", F.max("length").over(Window.partitionBy("batch_id")).alias("_width"))
-    return with_padding(widths.join(examples, key), F.col("_width")).drop("_width")
+    return with_padding(widths.join(examples, key), F.col("_width"), training.pad_id).drop("_width")
 
 
 def padding_by_batch_size(examples: DataFrame, key: str, batch_sizes: Sequence[int]) -> DataFrame:

@@ -42,7 +42,7 @@ def check_conversations(turns: DataFrame) -> DataFrame:
     )
 
 
-def render_conversations(turns: DataFrame) -> DataFrame:
+def render_conversations(turns: DataFrame, add_generation_prompt: bool = False) -> DataFrame:
     """`conv_id`, `status` and, if that is `ok`, the serialized `chat_text`.
 
     The check comes first and copies collapse before the shuffle, so the only text that is ever
@@ -51,4 +51,5 @@ def render_conversations(turns: DataFrame) -> DataFrame:
     checked = lookup(turns, materialize(check_conversations(turns)), spread_by=["turn", "text"])
     is_ok = F.col("status") == "ok"
     messages = F.sort_array(F.collect_set(F.when(is_ok, F.struct("turn", "role", F.col("text").alias("content")))))
-    return checked.groupBy("conv_id", "status").agg(F.when(is_ok, chat_text(messages)).alias("chat_text"))
+    text = F.when(is_ok, chat_text(messages, add_generation_prompt))
+    return checked.groupBy("conv_id", "status").agg(text.alias("chat_text"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from distillframe.functions.arrays import array_literal
-from distillframe.functions.tokenizers import Tokenizer
+from distillframe.functions.tokenizers import SubwordTokenizer
 from distillframe.operators.lookup import broadcast_limit, fits_broadcast, lookup, row_bytes
 from distillframe.operators.staging import compute_once
 from distillframe.session import ship_package
@@ -33,21 +33,23 @@ _TEXTS_PER_SLICE = 128
 _MAX_ARRAY_INDEX = 1 << 20
 
 
-def encode(texts: DataFrame, key: str, text: str, vocabulary: DataFrame) -> DataFrame:
-    """Replace the non-null column `text` by `input_ids`.
+def encode(texts: DataFrame, key: str, text: str, vocabulary: DataFrame | SubwordTokenizer) -> DataFrame:
+    """Replace the non-null column `text` by `input_ids`, from a table of pieces or a model's own tokenizer.
 
-    Encoding goes left to right and always takes the longest piece that matches. A code point that
-    no piece covers becomes the unknown id.
+    With a table, encoding goes left to right and always takes the longest piece that matches. A
+    code point that no piece covers becomes the unknown id.
     """
+    if isinstance(vocabulary, SubwordTokenizer):
+        return compute_once(texts, input_ids=vocabulary.ids(F.col(text))).drop(text)
     pieces = vocabulary.where(F.col("piece") != "").select("piece", "token_id")
     if not fits_broadcast(pieces):
         return _encode_by_join(texts, key, text, pieces.groupBy("piece").agg(F.min("token_id").alias("token_id")))
     shared = texts.sparkSession.sparkContext.broadcast(PieceTrie(pieces.toArrow()))
-    return compute_once(texts, input_ids=PieceTokenizer(lambda: shared.value).ids(F.col(text))).drop(text)
+    return encode(texts, key, text, PieceTokenizer(lambda: shared.value))
 
 
 @dataclass(frozen=True)
-class PieceTokenizer(Tokenizer):
+class PieceTokenizer(SubwordTokenizer):
     """Longest-match encoding as a column function. Workers get the vocabulary by calling `get_trie`."""
 
     get_trie: Callable[[], "PieceTrie"]
@@ -62,9 +64,6 @@ class PieceTokenizer(Tokenizer):
 
         return longest_pieces(text)
 
-    def count(self, text: Column) -> Column:
-        return F.when(text.isNotNull(), F.size(self.ids(F.coalesce(text, F.lit(""))))).cast("bigint")
-
 
 class PieceTrie:
     """Longest-match encoding that advances from all positions of many texts at once."""

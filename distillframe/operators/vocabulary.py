@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from distillframe.functions.tokens import tokens
+from distillframe.operators.lookup import lookup
+from distillframe.operators.subwords import UNKNOWN_ID
 
 RESERVED_IDS = 4
 _SKETCH_BITS = 14
@@ -22,6 +24,15 @@ def build_vocabulary(texts: DataFrame, size: int = 8000) -> DataFrame:
     return top.select("token", token_id.alias("token_id"), F.col("count").alias("occurrences"))
 
 
+def encode_tokens(texts: DataFrame, key: str, vocabulary: DataFrame) -> DataFrame:
+    """`key` and the `input_ids` of its `text` in a stored result of `build_vocabulary`."""
+    exploded = texts.select(key, F.posexplode_outer(tokens(F.col("text"))).alias("place", "token"))
+    found = lookup(exploded, vocabulary.select("token", "token_id"), spread_by=[key, "place"])
+    placed = F.struct("place", F.coalesce("token_id", F.lit(UNKNOWN_ID)).alias("token_id"))
+    in_order = F.sort_array(F.collect_list(F.when(F.col("place").isNotNull(), placed)))
+    return found.groupBy(key).agg(in_order["token_id"].alias("input_ids"))
+
+
 def estimate_vocabulary_size(texts: DataFrame, by: str) -> DataFrame:
     """Per group, the exact `total_tokens` in `text` and an estimate of the `distinct_tokens`.
 

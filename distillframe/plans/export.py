@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from distillframe.config import Config
 from distillframe.functions.arrays import quotient
+from distillframe.functions.tokenizers import SubwordTokenizer
 from distillframe.operators.batching import shuffled_batches, with_padding
 from distillframe.operators.examples import complete_pairs, training_texts
 from distillframe.operators.split import train_and_test
@@ -27,7 +28,9 @@ def export_batch_plan(examples: DataFrame, key: str, config: Config) -> DataFram
 
 
 @releasing_stages()
-def export_training_shards(pairs: DataFrame, key: str, vocabulary: DataFrame, config: Config) -> DataFrame:
+def export_training_shards(
+    pairs: DataFrame, key: str, vocabulary: DataFrame | SubwordTokenizer, config: Config
+) -> DataFrame:
     """Store the pairs as `shards`, one folder per `split` and `epoch`, and return the stored rows.
 
     A row has `key`, `batch_id`, `slot`, and padded `input_ids`, `attention_mask` and `labels`. Train
@@ -43,7 +46,7 @@ def export_training_shards(pairs: DataFrame, key: str, vocabulary: DataFrame, co
     run = ["split", "epoch", "_run"]
     gathered = placed.withColumn("_run", quotient(F.col("batch_id"), BATCHES_PER_RUN)).repartition(*run)
     longest = F.max(F.size("input_ids")).over(Window.partitionBy(*run, "batch_id"))
-    padded = with_padding(gathered.withColumn("_width", longest), F.col("_width"))
+    padded = with_padding(gathered.withColumn("_width", longest), F.col("_width"), training.pad_id)
     shards = padded.sortWithinPartitions(*run, "batch_id").select(
         "split", "epoch", "batch_id", "slot", key, "input_ids", "attention_mask", "labels"
     )

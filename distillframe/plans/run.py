@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from distillframe.config import Config, Paths
+from distillframe.functions.tokenizers import SubwordTokenizer
 from distillframe.operators.staging import materialize, releasing_stages
 from distillframe.plans.export import export_training_shards
 from distillframe.plans.infer import infer
-from distillframe.plans.summarize import summarize
-from distillframe.plans.summarize_incrementally import summarize_resumably
+from distillframe.plans.summarize import count_outcomes, summarize
+from distillframe.plans.summarize_incrementally import ResumableRun
 from distillframe.plans.train import load_pairs, train
 from distillframe.sources.files import matching_files, read_folder
 from distillframe.sources.json_documents import CORPUS_FIELD, parse_documents
@@ -51,7 +52,10 @@ def _summarize_resumably(spark: SparkSession, config: Config) -> dict[str, int]:
     verdicts = store_verdicts(parsed, "document")
     quarantine(rejects(verdicts), config.paths.quarantine("corpus"), config.strict)
     documents = verdicts.where(F.col("status") == "ok").select("path", "document")
-    pairs = documents.join(summarize_resumably(documents, "path", config), "path")
+    run = ResumableRun(documents, "path", config)
+    run.advance()
+    count_outcomes(run.outcomes())
+    pairs = documents.join(run.summaries(), "path")
     write_pairs(pairs, config.paths.summaries)
     return {"documents": documents.count(), "pairs": pairs.count()}
 
@@ -65,7 +69,9 @@ def _train(spark: SparkSession, config: Config) -> dict[str, int]:
 def _export(spark: SparkSession, config: Config) -> dict[str, int]:
     """Turn the pair CSV into shards of padded batches for a trainer outside Spark."""
     pairs = load_pairs(read_pair_files(spark, config.paths.summaries), config)
-    vocabulary = read_parquet(spark, config.paths.vocabulary, SCHEMAS["tokenizer_vocab"])
+    vocabulary = config.prompting.tokenizer
+    if not isinstance(vocabulary, SubwordTokenizer):
+        vocabulary = read_parquet(spark, config.paths.vocabulary, SCHEMAS["tokenizer_vocab"])
     first_epoch = export_training_shards(materialize(pairs), "record", vocabulary, config).where(F.col("epoch") == 0)
     sides = [F.count_if(F.col("split") == side).alias(f"{side}_rows") for side in ("train", "test")]
     return first_epoch.agg(*sides).first().asDict()

@@ -85,10 +85,16 @@ def summarize(files: DataFrame, config: Config) -> SummarizeRun:
     table.replace(summarized.select("path", status, "document", "summary", "error", "content"))
     outcomes = table.read()
     quarantine(rejects(outcomes.where(~F.col("status").isin(*DOCUMENT_STATUSES))), config.paths.quarantine("corpus"))
-    run = SummarizeRun(outcomes, Counter(dict(outcomes.groupBy("status").count().collect())))
-    logger.info("Files by outcome: %s", dict(run.statuses))
-    if run.statuses["error"] and not run.statuses["ok"] + run.statuses["empty"]:
-        failed = outcomes.where(F.col("status") == "error").first()
-        raise TeacherFailed(f"The teacher failed on every document, as on {failed['path']}: {failed['error']}")
+    run = SummarizeRun(outcomes, count_outcomes(outcomes))
     write_pairs(run.pairs, config.paths.summaries)
     return run
+
+
+def count_outcomes(outcomes: DataFrame) -> Counter:
+    """Count and log a run's statuses. Raises `TeacherFailed` if the teacher was called and always failed."""
+    statuses = Counter(dict(outcomes.groupBy("status").count().collect()))
+    logger.info("Outcomes: %s", dict(statuses))
+    if statuses["error"] and not statuses["ok"] + statuses["empty"]:
+        example = outcomes.where(F.col("status") == "error").first()["error"]
+        raise TeacherFailed(f"The teacher failed on all {statuses['error']} documents, for example with {example}")
+    return statuses

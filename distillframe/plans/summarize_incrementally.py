@@ -18,34 +18,44 @@ from distillframe.sources.store import StoredTable, UpsertTable
 logger = logging.getLogger(__name__)
 
 
-@releasing_stages()
-def summarize_resumably(
-    documents: DataFrame, key: str, config: Config, chunks: int = 64, stop_after: int | None = None
-) -> DataFrame:
-    """Summarize the documents that are not finished yet, and return `key` and `summary` of all stored.
+class ResumableRun:
+    """A teacher run that stores its `results` as it goes, and can be stopped and started at any time.
 
     The work is dealt into `chunks` by a hash of the key. Each chunk runs on the whole cluster and is
     then stored in one step, so a stop costs one chunk at most. A document is finished once it has
-    any outcome but an error. `stop_after` ends the run after that many chunks, for a run that has to
-    fit a time slot; calling again goes on from there, as it does after a crash.
+    any outcome but an error.
     """
-    results = StoredTable(documents.sparkSession, config.paths.output("results"))
-    pending = documents.select(key, "document")
-    if results.exists():
-        pending = pending.join(results.read().where(F.col("status") != "error"), key, "anti")
-
-    # Each chunk gets a folder with about one file per core, so it reads its own share and no more.
-    chunked = pending.withColumn("chunk", F.pmod(F.xxhash64(key), F.lit(chunks)))
-    core = F.pmod(F.hash(key), F.lit(documents.sparkSession.sparkContext.defaultParallelism))
-    staged = materialize(chunked.repartition("chunk", core), "chunk")
-    remaining = sorted(row["chunk"] for row in staged.select("chunk").distinct().collect())
-    for chunk in remaining[:stop_after]:
-        outcomes = summarize_documents(staged.where(F.col("chunk") == chunk), key, config)
-        results.append(outcomes.select(key, "status", "summary", "error"))
-        logger.info("Stored chunk %d of %d", chunk + 1, chunks)
-    if not results.exists():
-        return staged.limit(0).select(key, F.col("document").alias("summary"))
-    return results.read().where(F.col("status") == "ok").select(key, "summary")
+
+    def __init__(self, documents: DataFrame, key: str, config: Config, chunks: int = 64):
+        self._documents, self._key, self._config, self._chunks = documents.select(key, "document"), key, config, chunks
+        self.table = StoredTable(documents.sparkSession, config.paths.output("results"))
+
+    @releasing_stages()
+    def advance(self, stop_after: int | None = None) -> None:
+        """Summarize what is not finished. `stop_after` limits the chunks, for a run that must fit a time slot."""
+        key, pending = self._key, self._documents
+        if self.table.exists():
+            pending = pending.join(self.table.read().where(F.col("status") != "error"), key, "anti")
+
+        # Each chunk gets a folder with about one file per core, so it reads its own share and no more.
+        chunked = pending.withColumn("chunk", F.pmod(F.xxhash64(key), F.lit(self._chunks)))
+        core = F.pmod(F.hash(key), F.lit(pending.sparkSession.sparkContext.defaultParallelism))
+        staged = materialize(chunked.repartition("chunk", core), "chunk")
+        remaining = sorted(row["chunk"] for row in staged.select("chunk").distinct().collect())
+        for chunk in remaining[:stop_after]:
+            self.table.append(self._summarize(staged.where(F.col("chunk") == chunk)))
+            logger.info("Stored chunk %d of %d", chunk + 1, self._chunks)
+
+    def outcomes(self) -> DataFrame:
+        """The key, `status`, `summary` and `error` of every attempt so far."""
+        return self.table.read() if self.table.exists() else self._summarize(self._documents.limit(0))
+
+    def summaries(self) -> DataFrame:
+        """The key and `summary` of each document that has one so far."""
+        return self.outcomes().where(F.col("status") == "ok").select(self._key, "summary")
+
+    def _summarize(self, documents: DataFrame) -> DataFrame:
+        return summarize_documents(documents, self._key, self._config).select(self._key, "status", "summary", "error")
 
 
 class CorpusSummaries:

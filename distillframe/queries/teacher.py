@@ -8,7 +8,7 @@ from distillframe.models.lead import LeadSentences
 from distillframe.operators.generation import generate
 from distillframe.plans.run import open_corpus
 from distillframe.plans.summarize import summarize
-from distillframe.plans.summarize_incrementally import CorpusSummaries, summarize_resumably
+from distillframe.plans.summarize_incrementally import CorpusSummaries, ResumableRun
 from distillframe.sources.tables import read_table, read_texts, table_path
 
 
@@ -37,10 +37,11 @@ def generate_error_policy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summarize_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summaries of a teacher run that was stopped halfway and then restarted."""
-    config = scratch_config(spark)
-    reports = read_table(spark, data_dir, "report_texts")
-    summarize_resumably(reports, "doc_id", config, chunks=4, stop_after=2)
-    return summarize_resumably(reports, "doc_id", config, chunks=4)
+    config, reports = scratch_config(spark), read_table(spark, data_dir, "report_texts")
+    ResumableRun(reports, "doc_id", config, chunks=4).advance(stop_after=2)
+    restarted = ResumableRun(reports, "doc_id", config, chunks=4)
+    restarted.advance()
+    return restarted.summaries()
 
 
 def summarize_merge_updates(spark: SparkSession, data_dir: str) -> DataFrame:

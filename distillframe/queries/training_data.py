@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from distillframe.config import scratch_config
 from distillframe.operators import batching, examples, subwords
 from distillframe.operators.split import train_and_test, with_exact_split
-from distillframe.operators.vocabulary import build_vocabulary
+from distillframe.operators.staging import materialize
+from distillframe.operators.vocabulary import build_vocabulary, encode_tokens
 from distillframe.plans.export import export_batch_plan, export_training_shards
 from distillframe.session import scratch_path
 from distillframe.settings import Training
@@ -58,6 +59,13 @@ def vocab_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_vocabulary(train)
 
 
+def vocab_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each training text as ids of the derived vocabulary, cut to length, for a student without a tokenizer."""
+    texts = examples.training_texts(read_texts(spark, data_dir, "summary_pairs"))
+    encoded = encode_tokens(texts, "pair_id", materialize(vocab_build(spark, data_dir)))
+    return subwords.truncate(encoded, Training.max_seq_length)
+
+
 def tokenize_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training text as ids of the ready vocabulary, cut to the student's sequence length."""
     texts = examples.training_texts(read_texts(spark, data_dir, "summary_pairs")).select("pair_id", "text")

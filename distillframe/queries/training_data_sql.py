@@ -50,6 +50,17 @@ GROUP BY token
 QUALIFY token_id < 8004
 """
 
+DERIVED_IDS = f"""
+SELECT pair_id, list(coalesce(token_id, 3) ORDER BY place)[:2048] AS input_ids,
+    count(*) AS n_ids, count(*) > 2048 AS truncated
+FROM (
+    SELECT pair_id, unnest(items) AS token, generate_subscripts(items, 1) AS place
+    FROM (SELECT pair_id, {tokens("text")} AS items FROM {PAIR_TEXTS})
+)
+LEFT JOIN ({VOCABULARY}) USING (token)
+GROUP BY pair_id
+"""
+
 TRUNCATED_IDS = f"""
 SELECT pair_id, ids[:2048] AS input_ids, len(ids) AS n_ids, len(ids) > 2048 AS truncated
 FROM {encoded(PAIR_TEXTS, "pair_id", "text")}

@@ -58,6 +58,7 @@ class Training:
 
     test_size: float = 0.2
     max_seq_length: int = 2048
+    pad_id: int = 1
     epochs: int = 2
     train_batch_size: int = 4
     eval_batch_size: int = 4

@@ -18,9 +18,10 @@ from distillframe.models.pretrained import PretrainedModel
 from distillframe.models.saving import load_model, save_model
 from distillframe.operators.budget import admission, split_by_length
 from distillframe.operators.generation import generate
+from distillframe.operators.subwords import encode
 from distillframe.operators.templates import TEMPLATES_PER_PASS, fill_templates, try_templates
 from distillframe.settings import Prompting, Sampling
-from tests.support import prompt, tuples
+from tests.support import prompt, tuples, user_turn
 
 
 def documents_of(spark, *texts):
@@ -85,7 +86,7 @@ def test_limits_are_exact_and_skipped_documents_are_listed(spark):
     assert tuples(skipped, "id", "n_tokens") == [(4, 2001)]
 
 
-def test_limits_can_be_counted_with_a_tokenizer_file(spark, tmp_path):
+def test_a_tokenizer_file_counts_the_limits_and_encodes(spark, tmp_path):
     tokenizers = pytest.importorskip("tokenizers")
     by_character = tokenizers.Tokenizer(tokenizers.models.BPE({"?": 0, "a": 1, "aa": 2}, [("a", "a")], unk_token="?"))
     by_character.enable_truncation(2)
@@ -93,6 +94,7 @@ def test_limits_can_be_counted_with_a_tokenizer_file(spark, tmp_path):
     prompting = Prompting(tokenizer=FileTokenizer(str(tmp_path / "tokenizer.json")), max_input_length=4)
     kept, skipped = split_by_length(documents_of(spark, "aaaaaa", "bbbb", None), prompting)
     assert (tuples(kept, "id", "n_tokens"), tuples(skipped, "id", "n_tokens")) == ([(0, 4)], [(1, 5)])
+    assert tuples(encode(documents_of(spark, "aaab"), "id", "document", prompting.tokenizer)) == [(0, [2, 1, 0])]
 
 
 def test_limits_can_be_counted_with_a_sentencepiece_model(spark, tmp_path):
@@ -131,13 +133,16 @@ def test_a_pretrained_model_gets_the_settings_and_decodes_only_new_ids(monkeypat
     transformers = MagicMock()
     monkeypatch.setitem(sys.modules, "transformers", transformers)
     tokenizer = transformers.AutoTokenizer.from_pretrained.return_value
-    tokenizer.return_value.to.return_value = {"input_ids": [[2, 9]]}
+    tokenizer.apply_chat_template.return_value.to.return_value = {"input_ids": [[2, 9]]}
     tokenizer.decode.side_effect = lambda ids, skip_special_tokens: str(ids)
     network = transformers.AutoModelForCausalLM.from_pretrained.return_value.to.return_value
     network.generate.return_value = [[2, 9, 7, 8]]
 
-    texts = PretrainedModel("any").load()([Request("prompt ", "document", -1)], Generation(Sampling(), 2000, False))
-    assert texts == ["prompt [7, 8]"]
+    asked = user_turn("a<end_of_turn>\nb") + "<start_of_turn>model\n"
+    texts = PretrainedModel("any").load()([Request(asked, "b", -1)], Generation(Sampling(), 2000, False))
+    assert texts == [asked + "[7, 8]"]
+    (messages,), options = tokenizer.apply_chat_template.call_args
+    assert (messages, options["add_generation_prompt"]) == ([{"role": "user", "content": "a<end_of_turn>\nb"}], True)
     transformers.set_seed.assert_called_once_with(2**32 - 1)
     network.generate.assert_called_once_with(
         input_ids=[[2, 9]], max_length=2000, do_sample=True, temperature=0.4, top_k=50, top_p=0.95

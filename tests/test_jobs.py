@@ -21,7 +21,7 @@ from distillframe.plans.export import export_training_shards
 from distillframe.plans.infer import infer
 from distillframe.plans.run import JOBS, run_job
 from distillframe.plans.summarize import TeacherFailed, summarize
-from distillframe.plans.summarize_incrementally import CorpusSummaries, summarize_resumably
+from distillframe.plans.summarize_incrementally import CorpusSummaries, ResumableRun
 from distillframe.plans.train import update_student
 from distillframe.plans.train_resumably import train_resumably
 from distillframe.sources.quarantine import BadInput, read_quarantine
@@ -65,25 +65,29 @@ def test_a_strict_run_fails_before_the_teacher_starts(spark, config, model):
 def test_a_restart_pays_only_for_unfinished_documents(spark, config, model):
     texts = [*(f"text {number}" for number in range(20)), "..."]
     documents = spark.createDataFrame(list(enumerate(texts)), "id bigint, document string")
-    results = StoredTable(spark, config.paths.output("results"))
 
-    assert 0 < summarize_resumably(documents, "id", config, chunks=3, stop_after=1).count() < 20
-    with pytest.raises(RuntimeError), results.writing(append=True) as folder:
-        results.read().withColumn("summary", F.lit("half-written")).write.parquet(folder)
+    stopped = ResumableRun(documents, "id", config, chunks=3)
+    stopped.advance(stop_after=1)
+    assert 0 < stopped.summaries().count() < 20
+    with pytest.raises(RuntimeError), stopped.table.writing(append=True) as folder:
+        stopped.outcomes().withColumn("summary", F.lit("half-written")).write.parquet(folder)
         raise RuntimeError("crashed before the chunk was committed")
-    finished = tuples(summarize_resumably(documents, "id", config, chunks=2))
-    version = results.version()
 
-    assert finished == [(number, f"- text {number}") for number in range(20)]
-    assert tuples(summarize_resumably(documents, "id", config)) == finished
-    assert results.version() == version
+    restarted, versions = ResumableRun(documents, "id", config, chunks=2), set()
+    for _ in range(2):
+        restarted.advance()
+        versions.add(restarted.table.version())
+        assert tuples(restarted.summaries()) == [(number, f"- text {number}") for number in range(20)]
+    assert len(versions) == 1
     assert model.recorded() == dict.fromkeys(texts, 1)
 
 
 def test_a_restart_tries_failed_documents_again(spark, config):
     documents = spark.createDataFrame([(1, "poison")], "id bigint, document string")
-    assert summarize_resumably(documents, "id", config).isEmpty()
-    assert tuples(summarize_resumably(documents, "id", Config(config.paths))) == [(1, "- poison")]
+    for attempt, expected in (config, []), (Config(config.paths), [(1, "- poison")]):
+        run = ResumableRun(documents, "id", attempt)
+        run.advance()
+        assert tuples(run.summaries()) == expected
 
 
 def test_merging_summarizes_only_what_changed(spark, config, model):

@@ -54,6 +54,7 @@ STATEMENTS = {
     training_data.truncation_report: training_data_sql.TRUNCATION_BY_COMMITTEE,
     training_data.train_test_split: training_data_sql.SPLIT_PAIRS,
     training_data.vocab_build: training_data_sql.VOCABULARY,
+    training_data.vocab_encode: training_data_sql.DERIVED_IDS,
     training_data.tokenize_truncate: training_data_sql.TRUNCATED_IDS,
     training_data.token_decode: training_data_sql.DECODED_TEXTS,
     training_data.epoch_batches: training_data_sql.BATCH_PLAN,
