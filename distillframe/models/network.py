@@ -8,6 +8,7 @@ square and predicted row first, then column (Goodman, 2001), which keeps trainin
 
 import math
 from dataclasses import dataclass
+from itertools import accumulate
 from types import SimpleNamespace
 
 import numpy as np
@@ -17,8 +18,14 @@ from distillframe.settings import Sampling
 _WINDOW = 3
 _EMBEDDING = 24
 _LINES = 8
-_DISTANCES = 16
-_ONE_HOT = np.eye(_LINES + _DISTANCES, dtype=np.float32)
+_DISTANCES = 32
+_SMALLEST_LIKELIHOOD = 1e-30
+
+# Where a token stands: the line of the model's turn, or 0 in the user's, and the distance into that
+# line. From this the network learns to end its lines and its answer on time.
+Layout = tuple[int, int]
+_IN_USER_TURN: Layout = (0, 0)
+_START_OF_MODEL_TURN: Layout = (1, 0)
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -28,103 +35,82 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
     """`table[rows] += amounts`, with a row that is named several times getting all its amounts."""
-    width = table.shape[1]
-    np.add.at(table.ravel(), (rows[..., None] * width + np.arange(width)).ravel(), amounts.ravel())
+    height, width = table.shape
+    if height <= 2 * width:
+        table += (np.arange(height)[:, None] == rows.ravel()).astype(table.dtype) @ amounts.reshape(-1, width)
+    else:
+        np.add.at(table.ravel(), (rows[..., None] * width + np.arange(width)).ravel(), amounts.ravel())
 
 
 class Network:
-    """Tokens are numbers below `size`. All parameters are views of the one vector `weights`."""
+    """Tokens are numbers below `size`. All `parameters` are views of the one vector `weights`."""
 
     def __init__(self, size: int, hidden: int, turn_marker: int, line_feed: int, seed: int = 0):
-        self._size, self._side = size, math.isqrt(size - 1) + 1
-        self._turn_marker, self._line_feed = turn_marker, line_feed
+        self._size, self.side = size, math.isqrt(size - 1) + 1
+        self.turn_marker, self._line_feed = int(turn_marker), int(line_feed)
         self._shapes = {
             "embedding": (size, _EMBEDDING),
             "window": (_WINDOW * _EMBEDDING, hidden),
-            "layout": (_LINES + _DISTANCES, hidden),
-            "row": (hidden, self._side),
-            "column": (hidden, self._side),
-            "cell": (self._side, self._side),
+            "line": (_LINES, hidden),
+            "distance": (_DISTANCES, hidden),
+            "row": (hidden, self.side),
+            "column": (hidden, self.side),
+            "cell": (self.side, self.side),
             "query": (hidden, hidden),
             "key": (_EMBEDDING, hidden),
             "gate": (hidden,),
         }
-        count = sum(map(math.prod, self._shapes.values()))
-        self.weights = np.random.default_rng(seed).standard_normal(count, np.float32) * np.float32(0.1)
-        self._parameters = self._views(self.weights)
+        self._offsets = list(accumulate(map(math.prod, self._shapes.values()), initial=0))
+        self.weights = np.random.default_rng(seed).standard_normal(self._offsets[-1], np.float32) * np.float32(0.1)
+        self.parameters = self._views(self.weights)
 
     def _views(self, vector: np.ndarray) -> SimpleNamespace:
-        pieces = np.split(vector, np.cumsum([math.prod(shape) for shape in self._shapes.values()]))
-        return SimpleNamespace(**{name: piece.reshape(self._shapes[name]) for name, piece in zip(self._shapes, pieces)})
-
-    def _read(self, tokens: np.ndarray, start: int = 0) -> tuple[np.ndarray, ...]:
-        """The state after each token from `start` on, with the windows, inputs and layouts behind it.
-
-        A layout is the line of the model's turn (0 in the user's) and the distance into that line,
-        from which the network learns to end its lines and its answer on time.
-        """
-        own, places = self._parameters, np.arange(start, len(tokens))
-        markers = np.append(-1, np.flatnonzero(tokens == self._turn_marker))
-        breaks = np.append(-1, np.flatnonzero(tokens == self._line_feed))
-        turns, lines = markers.searchsorted(places, "right") - 1, breaks.searchsorted(places, "right") - 1
-        line = np.minimum(lines - breaks.searchsorted(markers[turns]) + 2, _LINES - 1) * (1 - turns % 2)
-        distance = np.minimum((places - breaks[lines] + 1) // 2, _DISTANCES - 1) * (1 - turns % 2)
-        layouts = np.column_stack([line, _LINES + distance])
-        windows = tokens[np.maximum(places[:, None] - np.arange(_WINDOW), 0)]
-        inputs = own.embedding[windows].reshape(len(places), -1)
-        return np.tanh(inputs @ own.window + own.layout[line] + own.layout[_LINES + distance]), windows, inputs, layouts
+        stretches = zip(self._shapes.items(), self._offsets, self._offsets[1:])
+        return SimpleNamespace(**{name: vector[start:end].reshape(shape) for (name, shape), start, end in stretches})
+
+    def layouts(self, tokens: np.ndarray, before: Layout = _START_OF_MODEL_TURN) -> np.ndarray:
+        """The layout after each token. A chat begins as if the model had just spoken."""
+
+        def advance(layout: Layout, token: int) -> Layout:
+            line, distance = layout
+            if token == self.turn_marker:
+                return _IN_USER_TURN if line else _START_OF_MODEL_TURN
+            if not line:
+                return layout
+            if token == self._line_feed:
+                return min(line + 1, _LINES - 1), 0
+            return line, min(distance + 1, _DISTANCES - 1)
+
+        return np.array(list(accumulate(tokens.tolist(), advance, initial=before))[1:])
+
+    @staticmethod
+    def windows(tokens: np.ndarray) -> np.ndarray:
+        """Each token with the few before it, latest first."""
+        return tokens[np.maximum(np.arange(len(tokens))[:, None] - np.arange(_WINDOW), 0)]
+
+    def states(self, windows: np.ndarray, layouts: np.ndarray) -> np.ndarray:
+        own = self.parameters
+        inputs = own.embedding.take(windows, axis=0).reshape(len(windows), -1)
+        return np.tanh(inputs @ own.window + own.line[layouts[:, 0]] + own.distance[layouts[:, 1]])
 
     def loss(self, tokens: np.ndarray, gradient: np.ndarray | None = None) -> float:
         """The summed -ln p of every token but the first. Its derivative is added to `gradient` if given."""
-        own, targets, places = self._parameters, tokens[1:], np.arange(len(tokens) - 1)
-        states, windows, inputs, layouts = self._read(tokens[:-1])
-        rows, columns = np.divmod(targets, self._side)
-        by_row, by_column = _softmax(states @ own.row), _softmax(states @ own.column + own.cell[rows])
-        likelihood = by_row[places, rows] * by_column[places, columns] + 1e-30
-
-        # A place in the model's turn may point back into the user's. Pointing to itself uses the vocabulary.
-        answer = np.flatnonzero(layouts[:, 0])
-        quotable = (layouts[:, 0] == 0) & (targets != self._turn_marker)
-        itself = np.arange(len(answer)), answer
-        queries, keys = states[answer] @ own.query, states + own.embedding[targets] @ own.key
-        scores = np.where((places < answer[:, None]) & quotable, queries @ keys.T, -np.inf)
-        scores[itself] = states[answer] @ own.gate
-        attention = _softmax(scores)
-        shares = attention * (targets == targets[answer, None])
-        shares[itself] = shares[itself] * likelihood[answer] + 1e-30
-        likelihood[answer] = shares.sum(axis=1)
-
+        scored = _ScoredText(self, tokens)
         if gradient is not None:
-            into, credit = self._views(gradient), shares / likelihood[answer, None]
-            for error, wanted in (by_row, rows), (by_column, columns):
-                error[places, wanted] -= 1
-                error[answer] *= credit[itself][:, None]
-            d_scores = attention - credit
-            d_gate, d_scores[itself] = d_scores[itself], 0
-            d_queries, d_keys = d_scores @ keys, d_scores.T @ queries
-            d_states = by_row @ own.row.T + by_column @ own.column.T + d_keys
-            d_states[answer] += d_queries @ own.query.T + np.outer(d_gate, own.gate)
-            d_hidden = d_states * (1 - states**2)
-            into.row += states.T @ by_row
-            into.column += states.T @ by_column
-            into.query += states[answer].T @ d_queries
-            into.key += own.embedding[targets].T @ d_keys
-            into.gate += d_gate @ states[answer]
-            into.window += inputs.T @ d_hidden
-            _add_rows(into.cell, rows, by_column)
-            into.layout += _ONE_HOT[layouts[:, 0]].T @ d_hidden + _ONE_HOT[layouts[:, 1]].T @ d_hidden
-            _add_rows(into.embedding, windows, d_hidden @ own.window.T)
-            _add_rows(into.embedding, targets, d_keys @ own.key.T)
-        return -float(np.log(likelihood).sum())
-
-    def continuation(self, prompt: np.ndarray, room: int, stops: set[int], sampling: Sampling, seed: int) -> np.ndarray:
+            scored.add_gradient(self.parameters, into=self._views(gradient))
+        return -float(np.log(scored.likelihood).sum())
+
+    def continuation(self, prompt: np.ndarray, room: int, stops: set[int], sampling: Sampling, seed: int) -> list[int]:
         """At most `room` tokens drawn after the prompt, ending before the first of `stops`."""
-        own, random = self._parameters, np.random.default_rng(seed % 2**64)
-        (states, *_, layouts), tokens = self._read(prompt), np.append(prompt, np.zeros(room, int))
-        sources = np.flatnonzero((layouts[:-1, 0] == 0) & (prompt[1:] != self._turn_marker))
+        own, random = self.parameters, np.random.default_rng(seed % 2**64)
+        windows, layouts = self.windows(prompt), self.layouts(prompt)
+        states = self.states(windows, layouts)
+        sources = np.flatnonzero((layouts[:-1, 0] == 0) & (prompt[1:] != self.turn_marker))
         quoted, by_cell = prompt[sources + 1], _softmax(own.cell)
         keys = np.vstack([own.gate, (states[sources] + own.embedding[quoted] @ own.key) @ own.query.T])
-        for length in range(len(prompt), len(tokens)):
+
+        drawn = []
+        while len(drawn) < room:
             state = states[-1]
             by_column = _softmax(state @ own.column)
             by_row = _softmax(state @ own.row) / (by_cell @ by_column)
@@ -133,11 +119,71 @@ class Network:
                 attention = _softmax(keys @ state)
                 probabilities *= attention[0]
                 np.add.at(probabilities, quoted, attention[1:])
-            tokens[length] = token = choose(probabilities, sampling, random.random())
+            token = choose(probabilities, sampling, random.random())
             if token in stops:
-                return tokens[len(prompt) : length]
-            states, *_, layouts = self._read(tokens[: length + 1], start=length)
-        return tokens[len(prompt) :]
+                break
+            drawn.append(token)
+            windows = np.array([[token, *windows[-1, :-1]]])
+            layouts = self.layouts(windows[:, 0], before=layouts[-1].tolist())
+            states = self.states(windows, layouts)
+        return drawn
+
+
+class _ScoredText:
+    """The `likelihood` of each token of a text, and what is needed to differentiate it."""
+
+    def __init__(self, network: Network, tokens: np.ndarray):
+        own, self.targets, places = network.parameters, tokens[1:], np.arange(len(tokens) - 1)
+        self.windows, self.layouts = network.windows(tokens[:-1]), network.layouts(tokens[:-1])
+        self.states = states = network.states(self.windows, self.layouts)
+
+        self.rows, self.columns = np.divmod(self.targets, network.side)
+        self.by_row = _softmax(states @ own.row)
+        self.by_column = _softmax(states @ own.column + own.cell[self.rows])
+        self.likelihood = self.by_row[places, self.rows] * self.by_column[places, self.columns] + _SMALLEST_LIKELIHOOD
+
+        # A place in the model's turn may point back into the user's. Pointing to itself uses the vocabulary.
+        self.answer = answer = np.flatnonzero(self.layouts[:, 0])
+        self.itself = np.arange(len(answer)), answer
+        self.queries, self.keys = states[answer] @ own.query, states + own.embedding[self.targets] @ own.key
+        quotable = (self.layouts[:, 0] == 0) & (self.targets != network.turn_marker) & (places < answer[:, None])
+        scores = np.where(quotable, self.queries @ self.keys.T, -np.inf)
+        scores[self.itself] = states[answer] @ own.gate
+        self.attention = _softmax(scores)
+        self.shares = self.attention * (self.targets == self.targets[answer, None])
+        self.shares[self.itself] = self.shares[self.itself] * self.likelihood[answer] + _SMALLEST_LIKELIHOOD
+        self.likelihood[answer] = self.shares.sum(axis=1)
+
+    def add_gradient(self, own: SimpleNamespace, into: SimpleNamespace) -> None:
+        credit = self.shares / self.likelihood[self.answer, None]
+        d_states = self._through_vocabulary(credit[self.itself], own, into) + self._through_pointer(credit, own, into)
+        d_hidden = d_states * (1 - self.states**2)
+        into.window += own.embedding.take(self.windows, axis=0).reshape(len(d_hidden), -1).T @ d_hidden
+        _add_rows(into.embedding, self.windows, d_hidden @ own.window.T)
+        _add_rows(into.line, self.layouts[:, 0], d_hidden)
+        _add_rows(into.distance, self.layouts[:, 1], d_hidden)
+
+    def _through_vocabulary(self, credit: np.ndarray, own: SimpleNamespace, into: SimpleNamespace) -> np.ndarray:
+        d_row, d_column = self.by_row.copy(), self.by_column.copy()
+        for error, wanted in (d_row, self.rows), (d_column, self.columns):
+            error[np.arange(len(wanted)), wanted] -= 1
+            error[self.answer] *= credit[:, None]
+        into.row += self.states.T @ d_row
+        into.column += self.states.T @ d_column
+        _add_rows(into.cell, self.rows, d_column)
+        return d_row @ own.row.T + d_column @ own.column.T
+
+    def _through_pointer(self, credit: np.ndarray, own: SimpleNamespace, into: SimpleNamespace) -> np.ndarray:
+        d_scores = self.attention - credit
+        d_gate = d_scores[self.itself]
+        d_scores[self.itself] = 0
+        d_queries, d_states = d_scores @ self.keys, d_scores.T @ self.queries
+        into.query += self.states[self.answer].T @ d_queries
+        into.gate += d_gate @ self.states[self.answer]
+        into.key += own.embedding[self.targets].T @ d_states
+        _add_rows(into.embedding, self.targets, d_states @ own.key.T)
+        d_states[self.answer] += d_queries @ own.query.T + np.outer(d_gate, own.gate)
+        return d_states
 
 
 @dataclass

@@ -19,7 +19,7 @@ from distillframe.operators.examples import distinct_texts, training_texts
 from distillframe.operators.staging import materialize, releasing_stages
 from distillframe.sources.pair_csv import check_pair_files, pair_records
 from distillframe.sources.quarantine import extend_quarantine, quarantine, rejects
-from distillframe.sources.store import StoredTable
+from distillframe.sources.store import Output, StoredTable
 from distillframe.sources.tables import SCHEMAS, read_parquet
 
 logger = logging.getLogger(__name__)
@@ -39,6 +39,8 @@ def train(files: DataFrame, config: Config) -> TrainingRun:
     run = _train_student(training_texts(load_pairs(files, config), config.prompting.template), "record", config)
     logger.info("Trained for %d steps on %d pairs, with %d held out", run.steps, run.train_rows, run.test_rows)
 
+    if not run.train_rows and Output(spark, config.paths.final_model).exists():
+        raise ValueError(f"There are no pairs to train on; the model at {config.paths.final_model} is kept")
     student = saved(spark, run.student, config.paths.final_model)
     losses = StoredTable(spark, config.paths.output("losses"))
     losses.replace(run.losses)

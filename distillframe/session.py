@@ -16,15 +16,17 @@ from distillframe.filesystem import Location, TemporaryFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
-SESSION_DEFAULTS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Text shrinks several times in a shuffle and costs much per byte, so small partitions are worth a task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Jobs that work chunk by chunk repeat more distinct stages than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_DEFAULTS = {
+    # Text shrinks several times in a shuffle and costs much per byte, so small partitions are worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Streams remember every id they have seen, so their state belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -34,11 +36,13 @@ SESSION_DEFAULTS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session for the jobs. The master and resources come from `spark-submit` or `settings`."""
+    """A session for the jobs. The master, resources and any tuning come from `spark-submit` or `settings`."""
     builder = SparkSession.builder.appName("distillframe")
-    spark = builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
-    if _is_local(spark) and spark.conf.get(_PARTITIONS_SETTING, None) is None:
-        spark.conf.set(_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    on_one_machine = {_PARTITIONS_SETTING: str(spark.sparkContext.defaultParallelism)} if _is_local(spark) else {}
+    for name, value in (_DEFAULTS | on_one_machine).items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 

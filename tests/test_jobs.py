@@ -15,14 +15,14 @@ from distillframe.__main__ import main
 from distillframe.config import Config, load_config
 from distillframe.filesystem import Location
 from distillframe.models.bigram import BigramStudent
-from distillframe.models.saving import save_model
+from distillframe.models.saving import load_model, save_model
 from distillframe.operators.staging import materialize, releasing_stages
 from distillframe.plans.export import export_training_shards
 from distillframe.plans.infer import infer
 from distillframe.plans.run import JOBS, run_job
 from distillframe.plans.summarize import TeacherFailed, summarize
 from distillframe.plans.summarize_incrementally import CorpusSummaries, ResumableRun
-from distillframe.plans.train import update_student
+from distillframe.plans.train import train, update_student
 from distillframe.plans.train_resumably import train_resumably
 from distillframe.sources.quarantine import BadInput, read_quarantine
 from distillframe.sources.store import Output, StoredTable
@@ -122,6 +122,13 @@ def test_merging_summarizes_only_what_changed(spark, config, model):
     assert tuples(summaries.read(), "summary") == [("- added",), ("- poison",), ("- same",)]
 
 
+def test_a_run_without_pairs_does_not_replace_the_student(spark, config, model):
+    save_model(spark, model, config.paths.final_model)
+    with pytest.raises(ValueError, match="no pairs"):
+        train(corpus_of(spark, bad="text,abstract"), config)
+    assert load_model(spark, config.paths.final_model) == model
+
+
 def test_a_pair_file_offered_again_is_not_counted_twice(spark, config):
     counts = spark.createDataFrame([("x", "y", 10)], "context string, token string, n_seen bigint")
     save_model(spark, BigramStudent(counts), config.paths.final_model)
