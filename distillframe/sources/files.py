@@ -5,11 +5,13 @@ file in the application's own memory. A raw corpus has such names, an empty file
 files are very many, so here they are listed and read by tasks.
 """
 
+import os
 import re
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 import pyarrow.fs
@@ -23,6 +25,7 @@ from distillframe.session import ship_package
 _BYTES_PER_TASK = 128 << 20
 _OPEN_COST_IN_BYTES = 16 << 10
 _BYTES_PER_BATCH = 16 << 20
+_ENTRIES_PER_BATCH = 10_000
 _REMOTE_READ_THREADS = 16
 
 _WILDCARD = re.compile(r"(\*|\?|\[!?[^]/]+\])")
@@ -100,14 +103,23 @@ def _children(folders: DataFrame) -> DataFrame:
 def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema({"path": pa.string(), "uri": pa.string(), "size": pa.int64()})
     for folder in (row for batch in batches for row in batch.to_pylist()):
-        filesystem, path = open_in_task(folder["uri"])
-        entries = filesystem.get_file_info(pyarrow.fs.FileSelector(path, allow_not_found=True))
-        columns = {
-            "path": [folder["path"] + entry.base_name + ("" if entry.is_file else "/") for entry in entries],
-            "uri": [f"{folder['uri']}/{entry.base_name}" for entry in entries],
-            "size": [entry.size if entry.is_file else None for entry in entries],
-        }
-        yield from pa.table(columns, schema).to_batches(max_chunksize=10_000)
+        for entries in batched(_entries(folder["uri"]), _ENTRIES_PER_BATCH):
+            paths = [folder["path"] + name + ("/" if size is None else "") for name, size in entries]
+            uris = [f"{folder['uri']}/{name}" for name, _ in entries]
+            yield pa.record_batch([paths, uris, [size for _, size in entries]], schema)
+
+
+def _entries(uri: str) -> Iterator[tuple[str, int | None]]:
+    """The name of each entry in a folder, and its size if it is a file."""
+    filesystem, path = open_in_task(uri)
+    if not isinstance(filesystem, pyarrow.fs.LocalFileSystem):
+        for entry in filesystem.get_file_info(pyarrow.fs.FileSelector(path, allow_not_found=True)):
+            yield entry.base_name, entry.size if entry.is_file else None
+    elif os.path.isdir(path):
+        # Arrow returns a listing whole. On a mounted file system it can be streamed instead.
+        with os.scandir(path) as entries:
+            for entry in entries:
+                yield entry.name, entry.stat().st_size if entry.is_file() else None
 
 
 def read_ranges(ranges: DataFrame, tasks: int) -> DataFrame:

@@ -20,7 +20,7 @@ from distillframe.plans.train import train
 from distillframe.queries import neural
 from distillframe.settings import Prompting, Sampling, Training
 from tests.edge_tables import csv_file
-from tests.support import tuples, words
+from tests.support import table_rows, tuples, words
 
 # A chat of two turns, where 4 opens a turn and 6 is the line feed.
 CHAT = np.array([2, 4, 9, 6, 7, 8, 10, 7, 5, 6, 4, 3, 6, 7, 8, 6, 10, 5])
@@ -107,6 +107,24 @@ def test_the_neural_teacher_quotes_the_document_that_it_is_given(spark, sample_t
     assert own > others + 0.2
 
 
+def test_the_neural_teacher_pairs_odd_files_with_their_own_documents(spark, edge_tables):
+    contents = {row["path"]: row["content"] for row in table_rows(edge_tables, "corpus_files")}
+    pairs = neural.teacher_summarize_neural(spark, edge_tables).collect()
+    assert len({pair.path for pair in pairs}) == len(pairs) > 0
+    for path, document, summary in pairs:
+        assert document == json.loads(contents[path])["paragraph"]
+        assert summary == summary.strip() != ""
+
+
+def test_fine_tuning_on_odd_files_keeps_its_schedule_and_lowers_the_loss(spark, edge_tables):
+    log = neural.student_finetune_neural(spark, edge_tables).orderBy("step").collect()
+    last = log[-1]
+    assert [row.step for row in log] == [*range(100, last.step, 100), last.step]
+    assert [row.step for row in log if row.eval_loss] == [*range(500, last.step, 500), last.step]
+    assert (last.epoch, log[0].learning_rate) == pytest.approx((2, 0.0002 * 100 / 500))
+    assert last.eval_loss < log[0].loss
+
+
 def test_the_neural_student_answers_odd_requests(spark, edge_tables):
     answers = neural.student_infer_neural(spark, edge_tables).collect()
     assert len({row.request_id for row in answers}) == len(answers) > 30

@@ -5,10 +5,13 @@ import json
 import random
 from pathlib import Path
 
+import pyarrow.fs
 import pytest
 from pyspark.sql import functions as F
 
+from distillframe import filesystem
 from distillframe.operators.latest import latest
+from distillframe.sources import files as folders
 from distillframe.sources.files import matches_pattern, read_folder
 from distillframe.sources.json_documents import parse_documents, scan_corpus, validate_corpus
 from distillframe.sources.pair_csv import check_pair_files, pair_records, read_pair_files, write_pairs
@@ -58,6 +61,16 @@ def test_corpus_scan_follows_wildcards_in_folders(spark, tmp_path):
     assert tuples(found) == [("raw/a/1.json", "text"), ("raw/b %41/2.json", "text")]
 
 
+def test_a_remote_store_is_listed_and_read_like_a_local_folder(tmp_path, monkeypatch):
+    write_files(tmp_path, {"raw/a.json": "abc", "raw/sub/b.json": ""})
+    store = pyarrow.fs.SubTreeFileSystem(str(tmp_path), pyarrow.fs.LocalFileSystem())
+    monkeypatch.setattr(filesystem, "_connect", lambda scheme, authority: (store, "."))
+    assert dict(folders._entries("s3a://bucket/raw")) == {"a.json": 3, "sub": None}
+    assert dict(folders._entries("s3a://bucket/missing")) == {}
+    ranges = pyarrow.record_batch({"uri": ["s3a://bucket/raw/a.json"] * 2, "offset": [0, 1], "size": [3, 1]})
+    assert [batch["bytes"].to_pylist() for batch in folders._read_batches([ranges])] == [[b"abc", b"b"]]
+
+
 def test_missing_input_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match=r"nowhere/\*\.json"):
         scan_corpus(spark, f"{tmp_path}/nowhere/*.json")
