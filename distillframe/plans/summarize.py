@@ -15,7 +15,7 @@ from distillframe.operators.generation import generate
 from distillframe.operators.staging import compute_once
 from distillframe.sources.json_documents import CORPUS_FIELD, parse_documents
 from distillframe.sources.pair_csv import write_pairs
-from distillframe.sources.quarantine import quarantine, rejects, require_no_rejects
+from distillframe.sources.quarantine import content_if_bad, quarantine, rejects, require_no_rejects
 from distillframe.sources.store import StoredTable
 
 logger = logging.getLogger(__name__)
@@ -76,15 +76,14 @@ def summarize(files: DataFrame, config: Config) -> SummarizeRun:
     parsed = parse_documents(files, CORPUS_FIELD)
     if config.strict:
         require_no_rejects(rejects(parsed))
-    is_bad = F.col("verdict") != "ok"
-    checked = parsed.withColumnRenamed("status", "verdict").withColumn("content", F.when(is_bad, F.col("content")))
-    status = F.when(is_bad, F.col("verdict")).otherwise(F.col("status")).alias("status")
+    checked = parsed.withColumn("content", content_if_bad()).withColumnRenamed("status", "verdict")
+    status = F.coalesce(F.nullif("verdict", F.lit("ok")), "status").alias("status")
     summarized = summarize_documents(checked, "path", config)
 
     table = StoredTable(files.sparkSession, config.paths.output("outcomes"))
     table.replace(summarized.select("path", status, "document", "summary", "error", "content"))
     outcomes = table.read()
-    quarantine(rejects(outcomes.where(~F.col("status").isin(*DOCUMENT_STATUSES))), config.paths.quarantine("corpus"))
+    quarantine(rejects(outcomes), config.paths.quarantine("corpus"))
     run = SummarizeRun(outcomes, count_outcomes(outcomes))
     write_pairs(run.pairs, config.paths.summaries)
     return run

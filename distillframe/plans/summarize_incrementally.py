@@ -12,7 +12,7 @@ from distillframe.operators.staging import materialize, releasing_stages
 from distillframe.plans.summarize import summarize_documents
 from distillframe.sources.files import matches_pattern
 from distillframe.sources.json_documents import CORPUS_FIELD, parse_documents
-from distillframe.sources.quarantine import extend_quarantine, rejects
+from distillframe.sources.quarantine import content_if_bad, extend_quarantine, rejects, require_no_rejects
 from distillframe.sources.store import StoredTable, UpsertTable
 
 logger = logging.getLogger(__name__)
@@ -92,27 +92,34 @@ class CorpusSummaries:
         news = self._newer_than_stored(in_corpus.select("path", *self._VERSION, "content"))
         if self.table.exists() and news.isEmpty():
             return
-        parsed = parse_documents(news, CORPUS_FIELD).withColumn("digest", F.unhex(F.sha2("document", 256)))
-        is_removed, stored = F.col("content").isNull(), F.col("stored")
-        extend_quarantine(rejects(parsed.where(~is_removed)), config.paths.quarantine("corpus_changes"), config.strict)
-
-        known_status = (
-            F.when(is_removed, "removed")
-            .when(F.col("status") != "ok", F.col("status"))
-            .when(stored["digest"] == F.col("digest"), stored["status"])
+        parsed = parse_documents(news, CORPUS_FIELD)
+        parsed = parsed.withColumn("status", F.when(F.col("content").isNull(), "removed").otherwise(F.col("status")))
+        if config.strict:
+            require_no_rejects(rejects(parsed))
+        results = materialize(self._summarize_changed(parsed))
+        extend_quarantine(rejects(results), config.paths.quarantine("corpus_changes"))
+        self.table.upsert(results.drop("content"))
+
+    def _summarize_changed(self, parsed: DataFrame) -> DataFrame:
+        """The table's rows for parsed changes, with the `content` of bad files. Unchanged documents cost no call."""
+        stored, verdict, known_status = F.col("stored"), F.col("status"), F.col("known_status")
+        compared = parsed.withColumn("digest", F.unhex(F.sha2("document", 256))).withColumn(
+            "known_status",
+            F.when(verdict != "ok", verdict).when(stored["digest"] == F.col("digest"), stored["status"]),
         )
-        changed_document = F.when(known_status.isNull(), F.col("document"))
-        wanted = parsed.withColumns({"known_status": known_status, "document": changed_document})
-        results = summarize_documents(wanted, "path", config).select(
+        wanted = compared.withColumns(
+            {"document": F.when(known_status.isNull(), F.col("document")), "content": content_if_bad()}
+        )
+        return summarize_documents(wanted, "path", self._config).select(
             "path",
             *self._VERSION,
             F.col("error").isNull().alias("is_settled"),
             "digest",
-            F.coalesce("known_status", "status").alias("status"),
-            F.when(F.col("known_status") == "ok", stored["summary"]).otherwise(F.col("summary")).alias("summary"),
+            F.coalesce(known_status, "status").alias("status"),
+            F.when(known_status == "ok", stored["summary"]).otherwise(F.col("summary")).alias("summary"),
             "error",
+            "content",
         )
-        self.table.upsert(results)
 
     def _newer_than_stored(self, changes: DataFrame) -> DataFrame:
         """The changes that matter, each with what is `stored` for its path if that can be reused.

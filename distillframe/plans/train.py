@@ -18,7 +18,7 @@ from distillframe.models.saving import load_model, saved
 from distillframe.operators.examples import distinct_texts, training_texts
 from distillframe.operators.staging import materialize, releasing_stages
 from distillframe.sources.pair_csv import check_pair_files, pair_records
-from distillframe.sources.quarantine import extend_quarantine, quarantine, rejects
+from distillframe.sources.quarantine import extend_quarantine, quarantine, rejects, store_verdicts
 from distillframe.sources.store import Output, StoredTable
 from distillframe.sources.tables import SCHEMAS, read_parquet
 
@@ -78,11 +78,12 @@ def update_student(files: DataFrame, config: Config) -> BigramStudent:
             return student
 
     checked = check_pair_files(new_files)
-    extend_quarantine(rejects(checked), config.paths.quarantine("pair_updates"), config.strict)
+    verdicts = store_verdicts(checked, "digest")
+    extend_quarantine(rejects(verdicts), config.paths.quarantine("pair_updates"), config.strict)
     texts = distinct_texts(training_texts(pair_records(checked), config.prompting.template))
     new_counts = count_pairs(texts, tokens(F.col("text"), config.training.max_seq_length), copies=F.col("copies"))
     updated = UpdatedBigramStudent(
         counts=add_counts(student.counts.unionByName(new_counts)),
-        merged_files=earlier_files.unionByName(new_files.drop("content")),
+        merged_files=earlier_files.unionByName(verdicts.select("path", "digest")),
     )
     return saved(spark, updated, config.paths.final_model)

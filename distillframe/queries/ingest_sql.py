@@ -24,7 +24,7 @@ PAIRS_READ_BACK = "SELECT nullif(document, '') AS document, nullif(summary, '')
 PAIR_FILE_STATUSES = rf"""
 SELECT path,
     CASE WHEN {IS_PAIR_FILE} THEN 'ok'
-         WHEN regexp_full_match(content, '\x{{FEFF}}?(\r?\n)*') THEN 'empty'
+         WHEN regexp_full_match(content, '\x{{FEFF}}?(\r?\n)*') THEN 'empty_file'
          WHEN NOT regexp_matches(content, '^{CSV_HEADER}(\r?\n|$)') THEN 'bad_header'
          WHEN regexp_full_match(content, '{CSV_HEADER}((,|\r?\n){CSV_FIELD})*') THEN 'field_count'
          ELSE 'bad_quoting' END AS status

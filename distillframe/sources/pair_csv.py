@@ -68,12 +68,12 @@ def read_pair_files(spark: SparkSession, path: str, section_bytes: int = 32 << 2
 
 
 def check_pair_files(files: DataFrame) -> DataFrame:
-    """Add `status`: `ok`, `not_utf8`, `empty`, `bad_header`, `field_count` or `bad_quoting`."""
+    """Add `status`: `ok`, `not_utf8`, `empty_file`, `bad_header`, `field_count` or `bad_quoting`."""
     content = F.col("content")
     status = (
         F.when(content.rlike(_TWO_FIELD_RECORDS), "ok")
         .when(content.isNull(), "not_utf8")
-        .when(content.rlike(_START + r"\z"), "empty")
+        .when(content.rlike(_START + r"\z"), "empty_file")
         .when(~content.rlike(_HEADER), "bad_header")
         .when(content.rlike(_ANY_RECORDS), "field_count")
         .otherwise("bad_quoting")

@@ -6,13 +6,21 @@ from pyspark.sql import functions as F
 from distillframe.operators.staging import materialize
 from distillframe.sources.store import UpsertTable
 
+_JSON_REASONS = ("malformed", "missing_key", "not_string")
+_CSV_REASONS = ("not_utf8", "empty_file", "bad_header", "field_count", "bad_quoting")
+
 
 class BadInput(ValueError):
     """A file was rejected in strict mode."""
 
 
 def _is_bad() -> Column:
-    return ~F.col("status").isin("ok", "ignored")
+    return F.col("status").isin(*_JSON_REASONS, *_CSV_REASONS)
+
+
+def content_if_bad() -> Column:
+    """A bad file's content, and null for the others, whose content need not be carried along."""
+    return F.when(_is_bad(), F.col("content"))
 
 
 def rejects(checked: DataFrame, key: str = "path") -> DataFrame:
@@ -22,7 +30,7 @@ def rejects(checked: DataFrame, key: str = "path") -> DataFrame:
 
 def store_verdicts(checked: DataFrame, *keep: str) -> DataFrame:
     """Run a check once and store `path`, `status` and `keep`, with the `content` of the bad files only."""
-    return materialize(checked.select("path", "status", *keep, F.when(_is_bad(), F.col("content")).alias("content")))
+    return materialize(checked.select("path", "status", *keep, content_if_bad().alias("content")))
 
 
 def require_no_rejects(rejected: DataFrame) -> DataFrame:

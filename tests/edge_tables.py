@@ -85,8 +85,8 @@ def csv_file(records: list[tuple], **dialect) -> str:
 
 
 BAD_CSV_FILES = {
-    "": "empty",
-    "\ufeff\r\n": "empty",
+    "": "empty_file",
+    "\ufeff\r\n": "empty_file",
     "text,abstract\na,b\n": "bad_header",
     "document,summary,extra\na,b,c\n": "bad_header",
     "document,summary\na,b\nc,d,e\n": "field_count",
