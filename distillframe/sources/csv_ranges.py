@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from distillframe.operators.staging import materialize
 from distillframe.sources.files import Listing, read_ranges
 
 # Only an unclosed quote makes a range this long, and its beginning is enough to show that.
@@ -18,7 +17,7 @@ _LONGEST_RANGE = 1 << 29
 
 
 def record_ranges(listing: Listing, block_bytes: int) -> DataFrame:
-    """The listed files as ranges of about `block_bytes` that hold whole records."""
+    """The listed files over `block_bytes`, as ranges of about that size that hold whole records."""
     files, size, offset = listing.files, F.col("size"), F.col("offset")
     blocks = (
         files.where(size > block_bytes)
@@ -34,7 +33,7 @@ def record_ranges(listing: Listing, block_bytes: int) -> DataFrame:
     starts = inspected.withColumn("offset", F.when(offset == 0, 0).otherwise(offset + skipped))
     length = F.coalesce(F.lead("offset").over(in_file), "file_size") - offset
     ranges = starts.where(offset < F.col("file_size")).withColumn("size", F.least(length, F.lit(_LONGEST_RANGE)))
-    return materialize(files.where(size <= block_bytes).unionByName(ranges.select(*files.columns)))
+    return ranges.select(*files.columns)
 
 
 def _inspect_blocks(blocks: pa.Array) -> pa.Array:

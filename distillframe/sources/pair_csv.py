@@ -7,7 +7,7 @@ and split by regular expressions instead. A file that is broken anywhere gives n
 
 import glob
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from distillframe.operators.staging import compute_once, materialize
@@ -16,7 +16,7 @@ from distillframe.sources.files import list_files, read_listed, read_ranges, utf
 from distillframe.sources.store import Output
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-RECORDS_PER_FILE = 5000
+RECORDS_PER_FILE = 15_000
 
 # Every repetition is possessive, so matching takes linear time and no stack, whatever the size.
 _FIELD = r'(?>"(?:[^"]++|"")*+"|[^",\r\n]*+)'
@@ -45,7 +45,7 @@ def write_pairs(pairs: DataFrame, path: str) -> None:
         )
 
 
-def read_pair_files(spark: SparkSession, path: str, section_bytes: int = 32 << 20) -> DataFrame:
+def read_pair_files(spark: SparkSession, path: str, section_bytes: int = 64 << 20) -> DataFrame:
     """`path` and `content` of the files that `write_pairs` stored at `path`, or that match it as a pattern.
 
     A file over `section_bytes` comes as several rows, `path#offset`, each with a header of its own,
@@ -56,15 +56,18 @@ def read_pair_files(spark: SparkSession, path: str, section_bytes: int = 32 << 2
     if listing.largest_size <= section_bytes:
         return read_listed(listing)
 
-    is_first, text = F.col("offset") == 0, utf8_text(F.col("bytes"))
-    sections = read_ranges(record_ranges(listing, section_bytes), listing.tasks).select(
-        F.col("path").alias("file"),
-        F.concat_ws("#", "path", F.when(~is_first, F.col("offset"))).alias("path"),
-        F.when(is_first, text).otherwise(F.concat(F.lit("document,summary\n"), text)).alias("content"),
-    )
-    verdicts = materialize(check_pair_files(sections).select("file", "path", (F.col("status") == "ok").alias("is_ok")))
-    withheld = verdicts.where("is_ok").join(verdicts.where(~F.col("is_ok")).select("file").distinct(), "file", "semi")
-    return (sections if withheld.isEmpty() else sections.join(withheld, "path", "anti")).drop("file")
+    place = listing.files.columns
+    checked = check_pair_files(_read_sections(record_ranges(listing, section_bytes), listing.tasks))
+    verdicts = materialize(checked.select(*place, (F.col("status") == "ok").alias("is_ok")))
+    is_wanted = ~F.col("is_ok") | F.bool_and("is_ok").over(Window.partitionBy("uri"))
+    wanted = verdicts.withColumn("is_wanted", is_wanted).where("is_wanted").select(*place)
+    sections = _read_sections(listing.files.where(F.col("size") <= section_bytes).union(wanted), listing.tasks)
+    return sections.select(F.concat_ws("#", "path", F.nullifzero("offset")).alias("path"), "content")
+
+
+def _read_sections(ranges: DataFrame, tasks: int) -> DataFrame:
+    header = F.when(F.col("offset") == 0, "").otherwise("document,summary\n")
+    return read_ranges(ranges, tasks).withColumn("content", F.concat(header, utf8_text(F.col("bytes")))).drop("bytes")
 
 
 def check_pair_files(files: DataFrame) -> DataFrame:
