@@ -1,5 +1,6 @@
 """A small usable student: it learns which kinds of sentences the teacher draws on, and picks those."""
 
+import operator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -48,13 +49,10 @@ class ExtractiveStudent(TextModel):
             wanted=F.array_distinct(words(F.col("summary"))),
         )
         overlaps = F.transform("words", lambda sentence: overlap(F.col("wanted"), F.array_distinct(sentence)))
-        scored = documents.select("words", overlaps.alias("overlap"))
-        scored = scored.select(
-            F.size("words").alias("n_sentences"),
-            F.aggregate("overlap", F.lit(0.0), lambda total, value: total + value).alias("total_overlap"),
-            F.arrays_zip("words", "overlap").alias("sentences"),
+        scored = documents.withColumn("overlap", overlaps).withColumns(
+            {"n_sentences": F.size("words"), "total_overlap": F.aggregate("overlap", F.lit(0.0), operator.add)}
         )
-        each = scored.select("n_sentences", "total_overlap", F.posexplode("sentences").alias("index", "sentence"))
+        each = scored.select("*", F.posexplode(F.arrays_zip("words", "overlap")).alias("index", "sentence"))
         observations = each.select(
             F.explode(_cues(F.col("sentence.words"), F.col("index"), F.col("n_sentences"))).alias("cue"),
             (F.col("sentence.overlap") - F.col("total_overlap") / F.col("n_sentences")).alias("advantage"),

@@ -15,7 +15,8 @@ REQUEST_FIELD = "document"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+")'
 _NULL_MEMBER = r'"\s*+:\s*+null'
-_START_OF_NON_STRING = r'\A(?:[-\d{\[]|true\z|false\z|"-?Infinity"\z)'
+# What from_json makes of objects, arrays, numbers and booleans when it is asked for a string.
+_LIKE_ANOTHER_TYPE = r'\A(?:[{\[]|(?:-?\d[\d.eE+-]*+|true|false|"-?Infinity")\z)'
 
 
 def parse_documents(files: DataFrame, field: str) -> DataFrame:
@@ -43,7 +44,7 @@ def parse_documents(files: DataFrame, field: str) -> DataFrame:
     is_object = is_one_value(as_objects, F.struct(seal.alias(field)))
     value = F.get(as_objects["values"], 0)[field]
     status = (
-        F.when(is_object & ~value.rlike(_START_OF_NON_STRING), "ok")
+        F.when(is_object & ~value.rlike(_LIKE_ANOTHER_TYPE), "ok")
         .when(is_object, _status_of_value(content, field))
         .when(is_one_value(parse(StringType()), seal_object), "missing_key")
         .otherwise("malformed")

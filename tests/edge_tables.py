@@ -72,6 +72,7 @@ def json_files(field: str) -> list[str]:
         *('{"K": "a"} x', '{"K": "a"}{"K": "b"}', '{"K": "a"},{"K": "b"}', '{"K": "a"}]', '{"K": "a"},{"K": "0"}]'),
         *('{"K": "a", "x": NaN}', '{"K": "a", "x": 01}', '{"K": "\\q"}', '{K: "a"}', '{"K": "a"} // note'),
         *('{"K": null}', '{"K": 5}', '{"K": -1.5}', '{"K": true}', '{"K": ["a"]}', '{"K": {"k": 1, "k": 2}}'),
+        *('{"K": 1E+400}', '{"K": -2e-400}', '{"K": 123456789012345678901234567890}', '{"K": "1. Item"}'),
         *('{"K": "a", "K": "b"}', '{"K": "a", "K": null}', '{"K": 5, "K": "6"}', '{"K": "a", "K": {"k": 1, "k": 2}}'),
         ' \r\n\t{\n  "K": "spaced",\n  "x": {"k": 1, "k": 2}\n}\n',
     ]
