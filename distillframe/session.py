@@ -1,17 +1,16 @@
 """The Spark session, its shared scratch folder, and getting this package to the executors."""
 
 import functools
-import io
 import tempfile
 import uuid
 import zipfile
 from collections.abc import Mapping
 from pathlib import Path
 
-from pyspark import SparkContext
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import SparkSession
 
-from distillframe.filesystem import Location, TemporaryFolder
+from distillframe.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
@@ -77,16 +76,17 @@ _shipped_to: set[SparkContext] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers, wherever they were started."""
+    """Make this package importable in Python workers, wherever they were started.
+
+    Spark hands the archive to every executor, also to those that replace lost ones.
+    """
     package = Path(__file__).parent
     already_in_archive = not package.is_dir()
     if already_in_archive or spark.sparkContext in _shipped_to:
         return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
+    path = Path(SparkFiles.getRootDirectory(), f"{package.name}-{uuid.uuid4().hex}.zip")
+    with zipfile.ZipFile(path, "x") as archive:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    location = Location(spark, scratch_path(spark, package.name) + ".zip")
-    location.create(content.getvalue())
-    spark.sparkContext.addPyFile(location.uri)
+    spark.sparkContext.addPyFile(str(path))
     _shipped_to.add(spark.sparkContext)
