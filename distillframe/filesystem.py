@@ -38,8 +38,6 @@ class Location:
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
     def read(self) -> bytes:
-        if not self.exists():
-            raise FileNotFoundError(f"No such file: {self.uri}")
         stream = self._fs.open(self._path)
         try:
             return bytes(stream.readAllBytes())

@@ -64,8 +64,9 @@ def _train_student(texts: DataFrame, key: str, config: Config) -> TrainingRun:
 def update_student(files: DataFrame, config: Config) -> BigramStudent:
     """Add the pairs in newly delivered CSV files to the saved count-based student.
 
-    A file is known by its path and content. The list of merged files is saved in the same step as
-    the counts, so offering a file again, also after a crash, never counts it twice.
+    `files` has one row per path, and a file is known by its path and content. The list of merged
+    files is saved in the same step as the counts, so offering a file again, also after a crash,
+    never counts it twice.
     """
     spark = files.sparkSession
     student = load_model(spark, config.paths.final_model, BigramStudent)
