@@ -1,7 +1,6 @@
-"""The results of `ingest`, and of scanning a corpus folder, in DuckDB's SQL."""
+"""The results of `ingest` in DuckDB's SQL."""
 
 from distillframe.queries.common_sql import (
-    CORPUS,
     CSV_FIELD,
     CSV_HEADER,
     CSV_RECORDS,
@@ -11,8 +10,6 @@ from distillframe.queries.common_sql import (
     parsed_json,
 )
 
-CORPUS_DOCUMENTS = f"SELECT path, document FROM {CORPUS}"
-
 CORPUS_FILE_STATUSES = f"""
 SELECT path, if({IN_CORPUS}, status, 'ignored') AS status FROM {parsed_json("corpus_files", "paragraph")}
 """
