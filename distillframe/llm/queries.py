@@ -5,15 +5,17 @@ import os
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from distillframe.llm import bpe, quality, simhash, substrings
+from distillframe.llm import bpe, extraction, mixing, neighbours, pii, quality, simhash, substrings, toxicity
 from distillframe.llm.columns import per_batch
 from distillframe.llm.merges import Vocabulary
+from distillframe.llm.pii_labelers import BASE_KINDS
 from distillframe.sources.tables import read_parquet, table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+SOURCE_MIX = mixing.Mix(mixing.in_turn([5, 2, 1]), share=1.0, max_epochs=3)
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,6 +29,18 @@ def default_vocabulary(spark: SparkSession, folder: str | None = None) -> Vocabu
     return bpe.read_vocabulary(spark, f"{folder or os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}")
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner products."""
+    embeddings = read(spark, data_dir, "embeddings")
+    return neighbours.nearest(neighbours.build_index(embeddings), embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without what surrounds it."""
+    pages = extraction.with_main_text(read(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in repeated windows of 35, and a digest of the rest."""
     cleaned = substrings.remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
@@ -46,6 +60,35 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the counts and a digest of its base spans, and a list of all its spans."""
+
+    def listing(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda span: span.is_base)
+    digest = F.sha2(listing(base), 256).alias("base_sha256")
+    found = pii.with_personal_data(read(spark, data_dir, "documents"))
+    return found.select("doc_id", *map(count, BASE_KINDS), digest, listing(F.col("spans")).alias("spans"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into a mix in which the sources weigh 5, 2 and 1 in turn."""
+    return mixing.words_taken(mixing.plan_mix(read(spark, data_dir, "documents"), SOURCE_MIX))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, under a model that never saw the labels of the held-out quarter."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = read(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity(docs, read(spark, data_dir, "labels").where(~held_out))
+    scored = toxicity.with_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
     vocabulary = default_vocabulary(spark)
