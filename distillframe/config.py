@@ -15,7 +15,7 @@ from distillframe.models.saving import model_class
 from distillframe.session import scratch_path
 from distillframe.settings import Prompting, Sampling, Training
 
-STUDENTS = ("counts", "extractive", "network")
+STUDENTS = ("counts", "extractive")
 
 
 @dataclass(frozen=True)
@@ -25,8 +25,7 @@ class Paths:
     `corpus` and `requests` are file patterns. Very many small files are better packed into a Parquet
     table with a `content` column: `corpus_table` has a `path` for the pattern to match, and
     `requests_table` a `request_id`. The train job reads `summaries`, which may also be a pattern of
-    CSV files from elsewhere. A network student starts from the saved `base_model` or, without one,
-    from random weights over the `vocabulary` table.
+    CSV files from elsewhere.
     """
 
     corpus: str = "data/raw/*.json"
@@ -34,7 +33,6 @@ class Paths:
     requests: str = "data/requests/*.json"
     requests_table: str | None = None
     summaries: str = "data/summaries"
-    base_model: str | None = None
     vocabulary: str = "data/tokenizer_vocab.parquet"
     output_dir: str = "output"
 
@@ -105,6 +103,4 @@ _READERS = {
     "teacher": _read_model,
     "template": PromptTemplate.parse,
     "tokenizer": FileTokenizer,
-    # YAML reads an exponent without a decimal point as a string.
-    "learning_rate": float,
 }

@@ -23,8 +23,6 @@ from distillframe.session import ship_package
 # Ids 0 to 5 are padding, end, start, unknown and the two turn markers.
 END_ID = 1
 UNKNOWN_ID = 3
-START_OF_TURN_ID = 4
-END_OF_TURN_ID = 5
 LAST_SPECIAL_ID = 5
 
 _CODE_POINT_BITS = 21

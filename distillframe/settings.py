@@ -50,11 +50,7 @@ class Sampling:
 
 @dataclass(frozen=True)
 class Training:
-    """The split, the batches and the schedule of a training run.
-
-    Logging, the learning rate and `workers` apply to networks only. Batch sizes are per worker, and
-    without a number of workers the run takes as many cores as it has the data to keep busy.
-    """
+    """The split, the batches and the schedule of a training run."""
 
     test_size: float = 0.2
     max_seq_length: int = 2048
@@ -65,14 +61,11 @@ class Training:
     gradient_accumulation_steps: int = 1
     eval_steps: int = 500
     logging_steps: int = 100
-    learning_rate: float = 0.0002
-    warmup_steps: int = 500
-    workers: int | None = None
     seed: int = 42
 
     def __post_init__(self):
         _require_positive(self, "max_seq_length", "epochs", "train_batch_size", "eval_batch_size")
-        _require_positive(self, "gradient_accumulation_steps", "eval_steps", "logging_steps", "learning_rate")
+        _require_positive(self, "gradient_accumulation_steps", "eval_steps", "logging_steps")
         if not 0 <= self.test_size < 1:
             raise ValueError(f"test_size must be at least 0 and below 1, not {self.test_size}")
 
@@ -83,12 +76,6 @@ class Training:
     def steps_per_epoch(self, examples: int) -> int:
         return -(-examples // self.examples_per_step)
 
-    def learning_rate_at(self, step: int, steps: int) -> float:
-        """The rate rises in a line through the warm-up and then falls in a line until the run ends."""
-        if step <= self.warmup_steps:
-            return self.learning_rate * step / self.warmup_steps
-        return self.learning_rate * (steps - step + 1) / (steps - self.warmup_steps)
-
     def test_rows(self, rows: int) -> int:
         """`ceil(test_size * rows)` in exact arithmetic; with floats, 0.2 of 15 would be 4."""
         return math.ceil(Fraction(str(self.test_size)) * rows)

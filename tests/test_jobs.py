@@ -255,11 +255,6 @@ def test_the_example_configuration_spells_out_the_defaults():
     assert load_config(str(Path(__file__).parents[1] / "config.example.yaml")) == Config()
 
 
-def test_a_learning_rate_may_be_written_with_an_exponent(tmp_path):
-    (tmp_path / "config.yaml").write_text("training: {learning_rate: 3e-4}")
-    assert load_config(str(tmp_path / "config.yaml")).training.learning_rate == 0.0003
-
-
 @pytest.mark.parametrize(
     "text",
     [
