@@ -1,34 +1,42 @@
 """Generating text token by token from a table of successors.
 
-An answer can take two thousand steps, too many to pay a join for each. The most frequent contexts,
-as many as fit the broadcast limit, are therefore sent to every worker, where many answers grow side
-by side. An answer that reaches any other context pauses, has that context's successors joined to
-it, and goes on in the next pass. A model that fits whole needs one pass and no shuffle, and the
+An answer can take two thousand steps, too many to pay a join or a job for each. The most frequent
+contexts, as many as fit the broadcast limit, are therefore sent to every worker, where many answers grow
+side by side. Any others are stored in small pages in the shared folder, and a worker reads a page when
+one of its answers gets there. So decoding is one pass without a shuffle for a model of any size, and the
 result is the same whatever the limit.
 """
 
-from collections.abc import Callable, Iterator
-from functools import reduce
+import functools
+import re
+import zlib
+from collections import defaultdict
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from distillframe.filesystem import file_uris, read_in_task
 from distillframe.functions.chat import END_OF_TURN
-from distillframe.operators.lookup import broadcast_limit, restrict, row_bytes, salted_lookup
+from distillframe.operators.lookup import broadcast_limit
 from distillframe.operators.staging import materialize
 from distillframe.session import ship_package
 
-_WALK = ("start", "room", "seed", "fetched")
+_WALK = ("start", "room", "seed")
 _EDGE = ("context", "token", "last_draw")
-_EDGES_TYPE = "array<struct<context: string, token: string, last_draw: bigint>>"
+_EDGE_BYTES = 16
 _DRAW_BITS = 32
 _WALKS_PER_SLICE = 2048
+_PAGE_BYTES = 1 << 17
+_MOST_PAGES = 1 << 16
+_PAGES_PER_WORKER = 512
 
-_STOP_REASONS = pa.array([None, "length", "end"], pa.string())
-_PAUSED, _LENGTH, _END = range(3)
+_STOP_REASONS = pa.array(["length", "dead_end", "end"])
+_LENGTH, _DEAD_END, _END = range(3)
 
 
 def continue_texts(walks: DataFrame, successors: DataFrame) -> DataFrame:
@@ -38,116 +46,134 @@ def continue_texts(walks: DataFrame, successors: DataFrame) -> DataFrame:
     and all likelier ones. A walk begins after the token `start` and stops when it has added `room`
     tokens (`length`), has no successor (`dead_end`) or draws the end of the turn (`end`).
     """
+    ship_package(walks.sparkSession)
     last_draw = F.ceil(F.col("mass_through") * (1 << _DRAW_BITS)) - 1
     edges = materialize(successors.select("context", "token", last_draw.alias("last_draw"), "n_seen"))
-    resident, is_whole = _resident_edges(edges)
-    advance = _walker(resident)
-
-    nothing_fetched = F.array().cast(_EDGES_TYPE)
-    paused = walks.withColumns({"output": F.lit(""), "fetched": nothing_fetched})
-    if is_whole:
-        return advance(paused).fillna("dead_end", ["stop_reason"]).drop(*_WALK)
-    finished, has_stopped = [], F.col("stop_reason").isNotNull()
-    while not (finished and paused.isEmpty()):
-        advanced = materialize(advance(paused))
-        resumed = materialize(_fetch(advanced.where(~has_stopped), edges))
-        finished += [advanced.where(has_stopped), resumed.where(has_stopped)]
-        paused = resumed.where(~has_stopped)
-    return reduce(DataFrame.unionByName, finished).drop(*_WALK)
-
-
-def _resident_edges(edges: DataFrame) -> tuple[DataFrame, bool]:
-    """The edges of the most frequent contexts within the broadcast limit, and whether that is all."""
-    contexts = edges.groupBy("context").agg(
-        F.floor(F.log2(F.sum("n_seen"))).alias("level"), F.sum(row_bytes(edges)).alias("bytes")
-    )
-    room = broadcast_limit(edges.sparkSession)
-    for level, size in sorted(contexts.groupBy("level").sum("bytes").collect(), reverse=True):
-        room -= size
-        if room < 0:
-            return edges.join(contexts.where(F.col("level") > level), "context", "semi").select(*_EDGE), False
-    return edges.select(*_EDGE), True
-
-
-def _fetch(paused: DataFrame, edges: DataFrame) -> DataFrame:
-    """Give each paused walk the successors of its latest token, or end it if there are none."""
-    wanted = restrict(edges, paused.select(F.col("start").alias("context")).distinct())
-    found = wanted.groupBy(F.col("context").alias("start")).agg(F.collect_list(F.struct(*_EDGE)).alias("found"))
-    joined = salted_lookup(paused, found, spread_by=["seed"])
-    return joined.withColumns(
-        {"fetched": F.concat("fetched", "found"), "stop_reason": F.when(F.col("found").isNull(), "dead_end")}
-    ).drop("found")
-
-
-def _walker(resident: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that takes all walks as far as the resident edges and their own fetched ones allow."""
-    ship_package(resident.sparkSession)
-    shared = resident.sparkSession.sparkContext.broadcast(resident.toArrow())
+    walker = walks.sparkSession.sparkContext.broadcast(_lay_out(edges))
 
-    @F.arrow_udf("struct<added: string, start: string, room: bigint, stop_reason: string>")
-    def walk(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for starts, rooms, seeds, fetched in batches:
-            own = pa.Table.from_struct_array(fetched.flatten())
-            graph = SuccessorGraph(pa.concat_tables([shared.value, own], promote_options="default"))
-            for first in range(0, len(starts), _WALKS_PER_SLICE):
-                yield graph.walk(*(column.slice(first, _WALKS_PER_SLICE) for column in (starts, rooms, seeds)))
+    @F.arrow_udf("struct<output: string, stop_reason: string>")
+    def walk(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            for first in range(0, len(columns[0]), _WALKS_PER_SLICE):
+                yield walker.value.walk(*(column.slice(first, _WALKS_PER_SLICE) for column in columns))
 
-    def advance(walks: DataFrame) -> DataFrame:
-        step = F.col("_step")
-        stepped = walks.withColumn("_step", walk.asNondeterministic()(*_WALK))
-        state = {name: step[name] for name in ("start", "room", "stop_reason")}
-        return stepped.withColumns({"output": _join_words(F.col("output"), step["added"]), **state}).drop("_step")
+    return walks.withColumn("_walk", walk.asNondeterministic()(*_WALK)).select("*", "_walk.*").drop("_walk", *_WALK)
 
-    return advance
 
+def _lay_out(edges: DataFrame) -> "Walker":
+    """Keep the edges of the most frequent contexts within the broadcast limit, and store the rest in pages."""
+    edge_bytes = _EDGE_BYTES + F.octet_length("context") + F.octet_length("token")
+    contexts = edges.groupBy("context").agg(
+        F.floor(F.log2(F.sum("n_seen"))).alias("level"), F.sum(edge_bytes).alias("bytes")
+    )
+    sizes = sorted(contexts.groupBy("level").sum("bytes").collect())
+    room = broadcast_limit(edges.sparkSession)
+    while sizes and sizes[-1][1] <= room:
+        room -= sizes.pop()[1]
+    if not sizes:
+        return Walker(SuccessorGraph(edges.select(*_EDGE).toArrow()), ())
 
-def _join_words(*texts: Column) -> Column:
-    return F.concat_ws(" ", *(F.nullif(text, F.lit("")) for text in texts))
+    levelled, is_resident = edges.join(contexts, "context"), F.col("level") > sizes[-1].level
+    pages = min(_MOST_PAGES, 1 + sum(size for _, size in sizes) // _PAGE_BYTES)
+    rare = levelled.where(~is_resident).select(*_EDGE, (F.crc32("context") % pages).alias("page"))
+    files = defaultdict(tuple)
+    for uri in file_uris(materialize(rare.repartition("page"), "page")):
+        files[int(re.findall(r"/page=(\d+)/", uri)[-1])] += (uri,)
+    resident = SuccessorGraph(levelled.where(is_resident).select(*_EDGE).toArrow())
+    return Walker(resident, tuple(files[page] for page in range(pages)))
 
 
 class SuccessorGraph:
-    """Edges as one sorted array of context and draw, so that a step of many walks is one search."""
+    """Edges as one sorted array of context and draw, so that a step of many walks is one search.
+
+    Tokens are numbered as in `names`, the first `contexts` of them being those that have edges here.
+    """
 
     def __init__(self, edges: pa.Table):
         contexts, tokens = edges["context"].combine_chunks(), edges["token"].combine_chunks()
-        self._names = pc.unique(pa.concat_arrays([contexts, tokens]))
-        self._contexts = pc.count_distinct(contexts).as_py()
-        self._end = self._names.index(END_OF_TURN).as_py()
-        keys = self._numbers(contexts) << _DRAW_BITS | edges["last_draw"].to_numpy()
+        numbered = pa.concat_arrays([contexts, tokens]).dictionary_encode()
+        sources, targets = numbered.indices.to_numpy().reshape(2, len(edges))
+        keys = sources.astype(np.int64) << _DRAW_BITS | edges["last_draw"].to_numpy()
         order = pc.sort_indices(
             pa.table({"key": keys, "token": tokens}), [("key", "ascending"), ("token", "ascending")]
         ).to_numpy()
-        self._keys, self._targets = keys[order], self._numbers(tokens)[order]
+        self.names, self.contexts = numbered.dictionary, sources.max(initial=-1) + 1
+        self._keys, self._targets = keys[order], targets[order]
+
+    @functools.cached_property
+    def numbers(self) -> dict[str, int]:
+        return {name: number for number, name in enumerate(self.names.to_pylist())}
 
-    def _numbers(self, tokens: pa.Array) -> np.ndarray:
-        """Contexts come first in the numbering; a token that the graph lacks comes last."""
-        return pc.index_in(tokens, self._names).fill_null(len(self._names)).to_numpy().astype(np.int64)
+    def follow(self, contexts: np.ndarray | int, draws: np.ndarray | int) -> np.ndarray:
+        return self._targets[np.searchsorted(self._keys, contexts << _DRAW_BITS | draws)]
+
+
+@dataclass(frozen=True)
+class Walker:
+    """The resident graph, and the files of each page of the other contexts."""
+
+    resident: SuccessorGraph
+    pages: tuple[tuple[str, ...], ...]
 
     def walk(self, starts: pa.Array, rooms: pa.Array, seeds: pa.Array) -> pa.StructArray:
-        room, seed = rooms.to_numpy(), seeds.to_numpy()
-        current, added = self._numbers(starts), np.zeros(len(starts), np.int64)
-        reasons = np.full(len(starts), _PAUSED)
-        steps = []
-        active = np.arange(len(starts))
-        while len(active := active[(added[active] < room[active]) & (current[active] < self._contexts)]):
-            draws = _draw(seed[active], room[active] - len(steps))
-            chosen = self._targets[np.searchsorted(self._keys, current[active] << _DRAW_BITS | draws)]
-            goes_on = chosen != self._end
-            reasons[active[~goes_on]] = _END
+        tokens, room, seed = _Numbering(self.resident), rooms.to_numpy(), seeds.to_numpy()
+        end, nothing = tokens.number(END_OF_TURN), tokens.number(None)
+        current = np.fromiter(map(tokens.number, starts.to_pylist()), np.int64)
+        added, reasons = np.zeros(len(starts), np.int64), np.full(len(starts), _LENGTH)
+        steps, active = [], np.arange(len(starts))
+        while len(active := active[len(steps) < room[active]]):
+            draws, chosen = _draw(seed[active], room[active] - len(steps)), current[active]
+            is_resident = chosen < self.resident.contexts
+            chosen[is_resident] = self.resident.follow(chosen[is_resident], draws[is_resident])
+            for rare in np.flatnonzero(~is_resident):
+                chosen[rare] = tokens.number(self._follow_in_page(tokens.name(chosen[rare]), draws[rare]))
+            reasons[active[chosen == end]], reasons[active[chosen == nothing]] = _END, _DEAD_END
+            goes_on = (chosen != end) & (chosen != nothing)
             active, chosen = active[goes_on], chosen[goes_on]
-            current[active] = chosen
             steps.append((active, chosen))
-            added[active] = len(steps)
-        reasons[added >= room] = _LENGTH
+            current[active], added[active] = chosen, len(steps)
 
         offsets = np.append(0, np.cumsum(added))
-        tokens = np.empty(offsets[-1], np.int64)
+        answers = np.empty(offsets[-1], np.int64)
         for place, (walkers, chosen) in enumerate(steps):
-            tokens[offsets[walkers] + place] = chosen
-        texts = pc.binary_join(pa.LargeListArray.from_arrays(offsets, self._names.take(tokens)), " ")
-        latest = pc.coalesce(self._names.take(pa.array(current, mask=added == 0)), starts)
-        columns = [texts, latest, pa.array(room - added), _STOP_REASONS.take(reasons)]
-        return pa.StructArray.from_arrays(columns, ["added", "start", "room", "stop_reason"])
+            answers[offsets[walkers] + place] = chosen
+        texts = pc.binary_join(pa.LargeListArray.from_arrays(offsets, tokens.names().take(answers)), " ")
+        return pa.StructArray.from_arrays([texts, _STOP_REASONS.take(reasons)], ["output", "stop_reason"])
+
+    def _follow_in_page(self, context: str | None, draw: int) -> str | None:
+        files = context and self.pages and self.pages[zlib.crc32(context.encode()) % len(self.pages)]
+        if not files:
+            return None
+        page = _read_page(files)
+        number = page.numbers.get(context, page.contexts)
+        return page.names[page.follow(number, draw)].as_py() if number < page.contexts else None
+
+
+class _Numbering:
+    """The resident graph's token numbers, continued for the other tokens that one slice of walks meets."""
+
+    def __init__(self, graph: SuccessorGraph):
+        self._graph, self._others, self._numbers = graph, [], {}
+
+    def number(self, name: str | None) -> int:
+        if name in self._graph.numbers:
+            return self._graph.numbers[name]
+        if name not in self._numbers:
+            self._numbers[name] = len(self._graph.names) + len(self._others)
+            self._others.append(name)
+        return self._numbers[name]
+
+    def name(self, number: int) -> str | None:
+        known = self._graph.names
+        return known[number].as_py() if number < len(known) else self._others[number - len(known)]
+
+    def names(self) -> pa.Array:
+        return pa.concat_arrays([self._graph.names, pa.array(self._others, pa.string())])
+
+
+@functools.lru_cache(_PAGES_PER_WORKER)
+def _read_page(files: tuple[str, ...]) -> SuccessorGraph:
+    return SuccessorGraph(read_in_task(files))
 
 
 def _draw(seeds: np.ndarray, counters: np.ndarray) -> np.ndarray:
