@@ -4,12 +4,14 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from distillframe.filesystem import TemporaryFolder
 from distillframe.session import scratch_path
 
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
@@ -37,6 +39,17 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.uri)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files when the action ends, not at some later garbage collection."""
+    before = spark.conf.get(_FREE_SHUFFLES_SETTING)
+    spark.conf.set(_FREE_SHUFFLES_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES_SETTING, before)
+
+
 @contextmanager
 def releasing_stages() -> Iterator[None]:
     """Free the copies that `materialize` makes in a job as soon as it ends, not with the application.
