@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 
 from distillframe.sources.files import Listing, read_ranges
 
-# Only an unclosed quote makes a range this long, and its beginning is enough to show that.
-_LONGEST_RANGE = 1 << 29
+# The longest text that the JVM can hold, whatever its characters.
+_LONGEST_RANGE = (1 << 30) - 64
+_BEFORE_THE_HEADER = "\N{ZERO WIDTH NO-BREAK SPACE}\r\n".encode()
 
 
 def record_ranges(listing: Listing, block_bytes: int) -> DataFrame:
-    """The listed files over `block_bytes`, as ranges of about that size that hold whole records."""
+    """The listed files over `block_bytes`, as ranges of about that size that hold whole records.
+
+    A record too long for one task fails the job, which names the file.
+    """
     files, size, offset = listing.files, F.col("size"), F.col("offset")
     blocks = (
         files.where(size > block_bytes)
@@ -32,16 +36,22 @@ def record_ranges(listing: Listing, block_bytes: int) -> DataFrame:
     skipped = F.when(quotes_before % 2 == 0, F.col("block.after_even")).otherwise(F.col("block.after_odd"))
     starts = inspected.withColumn("offset", F.when(offset == 0, 0).otherwise(offset + skipped))
     length = F.coalesce(F.lead("offset").over(in_file), "file_size") - offset
-    ranges = starts.where(offset < F.col("file_size")).withColumn("size", F.least(length, F.lit(_LONGEST_RANGE)))
+    failure = F.raise_error(F.concat(F.lit("A record is too long to hold, or has an unclosed quote, in "), "path"))
+    held = F.when(length <= _LONGEST_RANGE, length).otherwise(failure)
+    ranges = starts.where(offset < F.col("file_size")).withColumn("size", held)
     return ranges.select(*files.columns)
 
 
 def _inspect_blocks(blocks: pa.Array) -> pa.Array:
-    """Per block, its quotes and the position after the first line feed that follows an even or odd number."""
+    """Per block, its quotes and the position after the first line feed that follows an even or odd number.
+
+    Empty lines that begin a block don't count, so that a file's first range always has its header.
+    """
     findings = []
     for block in blocks:
         data = np.frombuffer(block.as_buffer(), np.uint8)
         quotes, line_feeds = np.flatnonzero(data == ord('"')), np.flatnonzero(data == ord("\n"))
+        line_feeds = line_feeds[line_feeds >= len(data) - len(block.as_py().lstrip(_BEFORE_THE_HEADER))]
         parities = np.searchsorted(quotes, line_feeds) % 2
         findings.append((len(quotes), *(next(iter(line_feeds[parities == parity] + 1), None) for parity in (0, 1))))
     return pa.array(findings, pa.struct(dict.fromkeys(("quotes", "after_even", "after_odd"), pa.int64())))

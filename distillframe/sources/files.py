@@ -36,7 +36,7 @@ class Listing:
     """`files` has `path`, `uri`, `offset` and `size`; `tasks` is how many should share the reading."""
 
     files: DataFrame
-    largest_size: int
+    largest_size: int | None
     tasks: int
 
 
@@ -76,8 +76,19 @@ def matching_files(files: DataFrame, pattern: str) -> DataFrame:
 def list_files(spark: SparkSession, pattern: str, root: str | None = None) -> Listing:
     """Find the matching files. Raises `FileNotFoundError` if there is none.
 
+    The listing is stored, so later steps agree on the files.
+    """
+    listing = measure_files(find_files(spark, pattern, root))
+    if listing.largest_size is None:
+        raise FileNotFoundError(f"No file matches {pattern}" + (f" in {root}" if root else ""))
+    return listing
+
+
+def find_files(spark: SparkSession, pattern: str, root: str | None = None) -> DataFrame:
+    """`path` and `uri` of the matching files, with their `size` where a listing tells it for free.
+
     Paths are spelled like the pattern, which is relative to `root` if that is given. The folders of
-    each level are listed in parallel, and the listing is stored, so later steps agree on the files.
+    each level are listed in parallel.
     """
     ship_package(spark)
     prefix, levels = split_pattern(pattern)
@@ -86,17 +97,35 @@ def list_files(spark: SparkSession, pattern: str, root: str | None = None) -> Li
     for depth in range(1, len(levels)):
         folders = _children(folders).where(matches_pattern(F.col("path"), f"{prefix}{'/'.join(levels[:depth])}/"))
         folders = folders.repartition(spark.sparkContext.defaultParallelism)
-    files = _children(folders).where(F.col("size").isNotNull() & matches_pattern(F.col("path"), pattern))
-    listed = materialize(files)
-    count, total, largest = listed.agg(F.count("*"), F.sum("size"), F.max("size")).first()
-    if not count:
-        raise FileNotFoundError(f"No file matches {pattern}" + (f" in {root}" if root else ""))
-    tasks = max(spark.sparkContext.defaultParallelism, (total + count * _OPEN_COST_IN_BYTES) // _BYTES_PER_TASK)
+    return _children(folders).where(~F.col("path").endswith("/") & matches_pattern(F.col("path"), pattern))
+
+
+def measure_files(files: DataFrame) -> Listing:
+    """Store rows of `path`, `uri` and `size` as a listing, asking for the sizes that are null on all cores.
+
+    The rows may also come from a ready table, such as the inventory of an object store.
+    """
+    spark = files.sparkSession
+    ship_package(spark)
+    cores = spark.sparkContext.defaultParallelism
+    size = F.arrow_udf(_sizes, "bigint")("uri", F.col("size").cast("bigint"))
+    listed = materialize(files.repartition(cores).select("path", "uri", size.alias("size")))
+    count, total, largest = listed.agg(F.count("*"), F.zeroifnull(F.sum("size")), F.max("size")).first()
+    tasks = max(cores, (total + count * _OPEN_COST_IN_BYTES) // _BYTES_PER_TASK)
     return Listing(listed.withColumn("offset", F.lit(0).cast("bigint")), largest, tasks)
 
 
+def _sizes(uris: pa.Array, known: pa.Array) -> pa.Array:
+    def ask(uri: str) -> int:
+        filesystem, path = open_in_task(uri)
+        return filesystem.get_file_info(path).size
+
+    sizes = (ask(uri) if size is None else size for uri, size in zip(uris.to_pylist(), known.to_pylist()))
+    return pa.array(sizes, pa.int64())
+
+
 def _children(folders: DataFrame) -> DataFrame:
-    """The entries of each folder. A subfolder's path ends in a slash and its size is null."""
+    """The entries of each folder. A subfolder's path ends in a slash."""
     return folders.mapInArrow(_list_folders, "path string, uri string, size bigint")
 
 
@@ -104,22 +133,22 @@ def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     schema = pa.schema({"path": pa.string(), "uri": pa.string(), "size": pa.int64()})
     for folder in (row for batch in batches for row in batch.to_pylist()):
         for entries in batched(_entries(folder["uri"]), _ENTRIES_PER_BATCH):
-            paths = [folder["path"] + name + ("/" if size is None else "") for name, size in entries]
-            uris = [f"{folder['uri']}/{name}" for name, _ in entries]
-            yield pa.record_batch([paths, uris, [size for _, size in entries]], schema)
+            names, sizes = zip(*entries)
+            uris = [f"{folder['uri']}/{name.removesuffix('/')}" for name in names]
+            yield pa.record_batch([[folder["path"] + name for name in names], uris, list(sizes)], schema)
 
 
 def _entries(uri: str) -> Iterator[tuple[str, int | None]]:
-    """The name of each entry in a folder, and its size if it is a file."""
+    """The name of each entry in a folder, with a slash unless it is a file, and its size if that is at hand."""
     filesystem, path = open_in_task(uri)
     if not isinstance(filesystem, pyarrow.fs.LocalFileSystem):
         for entry in filesystem.get_file_info(pyarrow.fs.FileSelector(path, allow_not_found=True)):
-            yield entry.base_name, entry.size if entry.is_file else None
+            yield (entry.base_name, entry.size) if entry.is_file else (f"{entry.base_name}/", None)
     elif os.path.isdir(path):
-        # Arrow returns a listing whole. On a mounted file system it can be streamed instead.
+        # Arrow returns a listing whole. On a mounted file system the names can be streamed instead.
         with os.scandir(path) as entries:
             for entry in entries:
-                yield entry.name, entry.stat().st_size if entry.is_file() else None
+                yield entry.name if entry.is_file() else f"{entry.name}/", None
 
 
 def read_ranges(ranges: DataFrame, tasks: int) -> DataFrame:

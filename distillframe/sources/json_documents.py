@@ -12,8 +12,14 @@ from distillframe.sources.files import matches_pattern, matching_files, read_fol
 CORPUS_FIELD = "paragraph"
 REQUEST_FIELD = "document"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+_NO_LIMITS = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **_NO_LIMITS}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+")'
+# The parser refuses keys of over 50,000 UTF-16 units, and no option lifts that. This matches all up to the
+# next well-formed key that may be as long, and then that key.
+_LONG_KEY_CHARACTERS = 25_000
+_LONG_KEY = rf'"(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{{XDigit}}{{4}}){{{_LONG_KEY_CHARACTERS},}}+"(?=\s*+:)'
+_UP_TO_LONG_KEY = rf'\G((?:[^"]++|(?!{_LONG_KEY}){_STRING_LITERAL})*+){_LONG_KEY}'
 _NULL_MEMBER = r'"\s*+:\s*+null'
 # What from_json makes of objects, arrays, numbers and booleans when it is asked for a string.
 _LIKE_ANOTHER_TYPE = r'\A(?:[{\[]|(?:-?\d[\d.eE+-]*+|true|false|"-?Infinity")\z)'
@@ -26,10 +32,10 @@ def parse_documents(files: DataFrame, field: str) -> DataFrame:
     `missing_key` (not an object with `field` at its top level), `not_string` and `ok`. Of a key that
     comes twice the last value counts. `document` is null unless the status is `ok`.
     """
-    content, as_objects = F.col("content"), F.col("_objects")
+    content, as_objects = _without_long_keys(F.col("content")), F.col("_objects")
     # from_json ignores whatever follows the first value. Inside an array, and followed by an
     # element that the content cannot forge, anything after the value spoils the parse.
-    seal = F.xxhash64(content).cast("string")
+    seal = F.xxhash64("content").cast("string")
     seal_object = F.concat(F.lit(f'{{{json.dumps(field, ensure_ascii=False)}:"'), seal, F.lit('"}'))
     sealed = F.concat(F.lit('{"values":['), content, F.lit(","), seal_object, F.lit("]}"))
 
@@ -53,6 +59,12 @@ def parse_documents(files: DataFrame, field: str) -> DataFrame:
     return checked.drop("_objects").withColumn("document", F.when(F.col("status") == "ok", F.col("document")))
 
 
+def _without_long_keys(content: Column) -> Column:
+    """The same JSON with its very long keys, which no document is under, made empty."""
+    is_long = F.octet_length(content) > 2 * _LONG_KEY_CHARACTERS
+    return F.when(is_long, F.regexp_replace(content, _UP_TO_LONG_KEY, '$1""')).otherwise(content)
+
+
 def _object_with(field: str) -> StructType:
     return StructType().add(field, StringType())
 
