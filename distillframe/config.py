@@ -7,11 +7,13 @@ from pathlib import Path
 import yaml
 from pyspark.sql import SparkSession
 
+from distillframe.functions.chat import ChatFormat
 from distillframe.functions.prompts import PromptTemplate
-from distillframe.functions.tokenizers import FileTokenizer
+from distillframe.functions.tokenizers import FileTokenizer, SubwordTokenizer
 from distillframe.models.base import TextModel
 from distillframe.models.lead import LeadSentences
 from distillframe.models.saving import model_class
+from distillframe.operators.subwords import TableTokenizer
 from distillframe.session import scratch_path
 from distillframe.settings import Prompting, Sampling, Training
 
@@ -25,7 +27,7 @@ class Paths:
     `corpus` and `requests` are file patterns. Very many small files are better packed into a Parquet
     table with a `content` column: `corpus_table` has a `path` for the pattern to match, and
     `requests_table` a `request_id`. The train job reads `summaries`, which may also be a pattern of
-    CSV files from elsewhere.
+    CSV files from elsewhere. The export encodes with the `vocabulary` table unless the student has a tokenizer.
     """
 
     corpus: str = "data/raw/*.json"
@@ -95,6 +97,10 @@ def _read_model(section: dict) -> TextModel:
     return model_class(settings.pop("type", ""))(**settings)
 
 
+def _read_tokenizer(setting: str | dict) -> SubwordTokenizer:
+    return FileTokenizer(setting) if isinstance(setting, str) else TableTokenizer(**setting)
+
+
 _READERS = {
     "paths": partial(_from_mapping, Paths),
     "prompting": partial(_from_mapping, Prompting),
@@ -102,5 +108,6 @@ _READERS = {
     "training": partial(_from_mapping, Training),
     "teacher": _read_model,
     "template": PromptTemplate.parse,
-    "tokenizer": FileTokenizer,
+    "tokenizer": _read_tokenizer,
+    "chat": partial(_from_mapping, ChatFormat),
 }

@@ -37,6 +37,10 @@ class Location:
     def children(self) -> list[str]:
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of the file here, or of all files below the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def read(self) -> bytes:
         stream = self._fs.open(self._path)
         try:
@@ -98,7 +102,7 @@ def file_uris(stored: DataFrame) -> tuple[str, ...]:
 
 
 def read_in_task(uris: Sequence[str]) -> pyarrow.Table:
-    """The rows of some Parquet files, for a task that needs a whole small table such as a model's weights."""
+    """The rows of some Parquet files, for a task that needs a whole small table such as a page of a model."""
     files = (pyarrow.parquet.ParquetFile(path, filesystem=filesystem) for filesystem, path in map(open_in_task, uris))
     return pyarrow.concat_tables(file.read(use_threads=False) for file in files)
 

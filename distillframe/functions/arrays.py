@@ -12,6 +12,13 @@ def array_literal(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def last_at_most(ordered: Sequence[str], value: Column) -> Column:
+    """The index of the last of some sorted strings that is not above the value, by binary search; at least 0."""
+    items = array_literal(ordered, "string")
+    steps = array_literal([1 << power for power in reversed(range(len(ordered).bit_length()))], "int")
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(items, at + step) <= value, at + step).otherwise(at))
+
+
 def adjacent_pairs(items: Column, first: str, second: str) -> Column:
     """Each element with the one after it, as structs with the given field names."""
     pairs = F.greatest(F.size(items) - 1, F.lit(0))

@@ -1,11 +1,13 @@
 """Chat messages, their serialized form, and getting an answer back out of it."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from distillframe.functions.text import is_filled, trim
 
-# Markers of the chat format that teacher and student share.
+# Markers of the default chat format.
 BOS = "<bos>"
 START_OF_TURN = "<start_of_turn>"
 END_OF_TURN = "<end_of_turn>"
@@ -15,6 +17,16 @@ _ANSWER_START = f"{START_OF_TURN}model\n"
 _TURN_END = f"{END_OF_TURN}\n"
 
 
+@dataclass(frozen=True)
+class ChatFormat:
+    """What a model's chat template writes around a request and around its answer."""
+
+    before_request: str = _PROMPT_START
+    after_request: str = _TURN_END
+    before_answer: str = _ANSWER_START
+    after_answer: str = _TURN_END
+
+
 def messages(request: Column, answer: Column) -> Column:
     """A `user` message, followed by a `model` message if there is an answer."""
     user = F.struct(F.lit("user").alias("role"), request.alias("content"))
@@ -34,21 +46,21 @@ def chat_text(message_list: Column, add_generation_prompt: bool = False) -> Colu
     return F.concat(F.lit(BOS), F.array_join(turns, ""), F.lit(_ANSWER_START if add_generation_prompt else ""))
 
 
-def prompt_text(request: Column, add_generation_prompt: bool = False) -> Column:
+def prompt_text(request: Column, add_generation_prompt: bool = False, chat: ChatFormat = ChatFormat()) -> Column:
     """A chat of one user turn; `add_generation_prompt` also opens the model's turn."""
-    cue = _ANSWER_START if add_generation_prompt else ""
-    return F.concat(F.lit(BOS), turn(F.lit("user"), request), F.lit(cue))
+    cue = chat.before_answer if add_generation_prompt else ""
+    return F.concat(F.lit(chat.before_request), trim(request), F.lit(chat.after_request + cue))
 
 
 def read_prompt_text(prompt: str) -> tuple[str, bool]:
-    """The arguments that `prompt_text` was given, for a model with a chat format of its own."""
+    """The arguments that `prompt_text` was given in the default format, for a model that applies its own."""
     request, _, cue = prompt.removeprefix(_PROMPT_START).rpartition(_TURN_END)
     return request, cue == _ANSWER_START
 
 
-def exchange_text(request: Column, answer: Column) -> Column:
+def exchange_text(request: Column, answer: Column, chat: ChatFormat = ChatFormat()) -> Column:
     """A chat of a user turn and the model's answer."""
-    return F.concat(prompt_text(request), turn(F.lit("model"), answer))
+    return F.concat(prompt_text(request, True, chat), trim(answer), F.lit(chat.after_answer))
 
 
 def completion(generated_text: Column, prompt: Column) -> Column:

@@ -59,7 +59,7 @@ class BigramStudent(TextModel):
     @cached_property
     def vocabulary_size(self) -> int:
         """The number of known tokens, and one more for all unknown ones."""
-        return self.totals.count() + 1
+        return self.counts.select(F.explode(F.array(*PAIR))).distinct().count() + 1
 
     def probabilities(self) -> DataFrame:
         """The counts with their smoothed `probability`."""

@@ -20,7 +20,7 @@ from distillframe.functions.tokens import tokens
 from distillframe.models.base import TrainingRun
 from distillframe.models.bigram import PAIR, BigramStudent, add_counts, count_pairs
 from distillframe.operators.examples import distinct_texts
-from distillframe.operators.ordering import find_cut, rank_shuffled, shuffle_key, with_preceding
+from distillframe.operators.ordering import epoch_keys, find_cut, rank_by_epoch_keys, shuffle_key, with_preceding
 from distillframe.operators.staging import materialize
 from distillframe.settings import Training
 
@@ -31,27 +31,32 @@ _INTERVALS_PER_BLOCK = 1 << 16
 
 def train_bigram_student(texts: DataFrame, training: Training = Training()) -> TrainingRun:
     """Split and shuffle by the hash of `text`, learn for all epochs, and evaluate on the way."""
-    # Equal texts tie in every order, so each group of copies travels as one weighted row.
-    distinct = materialize(distinct_texts(texts))
-    split_order, copies = shuffle_key(training.seed, "text"), F.col("copies")
-    cut = find_cut(distinct, split_order, training.test_rows, copies)
-    test_copies = cut.copies_before(split_order, copies)
-    test = distinct.withColumn("copies", test_copies).where(copies > 0)
-    train = distinct.withColumn("copies", copies - test_copies).where(copies > 0)
-
-    scheduled = _by_interval(train, training).unionByName(test.withColumn("interval", F.lit(_HELD_OUT)))
-    sequence = tokens(F.col("text"), training.max_seq_length)
-    counts = materialize(count_pairs(scheduled, sequence, "interval", copies=copies))
+    # Equal texts tie in every order, so each group of copies is one weighted row. Its hashes are stored
+    # beside it, and the split and the schedule are made from those alone.
+    order, copies = F.col("order"), F.col("copies")
+    hashes = {"order": shuffle_key(training.seed, "text"), "keys": epoch_keys("text", training.seed, training.epochs)}
+    distinct = materialize(distinct_texts(texts).withColumns(hashes))
+    cut = find_cut(distinct, order, training.test_rows, copies)
+    test_copies = cut.copies_before(order, copies)
+    test = distinct.select(order, F.lit(_HELD_OUT).alias("interval"), test_copies.alias("copies"))
+    train = distinct.select(order, "keys", (copies - test_copies).alias("copies")).where(copies > 0)
+    schedule = _by_interval(train, training).unionByName(test.where(copies > 0))
+
+    uses = schedule.groupBy(order).agg(F.collect_list(F.struct("interval", copies)).alias("uses"))
+    tokenized = distinct.join(uses, "order").select(tokens(F.col("text"), training.max_seq_length).alias("kept"), "uses")
+    scheduled = tokenized.select("kept", F.inline("uses"))
+    counts = materialize(count_pairs(scheduled, F.col("kept"), "interval", copies=copies))
 
     train_rows = cut.total - cut.before
     steps = training.epochs * training.steps_per_epoch(train_rows)
-    student = BigramStudent(add_counts(counts.where(F.col("interval") != _HELD_OUT)))
-    return TrainingRun(student, train_rows, cut.before, steps, _loss_curve(counts, steps, training.eval_steps))
+    student = BigramStudent(materialize(add_counts(counts.where(F.col("interval") != _HELD_OUT))))
+    losses = _loss_curve(counts, student.vocabulary_size, steps, training.eval_steps)
+    return TrainingRun(student, train_rows, cut.before, steps, losses)
 
 
 def _by_interval(train: DataFrame, training: Training) -> DataFrame:
-    """Each text with the number of its `copies` that are learned in each `interval` between evaluations."""
-    ranked, examples = rank_shuffled(train, "text", training.seed, training.epochs, copies="copies")
+    """Each text's `order` with the number of its `copies` that are learned in each `interval` between evaluations."""
+    ranked, examples = rank_by_epoch_keys(train, F.col("keys"), training.epochs, copies="copies")
     # An epoch's last step may be short, so the next epoch's places start at a full step.
     places_per_epoch = training.steps_per_epoch(examples) * training.examples_per_step
     width = training.eval_steps * training.examples_per_step
@@ -59,23 +64,26 @@ def _by_interval(train: DataFrame, training: Training) -> DataFrame:
     beyond, interval = first + F.col("copies"), F.col("interval")
     spanned = ranked.withColumn("interval", F.explode(F.sequence(quotient(first, width), quotient(beyond - 1, width))))
     inside = F.least(beyond, (interval + 1) * width) - F.greatest(first, interval * width)
-    return spanned.select("text", "interval", inside.alias("copies"))
+    return spanned.select("order", "interval", inside.alias("copies"))
 
 
-def _loss_curve(counts: DataFrame, steps: int, eval_steps: int) -> DataFrame:
+def _loss_curve(counts: DataFrame, vocabulary_size: int, steps: int, eval_steps: int) -> DataFrame:
     interval, n_seen = F.col("interval"), F.col("n_seen")
     is_learned = interval != _HELD_OUT
-    vocabulary_size, n_scored = _sizes(counts)
+    n_scored = counts.where(~is_learned).agg(F.zeroifnull(F.sum(n_seen))).first()[0]
     span = _INTERVALS_PER_BLOCK if steps > eval_steps * _INTERVALS_PER_BLOCK else None
 
-    # The held-out counts come first in each term's order, so a running sum hands T to its other rows.
-    context_totals = add_counts(counts.withColumn("token", F.lit(_ANY_TOKEN)), "interval")
-    so_far = {"held_out": F.when(~is_learned, n_seen), "learned": F.when(is_learned, n_seen)}
-    terms = with_preceding(counts.unionByName(context_totals), "sum", so_far, within=PAIR, order=interval, span=span)
+    def with_context_totals(pairs: DataFrame) -> DataFrame:
+        return pairs.unionByName(add_counts(pairs.withColumn("token", F.lit(_ANY_TOKEN)), "interval"))
+
+    # A term without held-out counts is zero, so only the others reach the running sum.
+    held_out = with_context_totals(counts.where(~is_learned)).select(*PAIR, n_seen.alias("held_out"))
+    scored = with_context_totals(counts.where(is_learned)).join(held_out, list(PAIR))
+    terms = with_preceding(scored, "sum", {"learned": n_seen}, within=PAIR, order=interval, span=span)
     growth = F.when(F.col("token") == _ANY_TOKEN, F.log1p(n_seen / (F.col("learned") + vocabulary_size))).otherwise(
         -F.log1p(n_seen / (F.col("learned") + 1))
     )
-    changes = terms.where(is_learned).groupBy("interval").agg(F.sum(F.col("held_out") * growth).alias("change"))
+    changes = terms.groupBy("interval").agg(F.sum(F.col("held_out") * growth).alias("change"))
 
     curve = with_preceding(changes, "sum", {"earlier": F.col("change")}, within=[], order=interval, span=span)
     mean_change = F.try_divide(F.col("earlier") + F.col("change"), F.lit(n_scored))
@@ -83,13 +91,3 @@ def _loss_curve(counts: DataFrame, steps: int, eval_steps: int) -> DataFrame:
         F.least((interval + 1) * eval_steps, F.lit(steps)).alias("step"),
         (math.log(vocabulary_size) + mean_change).alias("eval_loss"),
     )
-
-
-def _sizes(counts: DataFrame) -> tuple[int, int]:
-    """V, the number of distinct train tokens plus one, and N, the number of held-out pairs."""
-    is_learned = F.col("interval") != _HELD_OUT
-    both_ends = counts.withColumn("end", F.explode(F.array(*PAIR)))
-    known, held_out_ends = both_ends.agg(
-        F.count_distinct(F.when(is_learned, F.col("end"))), F.zeroifnull(F.sum(F.when(~is_learned, F.col("n_seen"))))
-    ).first()
-    return known + 1, held_out_ends // 2

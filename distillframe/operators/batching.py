@@ -56,6 +56,11 @@ def with_padding(examples: DataFrame, width: Column, pad_id: int) -> DataFrame:
     )
 
 
+def unpadded_ids() -> Column:
+    """The `input_ids` of a padded row as they were before `with_padding`."""
+    return F.slice("input_ids", 1, F.size(F.array_remove("attention_mask", 0)))
+
+
 def evaluation_batches(examples: DataFrame, key: str, training: Training = Training()) -> DataFrame:
     """Batch the examples in key order and pad each to its batch's longest; adds `batch_id`.
 

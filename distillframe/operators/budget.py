@@ -17,7 +17,7 @@ _QUANTILE_ACCURACY = 2000
 
 def prompt_of(document: Column, prompting: Prompting = Prompting()) -> Column:
     """The chat text that a model is sent for a document."""
-    return prompt_text(prompting.template.fill(document), prompting.add_generation_prompt)
+    return prompt_text(prompting.template.fill(document), prompting.add_generation_prompt, prompting.chat)
 
 
 def input_length(document: Column, prompting: Prompting = Prompting()) -> Column:

@@ -3,23 +3,43 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from distillframe.functions.chat import echo_length, exchange_text, messages, prompt_text
+from distillframe.functions.chat import ChatFormat, echo_length, exchange_text, messages, prompt_text
 from distillframe.functions.prompts import DEFAULT_TEMPLATE, PromptTemplate
 from distillframe.functions.summary_format import format_rules, summary_lines
 from distillframe.functions.text import is_filled, trim
 from distillframe.functions.tokens import count_tokens
-from distillframe.operators.staging import compute_once
+from distillframe.operators.staging import compute_once, materialize
 from distillframe.settings import Training
 
+_COPIES_PER_TASK = 1 << 16
+
 
 def complete_pairs(pairs: DataFrame) -> DataFrame:
     """The pairs whose `document` and `summary` are neither null nor empty."""
     return pairs.where(is_filled(F.col("document")) & is_filled(F.col("summary")))
 
 
-def training_texts(pairs: DataFrame, template: PromptTemplate = DEFAULT_TEMPLATE) -> DataFrame:
+def keyed_pairs(pairs: DataFrame) -> DataFrame:
+    """The complete pairs with a unique `record`: a digest of the content and the number of the copy.
+
+    Splits and shuffles by it repeat whichever files the pairs came from, and in whatever order.
+    """
+    copies, first = F.col("copies"), F.col("first")
+    distinct = complete_pairs(pairs).groupBy("document", "summary").agg(F.count("*").alias("copies"))
+    digest = F.left(F.sha2(F.concat_ws(":", F.length("document"), "document", "summary"), 256), F.lit(32))
+    firsts = F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_TASK)))
+    shares = materialize(distinct.withColumn("digest", digest)).withColumn("first", firsts)
+    spread = shares.where(first == 1).union(shares.where((copies > _COPIES_PER_TASK) & (first > 1)).repartition("first"))
+    numbered = spread.withColumn("copy", F.explode(F.sequence(first, F.least(first + _COPIES_PER_TASK - 1, copies))))
+    return numbered.select(F.concat_ws(":", "digest", "copy").alias("record"), "document", "summary")
+
+
+def training_texts(
+    pairs: DataFrame, template: PromptTemplate = DEFAULT_TEMPLATE, chat: ChatFormat = ChatFormat()
+) -> DataFrame:
     """The complete pairs with `text`: the prompt as a user turn and the summary as the model's."""
-    return complete_pairs(pairs).withColumn("text", exchange_text(template.fill(F.col("document")), F.col("summary")))
+    text = exchange_text(template.fill(F.col("document")), F.col("summary"), chat)
+    return complete_pairs(pairs).withColumn("text", text)
 
 
 def distinct_texts(texts: DataFrame) -> DataFrame:

@@ -48,6 +48,11 @@ def restrict(table: DataFrame, keys: DataFrame) -> DataFrame:
     return table.join(F.broadcast(keys) if fits_broadcast(keys) else keys, keys.columns, "semi")
 
 
+def exclude(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that `restrict` leaves out."""
+    return table.join(F.broadcast(keys) if fits_broadcast(keys) else keys, keys.columns, "anti")
+
+
 def lookup(rows: DataFrame, *tables: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """Left-join tables that have one row per key, the key being the columns shared with `rows`.
 

@@ -76,15 +76,24 @@ def _count_by_prefix(keys: DataFrame, within: str, digits: int) -> list[tuple[st
     return sorted(map(tuple, grouped.agg(F.sum("copies"), F.count("*")).collect()))
 
 
+def epoch_keys(by: str, seed: int, epochs: int) -> Column:
+    """A row's `shuffle_key` in each epoch."""
+    return F.array(*(shuffle_key(seed, F.lit(epoch), by) for epoch in range(epochs)))
+
+
 def rank_shuffled(rows: DataFrame, by: str, seed: int, epochs: int, copies: str | None = None) -> tuple[DataFrame, int]:
     """Repeat the rows for each `epoch` and add their `rank`, from 0, in that epoch's own shuffle.
 
     `by` must be unique. A row that stands for `copies` equal ones takes that many ranks and gets
     the first. Also returns the number of ranks in an epoch.
     """
+    return rank_by_epoch_keys(rows, epoch_keys(by, seed, epochs), epochs, copies)
+
+
+def rank_by_epoch_keys(rows: DataFrame, keys: Column, epochs: int, copies: str | None = None) -> tuple[DataFrame, int]:
+    """`rank_shuffled` for rows whose `epoch_keys` are stored, because they are costly to compute."""
     buckets = _bucket_count(rows)
-    keyed = rows.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-    keyed = keyed.withColumn("_key", shuffle_key(seed, "epoch", by))
+    keyed = rows.select("*", F.posexplode(keys).alias("epoch", "_key"))
     leading_bits = F.conv(F.substring("_key", 1, 8), 16, 10).cast("bigint")
     bucket = F.col("epoch") * buckets + F.shiftright(leading_bits * buckets, 32)
     ranked, total = _rank_by_bucket(keyed.withColumn("_bucket", bucket.cast("int")), "_key", epochs * buckets, copies)

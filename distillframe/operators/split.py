@@ -13,11 +13,16 @@ def with_exact_split(rows: DataFrame, key: str, training: Training = Training())
     Only the boundary is searched for. The rows themselves stay where they are, and a filter on the
     side reaches the scan.
     """
+    return rows.withColumn("split", exact_side(rows, key, training))
+
+
+def exact_side(keys: DataFrame, key: str, training: Training = Training()) -> Column:
+    """The `split` of `with_exact_split`, as an expression for any table that has the same keys."""
     order = shuffle_key(training.seed, key)
-    cut = find_cut(rows, order, training.test_rows)
+    cut = find_cut(keys, order, training.test_rows)
     if cut.ties:
         raise ValueError(f"An exact split needs unique values of {key}")
-    return rows.withColumn("split", _side(order < cut.key))
+    return _side(order < cut.key)
 
 
 def train_and_test(rows: DataFrame, key: str, training: Training = Training()) -> tuple[DataFrame, DataFrame]:

@@ -4,7 +4,6 @@ A vocabulary within the broadcast limit is applied where the texts are, with no
 one is joined instead, which is far slower but gives the same result.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +18,7 @@ from distillframe.functions.tokenizers import SubwordTokenizer
 from distillframe.operators.lookup import broadcast_limit, fits_broadcast, lookup, row_bytes
 from distillframe.operators.staging import compute_once
 from distillframe.session import ship_package
+from distillframe.sources.tables import SCHEMAS, read_parquet
 
 # Ids 0 to 5 are padding, end, start, unknown and the two turn markers.
 END_ID = 1
@@ -31,6 +31,20 @@ _TEXTS_PER_SLICE = 128
 _MAX_ARRAY_INDEX = 1 << 20
 
 
+@dataclass(frozen=True)
+class TableTokenizer(SubwordTokenizer):
+    """Longest-match encoding with a Parquet table of `token_id` and `piece` that fits the broadcast limit."""
+
+    pieces: str
+    unknown_id: int = UNKNOWN_ID
+
+    def ids(self, text: Column) -> Column:
+        vocabulary = read_parquet(SparkSession.active(), self.pieces, SCHEMAS["tokenizer_vocab"])
+        if not fits_broadcast(vocabulary):
+            raise ValueError(f"The vocabulary at {self.pieces} is too large to send to every executor")
+        return _longest_pieces(text, vocabulary, self.unknown_id)
+
+
 def encode(texts: DataFrame, key: str, text: str, vocabulary: DataFrame | SubwordTokenizer) -> DataFrame:
     """Replace the non-null column `text` by `input_ids`, from a table of pieces or a model's own tokenizer.
 
@@ -42,36 +56,30 @@ def encode(texts: DataFrame, key: str, text: str, vocabulary: DataFrame | Subwor
     pieces = vocabulary.where(F.col("piece") != "").select("piece", "token_id")
     if not fits_broadcast(pieces):
         return _encode_by_join(texts, key, text, pieces.groupBy("piece").agg(F.min("token_id").alias("token_id")))
-    shared = texts.sparkSession.sparkContext.broadcast(PieceTrie(pieces.toArrow()))
-    return encode(texts, key, text, PieceTokenizer(lambda: shared.value))
-
+    return compute_once(texts, input_ids=_longest_pieces(F.col(text), pieces, UNKNOWN_ID)).drop(text)
 
-@dataclass(frozen=True)
-class PieceTokenizer(SubwordTokenizer):
-    """Longest-match encoding as a column function. Workers get the vocabulary by calling `get_trie`."""
 
-    get_trie: Callable[[], "PieceTrie"]
-
-    def ids(self, text: Column) -> Column:
-        ship_package(SparkSession.active())
+def _longest_pieces(text: Column, pieces: DataFrame, unknown_id: int) -> Column:
+    ship_package(pieces.sparkSession)
+    trie = pieces.sparkSession.sparkContext.broadcast(PieceTrie(pieces.toArrow(), unknown_id))
 
-        @F.arrow_udf("array<bigint>")
-        def longest_pieces(batch: pa.Array) -> pa.Array:
-            trie, starts = self.get_trie(), range(0, len(batch), _TEXTS_PER_SLICE)
-            return pa.concat_arrays([trie.encode(batch.slice(start, _TEXTS_PER_SLICE)) for start in starts])
+    @F.arrow_udf("array<bigint>")
+    def longest_pieces(batch: pa.Array) -> pa.Array:
+        starts = range(0, len(batch), _TEXTS_PER_SLICE)
+        return pa.concat_arrays([trie.value.encode(batch.slice(start, _TEXTS_PER_SLICE)) for start in starts])
 
-        return longest_pieces(text)
+    return longest_pieces(text)
 
 
 class PieceTrie:
     """Longest-match encoding that advances from all positions of many texts at once."""
 
-    def __init__(self, vocabulary: pa.Table):
+    def __init__(self, vocabulary: pa.Table, unknown_id: int = UNKNOWN_ID):
         lowest_last = vocabulary.sort_by([("token_id", "descending")]).to_pydict()
         pieces = dict(zip(lowest_last["piece"], lowest_last["token_id"]))
         # A node is a beginning of some piece. Node 0 is the empty one, and edge i leads to node i + 1.
         beginnings = sorted({piece[:length] for piece in pieces for length in range(1, len(piece) + 1)})
-        nodes, edges, longest = {"": 0}, [], [(UNKNOWN_ID, 1)]
+        nodes, edges, longest = {"": 0}, [], [(unknown_id, 1)]
         for beginning in beginnings:
             parent, nodes[beginning] = nodes[beginning[:-1]], len(nodes)
             edges.append(parent << _CODE_POINT_BITS | ord(beginning[-1]))

@@ -1,10 +1,13 @@
 """Deriving a vocabulary from texts, for students that bring none."""
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from distillframe.functions.tokens import tokens
-from distillframe.operators.lookup import lookup
+from distillframe.operators.lookup import fits_broadcast, lookup
+from distillframe.operators.staging import compute_once
 from distillframe.operators.subwords import UNKNOWN_ID
 
 RESERVED_IDS = 4
@@ -25,7 +28,23 @@ def build_vocabulary(texts: DataFrame, size: int = 8000) -> DataFrame:
 
 
 def encode_tokens(texts: DataFrame, key: str, vocabulary: DataFrame) -> DataFrame:
-    """`key` and the `input_ids` of its `text` in a stored result of `build_vocabulary`."""
+    """`key` and the `input_ids` of its `text` in a stored result of `build_vocabulary`.
+
+    A vocabulary within the broadcast limit is looked up inside each row, with no shuffle.
+    """
+    if not fits_broadcast(vocabulary):
+        return _encode_by_join(texts, key, vocabulary)
+    known = texts.sparkSession.sparkContext.broadcast(vocabulary.select("token", "token_id").toArrow())
+
+    @F.arrow_udf("array<bigint>")
+    def look_up(lists: pa.Array) -> pa.Array:
+        ids = known.value["token_id"].combine_chunks().take(pc.index_in(lists.values, known.value["token"]))
+        return pa.ListArray.from_arrays(lists.offsets, ids.fill_null(UNKNOWN_ID))
+
+    return compute_once(texts, input_ids=look_up(tokens(F.col("text")))).select(key, "input_ids")
+
+
+def _encode_by_join(texts: DataFrame, key: str, vocabulary: DataFrame) -> DataFrame:
     exploded = texts.select(key, F.posexplode_outer(tokens(F.col("text"))).alias("place", "token"))
     found = lookup(exploded, vocabulary.select("token", "token_id"), spread_by=[key, "place"])
     placed = F.struct("place", F.coalesce("token_id", F.lit(UNKNOWN_ID)).alias("token_id"))

@@ -1,22 +1,24 @@
 """The train job's data side, for a trainer outside Spark: shards of ready, padded batches."""
 
-import dataclasses
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from distillframe.config import Config
-from distillframe.functions.arrays import quotient
+from distillframe.functions.arrays import array_literal, last_at_most, quotient
 from distillframe.functions.tokenizers import SubwordTokenizer
 from distillframe.operators.batching import shuffled_batches, with_padding
 from distillframe.operators.examples import complete_pairs, training_texts
-from distillframe.operators.split import train_and_test
+from distillframe.operators.ordering import rank_shuffled, shuffle_key
+from distillframe.operators.split import exact_side
 from distillframe.operators.staging import materialize, releasing_stages
 from distillframe.operators.subwords import encode, truncate
+from distillframe.session import shuffle_partitions
 from distillframe.settings import Training
-from distillframe.sources.store import StoredTable
+from distillframe.sources.store import Delivery, StoredTable
 
-BATCHES_PER_RUN = 256
+_FEWEST_BATCHES_PER_RUN = 256
+_RUNS_PER_PARTITION = 4
+_MOST_RUNS = 1 << 16
 
 
 @releasing_stages()
@@ -29,34 +31,58 @@ def export_batch_plan(examples: DataFrame, key: str, config: Config) -> DataFram
 
 @releasing_stages()
 def export_training_shards(
-    pairs: DataFrame, key: str, vocabulary: DataFrame | SubwordTokenizer, config: Config
+    pairs: DataFrame, key: str, vocabulary: DataFrame | SubwordTokenizer, config: Config, keep_text: bool = False
 ) -> DataFrame:
     """Store the pairs as `shards`, one folder per `split` and `epoch`, and return the stored rows.
 
     A row has `key`, `batch_id`, `slot`, and padded `input_ids`, `attention_mask` and `labels`. Train
     pairs are shuffled anew for each epoch; test pairs are batched once. A file holds whole batches
-    in order, so a trainer can stream any file by itself.
+    in order, so a trainer can stream any file by itself. `keep_text` adds each row's `training_text`.
+
+    The ids move once. Each shuffled order is cut into runs of whole batches by looking at the keys alone,
+    and a row finds its run among the cuts, goes there and is ranked, padded and written.
     """
-    training = config.training
-    texts = training_texts(pairs, config.prompting.template).select(key, "text")
-    encoded = truncate(encode(texts, key, "text", vocabulary), training.max_seq_length).select(key, "input_ids")
-    placed = encoded.join(_plan_batches(materialize(complete_pairs(pairs).select(key)), key, training), key)
-
-    # Runs of consecutive batches are the unit of the one shuffle that serves padding and writing.
-    run = ["split", "epoch", "_run"]
-    gathered = placed.withColumn("_run", quotient(F.col("batch_id"), BATCHES_PER_RUN)).repartition(*run)
-    longest = F.max(F.size("input_ids")).over(Window.partitionBy(*run, "batch_id"))
-    padded = with_padding(gathered.withColumn("_width", longest), F.col("_width"), training.pad_id)
-    shards = padded.sortWithinPartitions(*run, "batch_id").select(
-        "split", "epoch", "batch_id", "slot", key, "input_ids", "attention_mask", "labels"
+    training, is_train = config.training, F.col("split") == "train"
+    keys = materialize(complete_pairs(pairs).select(key))
+    side = exact_side(keys, key, training)
+    cuts = _run_starts(keys.withColumn("split", side), key, training)
+
+    texts = training_texts(pairs, config.prompting.template, training.chat).withColumn("training_text", F.col("text"))
+    extras = ["training_text"] if keep_text else []
+    encoded = truncate(encode(texts.select(key, "text", *extras), key, "text", vocabulary), training.max_seq_length)
+    epochs = F.explode(F.sequence(F.lit(0), F.when(is_train, training.epochs - 1).otherwise(0)))
+    repeated = encoded.withColumn("split", side).withColumn("epoch", epochs)
+    gathered = repeated.withColumn("_run", last_at_most([cut.place for cut in cuts], _place(key, training)))
+
+    in_run = Window.partitionBy("_run").orderBy(_place(key, training))
+    rank = array_literal([cut.rank for cut in cuts], "bigint")[F.col("_run")] + F.row_number().over(in_run) - 1
+    size = F.when(is_train, training.train_batch_size).otherwise(training.eval_batch_size)
+    batched = gathered.withColumn("_rank", rank).withColumns(
+        {"batch_id": quotient(F.col("_rank"), size), "slot": (F.col("_rank") % size).cast("int")}
     )
-    table = StoredTable(pairs.sparkSession, config.paths.output("shards"))
-    table.replace(shards, partition_by=["split", "epoch"])
-    return table.read()
+    longest = F.max(F.size("input_ids")).over(Window.partitionBy("_run", "batch_id"))
+    padded = with_padding(batched.withColumn("_width", longest), F.col("_width"), training.pad_id)
+    order = ["split", "epoch", "batch_id", "slot"]
+    shards = padded.select(*order, key, "input_ids", "attention_mask", "labels", *extras).sortWithinPartitions(*order)
+    delivery = Delivery(pairs.sparkSession, config.paths.output("shards"))
+    with delivery.writing() as folder:
+        shards.write.option("maxRecordsPerFile", 0).parquet(folder, partitionBy=["split", "epoch"])
+    return pairs.sparkSession.read.schema(shards.schema).parquet(delivery.path).select(*shards.columns)
+
+
+def _place(key: str, training: Training) -> Column:
+    """Sorts by split, by epoch and then in the epoch's shuffled order."""
+    return F.concat_ws(":", "split", "epoch", shuffle_key(training.seed, "epoch", key))
+
+
+def _run_starts(keys: DataFrame, key: str, training: Training) -> list:
+    """The `place` and `rank` of the first row of each run, in order. Their number is bounded."""
+    runs = min(_MOST_RUNS, _RUNS_PER_PARTITION * shuffle_partitions(keys.sparkSession))
 
+    def starts(split: str, epochs: int, batch_size: int) -> DataFrame:
+        ranked, rows = rank_shuffled(keys.where(F.col("split") == split), key, training.seed, epochs)
+        run_rows = batch_size * max(_FEWEST_BATCHES_PER_RUN, -(-rows * epochs // (batch_size * runs)))
+        return ranked.where(F.col("rank") % run_rows == 0).select(_place(key, training).alias("place"), "rank")
 
-def _plan_batches(keys: DataFrame, key: str, training: Training) -> DataFrame:
-    train, test = train_and_test(keys, key, training)
-    single_pass = dataclasses.replace(training, epochs=1, train_batch_size=training.eval_batch_size)
-    train_batches = shuffled_batches(train, key, training).withColumn("split", F.lit("train"))
-    return train_batches.unionByName(shuffled_batches(test, key, single_pass).withColumn("split", F.lit("test")))
+    train = starts("train", training.epochs, training.train_batch_size)
+    return sorted(train.union(starts("test", 1, training.eval_batch_size)).collect())

@@ -1,5 +1,7 @@
 """The infer job: JSON requests in, JSON records of the saved student's answers out."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +11,10 @@ from distillframe.models.base import TextModel
 from distillframe.models.saving import load_model
 from distillframe.operators.budget import admission
 from distillframe.operators.generation import generate
-from distillframe.operators.staging import compute_once, releasing_stages
+from distillframe.operators.staging import compute_once, materialize, releasing_stages
 from distillframe.sources.json_documents import REQUEST_FIELD, parse_documents
-from distillframe.sources.quarantine import quarantine, rejects
-from distillframe.sources.store import Output
+from distillframe.sources.quarantine import content_if_bad, quarantine, rejects
+from distillframe.sources.store import Delivery
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -20,6 +22,11 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     return parse_documents(requests.select("request_id", "content").distinct(), REQUEST_FIELD)
 
 
+def store_parsed(parsed: DataFrame) -> DataFrame:
+    """Parse now and once, for the quarantine and the student both. Only bad requests keep their content."""
+    return materialize(parsed.withColumn("content", content_if_bad()))
+
+
 def valid_requests(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == "ok").select("request_id", "document")
 
@@ -27,13 +34,15 @@ def valid_requests(parsed: DataFrame) -> DataFrame:
 def answer_requests(requests: DataFrame, student: TextModel, config: Config) -> DataFrame:
     """Rename `document` to `input` and add the student's `output`, with the teacher's prompt and settings.
 
-    No input limit applies, but a prompt that fills the total length leaves no room to answer and
-    gets a null output. A model error ends the job.
+    The prompt is in the student's chat format. No input limit applies, but a prompt that fills the total
+    length leaves no room to answer and gets a null output. A model error ends the job.
     """
-    status = admission(F.col("document"), config.prompting, limit_input=False)
+    tokenizer = config.training.tokenizer or config.prompting.tokenizer
+    prompting = replace(config.prompting, tokenizer=tokenizer, chat=config.training.chat)
+    status = admission(F.col("document"), prompting, limit_input=False)
     checked = compute_once(requests, has_room=status == "ok")
     generated = generate(
-        checked, "request_id", student, config.prompting, config.sampling, on_error="raise", where=F.col("has_room")
+        checked, "request_id", student, prompting, config.sampling, on_error="raise", where=F.col("has_room")
     )
     answered = generated.withColumn("output", completion(F.col("generated_text"), F.col("prompt")))
     return answered.withColumnRenamed("document", "input").drop("has_room", "prompt", "generated_text", "error")
@@ -44,10 +53,10 @@ def infer(requests: DataFrame, config: Config) -> DataFrame:
     """Answer rows of `request_id` and JSON `content` with `final_model`; replaces and returns `answers`."""
     spark = requests.sparkSession
     student = load_model(spark, config.paths.final_model, TextModel)
-    rejected = rejects(parse_documents(requests, REQUEST_FIELD), "request_id").distinct()
-    quarantine(rejected, config.paths.quarantine("requests"), config.strict)
-    answers = answer_requests(valid_requests(parse_requests(requests)), student, config)
-    records = answers.select("request_id", "input", "output")
-    with Output(spark, config.paths.output("answers")).writing() as folder:
+    delivery = Delivery(spark, config.paths.output("answers"))
+    parsed = store_parsed(parse_requests(requests))
+    quarantine(rejects(parsed, "request_id"), config.paths.quarantine("requests"), config.strict)
+    records = answer_requests(valid_requests(parsed), student, config).select("request_id", "input", "output")
+    with delivery.writing() as folder:
         records.write.json(folder, ignoreNullFields=False)
-    return spark.read.schema(records.schema).json(folder)
+    return spark.read.schema(records.schema).json(delivery.path)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from distillframe.config import Config, Paths
-from distillframe.functions.tokenizers import SubwordTokenizer
+from distillframe.operators.examples import keyed_pairs
 from distillframe.operators.staging import materialize, releasing_stages
 from distillframe.plans.export import export_training_shards
 from distillframe.plans.infer import infer
@@ -17,6 +17,9 @@ from distillframe.sources.pair_csv import read_pair_files, write_pairs
 from distillframe.sources.quarantine import quarantine, rejects, store_verdicts
 from distillframe.sources.tables import SCHEMAS, read_parquet
 
+# What a job handled, as counts, and the path of its `output`.
+Report = dict[str, int | str]
+
 
 def open_corpus(spark: SparkSession, paths: Paths) -> DataFrame:
     """`path` and `content` of the corpus files, loose or packed in a table."""
@@ -33,20 +36,28 @@ def open_requests(spark: SparkSession, paths: Paths) -> DataFrame:
     return read_parquet(spark, paths.requests_table, "request_id bigint, content string")
 
 
-def _validate(spark: SparkSession, config: Config) -> dict[str, int]:
+@releasing_stages()
+def export_pair_files(spark: SparkSession, config: Config, keep_text: bool = False) -> DataFrame:
+    """Export the pair CSV as shards in the student's vocabulary and chat format, and return their rows."""
+    pairs = keyed_pairs(load_pairs(read_pair_files(spark, config.paths.summaries), config))
+    vocabulary = config.training.tokenizer or read_parquet(spark, config.paths.vocabulary, SCHEMAS["tokenizer_vocab"])
+    return export_training_shards(pairs, "record", vocabulary, config, keep_text)
+
+
+def _validate(spark: SparkSession, config: Config) -> Report:
     """Check the corpus files and quarantine the bad ones, without calling the teacher."""
     verdicts = store_verdicts(parse_documents(open_corpus(spark, config.paths), CORPUS_FIELD))
     quarantine(rejects(verdicts), config.paths.quarantine("corpus"), config.strict)
-    return dict(sorted(verdicts.groupBy("status").count().collect()))
+    return dict(sorted(verdicts.groupBy("status").count().collect()), output=config.paths.quarantine("corpus"))
 
 
-def _summarize(spark: SparkSession, config: Config) -> dict[str, int]:
+def _summarize(spark: SparkSession, config: Config) -> Report:
     """Have the teacher summarize the corpus, and write the pairs as CSV."""
     run = summarize(open_corpus(spark, config.paths), config)
-    return {"documents": run.n_documents, "pairs": run.statuses["ok"]}
+    return {"documents": run.n_documents, "pairs": run.statuses["ok"], "output": config.paths.summaries}
 
 
-def _summarize_resumably(spark: SparkSession, config: Config) -> dict[str, int]:
+def _summarize_resumably(spark: SparkSession, config: Config) -> Report:
     """The same in stored chunks, leaving out the files that an earlier start has finished."""
     parsed = parse_documents(open_corpus(spark, config.paths), CORPUS_FIELD)
     verdicts = store_verdicts(parsed, "document")
@@ -54,33 +65,31 @@ def _summarize_resumably(spark: SparkSession, config: Config) -> dict[str, int]:
     documents = verdicts.where(F.col("status") == "ok").select("path", "document")
     run = ResumableRun(documents, "path", config)
     run.advance()
-    count_outcomes(run.outcomes())
-    pairs = documents.join(run.summaries(), "path")
-    write_pairs(pairs, config.paths.summaries)
-    return {"documents": documents.count(), "pairs": pairs.count()}
+    outcomes = run.outcomes()
+    statuses = count_outcomes(outcomes)
+    write_pairs(outcomes.where(F.col("status") == "ok"), config.paths.summaries)
+    return {"documents": documents.count(), "pairs": statuses["ok"], "output": config.paths.summaries}
 
 
-def _train(spark: SparkSession, config: Config) -> dict[str, int]:
+def _train(spark: SparkSession, config: Config) -> Report:
     """Train the student on the pair CSV, and save it as final_model."""
     run = train(read_pair_files(spark, config.paths.summaries), config)
-    return {"train_rows": run.train_rows, "test_rows": run.test_rows, "train_steps": run.steps}
+    counts = {"train_rows": run.train_rows, "test_rows": run.test_rows, "train_steps": run.steps}
+    return {**counts, "output": config.paths.final_model}
 
 
-def _export(spark: SparkSession, config: Config) -> dict[str, int]:
+def _export(spark: SparkSession, config: Config) -> Report:
     """Turn the pair CSV into shards of padded batches for a trainer outside Spark."""
-    pairs = load_pairs(read_pair_files(spark, config.paths.summaries), config)
-    vocabulary = config.prompting.tokenizer
-    if not isinstance(vocabulary, SubwordTokenizer):
-        vocabulary = read_parquet(spark, config.paths.vocabulary, SCHEMAS["tokenizer_vocab"])
-    first_epoch = export_training_shards(materialize(pairs), "record", vocabulary, config).where(F.col("epoch") == 0)
+    first_epoch = export_pair_files(spark, config).where(F.col("epoch") == 0)
     sides = [F.count_if(F.col("split") == side).alias(f"{side}_rows") for side in ("train", "test")]
-    return first_epoch.agg(*sides).first().asDict()
+    return {**first_epoch.agg(*sides).first().asDict(), "output": config.paths.output("shards")}
 
 
-def _infer(spark: SparkSession, config: Config) -> dict[str, int]:
+def _infer(spark: SparkSession, config: Config) -> Report:
     """Answer the requests with final_model, and write the answers as JSON."""
     answers = infer(open_requests(spark, config.paths), config)
-    return answers.agg(F.count("*").alias("requests"), F.count("output").alias("answered")).first().asDict()
+    counts = answers.agg(F.count("*").alias("requests"), F.count("output").alias("answered")).first().asDict()
+    return {**counts, "output": config.paths.output("answers")}
 
 
 JOBS = {
@@ -94,8 +103,8 @@ JOBS = {
 
 
 @releasing_stages()
-def run_job(spark: SparkSession, name: str, config: Config) -> dict[str, int]:
-    """Run a job by name and return counts of what it handled.
+def run_job(spark: SparkSession, name: str, config: Config) -> Report:
+    """Run a job by name and report what it handled and where its output is.
 
     A missing input raises `FileNotFoundError` with its path. A rerun replaces the job's outputs.
     """

@@ -16,7 +16,7 @@ from distillframe.operators.staging import compute_once
 from distillframe.sources.json_documents import CORPUS_FIELD, parse_documents
 from distillframe.sources.pair_csv import write_pairs
 from distillframe.sources.quarantine import content_if_bad, quarantine, rejects, require_no_rejects
-from distillframe.sources.store import StoredTable
+from distillframe.sources.store import Delivery, StoredTable
 
 logger = logging.getLogger(__name__)
 
@@ -66,6 +66,14 @@ def summarize_documents(documents: DataFrame, key: str, config: Config) -> DataF
     return summarized.withColumn("status", outcome).select(*checked.columns, "summary", "error")
 
 
+def file_outcomes(parsed: DataFrame, config: Config) -> DataFrame:
+    """What becomes of each parsed file, in a batch or a stream. Bad files keep their reason and content."""
+    checked = parsed.withColumn("content", content_if_bad()).withColumnRenamed("status", "verdict")
+    status = F.coalesce(F.nullif("verdict", F.lit("ok")), "status").alias("status")
+    summarized = summarize_documents(checked, "path", config)
+    return summarized.select("path", status, "document", "summary", "error", "content")
+
+
 def summarize(files: DataFrame, config: Config) -> SummarizeRun:
     """Summarize rows of `path` and JSON `content`, and replace the pair CSV with the result.
 
@@ -76,14 +84,26 @@ def summarize(files: DataFrame, config: Config) -> SummarizeRun:
     parsed = parse_documents(files, CORPUS_FIELD)
     if config.strict:
         require_no_rejects(rejects(parsed))
-    checked = parsed.withColumn("content", content_if_bad()).withColumnRenamed("status", "verdict")
-    status = F.coalesce(F.nullif("verdict", F.lit("ok")), "status").alias("status")
-    summarized = summarize_documents(checked, "path", config)
-
-    table = StoredTable(files.sparkSession, config.paths.output("outcomes"))
-    table.replace(summarized.select("path", status, "document", "summary", "error", "content"))
-    outcomes = table.read()
+    outcomes = _store(file_outcomes(parsed, config), config)
     quarantine(rejects(outcomes), config.paths.quarantine("corpus"))
+    return _deliver(outcomes, config)
+
+
+def summarize_table(documents: DataFrame, key: str, config: Config) -> SummarizeRun:
+    """`summarize` for a corpus that is already a table of `document`; the unique `key` serves as the path."""
+    rows = documents.select(F.col(key).cast("string").alias("path"), "document")
+    return _deliver(_store(summarize_documents(rows, "path", config), config), config)
+
+
+def _store(outcomes: DataFrame, config: Config) -> DataFrame:
+    """Run the teacher, but not if the pair CSV could not be written afterwards."""
+    Delivery(outcomes.sparkSession, config.paths.summaries).require_replaceable()
+    table = StoredTable(outcomes.sparkSession, config.paths.output("outcomes"))
+    table.replace(outcomes)
+    return table.read()
+
+
+def _deliver(outcomes: DataFrame, config: Config) -> SummarizeRun:
     run = SummarizeRun(outcomes, count_outcomes(outcomes))
     write_pairs(run.pairs, config.paths.summaries)
     return run

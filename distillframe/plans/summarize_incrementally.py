@@ -1,13 +1,16 @@
 """Teacher runs that never pay for a summary twice: restarting a run, and following a changing corpus."""
 
 import logging
+from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from distillframe.config import Config
 from distillframe.operators.latest import latest
+from distillframe.operators.lookup import exclude, restrict
 from distillframe.operators.staging import materialize, releasing_stages
 from distillframe.plans.summarize import summarize_documents
 from distillframe.sources.files import matches_pattern
@@ -17,45 +20,90 @@ from distillframe.sources.store import StoredTable, UpsertTable
 
 logger = logging.getLogger(__name__)
 
+_CHUNK_BYTES_PER_CORE = 16 << 20
+
 
 class ResumableRun:
-    """A teacher run that stores its `results` as it goes, and can be stopped and started at any time.
+    """A teacher run that stores its results under `name` as it goes, and can be stopped and started at any time.
+
+    The work is cut into chunks of input files, so no text is shuffled. Each chunk runs on the whole
+    cluster and is then stored in one step, so a stop costs one chunk at most. A chunk has up to
+    `chunk_bytes` of unfinished text, by default 16 MB per core, and less if that would make fewer than
+    `chunks`. A document is known by its key and its text, and is finished once it has any outcome but an error.
 
-    The work is dealt into `chunks` by a hash of the key. Each chunk runs on the whole cluster and is
-    then stored in one step, so a stop costs one chunk at most. A document is finished once it has
-    any outcome but an error.
+    `documents` is a scan of files, filtered and projected at will. Rows from no files are stored first.
     """
 
-    def __init__(self, documents: DataFrame, key: str, config: Config, chunks: int = 64):
-        self._documents, self._key, self._config, self._chunks = documents.select(key, "document"), key, config, chunks
-        self.table = StoredTable(documents.sparkSession, config.paths.output("results"))
+    def __init__(
+        self,
+        documents: DataFrame,
+        key: str,
+        config: Config,
+        chunks: int = 1,
+        chunk_bytes: int | None = None,
+        name: str = "results",
+    ):
+        spark = documents.sparkSession
+        stored = documents if documents.inputFiles() else materialize(documents)
+        digest = F.coalesce(F.sha2("document", 256), F.lit("")).alias("digest")
+        self._documents = stored.select(key, digest, "document", F.col("_metadata.file_path").alias("file"))
+        self._key, self._config, self._chunks = key, config, chunks
+        self._chunk_bytes = chunk_bytes or _CHUNK_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        self.table = StoredTable(spark, config.paths.output(name))
 
     @releasing_stages()
     def advance(self, stop_after: int | None = None) -> None:
         """Summarize what is not finished. `stop_after` limits the chunks, for a run that must fit a time slot."""
-        key, pending = self._key, self._documents
-        if self.table.exists():
-            pending = pending.join(self.table.read().where(F.col("status") != "error"), key, "anti")
-
-        # Each chunk gets a folder with about one file per core, so it reads its own share and no more.
-        chunked = pending.withColumn("chunk", F.pmod(F.xxhash64(key), F.lit(self._chunks)))
-        core = F.pmod(F.hash(key), F.lit(pending.sparkSession.sparkContext.defaultParallelism))
-        staged = materialize(chunked.repartition("chunk", core), "chunk")
-        remaining = sorted(row["chunk"] for row in staged.select("chunk").distinct().collect())
-        for chunk in remaining[:stop_after]:
-            self.table.append(self._summarize(staged.where(F.col("chunk") == chunk)))
-            logger.info("Stored chunk %d of %d", chunk + 1, self._chunks)
+        for number, chunk in enumerate(islice(self.pending_chunks(), stop_after), 1):
+            self.table.append(self._summarize(chunk))
+            logger.info("Stored chunk %d", number)
+
+    def pending_chunks(self) -> Iterator[DataFrame]:
+        """The unfinished documents, chunk by chunk. They are found by joining keys and digests alone."""
+        identity, file = [self._key, "digest"], F.col("file")
+        size = (F.zeroifnull(F.octet_length("document")) + 1).alias("size")
+        finished = self._attempts().where(F.col("status") != "error").select(*identity, F.lit(True).alias("finished"))
+        states = materialize(self._documents.select(*identity, file, size).join(finished, identity, "left"))
+        is_pending = F.col("finished").isNull()
+        per_file = states.groupBy(file).agg(F.sum(F.when(is_pending, F.col("size"))).alias("bytes"), F.max("finished"))
+        files = sorted(per_file.where(F.col("bytes") > 0).collect())
+        sizes, begun = {name: size for name, size, _ in files}, {name for name, _, is_begun in files if is_begun}
+        limit = min(self._chunk_bytes, -(-sum(sizes.values()) // self._chunks))
+        for names in _groups_within(limit, sizes):
+            slices = -(-sum(map(sizes.get, names)) // limit)
+            for number in range(slices):
+                in_chunk = file.isin(names) & (F.pmod(F.xxhash64(self._key), F.lit(slices)) == number)
+                chunk = self._documents.where(in_chunk)
+                yield restrict(chunk, states.where(in_chunk & is_pending).select(self._key)) if begun & {*names} else chunk
 
     def outcomes(self) -> DataFrame:
-        """The key, `status`, `summary` and `error` of every attempt so far."""
-        return self.table.read() if self.table.exists() else self._summarize(self._documents.limit(0))
+        """The key, `document`, `status`, `summary` and `error` of every attempt at the documents as they are now."""
+        identity, attempts = [self._key, "digest"], self._attempts()
+        outdated = materialize(attempts.select(*identity).join(self._documents, identity, "anti"))
+        return exclude(attempts, outdated).drop("digest")
 
     def summaries(self) -> DataFrame:
         """The key and `summary` of each document that has one so far."""
         return self.outcomes().where(F.col("status") == "ok").select(self._key, "summary")
 
+    def _attempts(self) -> DataFrame:
+        return self.table.read() if self.table.exists() else self._summarize(self._documents).limit(0)
+
     def _summarize(self, documents: DataFrame) -> DataFrame:
-        return summarize_documents(documents, self._key, self._config).select(self._key, "status", "summary", "error")
+        return summarize_documents(documents.select(self._key, "digest", "document"), self._key, self._config)
+
+
+def _groups_within(limit: int, sizes: dict[str, int]) -> Iterator[list[str]]:
+    """The names in order, as many together as stay within the limit; a larger one stands alone."""
+    group, total = [], 0
+    for name, size in sizes.items():
+        if group and total + size > limit:
+            yield group
+            group, total = [], 0
+        group.append(name)
+        total += size
+    if group:
+        yield group
 
 
 class CorpusSummaries:
@@ -71,7 +119,7 @@ class CorpusSummaries:
     def __init__(self, spark: SparkSession, config: Config):
         self._config = config
         merge = partial(latest, per=["path"], by=[*self._VERSION, "is_settled"])
-        self.table = UpsertTable(spark, config.paths.output("corpus_summaries"), merge)
+        self.table = UpsertTable(spark, config.paths.output("corpus_summaries"), merge, seek_by=["path"])
 
     def read(self) -> DataFrame:
         """`path`, `modified_at` and `summary` of the current files that have one."""

@@ -13,27 +13,26 @@ from distillframe.models.bigram import BigramStudent, UpdatedBigramStudent, add_
 from distillframe.models.bigram_training import train_bigram_student
 from distillframe.models.extractive import train_extractive_student
 from distillframe.models.saving import load_model, saved
-from distillframe.operators.examples import distinct_texts, training_texts
+from distillframe.operators.examples import distinct_texts, keyed_pairs, training_texts
+from distillframe.operators.lookup import restrict
 from distillframe.operators.staging import materialize, releasing_stages
-from distillframe.sources.pair_csv import check_pair_files, pair_records
-from distillframe.sources.quarantine import extend_quarantine, quarantine, rejects, store_verdicts
+from distillframe.sources.pair_csv import check_pair_files, pair_records, usable_records
+from distillframe.sources.quarantine import extend_quarantine, rejects
 from distillframe.sources.store import Output, StoredTable
 
 logger = logging.getLogger(__name__)
 
 
 def load_pairs(files: DataFrame, config: Config) -> DataFrame:
-    """`document`, `summary` and a unique `record` name from the good CSV files; the bad ones are quarantined."""
-    checked = check_pair_files(files)
-    quarantine(rejects(checked), config.paths.quarantine("pairs"), config.strict)
-    return pair_records(checked).select(F.concat_ws(":", "path", "record_no").alias("record"), "document", "summary")
+    """The records of the good CSV files; the bad ones are quarantined."""
+    return usable_records(files, config.paths.quarantine("pairs"), config.strict)
 
 
 @releasing_stages()
 def train(files: DataFrame, config: Config) -> TrainingRun:
     """Train on rows of `path` and CSV `content`; replaces `final_model` and `losses` in the output folder."""
     spark = files.sparkSession
-    run = _train_student(training_texts(load_pairs(files, config), config.prompting.template), "record", config)
+    run = _train_student(load_pairs(files, config), config)
     logger.info("Trained for %d steps on %d pairs, with %d held out", run.steps, run.train_rows, run.test_rows)
 
     if not run.train_rows and Output(spark, config.paths.final_model).exists():
@@ -44,37 +43,39 @@ def train(files: DataFrame, config: Config) -> TrainingRun:
     return dataclasses.replace(run, student=student, losses=losses.read())
 
 
-def _train_student(texts: DataFrame, key: str, config: Config) -> TrainingRun:
+def _train_student(pairs: DataFrame, config: Config) -> TrainingRun:
     if config.student == "counts":
-        return train_bigram_student(texts, config.training)
-    return train_extractive_student(materialize(texts.select(key, "document", "summary")), key, config.training)
+        return train_bigram_student(_texts(pairs, config), config.training)
+    return train_extractive_student(keyed_pairs(pairs), "record", config.training)
+
+
+def _texts(pairs: DataFrame, config: Config) -> DataFrame:
+    return training_texts(pairs, config.prompting.template, config.training.chat)
 
 
 @releasing_stages()
 def update_student(files: DataFrame, config: Config) -> BigramStudent:
     """Add the pairs in newly delivered CSV files to the saved count-based student.
 
-    `files` has one row per path, and a file is known by its path and content. The list of merged
-    files is saved in the same step as the counts, so offering a file again, also after a crash,
-    never counts it twice.
+    A file is known by its path and content. The list of merged files is saved in the same step as the
+    counts, so offering a file again, also after a crash, never counts it twice.
     """
     spark = files.sparkSession
     student = load_model(spark, config.paths.final_model, BigramStudent)
-    new_files = files.select("path", F.sha2("content", 256).alias("digest"), "content")
-    earlier_files = new_files.drop("content").limit(0)
-    if isinstance(student, UpdatedBigramStudent):
-        earlier_files = student.merged_files
-        new_files = materialize(new_files.join(earlier_files, ["path", "digest"], "anti"))
-        if new_files.isEmpty():
-            return student
-
-    checked = check_pair_files(new_files)
-    verdicts = store_verdicts(checked, "digest")
-    extend_quarantine(rejects(verdicts), config.paths.quarantine("pair_updates"), config.strict)
-    texts = distinct_texts(training_texts(pair_records(checked), config.prompting.template))
+    section_digests = F.sort_array(F.collect_list(F.sha2("content", 256)))
+    offered = files.groupBy("path").agg(F.array_join(section_digests, "").alias("digest"))
+    was_updated = isinstance(student, UpdatedBigramStudent)
+    earlier_files = student.merged_files if was_updated else offered.limit(0)
+    new_files = materialize(offered.join(earlier_files, ["path", "digest"], "anti"))
+    if was_updated and new_files.isEmpty():
+        return student
+
+    checked = materialize(check_pair_files(restrict(files, new_files.select("path"))))
+    extend_quarantine(rejects(checked), config.paths.quarantine("pair_updates"), config.strict)
+    texts = distinct_texts(_texts(pair_records(checked), config))
     new_counts = count_pairs(texts, tokens(F.col("text"), config.training.max_seq_length), copies=F.col("copies"))
     updated = UpdatedBigramStudent(
         counts=add_counts(student.counts.unionByName(new_counts)),
-        merged_files=earlier_files.unionByName(verdicts.select("path", "digest")),
+        merged_files=earlier_files.unionByName(new_files),
     )
     return saved(spark, updated, config.paths.final_model)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from distillframe.config import scratch_config
 from distillframe.plans.infer import parse_requests
 from distillframe.sources.json_documents import validate_corpus
-from distillframe.sources.pair_csv import check_pair_files, pair_records, read_pair_files, write_pairs
+from distillframe.sources.pair_csv import check_pair_files, pair_records, read_pair_files, usable_records, write_pairs
 from distillframe.sources.quarantine import quarantine, rejects, store_verdicts
 from distillframe.sources.tables import read_table, read_texts
 
@@ -40,6 +40,4 @@ def pairs_csv_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pairs_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered records of all valid pair files as one table. Bad files are quarantined."""
-    checked = check_pair_files(read_texts(spark, data_dir, "pair_csv_files"))
-    quarantine(rejects(checked), scratch_config(spark).paths.quarantine("pairs"))
-    return pair_records(checked)
+    return usable_records(read_texts(spark, data_dir, "pair_csv_files"), scratch_config(spark).paths.quarantine("pairs"))

@@ -1,27 +1,35 @@
 """Fitting, evaluating and using students."""
 
+import logging
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from distillframe.config import Paths, scratch_config
-from distillframe.functions.chat import END_OF_TURN
+from distillframe.functions.chat import END_OF_TURN, ChatFormat
 from distillframe.functions.tokens import first_token, tokens
 from distillframe.models.backoff import BackoffStudent
 from distillframe.models.bigram import BigramStudent, count_pairs
 from distillframe.models.extractive import ExtractiveStudent
 from distillframe.models.lead import LeadSentences
+from distillframe.models.loss_log import training_loss_log
 from distillframe.models.saving import save_model, saved
-from distillframe.operators.batching import usable_examples
+from distillframe.operators.batching import unpadded_ids, usable_examples
 from distillframe.operators.examples import complete_pairs, training_texts
 from distillframe.operators.split import train_and_test
+from distillframe.operators.subwords import TableTokenizer
 from distillframe.plans.infer import infer, parse_requests, valid_requests
-from distillframe.plans.run import run_job
+from distillframe.plans.run import export_pair_files, run_job
+from distillframe.plans.summarize import summarize_table
 from distillframe.plans.train import train, update_student
 from distillframe.plans.train_resumably import train_resumably
-from distillframe.settings import Sampling, Training
+from distillframe.session import scratch_path
+from distillframe.settings import Prompting, Sampling, Training
 from distillframe.sources.tables import read_table, read_texts, table_path
 
+logger = logging.getLogger(__name__)
+
 
 def _kept_tokens() -> Column:
     return tokens(F.col("text"), Training.max_seq_length)
@@ -51,6 +59,12 @@ def train_student(spark: SparkSession, data_dir: str) -> DataFrame:
     return train(read_texts(spark, data_dir, "pair_csv_files"), scratch_config(spark)).losses
 
 
+def train_loss_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every 100 steps of a run, the count-based student's loss on the batches that it was about to learn."""
+    examples, _ = train_and_test(usable_examples(read_texts(spark, data_dir, "encoded_examples")), "example_id")
+    return training_loss_log(examples, "example_id")
+
+
 def student_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of a student fitted on the stored pairs, after the newly delivered files were merged in."""
     config = scratch_config(spark)
@@ -126,4 +140,24 @@ def distill_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     figures = {}
     for job in ("summarize", "train", "infer"):
         figures |= run_job(spark, job, config)
-    return spark.createDataFrame(pa.Table.from_pylist([figures]))
+    return spark.createDataFrame(pa.Table.from_pylist([figures])).drop("output")
+
+
+def distill_across_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarize the reports, and export the pairs for a student with another vocabulary and chat format.
+
+    The student knows the teacher's pieces of under three code points, and its own start and end markers.
+    Returns the text, unpadded ids and side of each row in the shards; the log has the outputs' paths.
+    """
+    student_pieces = scratch_path(spark, "student_vocabulary")
+    markers = spark.createDataFrame(pa.table({"token_id": [1, 2], "piece": ["<s>", "</s>"]}))
+    read_table(spark, data_dir, "tokenizer_vocab").where("length(piece) < 3").union(markers).write.parquet(student_pieces)
+    teacher = Prompting(tokenizer=TableTokenizer(table_path(data_dir, "tokenizer_vocab"), unknown_id=0))
+    student_chat = ChatFormat("<s>[INST]", "[/INST]", "", "</s>")
+    student = Training(TableTokenizer(student_pieces, unknown_id=0), student_chat, pad_id=2, epochs=1)
+    config = scratch_config(spark, prompting=teacher, training=student)
+
+    summarize_table(read_texts(spark, data_dir, "report_texts"), "doc_id", config)
+    shards = export_pair_files(spark, config, keep_text=True)
+    logger.info("The pairs are at %s and the shards at %s", config.paths.summaries, config.paths.output("shards"))
+    return shards.select("training_text", unpadded_ids().alias("input_ids"), "split")

@@ -101,9 +101,8 @@ def training_shards_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export shards for an outside trainer, and read back each pair's ids, side and batch in both epochs."""
     pairs, vocabulary = read_texts(spark, data_dir, "summary_pairs"), read_table(spark, data_dir, "tokenizer_vocab")
     shards = export_training_shards(pairs, "pair_id", vocabulary, scratch_config(spark))
-    unpadded = F.slice("input_ids", 1, F.size(F.array_remove("attention_mask", 0)))
     first = shards.where(F.col("epoch") == 0).select(
-        "pair_id", unpadded.alias("input_ids"), "split", F.col("batch_id").alias("first_batch")
+        "pair_id", batching.unpadded_ids().alias("input_ids"), "split", F.col("batch_id").alias("first_batch")
     )
     second = shards.where(F.col("epoch") == 1).select("pair_id", F.col("batch_id").alias("second_batch"))
     return first.join(second, "pair_id", "left")

@@ -4,8 +4,9 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 
+from distillframe.functions.chat import ChatFormat
 from distillframe.functions.prompts import DEFAULT_TEMPLATE, PromptTemplate
-from distillframe.functions.tokenizers import PatternTokenizer, Tokenizer
+from distillframe.functions.tokenizers import PatternTokenizer, SubwordTokenizer, Tokenizer
 
 
 def _require_positive(settings: object, *names: str) -> None:
@@ -24,6 +25,7 @@ class Prompting:
 
     template: PromptTemplate = DEFAULT_TEMPLATE
     tokenizer: Tokenizer = PatternTokenizer()
+    chat: ChatFormat = ChatFormat()
     max_input_length: int = 2000
     max_length: int = 2000
     add_generation_prompt: bool = False
@@ -50,8 +52,13 @@ class Sampling:
 
 @dataclass(frozen=True)
 class Training:
-    """The split, the batches and the schedule of a training run."""
+    """The split, the batches and the schedule of a training run.
 
+    `tokenizer`, `chat` and `pad_id` are the student's own, and need not be the teacher's.
+    """
+
+    tokenizer: SubwordTokenizer | None = None
+    chat: ChatFormat = ChatFormat()
     test_size: float = 0.2
     max_seq_length: int = 2048
     pad_id: int = 1

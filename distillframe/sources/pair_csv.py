@@ -10,10 +10,12 @@ import glob
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from distillframe.operators.lookup import exclude
 from distillframe.operators.staging import compute_once, materialize
 from distillframe.sources.csv_ranges import record_ranges
 from distillframe.sources.files import list_files, read_listed, read_ranges, utf8_text
-from distillframe.sources.store import Output
+from distillframe.sources.quarantine import quarantine, read_quarantine, rejects
+from distillframe.sources.store import Delivery
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 RECORDS_PER_FILE = 15_000
@@ -28,12 +30,15 @@ _TWO_FIELD_RECORDS = rf"{_HEADER}(?:{_BREAKS}{_FIELD},{_FIELD})*+{_END}"
 _ANY_RECORDS = rf"{_HEADER}(?:(?:,|{_BREAKS}){_FIELD})*+\z"
 _NEXT_FIELD = rf"\G(?:{_START}|,|{_BREAKS}(?!\z))({_FIELD})"
 
+# Of the faults in a file's sections, the last in this list is the one that the whole file has.
+_FAULTS = ["field_count", "bad_quoting", "bad_header", "empty_file", "not_utf8"]
+
 
 def write_pairs(pairs: DataFrame, path: str) -> None:
-    """Replace the output at `path` with CSV files of the `document` and `summary` columns."""
+    """Replace the folder at `path` with CSV files of the `document` and `summary` columns."""
     # Spark has no encoding that writes a byte-order mark, so the header's first name carries it.
     records = pairs.select(F.col("document").alias(f"{BYTE_ORDER_MARK}document"), "summary")
-    with Output(pairs.sparkSession, path).writing() as folder:
+    with Delivery(pairs.sparkSession, path).writing() as folder:
         records.write.option("maxRecordsPerFile", RECORDS_PER_FILE).csv(
             folder,
             header=True,
@@ -48,21 +53,27 @@ def write_pairs(pairs: DataFrame, path: str) -> None:
 def read_pair_files(spark: SparkSession, path: str, section_bytes: int = 64 << 20) -> DataFrame:
     """`path` and `content` of the files that `write_pairs` stored at `path`, or that match it as a pattern.
 
-    A file over `section_bytes` comes as several rows, `path#offset`, each with a header of its own,
-    so that no task has to hold it. If such a file is broken, only its broken sections are returned.
+    So that no task has to hold it, a file over `section_bytes` comes as several rows with its path. Each
+    has a header of its own and the number of `records_before` it. If such a file is broken, it comes as
+    the one section that shows its fault. Records and verdicts are the same for any `section_bytes`.
     """
-    output = Output(spark, path)
-    listing = list_files(spark, f"{glob.escape(output.current().parts[0])}/*.csv" if output.exists() else path)
+    listing = list_files(spark, f"{glob.escape(path)}/*.csv" if Delivery(spark, path).exists() else path)
     if listing.largest_size <= section_bytes:
         return read_listed(listing)
 
     place = listing.files.columns
     checked = check_pair_files(_read_sections(record_ranges(listing, section_bytes), listing.tasks))
-    verdicts = materialize(checked.select(*place, (F.col("status") == "ok").alias("is_ok")))
-    is_wanted = ~F.col("is_ok") | F.bool_and("is_ok").over(Window.partitionBy("uri"))
-    wanted = verdicts.withColumn("is_wanted", is_wanted).where("is_wanted").select(*place)
-    sections = _read_sections(listing.files.where(F.col("size") <= section_bytes).union(wanted), listing.tasks)
-    return sections.select(F.concat_ws("#", "path", F.nullifzero("offset")).alias("path"), "content")
+    records = (F.regexp_count("content", F.lit(_NEXT_FIELD)) / 2 - 1).cast("bigint").alias("records")
+    fault = F.array_position(F.lit(_FAULTS), F.col("status")).alias("fault")
+    in_file = Window.partitionBy("uri")
+    verdicts = materialize(checked.select(*place, records, fault)).select(
+        *place,
+        (F.sum("records").over(in_file.orderBy("offset")) - F.col("records")).alias("records_before"),
+        F.max(F.struct("fault", (-F.col("offset")).alias("earliest"))).over(in_file).alias("worst"),
+    )
+    wanted = verdicts.where("worst.fault = 0 or worst.earliest = -offset").drop("worst")
+    whole = listing.files.where(F.col("size") <= section_bytes).withColumn("records_before", F.lit(0))
+    return _read_sections(whole.unionByName(wanted), listing.tasks).select("path", "content", "records_before")
 
 
 def _read_sections(ranges: DataFrame, tasks: int) -> DataFrame:
@@ -84,19 +95,29 @@ def check_pair_files(files: DataFrame) -> DataFrame:
     return compute_once(files, status=status)
 
 
+def usable_records(files: DataFrame, quarantine_path: str, strict: bool = False) -> DataFrame:
+    """Check each file once, quarantine the bad ones, and return the `pair_records` of the others."""
+    quarantine(rejects(check_pair_files(files)), quarantine_path, strict)
+    return _records(exclude(files, read_quarantine(files.sparkSession, quarantine_path).select("path")))
+
+
 def pair_records(checked: DataFrame) -> DataFrame:
     """`path`, `record_no`, `document` and `summary` of each record in the files that are `ok`.
 
     Records count from 1 after the header. An empty field is null; all other text stays as it is.
     """
-    files = checked.where(F.col("status") == "ok")
-    split = files.select("path", F.regexp_extract_all("content", F.lit(_NEXT_FIELD), 1).alias("fields"))
+    return _records(checked.where(F.col("status") == "ok"))
+
+
+def _records(files: DataFrame) -> DataFrame:
+    before = (F.col("records_before") if "records_before" in files.columns else F.lit(0)).alias("before")
+    split = files.select("path", before, F.regexp_extract_all("content", F.lit(_NEXT_FIELD), 1).alias("fields"))
     documents = F.filter("fields", lambda _, index: index % 2 == 0).alias("document")
     summaries = F.filter("fields", lambda _, index: index % 2 == 1).alias("summary")
-    records = split.select("path", F.posexplode(F.arrays_zip(documents, summaries)).alias("record_no", "record"))
-    return records.where(F.col("record_no") > 0).select(
+    records = split.select("path", "before", F.posexplode(F.arrays_zip(documents, summaries)).alias("row", "record"))
+    return records.where(F.col("row") > 0).select(
         "path",
-        F.col("record_no").cast("bigint"),
+        (F.col("before") + F.col("row")).cast("bigint").alias("record_no"),
         _unquote(F.col("record.document")).alias("document"),
         _unquote(F.col("record.summary")).alias("summary"),
     )

@@ -4,6 +4,8 @@ Each write goes to a folder of its own, a *part*, and counts only once a numbere
 `_manifests/` names it. Readers therefore never see half-written data, and a job that dies leaves
 the earlier output in place. Replaced parts stay on disk for readers that are still using them;
 `Output.superseded` lists them for a retention policy. An output has one writer at a time.
+
+What other tools are to read is a `Delivery` instead: plain files at a fixed path.
 """
 
 import bisect
@@ -14,13 +16,51 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from posixpath import basename
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from distillframe.filesystem import Location
 from distillframe.operators.lookup import restrict
 
 _PART_PREFIX = "version-"
+_BUCKET = "_bucket"
+_BUCKETS = 1 << 16
+_MOST_BUCKETS_TO_SEEK = 1024
+
+
+class Delivery:
+    """A folder of plain files at a fixed path, which any tool can open and which holds one run's rows only.
+
+    A run writes beside it, in `<path>.versions`, and the folders then trade places. The earlier delivery is
+    kept there, so nothing is deleted. A folder with other people's files is never touched.
+    """
+
+    _MARK = "_DELIVERED"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self.path = spark, path.rstrip("/")
+
+    def exists(self) -> bool:
+        return Location(self._spark, f"{self.path}/{self._MARK}").exists()
+
+    def require_replaceable(self) -> None:
+        """Raise `FileExistsError` unless the path is free, an empty folder or an earlier delivery."""
+        target = Location(self._spark, self.path)
+        if target.exists() and not self.exists() and target.children():
+            raise FileExistsError(f"{self.path} holds files that are not an earlier delivery; choose another path")
+
+    @contextmanager
+    def writing(self) -> Iterator[str]:
+        """Yield a new folder which, if the block succeeds, becomes the delivery."""
+        self.require_replaceable()
+        run, target = uuid.uuid4().hex[:12], Location(self._spark, self.path)
+        folder = f"{self.path}.versions/new-{run}"
+        yield folder
+        Location(self._spark, f"{folder}/{self._MARK}").create(b"")
+        if target.exists():
+            target.move_to(Location(self._spark, f"{self.path}.versions/replaced-by-{run}"))
+        Location(self._spark, folder).move_to(target)
 
 
 @dataclass(frozen=True)
@@ -65,10 +105,13 @@ class Output:
         return sorted(parts - set(self.current().parts))
 
     @contextmanager
-    def writing(self, *, append: bool = False, **notes) -> Iterator[str]:
-        """Yield a new folder which, if the block succeeds, replaces the content or is added to it."""
+    def writing(self, *, append: bool = False, replacing: Sequence[str] = (), **notes) -> Iterator[str]:
+        """Yield a new folder which, if the block succeeds, replaces the content.
+
+        With `append` it is added to the content instead, in place of the parts in `replacing`.
+        """
         version = self.version()
-        kept = self.current().parts if append and version else []
+        kept = [part for part in self.current().parts if part not in replacing] if append and version else []
         folder = f"{self.path}/{_PART_PREFIX}{version + 1:06d}-{uuid.uuid4().hex[:8]}"
         manifest = json.dumps({"parts": [basename(part) for part in (*kept, folder)], "notes": notes})
         yield folder
@@ -101,24 +144,54 @@ class StoredTable(Output):
 class UpsertTable(StoredTable):
     """A table that is changed by adding rows, which `merge` folds into one per key on reading.
 
-    A change then costs its own size instead of a rewrite of the table. Once `max_parts` changes
-    have piled up they are folded into one part. `merge` must give the same result however often
-    and in whatever order rows arrive, which is what makes a replayed change harmless.
+    A change then costs its own size instead of a rewrite of the table. Once more than `max_parts` have
+    piled up, the newest are folded into one; an older part joins only when they have together outgrown
+    it. `merge` must give the same result however often and in whatever order rows arrive, which is what
+    makes a replayed change harmless. Files are sorted by a hash bucket of the columns in `seek_by`, so that
+    reading a few keys skips the row groups and pages of the other buckets.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame], max_parts: int = 32):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        merge: Callable[[DataFrame], DataFrame],
+        max_parts: int = 32,
+        seek_by: Sequence[str] = (),
+    ):
         super().__init__(spark, path)
-        self.merge = merge
-        self.max_parts = max_parts
+        self.merge, self.max_parts, self.seek_by = merge, max_parts, seek_by
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """One row per key; with `keys`, only their rows are read out and folded."""
         manifest = self.current()
-        rows = self._rows(manifest) if keys is None else restrict(self._rows(manifest), keys)
-        return rows if len(manifest.parts) == 1 else self.merge(rows)
+        rows = self._rows(manifest) if keys is None else restrict(self._in_buckets_of(keys, self._rows(manifest)), keys)
+        return rows.drop(_BUCKET) if len(manifest.parts) == 1 else self.merge(rows.drop(_BUCKET))
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows, at most one per key."""
-        self.append(rows)
-        if len(self.current().parts) > self.max_parts:
-            self.replace(self.read())
+        self.append(self._laid_out(rows))
+        manifest = self.current()
+        if len(manifest.parts) > self.max_parts:
+            newest = Manifest(self._worth_folding(manifest.parts), manifest.notes)
+            with self.writing(append=True, replacing=newest.parts, **newest.notes) as folder:
+                self._laid_out(self.merge(self._rows(newest).drop(_BUCKET))).write.parquet(folder)
+
+    def _worth_folding(self, parts: list[str]) -> list[str]:
+        sizes, first = [Location(self.spark, part).size() for part in parts], len(parts) - 2
+        while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        return parts[first:]
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self.seek_by), F.lit(_BUCKETS))
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_BUCKET, self._bucket()).sortWithinPartitions(_BUCKET) if self.seek_by else rows
+
+    def _in_buckets_of(self, keys: DataFrame, rows: DataFrame) -> DataFrame:
+        if not self.seek_by:
+            return rows
+        buckets = [row[0] for row in keys.select(self._bucket()).distinct().take(_MOST_BUCKETS_TO_SEEK + 1)]
+        is_worthwhile = 0 < len(buckets) <= _MOST_BUCKETS_TO_SEEK
+        return rows.where(f"{_BUCKET} IN ({', '.join(map(str, buckets))})") if is_worthwhile else rows

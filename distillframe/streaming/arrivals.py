@@ -1,25 +1,47 @@
 """Streams of what arrives in a folder, with fixed schemas and batches of bounded size."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from distillframe.sources.files import split_pattern, utf8_text
+from distillframe.filesystem import Location
+from distillframe.operators.staging import releasing_stages
+from distillframe.sources.files import Listing, find_files, measure_files, read_listed
 from distillframe.sources.tables import SCHEMAS
 
+_NOTED = "path string, uri string, size bigint, offset bigint"
+_FILES_PER_NOTE = 1000
+
 
 def arriving_rows(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The rows of the Parquet files that appear in a folder, with the schema of the named table."""
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def arriving_files(spark: SparkSession, pattern: str, files_per_batch: int = 100_000) -> DataFrame:
-    """`path`, spelled like the pattern, and `content` of each loose file that appears.
+def arriving_files(spark: SparkSession, pattern: str, ledger: str, files_per_batch: int = 100_000) -> DataFrame:
+    """`path`, spelled like the pattern, and `content` of each loose file, once. Files must appear whole.
 
-    Spark's file stream passes over empty files and names that begin with `_`. A corpus with such
-    names should arrive packed, through `arriving_rows`.
+    Spark's file stream would pass over empty files and names that begin with `_`. So new files are noted
+    in a table in the `ledger` folder, and the stream follows that table. This notes the files that are
+    there now; a stream that keeps running needs `watch_files` beside it.
     """
-    prefix, levels = split_pattern(pattern)
-    reader = spark.readStream.format("binaryFile").option("maxFilesPerTrigger", files_per_batch)
-    files = reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(pattern)
-    path = F.concat(F.lit(prefix), F.substring_index("path", "/", -len(levels)))
-    return files.select(path.alias("path"), utf8_text(F.col("content")).alias("content"))
+    note_new_files(spark, pattern, ledger)
+    reader = spark.readStream.schema(_NOTED).option("maxFilesPerTrigger", max(1, files_per_batch // _FILES_PER_NOTE))
+    return read_listed(Listing(reader.parquet(ledger), None, spark.sparkContext.defaultParallelism))
+
+
+def watch_files(spark: SparkSession, pattern: str, ledger: str, interval: str = "1 minute") -> StreamingQuery:
+    """Keep noting new files for `arriving_files` until the returned query is stopped."""
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    writer = ticks.writeStream.foreachBatch(lambda tick, batch_id: note_new_files(spark, pattern, ledger))
+    return writer.trigger(processingTime=interval).start(checkpointLocation=f"{ledger}/_watch")
+
+
+@releasing_stages()
+def note_new_files(spark: SparkSession, pattern: str, ledger: str) -> None:
+    """Add the matching files that the ledger lacks. What a crash leaves out is added the next time."""
+    found = find_files(spark, pattern)
+    if Location(spark, ledger).exists():
+        found = found.join(spark.read.schema(_NOTED).parquet(ledger), "path", "anti")
+        if found.isEmpty():
+            return
+    measure_files(found).files.write.option("maxRecordsPerFile", _FILES_PER_NOTE).parquet(ledger, mode="append")

@@ -1,55 +1,71 @@
 """Summarizing, answering and formatting input as it arrives."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from distillframe.config import Config
+from distillframe.filesystem import Location
 from distillframe.models.base import TextModel
 from distillframe.models.saving import load_model
 from distillframe.operators.examples import training_texts
 from distillframe.operators.split import with_lasting_split
-from distillframe.plans.infer import answer_requests, valid_requests
-from distillframe.plans.summarize import summarize_documents
+from distillframe.operators.staging import releasing_stages
+from distillframe.plans.infer import answer_requests, store_parsed, valid_requests
+from distillframe.plans.summarize import file_outcomes
+from distillframe.plans.summarize_incrementally import ResumableRun
 from distillframe.sources.files import matches_pattern
 from distillframe.sources.json_documents import CORPUS_FIELD, REQUEST_FIELD, parse_documents
-from distillframe.sources.quarantine import rejects
-from distillframe.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, append_to_files, first_deliveries
+from distillframe.sources.quarantine import extend_quarantine, rejects
+from distillframe.sources.store import StoredTable
+from distillframe.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, append_to_files, first_deliveries, for_each_batch
 
-PAIRS = "streamed_pairs"
+OUTCOMES = "streamed_outcomes"
+RETRIES = "streamed_retries"
 ANSWERS = "streamed_answers"
 EXAMPLES = "streamed_examples"
 
 
 def summarize_stream(files: DataFrame, config: Config, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
-    """Append `path`, `document` and `summary` to `streamed_pairs` for a stream of `path` and `content`.
+    """Append what becomes of each file to `streamed_outcomes`, for a stream of `path` and `content`.
 
-    Bad files go to `quarantine/streamed_corpus`, in a stream of their own that never calls the model.
+    The table has the pairs, the skipped and failed documents, and the bad files with their reason and
+    content, so `rejects(read_outcomes(...))` is the stream's quarantine.
     """
     in_corpus = files.where(matches_pattern(F.col("path"), config.paths.corpus))
-    parsed = parse_documents(in_corpus, CORPUS_FIELD)
-    is_ok = F.col("status") == "ok"
-    summarized = summarize_documents(parsed.where(is_ok).select("path", "document"), "path", config)
-    return [
-        append_to_files(summarized.where(is_ok).select("path", "document", "summary"), PAIRS, config.paths, trigger),
-        append_to_files(rejects(parsed), "quarantine/streamed_corpus", config.paths, trigger),
-    ]
+    outcomes = file_outcomes(parse_documents(in_corpus, CORPUS_FIELD), config)
+    return [append_to_files(outcomes, OUTCOMES, config.paths, trigger)]
+
+
+def retry_failed_documents(spark: SparkSession, config: Config) -> None:
+    """Send the streamed documents on which the teacher has only failed to it again, as after an outage."""
+    failed = read_outcomes(spark, config).where(F.col("status") == "error")
+    ResumableRun(failed, "path", config, name=RETRIES).advance()
 
 
 def infer_stream(requests: DataFrame, config: Config, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
     """Append `final_model`'s JSON records to `streamed_answers` for a stream of `request_id` and `content`.
 
-    The model must be one that answers row by row on the executors. Repeats are dropped before it
-    is called. Bad requests go to `quarantine/streamed_requests`.
+    Each batch is answered as the infer job would, so any student will do, and appears whole as a folder
+    named after its id. Repeats are dropped first. Bad requests go to `quarantine/streamed_requests`.
     """
-    student = load_model(requests.sparkSession, config.paths.final_model, TextModel)
-    parsed = parse_documents(requests, REQUEST_FIELD)
-    answers = answer_requests(first_deliveries(valid_requests(parsed), "request_id"), student, config)
-    rejected = first_deliveries(rejects(parsed, "request_id"), "request_id")
-    return [
-        append_to_files(answers, ANSWERS, config.paths, trigger, file_format="json"),
-        append_to_files(rejected, "quarantine/streamed_requests", config.paths, trigger),
-    ]
+    paths, student = config.paths, load_model(requests.sparkSession, config.paths.final_model, TextModel)
+
+    @releasing_stages()
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        # Even a batch that comes again is read, so that the stream remembers its ids.
+        spark, parsed = batch.sparkSession, store_parsed(parse_documents(batch, REQUEST_FIELD))
+        folder = Location(spark, paths.output(f"{ANSWERS}/batch={batch_id}"))
+        if not folder.exists():
+            extend_quarantine(rejects(parsed, "request_id"), paths.quarantine("streamed_requests"))
+            pending = Location(spark, paths.output(f"{ANSWERS}/_pending-{uuid.uuid4().hex}"))
+            answer_requests(valid_requests(parsed), student, config).write.json(pending.uri, ignoreNullFields=False)
+            pending.move_to(folder)
+
+    once = first_deliveries(requests.select("request_id", "content"), "request_id")
+    return [for_each_batch(once, ANSWERS, paths, trigger, answer)]
 
 
 def format_stream(pairs: DataFrame, config: Config, trigger: Trigger = UNTIL_CAUGHT_UP) -> list[StreamingQuery]:
@@ -59,14 +75,23 @@ def format_stream(pairs: DataFrame, config: Config, trigger: Trigger = UNTIL_CAU
     return [append_to_files(examples, EXAMPLES, config.paths, trigger, partition_by=["split"])]
 
 
-def read_pairs(spark: SparkSession, config: Config) -> DataFrame:
+def read_outcomes(spark: SparkSession, config: Config) -> DataFrame:
     """What `summarize_stream` has stored so far."""
-    return spark.read.schema("path string, document string, summary string").parquet(config.paths.output(PAIRS))
+    schema = "path string, status string, document string, summary string, error string, content string"
+    return spark.read.schema(schema).parquet(config.paths.output(OUTCOMES))
+
+
+def read_pairs(spark: SparkSession, config: Config) -> DataFrame:
+    """The pairs of `summarize_stream` so far, with those that retries have added."""
+    outcomes, retries = read_outcomes(spark, config), StoredTable(spark, config.paths.output(RETRIES))
+    attempts = outcomes.unionByName(retries.read(), allowMissingColumns=True) if retries.exists() else outcomes
+    return attempts.where(F.col("status") == "ok").select("path", "document", "summary")
 
 
 def read_answers(spark: SparkSession, config: Config) -> DataFrame:
     """What `infer_stream` has stored so far."""
-    return spark.read.schema("request_id bigint, input string, output string").json(config.paths.output(ANSWERS))
+    answers = spark.read.schema("request_id bigint, input string, output string").json(config.paths.output(ANSWERS))
+    return answers.drop("batch")
 
 
 def read_examples(spark: SparkSession, config: Config) -> DataFrame:

@@ -25,16 +25,17 @@ def _writer(rows: DataFrame, name: str, paths: Paths, trigger: Trigger) -> DataS
 
 
 def append_to_files(
-    rows: DataFrame,
-    name: str,
-    paths: Paths,
-    trigger: Trigger,
-    file_format: str = "parquet",
-    partition_by: Sequence[str] = (),
+    rows: DataFrame, name: str, paths: Paths, trigger: Trigger, partition_by: Sequence[str] = ()
 ) -> StreamingQuery:
-    """Append with Spark's file sink, whose log shows readers each batch exactly once."""
-    writer = _writer(rows, name, paths, trigger).format(file_format).option("ignoreNullFields", False)
-    return writer.start(paths.output(name), partitionBy=list(partition_by) or None)
+    """Append Parquet with Spark's file sink, whose log shows readers each batch exactly once."""
+    return _writer(rows, name, paths, trigger).start(paths.output(name), "parquet", partitionBy=[*partition_by] or None)
+
+
+def for_each_batch(
+    rows: DataFrame, name: str, paths: Paths, trigger: Trigger, handle: Callable[[DataFrame, int], None]
+) -> StreamingQuery:
+    """Call `handle` with each batch and its id. After a stop the last batch may come again, with the same id."""
+    return _writer(rows, name, paths, trigger).outputMode("update").foreachBatch(handle).start()
 
 
 def upsert_into_table(
@@ -45,7 +46,7 @@ def upsert_into_table(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         UpsertTable(batch.sparkSession, paths.output(name), merge).upsert(merge(batch))
 
-    return _writer(rows, name, paths, trigger).outputMode("update").foreachBatch(upsert).start()
+    return for_each_batch(rows, name, paths, trigger, upsert)
 
 
 def first_deliveries(rows: DataFrame, key: str) -> DataFrame:

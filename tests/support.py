@@ -5,14 +5,15 @@ import math
 import os
 import uuid
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from distillframe.models.base import Generation, Generator, Request
@@ -56,6 +57,28 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(plan: str) -> list[set[str]]:
+    """The columns that go through each shuffle of a formatted plan."""
+    inputs = regex.findall(r"\) Exchange\nInput(?: \[\d+\])?: \[(.*)\]", plan)
+    return [set(regex.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+def formatted_plan(frame: DataFrame) -> str:
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def jobs_started(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds the ids of the Spark jobs that ran in it."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     with duckdb.connect() as database:
         for name in SCHEMAS:

@@ -1,5 +1,6 @@
 """The batch jobs as an operator sees them: files, reruns, restarts. All documents are made up for the tests."""
 
+import csv
 import json
 from collections import defaultdict
 from dataclasses import replace
@@ -16,6 +17,7 @@ from distillframe.config import Config, load_config
 from distillframe.filesystem import Location
 from distillframe.models.bigram import BigramStudent
 from distillframe.models.saving import load_model, save_model
+from distillframe.operators.examples import keyed_pairs
 from distillframe.operators.staging import materialize, releasing_stages
 from distillframe.plans.export import export_training_shards
 from distillframe.plans.infer import infer
@@ -169,7 +171,7 @@ def test_shards_hold_whole_padded_batches(spark, config, edge_tables):
     export_training_shards(pairs.withColumn("summary", F.lit("a<eos>")), "id", vocabulary, config)
 
     batches, files_of = defaultdict(list), defaultdict(set)
-    for file in Path(Output(spark, config.paths.output("shards")).current().parts[0]).glob("*/*/*.parquet"):
+    for file in Path(config.paths.output("shards")).glob("*/*/*.parquet"):
         for row in pyarrow.parquet.ParquetFile(file).read().to_pylist():
             batches[*file.parts[-3:-1], row["batch_id"]].append(row)
             files_of[*file.parts[-3:-1], row["batch_id"]].add(file)
@@ -197,7 +199,7 @@ def test_infer_quarantines_bad_requests_and_stops_at_a_model_error(spark, config
     assert tuples(read_quarantine(spark, config.paths.quarantine("requests"))) == [(2, "missing_key", "{}")]
     with pytest.raises(Exception, match="poisoned"):
         infer(spark.createDataFrame([(4, '{"document": "poison"}')], "request_id bigint, content string"), config)
-    assert Output(spark, config.paths.output("answers")).version() == 1
+    assert tuples(spark.read.json(config.paths.output("answers")), "request_id") == [(1,), (3,)]
 
 
 @pytest.mark.parametrize("job", JOBS)
@@ -220,12 +222,11 @@ def test_the_command_line_distils_a_folder_and_a_rerun_replaces_the_answers(spar
     main(["summarize", "train", "infer", "infer", "--config", str(tmp_path / "config.yaml")])
 
     assert list(map(json.loads, capsys.readouterr().out.splitlines()))[:3] == [
-        {"job": "summarize", "documents": 10, "pairs": 10},
-        {"job": "train", "train_rows": 8, "test_rows": 2, "train_steps": 1},
-        {"job": "infer", "requests": 1, "answered": 1},
+        {"job": "summarize", "documents": 10, "pairs": 10, "output": f"{tmp_path}/pairs"},
+        {"job": "train", "train_rows": 8, "test_rows": 2, "train_steps": 1, "output": f"{tmp_path}/output/final_model"},
+        {"job": "infer", "requests": 1, "answered": 1, "output": f"{tmp_path}/output/answers"},
     ]
-    (folder,) = Output(spark, f"{tmp_path}/output/answers").current().parts
-    assert tuples(spark.read.json(folder), "output") == [("- One more\n- Two\n- Three",)]
+    assert tuples(spark.read.json(f"{tmp_path}/output/answers"), "output") == [("- One more\n- Two\n- Three",)]
     assert tuples(StoredTable(spark, f"{tmp_path}/output/losses").read()) == [(1, 0.0)]
 
 
@@ -235,11 +236,50 @@ def test_validate_resume_and_export_run_by_name(spark, config, model, edge_table
     paths = replace(config.paths, corpus="*", corpus_table=f"{tmp_path}/packed", vocabulary=vocabulary)
     config = replace(config, paths=paths)
 
-    assert run_job(spark, "validate", config) == {"malformed": 1, "ok": 2}
+    assert run_job(spark, "validate", config) == {"malformed": 1, "ok": 2, "output": paths.quarantine("corpus")}
     for _ in range(2):
-        assert run_job(spark, "summarize-resumably", config) == {"documents": 2, "pairs": 2}
+        assert run_job(spark, "summarize-resumably", config) == {"documents": 2, "pairs": 2, "output": paths.summaries}
     assert model.recorded() == {"first": 1, "second": 1}
-    assert run_job(spark, "export", config) == {"train_rows": 1, "test_rows": 1}
+    assert run_job(spark, "export", config) == {"train_rows": 1, "test_rows": 1, "output": paths.output("shards")}
+
+
+def read_with_csv(folder: str) -> list[list[str]]:
+    texts = (file.read_text("utf-8-sig") for file in Path(folder).glob("*.csv"))
+    return sorted(record for text in texts for record in list(csv.reader(text.splitlines()))[1:])
+
+
+def test_a_resumed_job_summarizes_an_edited_file_again_and_no_other(spark, config, model, tmp_path):
+    config = replace(config, paths=replace(config.paths, corpus=f"{tmp_path}/*.json"))
+    (tmp_path / "same.json").write_text(paragraph("same"))
+    for text in ("old text", "brand new", "old text"):
+        (tmp_path / "edited.json").write_text(paragraph(text))
+        report = run_job(spark, "summarize-resumably", config)
+        assert read_with_csv(report["output"]) == [[text, f"- {text}"], ["same", "- same"]]
+    assert model.recorded() == {"same": 1, "old text": 1, "brand new": 1}
+
+
+def test_a_rerun_exports_the_same_shards_in_the_students_own_format(spark, tmp_path):
+    pieces = ["<s>", "</s>", "[A]", *"0123456789"]
+    spark.createDataFrame(enumerate(pieces, 1), SCHEMAS["tokenizer_vocab"]).write.parquet(f"{tmp_path}/pieces")
+    chat = {"before_request": "<s>", "after_request": "", "before_answer": "[A]", "after_answer": "</s>"}
+    student = {"tokenizer": {"pieces": f"{tmp_path}/pieces", "unknown_id": 0}, "chat": chat, "pad_id": 2}
+    corpus, exports = corpus_of(spark, **{f"file{n}": paragraph(str(n % 25)) for n in range(40)}), []
+    for files in (1, 5):
+        corpus.repartition(files).write.parquet(packed := f"{tmp_path}/packed{files}")
+        paths = {"corpus": "*", "corpus_table": packed, "summaries": f"{packed}pairs", "output_dir": str(tmp_path)}
+        settings = {"paths": paths, "prompting": {"template": "{document}"}, "training": student}
+        (tmp_path / "config.yaml").write_text(yaml.safe_dump(settings))
+        *_, report = (run_job(spark, job, load_config(f"{tmp_path}/config.yaml")) for job in ("summarize", "export"))
+        exports.append(sorted(pyarrow.parquet.read_table(report["output"]).to_pylist(), key=repr))
+    assert exports[0] == exports[1] and len(exports[1]) == 2 * 32 + 8
+    assert [1, 11, 3, 0, 0, 11, 2] in [row["input_ids"][: sum(row["attention_mask"])] for row in exports[1]]
+
+
+def test_many_copies_of_a_pair_get_distinct_keys(spark, monkeypatch):
+    monkeypatch.setattr("distillframe.operators.examples._COPIES_PER_TASK", 4)
+    pairs = spark.createDataFrame([("a", "b")] * 10 + [("a:", "b"), ("a", ":b")], "document string, summary string")
+    keyed = keyed_pairs(pairs)
+    assert tuples(keyed, "document", "summary") == tuples(pairs) and len(set(tuples(keyed, "record"))) == 12
 
 
 def test_a_job_frees_its_own_scratch_tables_and_no_others(spark):

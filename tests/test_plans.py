@@ -5,16 +5,57 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from distillframe.config import Config
 from distillframe.operators.budget import split_by_length
+from distillframe.operators.vocabulary import encode_tokens
 from distillframe.plans.summarize import summarize_documents
-from distillframe.queries import calls, prompting, scores, training_data
+from distillframe.plans.summarize_incrementally import ResumableRun
+from distillframe.queries import calls, prompting, scores, students, training_data
 from distillframe.sources.json_documents import parse_documents
 from distillframe.sources.tables import read_table
-from tests.support import plan_of
+from tests.support import formatted_plan, plan_of, shuffled_columns
 
 PYTHON_NODE = re.compile(r"EvalPython|MapInArrow|InPandas")
 
 
+@pytest.fixture
+def plans(spark, monkeypatch) -> dict[str, list[str]]:
+    """The formatted plans of what a test collects and of what it writes."""
+    frame_class, seen = type(spark.range(0)), {"collect": [], "write": []}
+
+    def recording(action: str, original):
+        return lambda frame: seen[action].append(formatted_plan(frame)) or original(frame)
+
+    monkeypatch.setattr(frame_class, "collect", recording("collect", frame_class.collect))
+    monkeypatch.setattr(frame_class, "write", property(recording("write", frame_class.write.fget)))
+    return seen
+
+
+def test_training_sizes_its_split_and_schedule_without_reading_text(spark, sample_tables, plans):
+    students.train_student(spark, sample_tables)
+    assert plans["collect"] and not re.search(r"ReadSchema: .*\b(text|content):", "".join(plans["collect"]))
+
+
+def test_the_export_moves_the_ids_once_and_joins_nothing_to_them(spark, sample_tables, plans):
+    training_data.training_shards_export(spark, sample_tables)
+    assert "Join" not in plans["write"][-1]
+    assert sum("input_ids" in columns for columns in shuffled_columns(plans["write"][-1])) == 1
+
+
+def test_a_derived_vocabulary_encodes_inside_the_row(spark):
+    vocabulary = spark.createDataFrame([("a", 4)], "token string, token_id bigint")
+    encoded = encode_tokens(spark.range(1).withColumn("text", F.lit("a b a")), "id", vocabulary)
+    assert "Exchange" not in plan_of(encoded) and encoded.first().input_ids == [4, 3, 4]
+
+
+def test_a_restarted_run_shuffles_no_text(spark, sample_tables, config, plans):
+    for stop_after in (1, None):
+        run = ResumableRun(read_table(spark, sample_tables, "report_texts"), "doc_id", Config(config.paths), chunks=2)
+        run.advance(stop_after)
+    run.outcomes().collect()
+    assert not {"document", "summary"} & set().union(*shuffled_columns("".join(plans["write"] + plans["collect"])))
+
+
 def test_summarizing_is_one_stage_that_parses_and_calls_the_model_once(spark, sample_tables, config):
     parsed = parse_documents(read_table(spark, sample_tables, "corpus_files"), "paragraph")
     is_ok = F.col("status") == "ok"

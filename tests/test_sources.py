@@ -3,6 +3,7 @@
 import csv
 import json
 import random
+from functools import partial
 from pathlib import Path
 
 import pyarrow.fs
@@ -11,12 +12,13 @@ from pyspark.sql import functions as F
 
 from distillframe import filesystem
 from distillframe.operators.latest import latest
+from distillframe.sources import csv_ranges
 from distillframe.sources import files as folders
-from distillframe.sources.files import matches_pattern, read_folder
+from distillframe.sources.files import matches_pattern, measure_files, read_folder, read_listed
 from distillframe.sources.json_documents import parse_documents, scan_corpus, validate_corpus
 from distillframe.sources.pair_csv import check_pair_files, pair_records, read_pair_files, write_pairs
 from distillframe.sources.quarantine import BadInput, quarantine, read_quarantine, rejects
-from distillframe.sources.store import Output, StoredTable, UpsertTable
+from distillframe.sources.store import Delivery, Output, StoredTable, UpsertTable
 from distillframe.sources.tables import read_parquet, read_table
 from tests.edge_tables import BAD_CSV_FILES, DOCUMENTS, csv_file, json_files
 from tests.support import plan_of, tuples
@@ -65,12 +67,18 @@ def test_a_remote_store_is_listed_and_read_like_a_local_folder(tmp_path, monkeyp
     write_files(tmp_path, {"raw/a.json": "abc", "raw/sub/b.json": ""})
     store = pyarrow.fs.SubTreeFileSystem(str(tmp_path), pyarrow.fs.LocalFileSystem())
     monkeypatch.setattr(filesystem, "_connect", lambda scheme, authority: (store, "."))
-    assert dict(folders._entries("s3a://bucket/raw")) == {"a.json": 3, "sub": None}
+    assert dict(folders._entries("s3a://bucket/raw")) == {"a.json": 3, "sub/": None}
     assert dict(folders._entries("s3a://bucket/missing")) == {}
     ranges = pyarrow.record_batch({"uri": ["s3a://bucket/raw/a.json"] * 2, "offset": [0, 1], "size": [3, 1]})
     assert [batch["bytes"].to_pylist() for batch in folders._read_batches([ranges])] == [[b"abc", b"b"]]
 
 
+def test_a_ready_table_of_paths_replaces_the_listing(spark, tmp_path):
+    write_files(tmp_path, {"a.json": "abc", "unlisted.json": ""})
+    inventory = spark.createDataFrame([("a", f"file:{tmp_path}/a.json", None)], "path string, uri string, size bigint")
+    assert tuples(read_listed(measure_files(inventory))) == [("a", "abc")]
+
+
 def test_missing_input_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match=r"nowhere/\*\.json"):
         scan_corpus(spark, f"{tmp_path}/nowhere/*.json")
@@ -101,6 +109,14 @@ def test_json_verdicts_agree_with_python_on_damaged_files(spark):
     assert [row for row in parsed.collect() if (row.status, row.document) != parse_in_python(row.content)] == []
 
 
+def test_long_numbers_deep_nesting_and_long_keys_are_valid_json(spark):
+    key, text = "k\\n😀" * 20_000, "x" * 60_000
+    members = [f'"n": {"1" * 1100}', f'"deep": {"[" * 1100}{"]" * 1100}', f'"a": "b", "{key}" : {{"{key}": 1}}']
+    contents = [f'{{{member}, "paragraph": "{text}"}}' for member in (*members, f'"{key}\\q": 1')]
+    parsed = parse_documents(spark.createDataFrame(enumerate(contents), "id int, content string"), "paragraph")
+    assert tuples(parsed, "id", "status", "document") == [*((n, "ok", text) for n in range(3)), (3, "malformed", None)]
+
+
 def test_bad_files_are_quarantined_or_fail_a_strict_run(spark, tmp_path):
     rows = [("a.json", '{"paragraph": ""}'), ("b.json", '{"paragraph": 1}'), ("c.txt", "{")]
     bad = rejects(validate_corpus(spark.createDataFrame(rows, "path string, content string"), "*.json"))
@@ -128,7 +144,7 @@ def test_written_pairs_replace_earlier_ones_and_suit_any_csv_reader(spark, tmp_p
     write_pairs(spark.createDataFrame(pairs, "document string, summary string"), path)
 
     records = []
-    for file in Path(Output(spark, path).current().parts[0]).glob("*.csv"):
+    for file in Path(path).rglob("*.csv"):
         assert file.read_bytes().startswith(b"\xef\xbb\xbfdocument,summary\n")
         with file.open(encoding="utf-8-sig", newline="") as lines:
             records += list(map(tuple, csv.reader(lines, strict=True)))[1:]
@@ -136,19 +152,41 @@ def test_written_pairs_replace_earlier_ones_and_suit_any_csv_reader(spark, tmp_p
     assert tuples(pair_records(check_pair_files(read_pair_files(spark, path))), "document", "summary") == sorted(pairs)
 
 
-def test_large_pair_files_are_read_in_sections_and_rejected_whole(spark, tmp_path):
-    pairs = [*random_pairs(200), ("long\n" * 300, "field"), *random_pairs(20)]
+@pytest.mark.parametrize("section_bytes", [257, 1 << 20])
+def test_records_and_verdicts_do_not_depend_on_the_size_of_sections(spark, tmp_path, section_bytes):
+    pairs = [*random_pairs(200), ("long\n" * 600, "field"), *random_pairs(20)]
     files = {
         "large.csv": csv_file(pairs),
-        "small.csv": csv_file([("a", "b")]),
-        "cut.csv": csv_file(pairs) + '"never closed\n',
+        "late header.csv": "\r\n" * 400 + "document,summary\na,b",
+        "cut.csv": csv_file(pairs[:50]) + "a,b,c\n" + "a,b\n" * 200 + '"never closed\n',
         "stray.csv": csv_file(pairs[:50]) + 'a"b,c\n' + csv_file(pairs),
+        "wide.csv": csv_file(pairs) + "a,b,c\n" * 200,
     }
     write_files(tmp_path, files)
-    checked = check_pair_files(read_pair_files(spark, f"{tmp_path}/*.csv", section_bytes=257))
-    assert checked.where(F.col("path").contains("large.csv#")).count() > 10
-    assert tuples(pair_records(checked), "document", "summary") == sorted([*pairs, ("a", "b")])
-    assert {Path(row.path).name.partition("#")[0] for row in rejects(checked).collect()} == {"cut.csv", "stray.csv"}
+    checked = check_pair_files(read_pair_files(spark, f"{tmp_path}/*.csv", section_bytes))
+    assert (checked.count() > 15) == (section_bytes == 257)
+    records = [(f"{tmp_path}/large.csv", number, *pair) for number, pair in enumerate(pairs, 1)]
+    assert tuples(pair_records(checked)) == [*records, (f"{tmp_path}/late header.csv", 1, "a", "b")]
+    reasons = [(Path(path).stem, reason) for path, reason in tuples(rejects(checked), "path", "reason")]
+    assert reasons == [("cut", "bad_quoting"), ("stray", "bad_quoting"), ("wide", "field_count")]
+
+
+def test_a_record_too_long_to_hold_fails_and_names_its_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_ranges, "_LONGEST_RANGE", 1000)
+    write_files(tmp_path, {"huge.csv": csv_file([("a", "b" * 3000)])})
+    with pytest.raises(Exception, match=r"too long to hold.*huge\.csv"):
+        read_pair_files(spark, f"{tmp_path}/*.csv", section_bytes=257)
+
+
+def test_a_delivery_keeps_what_it_replaces_and_spares_other_files(spark, tmp_path):
+    for rows in (5, 2):
+        with Delivery(spark, f"{tmp_path}/ours").writing() as folder:
+            spark.range(rows).write.parquet(folder)
+    assert spark.read.parquet(f"{tmp_path}/ours").count() == 2
+    assert spark.read.parquet(f"{tmp_path}/ours.versions/*").count() == 5
+    write_files(tmp_path, {"theirs/notes.txt": "keep"})
+    with pytest.raises(FileExistsError, match="theirs"), Delivery(spark, f"{tmp_path}/theirs").writing():
+        pass
 
 
 def test_a_field_with_very_many_quotes_needs_no_stack(spark):
@@ -186,6 +224,19 @@ def test_upserts_survive_compaction(spark, tmp_path):
     assert len(table.current().parts) == 2
 
 
+def test_small_upserts_leave_the_base_alone_and_few_keys_read_few_buckets(spark, tmp_path):
+    merge = partial(latest, per=["id"], by=["version"])
+    table = UpsertTable(spark, str(tmp_path), merge, max_parts=3, seek_by=["id"])
+    table.upsert(spark.range(50_000).withColumn("version", F.lit(0)))
+    (base,) = table.current().parts
+    for version in range(1, 8):
+        table.upsert(spark.range(version, version + 2, numPartitions=1).withColumn("version", F.lit(version)))
+    assert table.current().parts[0] == base and len(table.current().parts) <= 3
+    found = table.read(keys=spark.range(0, 12, 4))
+    assert tuples(found) == [(0, 0), (4, 4), (8, 7)]
+    assert "PushedFilters: [In(_bucket" in plan_of(found)
+
+
 def test_only_a_table_with_too_few_splits_is_spread(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     for files in (1, cores):

@@ -8,11 +8,16 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from distillframe.config import Config
 from distillframe.models.saving import save_model
+from distillframe.plans.infer import infer
+from distillframe.plans.train import train
+from distillframe.sources.quarantine import read_quarantine, rejects
 from distillframe.sources.tables import SCHEMAS
 from distillframe.streaming import jobs, monitors
-from distillframe.streaming.arrivals import arriving_files, arriving_rows
+from distillframe.streaming.arrivals import arriving_files, arriving_rows, watch_files
 from distillframe.streaming.sinks import await_all
+from tests.edge_tables import csv_file
 from tests.support import tuples
 
 NOON = datetime(2025, 3, 9, 12, tzinfo=UTC)
@@ -46,23 +51,57 @@ def test_arriving_files_are_summarized_once(spark, config, model, deliver):
 
     first = [file("a.json", "first"), file("b.json", None), file("c.txt", "ignored"), file("d.json", "w " * 2000)]
     await_all(jobs.summarize_stream(deliver("corpus_files", first), config))
-    forget_last_commit(config, jobs.PAIRS)
+    forget_last_commit(config, jobs.OUTCOMES)
     for rows in ([], [file("e.json", "second")]):
         await_all(jobs.summarize_stream(deliver("corpus_files", rows), config))
 
     assert tuples(jobs.read_pairs(spark, config), "summary") == [("- first",), ("- second",)]
     assert model.recorded() == {"first": 1, "second": 1}
-    quarantined = spark.read.parquet(config.paths.quarantine("streamed_corpus"))
-    assert tuples(quarantined, "path", "reason") == [("data/raw/b.json", "not_string")]
+    outcomes = jobs.read_outcomes(spark, config)
+    assert [status for _, status in tuples(outcomes, "path", "status")] == ["ok", "not_string", "too_long", "ok"]
+    assert tuples(rejects(outcomes), "path", "reason") == [("data/raw/b.json", "not_string")]
+
+
+def test_failed_calls_are_stored_and_can_be_retried(spark, config, deliver):
+    files = [(f"data/raw/{text}.json", NOON, json.dumps({"paragraph": text})) for text in ("fine", "poison")]
+    await_all(jobs.summarize_stream(deliver("corpus_files", files), config))
+    assert tuples(jobs.read_outcomes(spark, config), "status") == [("error",), ("ok",)]
+    for attempt in (config, Config(config.paths), Config(config.paths)):
+        jobs.retry_failed_documents(spark, attempt)
+    assert tuples(jobs.read_pairs(spark, config), "summary") == [("- fine",), ("- poison",)]
 
 
 def test_loose_files_are_summarized_as_they_appear(spark, config, tmp_path):
     config = replace(config, paths=replace(config.paths, corpus=f"{tmp_path}/*.json"))
-    for name in ("a", "b (1)"):
+    source = spark, config.paths.corpus, f"{tmp_path}/ledger"
+    await_all(jobs.summarize_stream(arriving_files(*source), config))
+    (tmp_path / "empty.json").touch()
+    for name in ("_a", "b (1)"):
         (tmp_path / f"{name}.json").write_text(json.dumps({"paragraph": name}))
-        await_all(jobs.summarize_stream(arriving_files(spark, config.paths.corpus), config))
-    expected = [(f"{tmp_path}/{name}.json", name, f"- {name}") for name in ("a", "b (1)")]
+        await_all(jobs.summarize_stream(arriving_files(*source), config))
+    expected = [(f"{tmp_path}/{name}.json", name, f"- {name.strip('_')}") for name in ("_a", "b (1)")]
     assert tuples(jobs.read_pairs(spark, config)) == expected
+    assert tuples(rejects(jobs.read_outcomes(spark, config))) == [(f"{tmp_path}/empty.json", "malformed", "")]
+
+
+def test_a_watcher_notes_each_file_once(spark, tmp_path):
+    (tmp_path / "a.json").touch()
+    watcher = watch_files(spark, f"{tmp_path}/*.json", f"{tmp_path}/ledger", "1 second")
+    while len(watcher.recentProgress) < 2:
+        watcher.awaitTermination(1)
+    watcher.stop()
+    assert tuples(spark.read.parquet(f"{tmp_path}/ledger"), "path") == [(f"{tmp_path}/a.json",)]
+
+
+@pytest.mark.parametrize("student", ["extractive", "counts"])
+def test_trained_students_answer_a_stream_as_they_answer_a_batch(spark, config, deliver, broadcast_limit, student):
+    pairs = csv_file([(f"One {number}. Two. Three. Aside.", "- One\n- Two") for number in range(10)])
+    train(spark.createDataFrame([("pairs.csv", pairs)], "path string, content string"), replace(config, student=student))
+    broadcast_limit(0)
+    requests = [(1, NOON, '{"document": "Two. Aside. One more. Three."}'), (2, NOON, '{"document": "Unseen"}')]
+    await_all(jobs.infer_stream(deliver("request_files", requests), config))
+    expected = tuples(infer(spark.createDataFrame(requests, SCHEMAS["request_files"]), config))
+    assert tuples(jobs.read_answers(spark, config)) == expected and expected[0][2]
 
 
 def test_a_request_is_answered_once_however_late_it_repeats(spark, config, model, deliver):
@@ -73,7 +112,7 @@ def test_a_request_is_answered_once_however_late_it_repeats(spark, config, model
 
     assert tuples(jobs.read_answers(spark, config)) == [(1, "same", "- same"), (3, "same", "- same")]
     assert model.recorded() == {"same": 2}
-    assert tuples(spark.read.parquet(config.paths.quarantine("streamed_requests"))) == [(2, "malformed", "{")]
+    assert tuples(read_quarantine(spark, config.paths.quarantine("streamed_requests"))) == [(2, "malformed", "{")]
 
 
 def test_a_student_error_stops_all_streams_of_the_job(spark, config, model, deliver):

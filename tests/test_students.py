@@ -9,12 +9,31 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from distillframe.models import bigram_training
+from distillframe.models import bigram_training, decoding, loss_log
 from distillframe.models.backoff import BackoffStudent
 from distillframe.models.bigram import BigramStudent
-from distillframe.queries import prompting, prompting_sql, students, students_sql, training_data, training_data_sql
+from distillframe.queries import (
+    ingest,
+    prompting,
+    prompting_sql,
+    students,
+    students_sql,
+    training_data,
+    training_data_sql,
+)
 from distillframe.settings import Prompting, Sampling, Training
-from tests.support import assert_matches_sql, md5, prompt, sentences, table_rows, tokens, train_and_test, tuples, words
+from tests.support import (
+    assert_matches_sql,
+    jobs_started,
+    md5,
+    prompt,
+    sentences,
+    table_rows,
+    tokens,
+    train_and_test,
+    tuples,
+    words,
+)
 
 
 def train_step_by_step(texts: list[str], training: Training) -> dict[int, float]:
@@ -48,6 +67,60 @@ def test_the_loss_curve_equals_training_step_by_step(spark, monkeypatch):
     assert dict(run.losses.collect()) == pytest.approx(train_step_by_step(texts, training), rel=1e-12)
 
 
+def test_the_loss_log_equals_learning_step_by_step(spark, any_tables, monkeypatch):
+    monkeypatch.setattr(loss_log, "_STEPS_PER_BLOCK", 16)
+    train, _ = usable_sequences(any_tables)
+    size = len({token for row in train for token in row["input_ids"]}) + 1
+    counts, totals, losses = Counter(), Counter(), []
+    for epoch in range(2):
+        for batch in batched(sorted(train, key=lambda row: md5(f"42:{epoch}:{row['example_id']}")), 4):
+            pairs = [pair for row in batch for pair in pairwise(row["input_ids"])]
+            losses.append(pairs and fmean(-math.log((counts[pair] + 1) / (totals[pair[0]] + size)) for pair in pairs))
+            counts.update(pairs)
+            totals.update(context for context, _ in pairs)
+    steps = [min(end, len(losses)) for end in range(100, len(losses) + 100, 100)]
+    means = [pytest.approx(fmean(filter(None, since)), rel=1e-12) for since in batched(losses, 100)]
+    expected = [(step, step / (len(losses) // 2), mean) for step, mean in zip(steps, means)]
+    assert tuples(students.train_loss_log(spark, any_tables)) == expected
+
+
+def test_the_loss_log_without_pairs_and_without_examples(spark, empty_tables):
+    single_ids = spark.range(5).withColumn("input_ids", F.array("id"))
+    assert tuples(loss_log.training_loss_log(single_ids, "id")) == [(4, 2.0, None)]
+    assert students.train_loss_log(spark, empty_tables).collect() == []
+
+
+def longest_match_encoder(pieces: dict[str, int]):
+    longest = max(map(len, pieces))
+
+    def encode(text: str) -> list[int]:
+        ids, at = [], 0
+        while at < len(text):
+            stretches = (text[at : at + length] for length in range(longest, 0, -1))
+            piece = next(filter(pieces.__contains__, stretches), text[at])
+            ids.append(pieces.get(piece, 0))
+            at += len(piece)
+        return ids
+
+    return encode
+
+
+def test_distilling_for_a_student_with_another_vocabulary(spark, any_tables):
+    rows = sorted(table_rows(any_tables, "tokenizer_vocab"), key=lambda row: -row["token_id"])
+    pieces = {row["piece"]: row["token_id"] for row in rows if row["piece"]}
+    teacher = longest_match_encoder(pieces)
+    student = longest_match_encoder({piece: n for piece, n in pieces.items() if len(piece) < 3} | {"<s>": 1, "</s>": 2})
+    texts = []
+    for document in filter(None, (row["document"] for row in table_rows(any_tables, "report_texts"))):
+        answer = "\n".join("- " + sentence[:48].rstrip(" ") for sentence in sentences(document)[:3]).strip()
+        if answer and len(teacher(document)) < 2000 and len(teacher(prompt(document))) < 2000:
+            request = prompt(document).removeprefix("<bos><start_of_turn>user\n").removesuffix("<end_of_turn>\n")
+            texts.append(f"<s>[INST]{request}[/INST]{answer}</s>")
+    found = tuples(students.distill_across_tokenizers(spark, any_tables))
+    assert [row[:2] for row in found] == sorted((text, student(text)[:2048]) for text in texts)
+    assert sum(split == "test" for *_, split in found) == math.ceil(len(texts) / 5)
+
+
 def allowed_successors(data_dir: str) -> dict[str, set[str]]:
     counts = defaultdict(Counter)
     for pair in table_rows(data_dir, "summary_pairs"):
@@ -65,7 +138,8 @@ def test_sampled_answers_follow_the_pruned_successors_and_stop_for_their_reason(
     allowed = allowed_successors(any_tables)
     contents = {row["request_id"]: row["content"] for row in table_rows(any_tables, "request_files")}
     answers = students.student_decode_sampled(spark, any_tables).collect()
-    assert answers
+    requests = ingest.inference_request_scan(spark, any_tables).where("status = 'ok'").collect()
+    assert sorted(row[0] for row in answers) == sorted(row.request_id for row in requests if tokens(row.document)) != []
     for request_id, output, reason in answers:
         document = json.loads(contents[request_id])["document"]
         walk = [tokens(document)[0], *filter(None, output.split(" "))]
@@ -97,10 +171,23 @@ def test_answers_are_the_same_when_the_model_does_not_fit_a_broadcast(spark, sma
     documents = spark.range(60).withColumn("document", F.when(F.col("id") > 0, "go").otherwise("unseen"))
     whole = tuples(small_student.continue_documents(documents, "id", Prompting(), Sampling()))
     assert {reason for _, _, reason in whole} == {"length", "dead_end", "end"}
-    broadcast_limit(250)
+    broadcast_limit(80)
     assert tuples(small_student.continue_documents(documents.repartition(3), "id", Prompting(), Sampling())) == whole
 
 
+@pytest.mark.parametrize("do_sample", [False, True])
+def test_a_long_walk_through_a_model_over_the_limit_takes_few_jobs(spark, broadcast_limit, monkeypatch, do_sample):
+    monkeypatch.setattr(decoding, "_PAGE_BYTES", 10_000)
+    counts = [(f"t{n}", f"t{n + stride}", 1) for n in range(3000) for stride in (1, 2)]
+    student = BigramStudent(spark.createDataFrame(counts, "context string, token string, n_seen bigint"))
+    request = spark.range(1).withColumn("document", F.lit("t0")), "id", Prompting(), Sampling(do_sample=do_sample)
+    whole = tuples(student.continue_documents(*request))
+    broadcast_limit(0)
+    with jobs_started(spark) as jobs:
+        assert tuples(student.continue_documents(*request)) == whole
+    assert len(whole[0][1].split()) > 1000 and len(jobs) < 30
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
