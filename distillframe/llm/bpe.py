@@ -12,11 +12,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from distillframe.filesystem import Location
-from distillframe.llm.columns import per_batch
+from distillframe.llm.columns import per_batch, with_fields
 from distillframe.llm.merges import Vocabulary, WordEncoder
 from distillframe.llm.numeric import run_starts
 from distillframe.llm.pretokens import word_starts
@@ -41,9 +41,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Special tokens that stand in a text get their own ids, and none are added. Bytes that are not valid
     UTF-8 are encoded as U+FFFD.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((WordEncoder(vocabulary), vocabulary.special))
-    text = utf8(F.make_valid_utf8("text"))
-    return docs.withColumn("token_ids", per_batch(functools.partial(_encode, shared=shared), "array<int>", text))
+    encoder = functools.partial(_encode, shared=_share(docs, vocabulary))
+    return docs.withColumn("token_ids", per_batch(encoder, "array<int>", _valid_text()))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -51,9 +50,14 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Null and unknown ids are skipped, and a null list is empty. Characters cut short become U+FFFD.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(pa.array([*vocabulary.tokens, b""], pa.binary()))
-    ids = F.coalesce("token_ids", F.array())
-    return rows.withColumn("decoded", per_batch(functools.partial(_decode, shared=shared), "string", ids))
+    decoder = functools.partial(_decode, shared=_share(rows, vocabulary))
+    return rows.withColumn("decoded", per_batch(decoder, "string", F.coalesce("token_ids", F.array())))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`encode` and then `decode`, in one Python worker per task instead of two."""
+    both = functools.partial(_round_trip, shared=_share(docs, vocabulary))
+    return with_fields(docs, per_batch(both, "token_ids array<int>, decoded string", _valid_text()))
 
 
 class TextEncoder:
@@ -93,6 +97,16 @@ class TextEncoder:
         return ids
 
 
+def _valid_text() -> Column:
+    return utf8(F.make_valid_utf8("text"))
+
+
+def _share(rows: DataFrame, vocabulary: Vocabulary) -> Broadcast:
+    """The word encoder, the special tokens, and each id's bytes followed by none for unknown ids."""
+    tables = WordEncoder(vocabulary), vocabulary.special, pa.array([*vocabulary.tokens, b""], pa.binary())
+    return rows.sparkSession.sparkContext.broadcast(tables)
+
+
 def _end_to_end(values: pa.Array) -> tuple[bytes, np.ndarray]:
     joined = pc.binary_join(pa.ListArray.from_arrays([0, len(values)], values), pa.scalar(b"", values.type))
     return joined[0].as_py(), np.r_[0, np.cumsum(pc.binary_length(values).to_numpy(), dtype=np.int64)]
@@ -104,16 +118,27 @@ def _slices(batch: pa.Array, sizes: pa.Array) -> Iterator[pa.Array]:
 
 
 def _encode(batches: Iterator[pa.Array], shared: Broadcast) -> Iterator[pa.Array]:
-    encoder = TextEncoder(*shared.value)
+    words, special, _ = shared.value
+    encoder = TextEncoder(words, special)
     for batch in batches:
         yield from map(encoder.encode, _slices(batch, pc.binary_length(batch)))
 
 
 def _decode(batches: Iterator[pa.Array], shared: Broadcast) -> Iterator[pa.Array]:
-    tokens, nothing = shared.value, len(shared.value) - 1
+    *_, tokens = shared.value
     for batch in batches:
-        for lists in _slices(batch, batch.value_lengths()):
-            ids = lists.flatten().fill_null(nothing).to_numpy()
-            pieces = tokens.take(np.where((ids >= 0) & (ids < nothing), ids, nothing))
-            texts = pc.binary_join(pa.ListArray.from_arrays(pc.subtract(lists.offsets, lists.offsets[0]), pieces), b"")
-            yield pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+        yield from (_spell(lists, tokens) for lists in _slices(batch, batch.value_lengths()))
+
+
+def _round_trip(batches: Iterator[pa.Array], shared: Broadcast) -> Iterator[pa.Array]:
+    *_, tokens = shared.value
+    for lists in _encode(batches, shared):
+        yield pa.StructArray.from_arrays([lists, _spell(lists, tokens)], ["token_ids", "decoded"])
+
+
+def _spell(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    nothing = len(tokens) - 1
+    ids = lists.flatten().fill_null(nothing).to_numpy()
+    pieces = tokens.take(np.where((ids >= 0) & (ids < nothing), ids, nothing))
+    texts = pc.binary_join(pa.ListArray.from_arrays(pc.subtract(lists.offsets, lists.offsets[0]), pieces), b"")
+    return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())

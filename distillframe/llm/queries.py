@@ -91,8 +91,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
-    vocabulary = default_vocabulary(spark)
-    decoded = bpe.decode(bpe.encode(read(spark, data_dir, "documents"), vocabulary), vocabulary)
+    decoded = bpe.round_trip(read(spark, data_dir, "documents"), default_vocabulary(spark))
     return decoded.select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
