@@ -35,8 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its `token_ids`, and say whether decoding them gives the text back."""
-    vocabulary = default_vocabulary(spark)
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    decoded = bpe.round_trip(docs, default_vocabulary(spark))
     checks = {"n_tokens": F.size("token_ids").cast("bigint"), "round_trips": F.col("decoded") == or_empty("text")}
     return decoded.withColumns(checks).drop("text", "decoded")
 
