@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from distillframe.functions.arrays import quotient
-from distillframe.session import ship_package
+from distillframe.llm.columns import prepare_workers
 
 _REPLACING_KINDS = ("start", "edit", "regenerate")
 _RENDERED = "section bigint, n_turns bigint, text string, loss_spans array<struct<start: int, end: int>>"
@@ -91,7 +91,7 @@ def format_conversations(
     An event with the `seq` of its message's last one is a redelivery and is skipped. Events without `seq`
     apply last, unknown kinds are ignored, null roles and texts are empty, and null ids are one conversation.
     """
-    ship_package(events.sparkSession)
+    prepare_workers(events.sparkSession)
     order = ("turn", "message_id", "seq", "kind", "role", "text")
     sections = events.select("conv_id", quotient(F.col("turn"), section_turns).alias("section"), *order)
     ordered = sections.repartition("conv_id", "section").sortWithinPartitions(*map(F.asc_nulls_last, sections.columns))

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from distillframe.llm.chat import ChatTemplate, batches_of, rows_of
-from distillframe.session import ship_package
+from distillframe.llm.columns import prepare_workers
 
 _DIGESTS = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
 
@@ -24,7 +24,7 @@ def read_back(sections: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     A SHA-256 cannot be put together from parts, so a conversation's sections stream through one task,
     which holds one of them at a time.
     """
-    ship_package(sections.sparkSession)
+    prepare_workers(sections.sparkSession)
     ordered = sections.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("section"))
     schema = StructType([sections.schema["conv_id"], *StructType.fromDDL(_DIGESTS)])
     return ordered.mapInArrow(functools.partial(_read, template=template, schema=to_arrow_schema(schema)), schema)

@@ -11,6 +11,16 @@ from pyspark.sql.types import DataType
 
 from distillframe.session import ship_package
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 << 20
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the package to the workers, and keep their batches of text small unless the session sets a size."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
 
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that no column of the table has."""
@@ -37,7 +47,7 @@ def packed(rows: DataFrame, *columns: Column | str) -> DataFrame:
 
 def per_row(function: Callable[..., Any], returns: str, *columns: Column) -> Column:
     """Call a Python function on each row's values, which travel in Arrow batches."""
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
@@ -49,7 +59,7 @@ def per_row(function: Callable[..., Any], returns: str, *columns: Column) -> Col
 
 def per_batch(function: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], returns: str, column: Column) -> Column:
     """Pass a task's Arrow batches of one column through a function that keeps the rows in order."""
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return function(batches)
