@@ -18,18 +18,18 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from distillframe.llm.columns import per_row, unused_name, with_fields
+from distillframe.llm.columns import per_row, prepare_workers, unused_name, with_fields
 from distillframe.llm.numeric import ranges, run_starts
 from distillframe.llm.suffixes import PIECES, SPAN_COLUMNS, Stretch, Suffixes, find_copies, maximal_repeats, stretches
 from distillframe.llm.words import utf8, word_runs
-from distillframe.session import ship_package, shuffle_partitions
+from distillframe.operators.staging import materialize, releasing_shuffles
 
 # Pieces overlap, so that together they hold each word about three times.
 _PIECE_BYTES_PER_BYTE = 3
 _PREFIXES_PER_GROUP = 8
 _SLOTS_PER_GROUP = 256
 _MAX_SLOTS = 1 << 28
-_GROUPS_PER_TASK = 4
+_MOST_TASKS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -61,7 +61,8 @@ def remove_repeats(docs: DataFrame, window: int = 35, group_bytes: int = 16 << 2
     own text. A task holds about ten times `group_bytes`.
     """
     key, starts, ends = (unused_name(docs, name) for name in ("_key", "_starts", "_ends"))
-    spans = repeated_spans(docs, window, group_bytes).groupBy(F.struct("doc_id", "digest").alias(key))
+    with releasing_shuffles(docs.sparkSession):
+        spans = materialize(repeated_spans(docs, window, group_bytes)).groupBy(F.struct("doc_id", "digest").alias(key))
     per_document = spans.agg(F.collect_list("start").alias(starts), F.collect_list("end").alias(ends))
     joined = docs.withColumn(key, F.struct(*_row_key())).join(per_document.hint("shuffle_hash"), key, "left")
     returns = "n_words bigint, n_removed bigint, removed array<struct<start: int, end: int>>, kept_text string"
@@ -74,11 +75,11 @@ def repeated_spans(docs: DataFrame, window: int, group_bytes: int) -> DataFrame:
     if window < 1:
         raise ValueError("A window needs at least one word")
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     texts = docs.select(*_row_key(), utf8("text").alias("text"))
     partition = partition_prefixes(texts, window, group_bytes)
     deal = functools.partial(_deal_suffixes, shared=spark.sparkContext.broadcast(partition))
-    tasks = max(shuffle_partitions(spark), partition.groups // _GROUPS_PER_TASK)
+    tasks = min(partition.groups, _MOST_TASKS)
     groups = texts.mapInArrow(deal, "group int, pieces binary").repartitionById(tasks, "group")
     search = functools.partial(_search_groups, window=window, group_bytes=group_bytes)
     return groups.sortWithinPartitions("group").mapInArrow(search, "doc_id bigint, digest bigint, start int, end int")
