@@ -4,8 +4,10 @@ Taking the longest known token again and again is quick and often gives what mer
 exactly if every two neighbouring tokens are compatible: merging their bytes gives these two again.
 """
 
+import heapq
 import json
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -13,6 +15,8 @@ import pandas as pd
 from distillframe.llm.numeric import ranges, run_starts
 
 _NO_MERGE = 2**31 - 1
+# Work on all words at once takes a round per token of the longest, so longer words than this are set apart.
+_LONG_WORD = 128
 
 # Vocabulary files write these bytes as the Latin-1 characters they are, and the others as U+0100 and up.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -69,10 +73,16 @@ class WordEncoder:
         self._build_trie({vocabulary.tokens[token]: token for token in self._reachable_tokens()})
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        tokens = self.speculate(data, bounds)
+        """Speculate, verify, and merge the words that fail. Any guess will do, so long words are guessed in parts."""
+        lengths = np.diff(bounds)
+        cuts = (np.arange(bounds[word], bounds[word + 1], _LONG_WORD) for word in np.flatnonzero(lengths > _LONG_WORD))
+        tokens = self.speculate(data, np.unique(np.concatenate([bounds, *cuts])))
         failing = self.failing_words(tokens, bounds)
-        places = ranges(bounds[failing], np.diff(bounds)[failing])
-        tokens[places] = self.merge(data[places], np.repeat(failing, np.diff(bounds)[failing]))
+        short = failing[lengths[failing] <= _LONG_WORD]
+        places = ranges(bounds[short], lengths[short])
+        tokens[places] = self.merge(data[places], np.repeat(short, lengths[short]))
+        for word in failing[lengths[failing] > _LONG_WORD]:
+            tokens[bounds[word] : bounds[word + 1]] = self._merge_long_word(data[bounds[word] : bounds[word + 1]])
         return tokens
 
     def speculate(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -116,6 +126,34 @@ class WordEncoder:
             places = places[goes_on]
         return tokens
 
+    def _merge_long_word(self, data: np.ndarray) -> list[int]:
+        """`merge` for one word in n log n steps, with a heap of its pairs and links between its tokens."""
+        tokens, pairs = [*self._byte_tokens[data].tolist(), -1], []
+        following, preceding = list(range(1, len(data) + 1)), list(range(-1, len(data)))
+
+        def rank_at(place: int) -> int | None:
+            return self._rank_of_pair.get((tokens[place], tokens[following[place]]))
+
+        def offer(place: int) -> None:
+            if (rank := rank_at(place)) is not None:
+                heapq.heappush(pairs, rank << 32 | place)
+
+        for place in range(len(data)):
+            offer(place)
+        while pairs:
+            rank, place = divmod(heapq.heappop(pairs), 1 << 32)
+            if rank_at(place) == rank:
+                tokens[place], tokens[following[place]] = int(self._result[rank]), -1
+                following[place] = following[following[place]]
+                preceding[following[place]] = place
+                offer(preceding[place])
+                offer(place)
+        return tokens[:-1]
+
+    @cached_property
+    def _rank_of_pair(self) -> dict[tuple[int, int], int]:
+        return {pair: rank for rank, pair in enumerate(zip(self._left.tolist(), self._right.tolist()))}
+
     def _merge_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         ranks = self._pairs.get_indexer(left << 32 | right)
         return np.where(ranks < 0, _NO_MERGE, ranks)

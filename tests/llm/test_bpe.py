@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 from pathlib import Path
 
 import numpy as np
@@ -66,6 +67,13 @@ def test_verification_fails_exactly_the_wrong_guesses(word_encoder, sample_texts
     assert word_encoder.failing_words(guessed, bounds).tolist() == wrong.tolist()
 
 
+@pytest.mark.parametrize("alphabet", ["a", "ab", "etaoinshr", "0123456789", "한국어中文", "=-", " \n"])
+def test_very_long_words(library, word_encoder, alphabet):
+    texts = ["".join(random.Random(length).choices(alphabet, k=length)) for length in (127, 129, 256, 100_001)]
+    found = bpe.TextEncoder(word_encoder, {}).encode(pa.array([text.encode() for text in texts]))
+    assert found.to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_odd_rows_make_the_round_trip(spark, vocabulary, library):
     rows = [*enumerate(ODD_TEXTS), (None, "a<|endoftext|> b"), (None, "a<|endoftext|> b")]
     docs = with_extras(documents(spark, rows), "token_ids", "decoded")
