@@ -7,7 +7,9 @@ from html.parser import HTMLParser
 
 # HTML elements by how they take part in the text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_INVISIBLE = frozenset("button canvas iframe noscript object script select style svg template textarea title video".split())
+_INVISIBLE = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _BLOCK = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table td th tr ul".split()
@@ -23,10 +25,11 @@ _FURNITURE_MARKS = frozenset(
     "ad ads advert advertisement advertising alert aside banner breadcrumb breadcrumbs byline comment comments "
     "complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer form gdpr legal "
     "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related "
-    "replies reply share sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar widget".split()
+    "replies reply responses share sharing side sidebar signup social sponsor sponsored subscribe tags toolbar "
+    "topbar widget".split()
 )
 
-_mark_words = re.compile(r"[A-Z]?[a-z]+(?![0-9]*[a-z])|[A-Z]+(?![a-z])").findall
+_mark_words = re.compile(r"[A-Z]?[a-z0-9]*[a-z]|[A-Z]+(?![a-z])").findall
 _describes_state = re.compile(r"(?:has|with|no|tag|category)[-_]").match
 _hides = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE).search
 _marked_section = re.compile(r"<!\[")
@@ -77,7 +80,7 @@ class _BlockParser(HTMLParser):
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        while tag in _ENDED_BY.get(self._stack[-1].element.tag, ()):
+        while not self._stack[-1].is_hidden and tag in _ENDED_BY.get(self._stack[-1].element.tag, ()):
             self.handle_endtag(self._stack[-1].element.tag)
         if tag == "hr" or (tag == "br" and self._after_break):
             self.end_block()
@@ -116,7 +119,8 @@ class _BlockParser(HTMLParser):
         self.end_block()
         names = " ".join(values.get(name) or "" for name in ("class", "id", "role", "itemprop")).split()
         marks = {tag, *(word.lower() for name in names if not _describes_state(name) for word in _mark_words(name))}
-        is_page_header = "header" in marks and not (marks & _ARTICLE_MARKS or self._open["article"] or self._open["main"])
+        in_article = marks & _ARTICLE_MARKS or self._open["article"] or self._open["main"]
+        is_page_header = "header" in marks and not in_article
         is_furniture = tag != "body" and (is_page_header or bool(marks & _FURNITURE_MARKS))
         is_article = tag != "body" and not is_furniture and bool(marks & _ARTICLE_MARKS)
         parent = self._stack[-1].element

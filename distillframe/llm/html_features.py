@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import Literal, NamedTuple
 
 from distillframe.llm.html_blocks import Block, Element
@@ -11,13 +12,19 @@ Markup = Literal["article", "furniture", "beside_article", "unmarked"]
 
 _CREDIT_PER_LEVEL = (1.0, 0.6, 0.3)
 _NEARBY_STEPS = 6
+_HEADING_CHARS = 40
 
-# Stock phrases of notices and footers.
+# Stock phrases of notices and footers, and the headings of comment sections and link boxes.
 _is_notice = re.compile(
-    r"©|all rights reserved|\bcookies\b|privacy policy|terms of (?:use|service)|\b(?:subscribe|sign (?:in|up)|log in)\b"
+    r"©|all rights reserved|privacy policy|terms of (?:use|service)|\b(?:cookies|subscribe|sign (?:in|up)|log in)\b"
     r"|^(?:advertisement|sponsored|share|related|reply)\b",
     re.IGNORECASE,
 ).search
+_opens_furniture = re.compile(
+    r"(?:\d+ |reader )?(?:comments|responses|replies|leave a (?:comment|reply)|related \w+|most (?:read|popular))"
+    r"[\W\d]*",
+    re.IGNORECASE,
+).fullmatch
 _ends_sentence = re.compile(r"[.!?。…][\"'”’»)]?$").search
 
 
@@ -46,10 +53,16 @@ def describe(elements: list[Element], blocks: list[Block]) -> Iterator[tuple[Fea
         chars[element.parent] += chars[element]
         headlines[element.parent] += headlines[element]
 
-    def wraps_page(element: Element) -> bool:
-        return chars[element] > chars[elements[0]] * (0.5 if headlines[element] else 0.9 if element.tag == "form" else 1)
+    first_children = {element for before, element in pairwise(elements) if element.parent is before}
+    openings = (block for block in blocks if block.element in first_children and len(block.text) < _HEADING_CHARS)
+    announced = {block.element.parent for block in openings if _opens_furniture(block.text)}
+
+    def is_furniture(element: Element) -> bool:
+        """Whatever its name, an element around the headline and most of the text is a wrapper of the page."""
+        most = 0.5 if headlines[element] else 0.9 if element.tag == "form" else 1
+        return (element.is_furniture or element in announced) and chars[element] <= most * chars[elements[0]]
 
-    furniture = _subtrees(elements, lambda element: element.is_furniture and not wraps_page(element))
+    furniture = _subtrees(elements, is_furniture)
     densest = _densest_container([block for block in blocks if block.element not in furniture], headlines)
     core = _subtrees(elements, lambda element: element is densest)
     articles = _subtrees(elements, lambda element: element.is_article) - furniture

@@ -135,4 +135,5 @@ def _blocks(documents: DataFrame, mix: Mix) -> DataFrame:
         uses, "sum", {"before": F.col("words")}, within=["source_no", "epoch"], order=F.col("place"), span=_BUCKET_SPAN
     )
     offset = F.col("epoch") * F.col("source_size") + F.col("before")
-    return summed.where(offset + F.col("words") / 2 <= F.col("target")).withColumn("block", quotient(offset, mix.block_words))
+    taken = summed.where(offset + F.col("words") / 2 <= F.col("target"))
+    return taken.withColumn("block", quotient(offset, mix.block_words))

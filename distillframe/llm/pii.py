@@ -83,7 +83,8 @@ def with_personal_data(docs: DataFrame, model: SpanModel | None = None, threshol
 
     def for_report(span: Column) -> Column:
         fields = (span[name].alias(name) for name in ("kind", "start", "end", "is_base", "score"))
-        return F.struct(span["start"], F.array_position(F.lit(list(KINDS)), span["kind"]), F.struct(*fields).alias("span"))
+        kind_order = F.array_position(F.lit(list(KINDS)), span["kind"])
+        return F.struct(span["start"], kind_order, F.struct(*fields).alias("span"))
 
     found = _accepted(F.col("text"), model or fit_span_model(docs), threshold)
     return with_fields(docs, F.struct(F.sort_array(F.transform(found, for_report))["span"].alias("spans")))
@@ -186,7 +187,8 @@ def _accepted(text: Column, model: SpanModel, threshold: float) -> Column:
 
         return let(_running(spans["byte_end"], F.greatest), annotate)
 
-    likely = F.filter(F.transform(candidates(text), scored), lambda span: span["is_base"] | (span["score"] >= threshold))
+    judged = F.transform(candidates(text), scored)
+    likely = F.filter(judged, lambda span: span["is_base"] | (span["score"] >= threshold))
     ordered = let(F.sort_array(likely), with_cover)
     return F.filter(ordered, lambda span: span["is_base"] | (span["byte_end"] > span["covered"]))
 

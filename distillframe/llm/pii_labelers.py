@@ -123,7 +123,8 @@ def _well_formed(candidate: Column) -> Column:
 
 
 def _part_of_a_code(candidate: Column) -> Column:
-    return F.when(candidate["before"].rlike(r"(?:\w|[0-9][.-])\z") | candidate["after"].rlike(r"^(?:\w|[.-][0-9])"), False)
+    is_glued = candidate["before"].rlike(r"(?:\w|[0-9][.-])\z") | candidate["after"].rlike(r"^(?:\w|[.-][0-9])")
+    return F.when(is_glued, False)
 
 
 def _listed(candidate: Column) -> Column:

@@ -85,8 +85,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     docs = read(spark, data_dir, "documents")
     model = toxicity.fit_toxicity(docs, read(spark, data_dir, "labels").where(~held_out))
-    scored = toxicity.with_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+    score = F.col("toxicity")
+    verdict = held_out.alias("held_out"), score.alias("score"), (score >= 0.3).cast("int").alias("predicted")
+    return toxicity.with_toxicity(docs, model).select("doc_id", *verdict)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,8 @@ def _hypergeometric(good: Column, bad: Column, draws: Column, key: Column) -> Co
     highest = F.least(good, draws, F.ceil(mean + reach))
 
     def state(log_weight: Column, score: Column, outcome: Column) -> Column:
-        return F.struct(log_weight.alias("log_weight"), F.struct(score.alias("score"), outcome.alias("x")).alias("best"))
+        best = F.struct(score.alias("score"), outcome.alias("outcome"))
+        return F.struct(log_weight.alias("log_weight"), best.alias("best"))
 
     def consider(so_far: Column, x: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64(key, x), 12) + 0.5) / 2.0**52
@@ -74,7 +75,8 @@ def _hypergeometric(good: Column, bad: Column, draws: Column, key: Column) -> Co
         own = state(so_far["log_weight"] + to_next, so_far["log_weight"] - F.log(-F.log(uniform)), x)
         return own.withField("best", F.greatest(own["best"], so_far["best"]))
 
-    return F.aggregate(F.sequence(lowest, highest), state(F.lit(0.0), F.lit(float("-inf")), lowest), consider)["best"]["x"]
+    start = state(F.lit(0.0), F.lit(float("-inf")), lowest)
+    return F.aggregate(F.sequence(lowest, highest), start, consider)["best"]["outcome"]
 
 
 def _children(blocks: int, shards: int, seed: int) -> Column:

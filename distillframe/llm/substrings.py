@@ -60,14 +60,15 @@ def remove_repeats(docs: DataFrame, window: int = 35, group_bytes: int = 16 << 2
     shorter than a window. `doc_id` is an integer that may be null or repeated: each row is judged by its
     own text. A task holds about ten times `group_bytes`.
     """
-    key, starts, ends = (unused_name(docs, name) for name in ("_key", "_starts", "_ends"))
     with releasing_shuffles(docs.sparkSession):
-        spans = materialize(repeated_spans(docs, window, group_bytes)).groupBy(F.struct("doc_id", "digest").alias(key))
-    per_document = spans.agg(F.collect_list("start").alias(starts), F.collect_list("end").alias(ends))
+        found = materialize(repeated_spans(docs, window, group_bytes))
+    key, spans = unused_name(docs, "_key"), unused_name(docs, "_spans")
+    own_spans = F.collect_set(F.struct("start", "end")).alias(spans)
+    per_document = found.groupBy(F.struct("doc_id", "digest").alias(key)).agg(own_spans)
     joined = docs.withColumn(key, F.struct(*_row_key())).join(per_document.hint("shuffle_hash"), key, "left")
     returns = "n_words bigint, n_removed bigint, removed array<struct<start: int, end: int>>, kept_text string"
-    cut = per_row(_cut_out, returns, utf8("text"), F.col(starts), F.col(ends))
-    return with_fields(joined, cut).drop(key, starts, ends)
+    cut = per_row(_cut_out, returns, utf8("text"), F.col(spans)["start"], F.col(spans)["end"])
+    return with_fields(joined, cut).drop(key, spans)
 
 
 def repeated_spans(docs: DataFrame, window: int, group_bytes: int) -> DataFrame:
@@ -146,8 +147,9 @@ def _route(stretch: Stretch, partition: PrefixPartition) -> tuple[pa.Table, np.n
     lengths = partition.prefix_lengths(stretch, anchor)
     first_with_prefix = np.clip(anchor + lengths - window, first, last + 1)
     alone, remains = ranges(first, first_with_prefix - first), first_with_prefix <= last
+    anchored = Suffixes(anchor, first_with_prefix, last).where(remains)
     routed = [
-        (stretch.pieces(Suffixes(anchor, first_with_prefix, last).where(remains)), stretch.hash(anchor, lengths)[remains]),
+        (stretch.pieces(anchored), stretch.hash(anchored.anchor, lengths[remains])),
         (stretch.pieces(Suffixes(alone, alone, alone)), stretch.hash(alone, window)),
         (settled, suffixes.first[copies] + settled["doc_id"].to_numpy()),
     ]
@@ -181,9 +183,8 @@ def _fold(held: list[pa.RecordBatch]) -> tuple[pa.Table, pa.Table]:
 
 
 def _cut_out(text: bytes, starts: list[int] | None, ends: list[int] | None) -> dict:
-    """Starts and ends need not be paired: sorted apart, they cover the same words."""
     removed = []
-    for start, end in zip(sorted(starts or ()), sorted(ends or ())):
+    for start, end in sorted(zip(starts or (), ends or ())):
         if removed and start <= removed[-1][1]:
             start = removed.pop()[0]
         removed.append((start, end))

@@ -83,14 +83,16 @@ def _features(distinct_windows: set[bytes], advantages: Advantages) -> np.ndarra
     return np.concatenate([[1, np.log1p(len(ratios) / 100)], reached > 0, np.log1p(reached)])
 
 
-def _sample(docs: DataFrame, labels: DataFrame, n_docs: int, n_bytes: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """The sampled texts, whether each is toxic, and how many labelled texts each stands for."""
-    text = utf8("text")
-    sized = docs.select("doc_id", F.xxhash64(text).alias("digest"), F.length(text).alias("size"))
+def _sample(docs: DataFrame, labels: DataFrame, n_docs: int, n_bytes: int) -> tuple[list, np.ndarray, np.ndarray]:
+    """The sampled texts, whether each is toxic, and how many labelled texts each stands for.
+
+    The sample is chosen from ids and sizes, and only its own texts are fetched.
+    """
+    texts = docs.select("doc_id", utf8("text").alias("text")).withColumn("digest", F.xxhash64("text"))
     known = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1)).distinct()
-    labelled = materialize(
-        sized.join(known, "doc_id").groupBy("digest", "size").agg(F.max("toxic").alias("toxic"), F.min("doc_id").alias("doc_id"))
-    )
+    sized = texts.select("doc_id", "digest", F.length("text").alias("size")).join(known, "doc_id")
+    distinct = sized.groupBy("digest", "size").agg(F.max("toxic").alias("toxic"), F.min("doc_id").alias("doc_id"))
+    labelled = materialize(distinct)
     chosen, shares = [], {}
     for label, total in labelled.groupBy("toxic").count().collect():
         room, before = n_bytes, len(chosen)
@@ -100,7 +102,7 @@ def _sample(docs: DataFrame, labels: DataFrame, n_docs: int, n_bytes: int) -> tu
                 room -= row.size
         shares[label] = total / max(1, len(chosen) - before)
     wanted = docs.sparkSession.createDataFrame(chosen, labelled.select("doc_id", "digest", "toxic").schema)
-    texts = docs.select("doc_id", F.xxhash64(text).alias("digest"), text.alias("text"))
-    sample = sorted(texts.join(F.broadcast(wanted), ["doc_id", "digest"]).select("digest", "toxic", "text").distinct().collect())
+    fetched = texts.join(F.broadcast(wanted), ["doc_id", "digest"]).select("digest", "toxic", "text")
+    sample = sorted(fetched.distinct().collect())
     toxic = np.array([row.toxic for row in sample], bool)
     return [bytes(row.text) for row in sample], toxic, np.array([shares[row.toxic] for row in sample])

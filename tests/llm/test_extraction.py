@@ -29,6 +29,8 @@ LAYOUTS = {
     "no hints": f"""<div><ul>{LINKS}</ul></div><div>We use cookies to improve this site.</div>
         <div><div>A headline</div><div>{FIRST}</div><div>Yes.</div><div>{SECOND}</div></div>
         <div><div><b>kim</b></div><div>Nice piece, thanks.</div></div><div>&copy; 2020 Site</div>""",
+    "generated class names": f"""<div class="c3ad41">{BODY}<div class="x9"><h3>Comments (2)</h3>
+        <div><p>{OTHER}</p></div><div><p>{OTHER} {OTHER}</p></div></div></div>""",
     "table": f"""<form><table><tr><td><ul>{LINKS}</ul><td><b>A headline</b><br><br>{FIRST}<br> <br>Yes.<br><br>{SECOND}
         <tr><td>All rights reserved</table></form>""",
     "hidden parts": f"""<title>Title</title><style>p {{}}</style><article>{BODY}<script>let p = "<p>{OTHER}"</script>

@@ -49,7 +49,8 @@ def test_sample_documents(spark, sample_tables):
 
 def test_excess_is_reshared_and_null_is_the_last_source(spark):
     counts = {"B": 1, "a": 8, "é": 61, None: 10}
-    rows = [(source, prose(0, 10)) for source, count in counts.items() for _ in range(count)] + [("ü", None), ("ü", "")]
+    rows = [(source, prose(0, 10)) for source, count in counts.items() for _ in range(count)]
+    rows += [("ü", None), ("ü", "")]
     docs = corpus(spark, ((doc_id, *row) for doc_id, row in enumerate(rows)))
     report = words_taken(plan_mix(docs, Mix(in_turn([5, 2, 1]), block_words=25, shard_blocks=4)))
     totals = tuples(report.groupBy("source_size", "target").sum("taken"))
@@ -69,7 +70,8 @@ def test_draws_follow_the_multivariate_hypergeometric_distribution(spark):
 def test_every_block_is_dealt_once_to_shards_of_equal_size(spark):
     quotas = [2000, 1, 0, 999]
     dealt = tuples(deal_blocks(spark.createDataFrame(enumerate(quotas), "source_no int, quota bigint"), 3000, 300, 1))
-    assert [row[:2] for row in dealt] == [(source, block) for source, quota in enumerate(quotas) for block in range(quota)]
+    blocks = [(source, block) for source, quota in enumerate(quotas) for block in range(quota)]
+    assert [row[:2] for row in dealt] == blocks
     assert Counter(shard for *_, shard in dealt) == dict.fromkeys(range(300), 10)
 
 

@@ -40,7 +40,8 @@ def test_recall_in_one_shard(shape):
     graph = build_graph(matrix, settings.degree, settings.beam, settings.alpha)
     found, exact = search_graph(graph, matrix, asked, 128), np.argsort(-asked @ matrix.T)[:, :20]
     assert np.mean([np.isin(wanted, own[:20]) for wanted, own in zip(exact, found)]) >= 0.95
-    assert all(node not in edges and len(set(edges[edges >= 0])) == sum(edges >= 0) for node, edges in enumerate(graph.neighbours))
+    for node, edges in enumerate(graph.neighbours):
+        assert node not in edges and len(set(edges[edges >= 0])) == sum(edges >= 0)
 
 
 @pytest.mark.parametrize("alpha, expected", [(1.0, [1, 3, -1, -1]), (1.2, [1, 3, 4, -1])])

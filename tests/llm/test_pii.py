@@ -54,7 +54,8 @@ def test_sample_documents(spark, sample_tables, sample_texts):
 
 
 def test_base_spans_of_random_texts(spark):
-    parts = [*"a1.@-_+ (😀é\n", "a@b.c", "1.2.3.4", "255", "256", "0004", "4111 1111 1111 1111", "+1 234 567 89", "00000"]
+    parts = [*"a1.@-_+ (😀é\n", "a@b.c", "1.2.3.4", "255", "256", "0004", "00000"]
+    parts += ["4111 1111 1111 1111", "+1 234 567 89"]
     texts = ["".join(random.Random(seed).choices(parts, k=seed % 40)) for seed in range(1500)]
     for row in with_personal_data(documents(spark, enumerate(texts))).collect():
         assert [span[:3] for span in row.spans if span.is_base] == base_spans(row.text), row.text

@@ -85,4 +85,5 @@ def test_one_row_of_each_group_stays(spark):
 
 
 def test_empty_table(spark):
-    assert near_duplicate_groups(documents(spark, [])).count() == drop_near_duplicates(documents(spark, [])).count() == 0
+    docs = documents(spark, [])
+    assert near_duplicate_groups(docs).collect() == drop_near_duplicates(docs).collect() == []
