@@ -16,7 +16,11 @@ def last_at_most(ordered: Sequence[str], value: Column) -> Column:
     """The index of the last of some sorted strings that is not above the value, by binary search; at least 0."""
     items = array_literal(ordered, "string")
     steps = array_literal([1 << power for power in reversed(range(len(ordered).bit_length()))], "int")
-    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(items, at + step) <= value, at + step).otherwise(at))
+
+    def advance(index: Column, step: Column) -> Column:
+        return F.when(F.get(items, index + step) <= value, index + step).otherwise(index)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def adjacent_pairs(items: Column, first: str, second: str) -> Column:

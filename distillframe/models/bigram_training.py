@@ -43,8 +43,8 @@ def train_bigram_student(texts: DataFrame, training: Training = Training()) -> T
     schedule = _by_interval(train, training).unionByName(test.where(copies > 0))
 
     uses = schedule.groupBy(order).agg(F.collect_list(F.struct("interval", copies)).alias("uses"))
-    tokenized = distinct.join(uses, "order").select(tokens(F.col("text"), training.max_seq_length).alias("kept"), "uses")
-    scheduled = tokenized.select("kept", F.inline("uses"))
+    kept = tokens(F.col("text"), training.max_seq_length).alias("kept")
+    scheduled = distinct.join(uses, "order").select(kept, "uses").select("kept", F.inline("uses"))
     counts = materialize(count_pairs(scheduled, F.col("kept"), "interval", copies=copies))
 
     train_rows = cut.total - cut.before

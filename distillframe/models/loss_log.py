@@ -34,7 +34,8 @@ def training_loss_log(examples: DataFrame, key: str, training: Training = Traini
     counts = pairs.withColumn("is_context", F.lit(False)).unionByName(contexts.withColumn("is_context", F.lit(True)))
     n_seen, learned, is_context = F.col("n_seen"), F.col("learned"), F.col("is_context")
     span = _STEPS_PER_BLOCK if steps > _STEPS_PER_BLOCK else None
-    terms = with_preceding(counts, "sum", {"learned": n_seen}, within=[*PAIR, "is_context"], order=F.col("step"), span=span)
+    term = [*PAIR, "is_context"]
+    terms = with_preceding(counts, "sum", {"learned": n_seen}, within=term, order=F.col("step"), span=span)
 
     nats = n_seen * F.when(is_context, F.log(learned + vocabulary_size)).otherwise(-F.log(learned + 1))
     by_step = terms.groupBy("step").agg((F.sum(nats) / F.sum(F.when(is_context, n_seen))).alias("loss"))

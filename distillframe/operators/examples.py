@@ -29,7 +29,8 @@ def keyed_pairs(pairs: DataFrame) -> DataFrame:
     digest = F.left(F.sha2(F.concat_ws(":", F.length("document"), "document", "summary"), 256), F.lit(32))
     firsts = F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_TASK)))
     shares = materialize(distinct.withColumn("digest", digest)).withColumn("first", firsts)
-    spread = shares.where(first == 1).union(shares.where((copies > _COPIES_PER_TASK) & (first > 1)).repartition("first"))
+    overflow = shares.where((copies > _COPIES_PER_TASK) & (first > 1)).repartition("first")
+    spread = shares.where(first == 1).union(overflow)
     numbered = spread.withColumn("copy", F.explode(F.sequence(first, F.least(first + _COPIES_PER_TASK - 1, copies))))
     return numbered.select(F.concat_ws(":", "digest", "copy").alias("record"), "document", "summary")
 

@@ -73,8 +73,8 @@ class ResumableRun:
             slices = -(-sum(map(sizes.get, names)) // limit)
             for number in range(slices):
                 in_chunk = file.isin(names) & (F.pmod(F.xxhash64(self._key), F.lit(slices)) == number)
-                chunk = self._documents.where(in_chunk)
-                yield restrict(chunk, states.where(in_chunk & is_pending).select(self._key)) if begun & {*names} else chunk
+                chunk, pending = self._documents.where(in_chunk), states.where(in_chunk & is_pending)
+                yield chunk if begun.isdisjoint(names) else restrict(chunk, pending.select(self._key))
 
     def outcomes(self) -> DataFrame:
         """The key, `document`, `status`, `summary` and `error` of every attempt at the documents as they are now."""

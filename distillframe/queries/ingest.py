@@ -40,4 +40,5 @@ def pairs_csv_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pairs_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered records of all valid pair files as one table. Bad files are quarantined."""
-    return usable_records(read_texts(spark, data_dir, "pair_csv_files"), scratch_config(spark).paths.quarantine("pairs"))
+    files = read_texts(spark, data_dir, "pair_csv_files")
+    return usable_records(files, scratch_config(spark).paths.quarantine("pairs"))

@@ -96,7 +96,8 @@ def test_a_watcher_notes_each_file_once(spark, tmp_path):
 @pytest.mark.parametrize("student", ["extractive", "counts"])
 def test_trained_students_answer_a_stream_as_they_answer_a_batch(spark, config, deliver, broadcast_limit, student):
     pairs = csv_file([(f"One {number}. Two. Three. Aside.", "- One\n- Two") for number in range(10)])
-    train(spark.createDataFrame([("pairs.csv", pairs)], "path string, content string"), replace(config, student=student))
+    files = spark.createDataFrame([("pairs.csv", pairs)], "path string, content string")
+    train(files, replace(config, student=student))
     broadcast_limit(0)
     requests = [(1, NOON, '{"document": "Two. Aside. One more. Three."}'), (2, NOON, '{"document": "Unseen"}')]
     await_all(jobs.infer_stream(deliver("request_files", requests), config))

@@ -7,7 +7,7 @@ import pytest
 
 from distillframe.queries import calls, prompting, scores, students, training_data
 from tests.edge_tables import write_tables
-from tests.support import tuples
+from tests.support import tuples, user_turn
 
 ASK = "Summarize the text in three plain lines of at most 50 characters each.\nText: "
 NOON = datetime(2025, 3, 9, 12, tzinfo=UTC)
@@ -156,7 +156,7 @@ EXPECTED = {
     # The long text has a prompt of 2123 tokens, three that open the answer, the summary's one and two that end it.
     training_data.truncation_report: [(None, 1, 1, 81, 1), ("law", 3, 0, 0, 0)],
     training_data.dataset_preview: [
-        (4, f"<bos><start_of_turn>user\n{ASK}{'w ' * 2099}w<end_of_turn>\n<start_of_turn>model\n{'z' * 51}<end_of_turn>\n")
+        (4, user_turn(ASK + "w " * 2099 + "w") + f"<start_of_turn>model\n{'z' * 51}<end_of_turn>\n")
     ],
     training_data.padding_overhead: [(1, 5, 13, 0), (4, 2, 13, 4), (16, 1, 13, 12), (64, 1, 13, 12)],
 }
@@ -180,8 +180,8 @@ def test_query_gives_the_rows_worked_out_by_hand(spark, tables, query):
 
 def test_the_vocabulary_numbers_train_tokens_by_frequency(spark, two_pairs):
     vocabulary = tuples(training_data.vocab_build(spark, two_pairs), "token_id", "token", "occurrences")
-    assert vocabulary[:5] == [(4, "\n", 5), (5, "<end_of_turn>", 2), (6, "<start_of_turn>", 2), (7, "x", 2), (8, ".", 1)]
-    assert len(vocabulary) == 23
+    assert vocabulary[:4] == [(4, "\n", 5), (5, "<end_of_turn>", 2), (6, "<start_of_turn>", 2), (7, "x", 2)]
+    assert (vocabulary[4], vocabulary[-1]) == ((8, ".", 1), (26, "user", 1))
     endings = [(key, ids[-3:], *rest) for key, ids, *rest in tuples(training_data.vocab_encode(spark, two_pairs))]
     assert endings == [(1, [7, 5, 4], 30, False), (3, [3, 5, 4], 30, False)]
 
@@ -195,4 +195,5 @@ def test_the_count_student_smooths_over_the_train_tokens_and_one_more(spark, two
     ]
     # 19 contexts were seen once; then come the line feeds, the turn markers and `x`, and the unseen `y`.
     chances = [*[2 / 25] * 19, *[2 / 28] * 3, 1 / 28, *[2 / 26] * 2, *[3 / 26] * 3, 1 / 24]
-    assert tuples(students.eval_loss_by_pair(spark, two_pairs)) == [(3, 29, pytest.approx(-sum(map(log, chances)) / 29))]
+    loss = -sum(map(log, chances)) / 29
+    assert tuples(students.eval_loss_by_pair(spark, two_pairs)) == [(3, 29, pytest.approx(loss))]
