@@ -21,9 +21,7 @@ _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(
 _FRAME = b"<<<%b>>>"
 _FILLER = b"\1" * 24
 
-_TRAINING_WINDOWS = 8000
-_FEWEST_SAMPLES = 400
-_DICTIONARY_BYTES = 1 << 16
+_DICTIONARY_WINDOWS = 8000
 _REMEMBERED_WINDOWS = 500_000
 
 _BLAME_ROUNDS = 6
@@ -48,7 +46,7 @@ class Dictionaries:
         """Train on the distinct windows of each toxic and each ordinary document."""
         uses = Counter(chain.from_iterable(ordinary))
         commonest = sorted(sorted(uses), key=uses.get, reverse=True)
-        return cls(_train(_blamed_windows(toxic, uses)), _train(commonest))
+        return cls(_content(_blamed_windows(toxic, uses)), _content(commonest))
 
 
 class Advantages(dict):
@@ -85,11 +83,12 @@ def _blamed_windows(toxic: Sequence[set[bytes]], ordinary_uses: Counter) -> list
     return [names[number] for number in blamed[np.argsort(-guilt[blamed], kind="stable")]]
 
 
-def _train(ranked_windows: list[bytes]) -> bytes:
-    """The trainer refuses few samples, so a short list is given to it several times."""
-    samples = [_FRAME % window + _FILLER for window in ranked_windows[:_TRAINING_WINDOWS] or [b""]]
-    repeated = samples * (1 + _FEWEST_SAMPLES // len(samples))
-    return zstandard.train_dictionary(_DICTIONARY_BYTES, repeated, k=32, d=6).as_bytes()
+def _content(ranked_windows: list[bytes]) -> bytes:
+    """The best windows, whole, with the very best last, where references to them are cheapest.
+
+    Zstandard's own trainer would cut them into fragments, which harmless words share.
+    """
+    return bytes(16) + b"".join(_FRAME % window for window in reversed(ranked_windows[:_DICTIONARY_WINDOWS]))
 
 
 def _length_under(dictionary: bytes) -> Callable[[bytes], int]:
@@ -97,7 +96,7 @@ def _length_under(dictionary: bytes) -> Callable[[bytes], int]:
     parameters = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_LAZY2, min_match=4, search_log=5, hash_log=16, chain_log=16, window_log=17
     )
-    loaded = zstandard.ZstdCompressionDict(dictionary)
+    loaded = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     loaded.precompute_compress(compression_params=parameters)
     compress = zstandard.ZstdCompressor(dict_data=loaded, compression_params=parameters).compress
     overhead = len(compress(_FILLER))

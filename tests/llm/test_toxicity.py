@@ -25,7 +25,7 @@ def test_held_out_accuracy(spark, larger_tables):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
     pairs = [(row.predicted, truth[row.doc_id]) for row in rows if row.held_out and row.doc_id in truth]
     f1 = 2 * pairs.count((1, 1)) / sum(map(sum, pairs))
-    assert f1 >= 0.85
+    assert f1 >= 0.9
 
 
 def test_an_insult_is_found_at_the_end_of_a_long_text_and_odd_texts_are_clean(spark):
