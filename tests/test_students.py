@@ -13,6 +13,7 @@ from distillframe.models import bigram_training, decoding, loss_log
 from distillframe.models.backoff import BackoffStudent
 from distillframe.models.bigram import BigramStudent
 from distillframe.queries import (
+    cross_tokenizer,
     ingest,
     prompting,
     prompting_sql,
@@ -116,7 +117,7 @@ def test_distilling_for_a_student_with_another_vocabulary(spark, any_tables):
         if answer and len(teacher(document)) < 2000 and len(teacher(prompt(document))) < 2000:
             request = prompt(document).removeprefix("<bos><start_of_turn>user\n").removesuffix("<end_of_turn>\n")
             texts.append(f"<s>[INST]{request}[/INST]{answer}</s>")
-    found = tuples(students.distill_across_tokenizers(spark, any_tables))
+    found = tuples(cross_tokenizer.distill_across_tokenizers(spark, any_tables))
     assert [row[:2] for row in found] == sorted((text, student(text)[:2048]) for text in texts)
     assert sum(split == "test" for *_, split in found) == math.ceil(len(texts) / 5)
 
