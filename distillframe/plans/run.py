@@ -1,5 +1,7 @@
 """One entry point for the batch jobs. Each reads the files that the one before it wrote."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from distillframe.operators.examples import keyed_pairs
 from distillframe.operators.staging import materialize, releasing_stages
 from distillframe.plans.export import export_training_shards
 from distillframe.plans.infer import infer
-from distillframe.plans.summarize import count_outcomes, summarize
+from distillframe.plans.summarize import count_outcomes, summarize, summarize_table
 from distillframe.plans.summarize_incrementally import ResumableRun
 from distillframe.plans.train import load_pairs, train
 from distillframe.sources.files import matching_files, read_folder
@@ -17,6 +19,8 @@ from distillframe.sources.pair_csv import read_pair_files, write_pairs
 from distillframe.sources.quarantine import quarantine, rejects, store_verdicts
 from distillframe.sources.tables import SCHEMAS, read_parquet
 
+logger = logging.getLogger(__name__)
+
 # What a job handled, as counts, and the path of its `output`.
 Report = dict[str, int | str]
 
@@ -44,6 +48,17 @@ def export_pair_files(spark: SparkSession, config: Config, keep_text: bool = Fal
     return export_training_shards(pairs, "record", vocabulary, config, keep_text)
 
 
+def summarize_and_export(documents: DataFrame, key: str, config: Config) -> DataFrame:
+    """From a table of documents to shards for a student that need not share the teacher's tokenizer or chat format.
+
+    Logs where the pair CSV and the shards are, and returns the shards' rows with their `training_text`.
+    """
+    summarize_table(documents, key, config)
+    shards = export_pair_files(documents.sparkSession, config, keep_text=True)
+    logger.info("The pairs are at %s and the shards at %s", config.paths.summaries, config.paths.output("shards"))
+    return shards
+
+
 def _validate(spark: SparkSession, config: Config) -> Report:
     """Check the corpus files and quarantine the bad ones, without calling the teacher."""
     verdicts = store_verdicts(parse_documents(open_corpus(spark, config.paths), CORPUS_FIELD))
