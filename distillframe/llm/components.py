@@ -17,16 +17,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = links.select("node", "parent", F.lit(True).alias("moved"))
     while True:
-        distinct = links.repartition("node").groupBy("node", "parent").agg(F.max("moved").alias("moved"))
+        distinct = links.groupBy("node", "parent").agg(F.max("moved").alias("moved"))
         stored = materialize(distinct.withColumn("best", F.min("parent").over(Window.partitionBy("node"))))
-        is_best = F.col("parent") == F.col("best")
-        if stored.where(F.col("moved") | ~is_best).isEmpty():
+        is_spare = F.col("parent") != F.col("best")
+        if stored.where(F.col("moved") | is_spare).isEmpty():
             return stored.select("node", F.col("parent").alias("root"))
-        handed = stored.select(F.when(is_best, F.col("node")).otherwise(F.col("parent")).alias("node"), "best", is_best)
-        above = stored.where(is_best).select(F.col("node").alias("best"), F.col("parent").alias("above"))
-        links = handed.toDF("node", "best", "stayed").join(above, "best", "left")
-        moved = ~F.col("stayed") | F.col("above").isNotNull()
-        links = links.select("node", F.coalesce("above", "best").alias("parent"), moved.alias("moved"))
+        above = stored.where(~is_spare).select(F.col("node").alias("best"), F.col("parent").alias("above"))
+        links = stored.join(above, "best", "left").select(
+            F.when(is_spare, F.col("parent")).otherwise(F.col("node")).alias("node"),
+            F.coalesce("above", "best").alias("parent"),
+            (is_spare | F.col("above").isNotNull()).alias("moved"),
+        )
 
 
 def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

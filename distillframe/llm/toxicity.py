@@ -96,7 +96,9 @@ def _sample(docs: DataFrame, labels: DataFrame, n_docs: int, n_bytes: int) -> tu
     chosen, shares = [], {}
     for label, total in labelled.groupBy("toxic").count().collect():
         room, before = n_bytes, len(chosen)
-        for row in labelled.where(F.col("toxic") == label).orderBy("digest").limit(n_docs).collect():
+        # Hashes are uniform, so this lets the lowest through without every task reporting its own lowest.
+        is_low = F.col("digest") / 2.0**64 + 0.5 <= (2 * n_docs + 100) / total
+        for row in labelled.where((F.col("toxic") == label) & is_low).orderBy("digest").limit(n_docs).collect():
             if row.size <= room:
                 chosen.append((row.doc_id, row.digest, label))
                 room -= row.size
