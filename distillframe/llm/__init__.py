@@ -1,5 +1,6 @@
 """Operators that prepare a training corpus: extract, filter, deduplicate, redact, mix, format and encode.
 
-Unless an operator says otherwise, a null text counts as empty, an empty table gives an empty result,
-and a column that the operator adds replaces an input column of the same name.
+Unless an operator says otherwise, a null text counts as empty, a text of any length is read whole, an
+empty table gives an empty result, and a column that the operator adds replaces an input column of the
+same name while all others pass through.
 """

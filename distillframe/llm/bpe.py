@@ -39,7 +39,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the `token_ids` of each `text`; null and empty texts have none. Rows are independent.
 
     Special tokens that stand in a text get their own ids, and none are added. Bytes that are not valid
-    UTF-8 are encoded as U+FFFD.
+    UTF-8 are encoded as U+FFFD. A long text is encoded whole, in about 30 times its size of memory. Other
+    columns pass through, an earlier `token_ids` is replaced, and no rows give no rows.
     """
     encoder = functools.partial(_encode, shared=_share(docs, vocabulary))
     return docs.withColumn("token_ids", per_batch(encoder, "array<int>", _valid_text()))

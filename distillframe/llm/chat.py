@@ -90,6 +90,7 @@ def format_conversations(
     tasks; its text is that of its sections in order. Messages follow `turn`, then `message_id`, nulls last.
     An event with the `seq` of its message's last one is a redelivery and is skipped. Events without `seq`
     apply last, unknown kinds are ignored, null roles and texts are empty, and null ids are one conversation.
+    No text is cut, other columns are ignored, and an empty log gives no rows.
     """
     prepare_workers(events.sparkSession)
     order = ("turn", "message_id", "seq", "kind", "role", "text")

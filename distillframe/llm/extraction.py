@@ -60,8 +60,9 @@ def with_main_text(pages: DataFrame, weights: Features | None = None, smoothness
     """Add the main `text` of each page's `html`, one block per line, with `n_blocks` and `n_kept_blocks`.
 
     Character references are decoded and white space in a block becomes one space. Null, empty and
-    all-boilerplate pages give an empty text; rows are independent, and none is shuffled. Without
-    `weights`, the classifier is first fitted to the pages.
+    all-boilerplate pages give an empty text; long ones are read whole. Rows are independent, and none is
+    shuffled. Other columns pass through unless they have the name of an added one, and no rows give no
+    rows. Without `weights`, the classifier is first fitted to the pages.
     """
     extract = functools.partial(main_text, weights=weights or fit_classifier(pages), smoothness=smoothness)
     return with_fields(pages, per_row(extract, "text string, n_blocks bigint, n_kept_blocks bigint", or_empty("html")))

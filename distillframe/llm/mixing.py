@@ -64,7 +64,8 @@ def plan_mix(docs: DataFrame, mix: Mix) -> MixPlan:
 
     A source's words come within half a document of its target. Null is a source like any other. Documents
     without words and sources without a positive weight are not used. Rows that are equal in id, source
-    and text are drawn together. The plan depends on neither row order nor partitioning.
+    and text are drawn together, and a null id is an id. No document is cut, however long. Other columns are
+    ignored, and no rows give an empty plan. The plan depends on neither row order nor partitioning.
     """
     sized = docs.select(_key().alias("key"), word_count("text").alias("size"))
     units = materialize(sized.groupBy("key", "size").agg(F.sum("size").alias("words")))

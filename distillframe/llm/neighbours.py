@@ -37,7 +37,7 @@ def build_index(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -
 
     Rows take no part if the id is null, or the vector is null, zero or has a null or non-finite
     component. Of rows with one id, the smallest vector counts. Equal vectors in a shard share a node.
-    Short vectors count as padded with zeros.
+    Short vectors count as padded with zeros. Other columns are ignored, and no rows give an empty index.
     """
     ship_package(vectors.sparkSession)
     rows = _usable(vectors)

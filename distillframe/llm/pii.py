@@ -78,7 +78,8 @@ def with_personal_data(docs: DataFrame, model: SpanModel | None = None, threshol
     A span has `kind`, `start` and `end` in code points (end exclusive), `is_base` and `score`. Checked
     emails, IP addresses, cards and phone numbers are base spans and always count. Other candidates count
     from `threshold` on, unless they lie within another span. Null and empty texts have none, and repeated
-    rows get the same. Without a `model`, one is fitted to the documents first.
+    rows get the same. Long texts are searched whole. Other columns pass through, an earlier `spans` is
+    replaced, and no rows give no rows. Without a `model`, one is fitted to the documents first.
     """
 
     def for_report(span: Column) -> Column:

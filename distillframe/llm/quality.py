@@ -110,7 +110,8 @@ def with_quality(docs: DataFrame, bands: Bands | None = None, rules: QualityRule
 
     `base_failed` marks too few words, or too many words inside five-word windows that occur twice.
     Without `bands`, they are fitted to the documents in one more pass. No text is shuffled. Null and
-    empty texts are too short, and repeated rows each get the same verdict.
+    empty texts are too short, long ones are measured whole, and repeated rows each get the same verdict.
+    Other columns pass through unless they have the name of an added one. No rows give no rows.
     """
     bands = bands or fit_bands(docs)
     measures = per_row(functools.partial(measure, chunk_bytes=rules.chunk_bytes), _MEASURES, utf8("text"))

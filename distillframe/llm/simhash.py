@@ -55,7 +55,7 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
 
     A text shorter than a shingle is one shingle. Texts without words have fingerprint 0 and link like
     any other. Rows with a null or repeated id link by their own texts; a group without any id has a null
-    `component_id`.
+    `component_id`. Long texts are read whole, other columns are ignored, and no rows give no rows.
     """
     fingerprints = _fingerprints(docs, settings)
     members, leaders = _groups(fingerprints, settings)
@@ -65,7 +65,10 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
-    """Keep exactly one row of each group: the smallest `doc_id`, nulls last, ties by a hash of the row."""
+    """Keep exactly one row of each of the `near_duplicate_groups`, with all its columns unchanged.
+
+    That is the row of the smallest `doc_id`, nulls last. Ties, such as repeated rows, go by a hash of the row.
+    """
     _, leaders = _groups(_fingerprints(docs, settings), settings)
     rows = packed(docs, _identity().alias("leader")).join(leaders, "leader", "semi")
     copy = F.row_number().over(Window.partitionBy("leader").orderBy(F.xxhash64(F.col("row").cast("string"))))

@@ -58,7 +58,8 @@ def remove_repeats(docs: DataFrame, window: int = 35, group_bytes: int = 16 << 2
     Adds `n_words`, `n_removed`, the `removed` spans of words (end exclusive) and `kept_text`, the other
     words joined by spaces. No occurrence is spared, so repeated rows lose all their words unless they are
     shorter than a window. `doc_id` is an integer that may be null or repeated: each row is judged by its
-    own text. A task holds about ten times `group_bytes`.
+    own whole text. Null and empty texts have no words. Other columns pass through unless they have the name
+    of an added one, and no rows give no rows. A task holds about ten times `group_bytes`.
     """
     with releasing_shuffles(docs.sparkSession):
         found = materialize(repeated_spans(docs, window, group_bytes))

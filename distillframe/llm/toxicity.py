@@ -63,7 +63,8 @@ def fit_toxicity(
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `toxicity`, the probability that `text` is toxic. Null and empty texts get that of no evidence.
 
-    It depends on the text alone, so repeated rows agree.
+    It depends on the whole text and nothing else, so repeated rows agree. Other columns pass through, an
+    earlier `toxicity` is replaced, and no rows give no rows.
     """
     score = per_batch(functools.partial(_score, model=model), "double", utf8("text"))
     return with_fields(docs, F.struct(score.alias("toxicity")))
