@@ -82,9 +82,9 @@ def test_prefixes_are_longer_where_the_corpus_is_dense(spark):
 
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     rows = [(None, prose(1, 40)), (None, prose(2, 40)), (0, prose(3, 40)), (0, prose(3, 40)), (0, prose(4, 40))]
-    found = remove_repeats(with_extras(documents(spark, rows), "_key", "_starts", "N_WORDS", "digest"))
+    found = remove_repeats(with_extras(documents(spark, rows), "_key", "_spans", "N_WORDS", "digest"))
     assert tuples(found, "doc_id", "n_removed") == [(None, 0), (None, 0), (0, 0), (0, 40), (0, 40)]
-    assert set(tuples(found, "_key", "_starts", "digest", "n_words")) == {("mine", "mine", "mine", 40)}
+    assert set(tuples(found, "_key", "_spans", "digest", "n_words")) == {("mine", "mine", "mine", 40)}
 
 
 def test_empty_table(spark):
