@@ -187,8 +187,9 @@ def _cut_out(text: bytes, starts: list[int] | None, ends: list[int] | None) -> d
     removed = []
     for start, end in sorted(zip(starts or (), ends or ())):
         if removed and start <= removed[-1][1]:
-            start = removed.pop()[0]
-        removed.append((start, end))
+            removed[-1] = removed[-1][0], max(removed[-1][1], end)
+        else:
+            removed.append((start, end))
     is_kept = bytearray(b"\1") * (len(text) // 2 + 1)
     for start, end in removed:
         is_kept[start:end] = bytes(end - start)

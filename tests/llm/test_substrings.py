@@ -56,6 +56,11 @@ def test_small_alphabets_in_many_groups(spark, window, alphabet):
     assert_exact(spark, texts, window, group_bytes=2048)
 
 
+def test_copies_that_also_share_a_shorter_passage_with_another_text(spark):
+    copied = [prose(seed, 60) for seed in range(30)]
+    assert_exact(spark, [text for whole in copied for text in (whole, whole, " ".join(words(whole)[22:58]))], 35)
+
+
 def test_odd_texts_and_repeats_across_the_parts_of_a_long_one(spark):
     long = ODD_TEXTS[-1]
     quoted = [long[start : start + 400] for start in range((1 << 19) - 600, (1 << 19) + 300, 450)]
