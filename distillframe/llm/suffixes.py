@@ -15,9 +15,10 @@ import pyarrow.compute as pc
 import xxhash
 
 from distillframe.llm.numeric import ranges, run_starts, shared_classes
-from distillframe.llm.words import word_runs
+from distillframe.llm.words import single_spaced, text_runs
 
-# `start` and `end` count words in the document, `anchor` in the piece. Pieces without text are known repeats.
+# `start` and `end` count words in the document, and `anchor` in the piece. The head, in bytes of the piece,
+# is the suffix's first few words. Pieces without text are known repeats.
 PIECES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -25,13 +26,15 @@ PIECES = pa.schema(
         "start": pa.int32(),
         "end": pa.int32(),
         "anchor": pa.int32(),
+        "head_start": pa.int32(),
+        "head_end": pa.int32(),
         "text": pa.large_binary(),
     }
 )
 SPAN_COLUMNS = PIECES.names[:4]
 
 _ANCHOR_WORDS = 4
-_STRETCH_BYTES = 4 << 20
+_STRETCH_BYTES = 2 << 20
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -50,22 +53,22 @@ class _Part(NamedTuple):
     doc_id: int
     digest: int
     skipped_words: int
+    n_words: int
     text: bytes
-    hashes: np.ndarray
 
 
 class Stretch:
     """The words of some documents, or of overlapping parts of long ones, laid end to end."""
 
     def __init__(self, parts: Sequence[_Part], window: int):
-        doc_ids, digests, skipped_words, texts, hashes = zip(*parts)
+        doc_ids, digests, skipped_words, n_words, texts = zip(*parts)
         self._window = window
         self._doc_ids, self._digests, self._skipped = np.array(doc_ids), np.array(digests), np.array(skipped_words)
-        self._lengths = np.array([len(part) for part in hashes])
+        self._lengths = np.array(n_words)
         self._starts = np.cumsum(self._lengths) - self._lengths
-        self._text = b" ".join([*texts, b""])
+        self._text = b"".join(texts)
         self._offsets = np.r_[0, np.flatnonzero(np.frombuffer(self._text, np.uint8) == ord(" ")) + 1]
-        padded = np.concatenate([*hashes, np.zeros(window, np.uint64)])
+        padded = np.concatenate([_word_hashes(self._text, self._offsets), np.zeros(window, np.uint64)])
         self._sums = np.cumsum(np.r_[np.uint64(0), padded * _powers(_BASE, len(padded))])
         self._inverse_powers = _powers(pow(_BASE, -1, 2**64), len(padded))
 
@@ -93,10 +96,12 @@ class Stretch:
         anchor, first, last = suffixes
         part = np.searchsorted(self._starts, first, side="right") - 1
         start = first - self._starts[part] + self._skipped[part]
-        extents = zip(self._offsets[first].tolist(), self.piece_bytes(suffixes).tolist())
-        texts = [self._text[offset : offset + size] for offset, size in extents]
-        end = start + last - first + self._window
-        return pa.table([self._doc_ids[part], self._digests[part], start, end, anchor - first, texts], PIECES)
+        offsets = self._offsets[first]
+        extents = zip(offsets.tolist(), (offsets + self.piece_bytes(suffixes)).tolist())
+        texts = [self._text[begin:stop] for begin, stop in extents]
+        words = start, start + last - first + self._window, anchor - first
+        head = self._offsets[anchor] - offsets, self._offsets[anchor + min(_ANCHOR_WORDS, self._window)] - offsets - 1
+        return pa.table([self._doc_ids[part], self._digests[part], *words, *head, texts], PIECES)
 
 
 def stretches(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[Stretch]:
@@ -104,14 +109,14 @@ def stretches(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[Stretc
     parts, size = [], 0
     for batch in batches:
         for doc_id, digest, text in zip(*batch.columns):
-            words, skipped = [], 0
-            for run in word_runs(text.as_py()):
-                finished = max(0, len(words) - window + 1)
-                words, skipped = words[finished:] + run, skipped + finished
-                if len(words) >= window:
-                    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-                    parts.append(_Part(doc_id.as_py(), digest.as_py(), skipped, b" ".join(words), hashes))
-                    size += len(parts[-1].text) + hashes.nbytes
+            spaced, n_words, skipped = b"", 0, 0
+            for run in text_runs(text.as_py()):
+                if n_words >= window:
+                    spaced, skipped = spaced[len(spaced.rsplit(b" ", window)[0]) + 1 :], skipped + n_words - window + 1
+                spaced += single_spaced(run)
+                if (n_words := spaced.count(b" ")) >= window:
+                    parts.append(_Part(doc_id.as_py(), digest.as_py(), skipped, n_words, spaced))
+                    size += len(spaced)
                 if size >= _STRETCH_BYTES:
                     yield Stretch(parts, window)
                     parts, size = [], 0
@@ -119,6 +124,19 @@ def stretches(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[Stretc
         yield Stretch(parts, window)
 
 
+def _word_hashes(text: bytes, offsets: np.ndarray) -> np.ndarray:
+    """A word of up to 16 bytes is read as two numbers, and only the few longer ones are hashed one by one."""
+    starts, lengths = offsets[:-1], np.diff(offsets) - 1
+    eight_bytes_at = np.ndarray(len(text) + 8, "<u8", text + bytes(16), strides=(1,))
+    masks = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+    low, high = (eight_bytes_at[starts + skip] & masks.take(lengths - skip, mode="clip") for skip in (0, 8))
+    hashes = (low ^ high * _BASE) * _BASE
+    long = np.flatnonzero(lengths > 16)
+    extents = zip(offsets[long].tolist(), offsets[long + 1].tolist())
+    hashes[long] = np.fromiter((xxhash.xxh3_64_intdigest(text[begin:stop]) for begin, stop in extents), np.uint64)
+    return hashes ^ hashes >> 32
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))
 
@@ -137,26 +155,32 @@ def maximal_repeats(pieces: pa.Table, window: int) -> pa.Table:
     `window - d` words before, which a second tree tells that reads backwards from the anchors. A span
     is maximal: it runs as far down the one tree and back along the other as any deep node reaches.
     """
+    pieces = pieces.filter(_shares_head(pieces))
     words = pc.split_pattern(pieces["text"].combine_chunks(), b" ")
     symbols, offsets = words.flatten().dictionary_encode().indices.to_numpy(), words.offsets.to_numpy()
     before = pieces["anchor"].to_numpy()
     anchors = offsets[:-1] + before
     ahead = _internal_nodes(symbols, anchors, offsets[1:] - anchors, 1, window)
-    branching = np.flatnonzero(ahead[min(_ANCHOR_WORDS, window)] >= 0)
-    ahead, behind = ahead[:, branching], _internal_nodes(symbols, anchors[branching] - 1, before[branching], -1, window)
+    behind = _internal_nodes(symbols, anchors - 1, before, -1, window)
 
-    reach_back, reach_ahead = np.zeros((2, len(branching)), np.int32)
+    reach_back, reach_ahead = np.zeros((2, len(pieces)), np.int32)
     for depth in range(1, window + 1):
         under = np.flatnonzero((ahead[depth] >= 0) & (behind[window - depth] >= 0))
         deep = under[shared_classes(ahead[depth, under].astype(np.int64) << 32 | behind[window - depth, under]) >= 0]
         reach_back[deep], reach_ahead[deep] = np.maximum(reach_back[deep], window - depth), depth
 
-    found = pieces.select(SPAN_COLUMNS).take(branching)
-    origin = found["start"].to_numpy() + before[branching]
-    spans = pa.table([found["doc_id"], found["digest"], origin - reach_back, origin + reach_ahead], SPAN_COLUMNS)
+    origin = pieces["start"].to_numpy() + before
+    spans = pa.table([pieces["doc_id"], pieces["digest"], origin - reach_back, origin + reach_ahead], SPAN_COLUMNS)
     return spans.filter(reach_ahead > 0)
 
 
+def _shares_head(pieces: pa.Table) -> np.ndarray:
+    """The top levels of the tree in one step. Most suffixes are leaves by then, and are never split into words."""
+    heads = zip(pieces["text"].to_numpy(), *(pieces[name].to_numpy().tolist() for name in ("head_start", "head_end")))
+    codes = pa.array([text[start:end] for text, start, end in heads], pa.binary()).dictionary_encode().indices
+    return shared_classes(codes.to_numpy()) >= 0
+
+
 def _internal_nodes(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, step: int, depth: int) -> np.ndarray:
     """Grow a tree from the root, a level at a time: `[d, i]` is the node above suffix `i` at depth `d`.
 

@@ -11,6 +11,7 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 WHITESPACE = b" \t\n\x0b\x0c\r"
 
 _RUN_BYTES = 1 << 19
+_TO_SPACES = bytes.maketrans(WHITESPACE, b" " * len(WHITESPACE))
 _next_space = re.compile(rb"\s|\Z").search
 
 
@@ -27,14 +28,27 @@ def word_count(text: Column | str) -> Column:
     return F.regexp_count(or_empty(text), F.lit(WORD_PATTERN)).cast("bigint")
 
 
-def word_runs(text: bytes) -> Iterator[list[bytes]]:
-    """All words in order, in lists of bounded size, so a very long text is never held as single words."""
+def text_runs(text: bytes) -> Iterator[bytes]:
+    """The text in runs of bounded size that end between words."""
     start = 0
     while start < len(text):
         end = _next_space(text, start + _RUN_BYTES).end()
-        yield text[start:end].split()
+        yield text[start:end]
         start = end
 
 
+def single_spaced(text: bytes) -> bytes:
+    """Each word followed by one space."""
+    spaced = (text + b" ").translate(_TO_SPACES).lstrip()
+    while b"  " in spaced:
+        spaced = spaced.replace(b"  ", b" ")
+    return spaced
+
+
+def word_runs(text: bytes) -> Iterator[list[bytes]]:
+    """All words in order, in lists of bounded size, so a very long text is never held as single words."""
+    return map(bytes.split, text_runs(text))
+
+
 def each_word(text: bytes) -> Iterator[bytes]:
     return chain.from_iterable(word_runs(text))

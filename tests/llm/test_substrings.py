@@ -2,13 +2,14 @@
 
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from distillframe.llm import queries
+from distillframe.llm import queries, substrings
 from distillframe.llm.substrings import partition_prefixes, remove_repeats
 from distillframe.llm.suffixes import stretches
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sha256, with_extras, words
@@ -56,6 +57,27 @@ def test_small_alphabets_in_many_groups(spark, window, alphabet):
     assert_exact(spark, texts, window, group_bytes=2048)
 
 
+@pytest.mark.parametrize("seed", range(60))
+def test_the_steps_of_the_tasks_are_exact_for_any_partition_and_part_size(monkeypatch, seed):
+    draws = random.Random(seed)
+    monkeypatch.setattr("distillframe.llm.words._RUN_BYTES", draws.choice([7, 100, 10_000]))
+    monkeypatch.setattr("distillframe.llm.suffixes._STRETCH_BYTES", draws.choice([500, 100_000]))
+    window, alphabet = draws.choice([1, 2, 4, 5, 9, 35]), draws.choice([2, 3, 1000])
+    source = [str(number) * (1 + number % 9) for number in draws.choices(range(alphabet), k=200)]
+    quotes = [" ".join(source[start : start + draws.randrange(70)]) for start in draws.choices(range(200), k=9)]
+    texts = [prose(seed, 40), *(" \n".join(draws.choices(quotes, k=draws.randrange(4))) for _ in range(8))]
+
+    heavy = np.packbits(np.random.default_rng(seed).random(256) < draws.choice([0, 0.5, 0.9, 1]))
+    shared = SimpleNamespace(value=substrings.PrefixPartition(window, draws.choice([1, 3]), heavy))
+    batch = pa.record_batch({"id": range(9), "digest": range(9), "text": [text.encode() for text in texts]})
+    dealt = pa.Table.from_batches(substrings._deal_suffixes([batch], shared)).sort_by("group")
+    found = substrings._search_groups(dealt.to_batches(), window, group_bytes=draws.choice([100, 100_000]))
+    spans = [span for part in found for span in part.to_pylist()]
+    for doc_id, (text, kept) in enumerate(zip(texts, kept_words(texts, window))):
+        starts, ends = ([span[edge] for span in spans if span["doc_id"] == doc_id] for edge in ("start", "end"))
+        assert substrings._cut_out(text.encode(), starts, ends)["kept_text"] == " ".join(kept)
+
+
 def test_copies_that_also_share_a_shorter_passage_with_another_text(spark):
     copied = [prose(seed, 60) for seed in range(30)]
     assert_exact(spark, [text for whole in copied for text in (whole, whole, " ".join(words(whole)[22:58]))], 35)
