@@ -23,6 +23,8 @@ from pyspark.sql.types import StructType
 
 from distillframe.functions.arrays import quotient
 from distillframe.llm.columns import prepare_workers
+from distillframe.operators.lookup import lookup
+from distillframe.operators.staging import materialize
 
 _REPLACING_KINDS = ("start", "edit", "regenerate")
 _RENDERED = "section bigint, n_turns bigint, text string, loss_spans array<struct<start: int, end: int>>"
@@ -84,7 +86,7 @@ class ChatTemplate:
 def format_conversations(
     events: DataFrame, template: ChatTemplate = ChatTemplate(), section_turns: int = 256
 ) -> DataFrame:
-    """Fold an event log into rows of `conv_id`, `section`, `n_turns`, `text` and `loss_spans`.
+    """Fold an event log into rows of `conv_id`, `section`, `n_turns`, `text`, `loss_spans` and `n_sections`.
 
     A row holds `section_turns` turns, so most conversations are one row, and a huge one is spread over
     tasks; its text is that of its sections in order. Messages follow `turn`, then `message_id`, nulls last.
@@ -97,7 +99,12 @@ def format_conversations(
     sections = events.select("conv_id", quotient(F.col("turn"), section_turns).alias("section"), *order)
     ordered = sections.repartition("conv_id", "section").sortWithinPartitions(*map(F.asc_nulls_last, sections.columns))
     schema = StructType([sections.schema["conv_id"], *StructType.fromDDL(_RENDERED)])
-    return ordered.mapInArrow(functools.partial(_render, template=template, schema=to_arrow_schema(schema)), schema)
+    rendered = ordered.mapInArrow(functools.partial(_render, template=template, schema=to_arrow_schema(schema)), schema)
+
+    conversation = F.struct("conv_id").alias("conversation")
+    divided = sections.select(conversation, "section").distinct().groupBy("conversation").count().where("count > 1")
+    counted = lookup(rendered.select("*", conversation), materialize(divided), spread_by=["section"])
+    return counted.select(*schema.names, F.coalesce("count", F.lit(1)).alias("n_sections"))
 
 
 def fold(events: Iterable[dict]) -> Message | None:

@@ -21,13 +21,15 @@ _DIGESTS = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256
 def read_back(sections: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Per conversation, counts and digests of the turns parsed from its text and of the text under its mask.
 
-    A SHA-256 cannot be put together from parts, so a conversation's sections stream through one task,
-    which holds one of them at a time.
+    A conversation of one section is read where it is. A SHA-256 cannot be put together from parts, so the
+    sections of a longer one stream through one task, which holds few of them at a time.
     """
     prepare_workers(sections.sparkSession)
-    ordered = sections.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("section"))
     schema = StructType([sections.schema["conv_id"], *StructType.fromDDL(_DIGESTS)])
-    return ordered.mapInArrow(functools.partial(_read, template=template, schema=to_arrow_schema(schema)), schema)
+    read = functools.partial(_read, template=template, schema=to_arrow_schema(schema))
+    divided = sections.where("n_sections > 1").repartition("conv_id")
+    gathered = divided.sortWithinPartitions("conv_id", F.asc_nulls_last("section"))
+    return sections.where("n_sections = 1").mapInArrow(read, schema).union(gathered.mapInArrow(read, schema))
 
 
 def _read(batches: Iterator[pa.RecordBatch], template: ChatTemplate, schema: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -35,7 +35,7 @@ def test_deltas_edits_regenerations_deletions_and_redeliveries(spark):
     ]
     text = "<turn>user\nWhat is 2+2?</turn>\n<turn>assistant\nFour<\\/turn></turn>\n"
     found = format_conversations(with_extras(log(spark, events), "section", "loss_spans"))
-    assert tuples(found) == [(1, 0, 2, text, [(47, 59)])]
+    assert tuples(found) == [(1, 0, 2, text, [(47, 59)], 1)]
 
 
 @settings(deadline=None, database=None)
