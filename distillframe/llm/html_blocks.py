@@ -32,7 +32,7 @@ _FURNITURE_MARKS = frozenset(
 _mark_words = re.compile(r"[A-Z]?[a-z0-9]*[a-z]|[A-Z]+(?![a-z])").findall
 _describes_state = re.compile(r"(?:has|with|no|tag|category)[-_]").match
 _hides = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE).search
-_marked_section = re.compile(r"<!\[")
+_overlong_reference = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(slots=True, eq=False)
@@ -56,13 +56,23 @@ class Block:
 def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     """The block-level elements and the blocks of any string, both in page order. Unclosed tags are fine."""
     parser = _BlockParser()
-    # Browsers read `<![` as the start of a comment, whereas the standard library's parser may raise.
-    parser.feed(_marked_section.sub("<!", html))
+    parser.feed(_defused(html))
     parser.close()
     parser.end_block()
     return parser.elements, parser.blocks
 
 
+def _defused(html: str) -> str:
+    """The page without what makes the standard library's parser raise or take quadratic time.
+
+    As in browsers, `<![` opens a comment, an unclosed comment runs to the end, and a huge character number
+    is out of range. After the last `>` there are no tags.
+    """
+    unclosed = html.find("<!--", max(html.rfind("-->"), html.rfind("</script"), 0))
+    markup, last, rest = (html if unclosed < 0 else html[:unclosed]).rpartition(">")
+    return _overlong_reference.sub(r"&#\1", markup.replace("<![", "<!_") + last + rest.replace("<", "&lt;"))
+
+
 @dataclass(slots=True)
 class _OpenTag:
     tag: str

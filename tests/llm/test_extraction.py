@@ -82,6 +82,8 @@ def test_odd_pages(spark):
         (FIRST, FIRST),
         (FIRST, FIRST),
         ("<article><p>a&amp;b &#x1F600;\n\t<i>c</i>d<br>e&nbsp;&lt;p&gt;", "a&b 😀 cd e <p>"),
+        (f"<article><p>&#{'0' * 5000}65;&#{'9' * 5000};" + "<!-- a>" * 50_000, "A\N{REPLACEMENT CHARACTER}"),
+        ("<article><p>" + "<a " * 50_000, " ".join(["<a"] * 50_000)),
         ("<div>" * 20_000 + BODY + "</span>" * 20_000, ARTICLE),
         ("<article>" + f"<p>{FIRST}" * 5000, "\n".join([FIRST] * 5000)),
     ]
