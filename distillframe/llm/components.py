@@ -15,18 +15,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     longest path. Rounds are stored in the shared folder. That cuts the lineage, and leaves both sides of
     the join plain scans, so that adaptive execution can split the links of a root with very many nodes.
     """
-    links = links.select("node", "parent", F.lit(True).alias("moved"))
+    is_spare = F.col("parent") != F.col("best")
     while True:
-        distinct = links.groupBy("node", "parent").agg(F.max("moved").alias("moved"))
-        stored = materialize(distinct.withColumn("best", F.min("parent").over(Window.partitionBy("node"))))
-        is_spare = F.col("parent") != F.col("best")
-        if stored.where(F.col("moved") | is_spare).isEmpty():
-            return stored.select("node", F.col("parent").alias("root"))
+        stored = materialize(links.distinct().withColumn("best", F.min("parent").over(Window.partitionBy("node"))))
         above = stored.where(~is_spare).select(F.col("node").alias("best"), F.col("parent").alias("above"))
+        if stored.where(is_spare).isEmpty() and above.join(stored.select("best").distinct(), "best").isEmpty():
+            return stored.select("node", F.col("parent").alias("root"))
         links = stored.join(above, "best", "left").select(
             F.when(is_spare, F.col("parent")).otherwise(F.col("node")).alias("node"),
             F.coalesce("above", "best").alias("parent"),
-            (is_spare | F.col("above").isNotNull()).alias("moved"),
         )
 
 
