@@ -30,6 +30,7 @@ _PREFIXES_PER_GROUP = 8
 _SLOTS_PER_GROUP = 256
 _MAX_SLOTS = 1 << 28
 _MOST_TASKS = 1 << 20
+_BLOCK_BYTES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,7 @@ def repeated_spans(docs: DataFrame, window: int, group_bytes: int) -> DataFrame:
     prepare_workers(spark)
     texts = docs.select(*_row_key(), utf8("text").alias("text"))
     partition = partition_prefixes(texts, window, group_bytes)
-    deal = functools.partial(_deal_suffixes, shared=spark.sparkContext.broadcast(partition))
+    deal = functools.partial(_deal_suffixes, shared=spark.sparkContext.broadcast(partition), group_bytes=group_bytes)
     tasks = min(partition.groups, _MOST_TASKS)
     groups = texts.mapInArrow(deal, "group int, pieces binary").repartitionById(tasks, "group")
     search = functools.partial(_search_groups, window=window, group_bytes=group_bytes)
@@ -120,21 +121,32 @@ def _weigh_prefixes(batches: Iterator[pa.RecordBatch], window: int, slots: int)
             yield pa.record_batch({"slot": used, "bytes": weights.astype(np.int64)})
 
 
-def _deal_suffixes(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Turn documents into compressed blocks of pieces, one for each stretch and group."""
-    compressor = zstandard.ZstdCompressor(level=1)
-    for stretch in stretches(batches, shared.value.window):
-        pieces, groups = _route(stretch, shared.value)
-        order = np.argsort(groups, kind="stable")
-        pieces, groups = pieces.take(order).combine_chunks().to_batches()[0], groups[order]
-        starts = run_starts(groups)
-        ends = [*starts[1:], len(groups)]
-        blocks = [compressor.compress(pieces[start:end].serialize()) for start, end in zip(starts, ends)]
-        yield pa.record_batch({"group": groups[starts].astype(np.int32), "pieces": blocks})
+def _deal_suffixes(batches: Iterator[pa.RecordBatch], shared: Broadcast, group_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Turn documents into blocks of pieces, gathering enough for a block to compress well if memory allows."""
+    partition, routed = shared.value, []
+    enough = min(partition.groups * _BLOCK_BYTES, 3 * group_bytes)
+    for stretch in stretches(batches, partition.window):
+        routed += _route(stretch, partition)
+        if sum(pieces.nbytes for pieces, _ in routed) >= enough:
+            yield _blocks(routed, partition.groups)
+            routed = []
+    if routed:
+        yield _blocks(routed, partition.groups)
 
 
-def _route(stretch: Stretch, partition: PrefixPartition) -> tuple[pa.Table, np.ndarray]:
-    """A stretch's pieces with their groups, such that equal windows always meet.
+def _blocks(routed: list[tuple[pa.Table, np.ndarray]], n_groups: int) -> pa.RecordBatch:
+    """One compressed block for each group that has pieces."""
+    tables, keys = zip(*routed)
+    groups = np.concatenate(keys) % n_groups
+    order = np.argsort(groups, kind="stable")
+    pieces, groups = pa.concat_tables(tables).take(order).combine_chunks().to_batches()[0], groups[order]
+    starts, compress = run_starts(groups), zstandard.ZstdCompressor(level=1).compress
+    blocks = [compress(pieces[start:end].serialize()) for start, end in zip(starts, [*starts[1:], len(groups)])]
+    return pa.record_batch({"group": groups[starts].astype(np.int32), "pieces": blocks})
+
+
+def _route(stretch: Stretch, partition: PrefixPartition) -> list[tuple[pa.Table, np.ndarray]]:
+    """A stretch's pieces with the keys that decide their groups, such that equal windows always meet.
 
     Equal pieces are repeats already: one goes on to the tree, and the spans of all go to any group. A
     window that ends before its suffix's prefix does becomes a suffix of its own, with itself as prefix.
@@ -149,13 +161,11 @@ def _route(stretch: Stretch, partition: PrefixPartition) -> tuple[pa.Table, np.n
     first_with_prefix = np.clip(anchor + lengths - window, first, last + 1)
     alone, remains = ranges(first, first_with_prefix - first), first_with_prefix <= last
     anchored = Suffixes(anchor, first_with_prefix, last).where(remains)
-    routed = [
+    return [
         (stretch.pieces(anchored), stretch.hash(anchored.anchor, lengths[remains])),
         (stretch.pieces(Suffixes(alone, alone, alone)), stretch.hash(alone, window)),
         (settled, suffixes.first[copies] + settled["doc_id"].to_numpy()),
     ]
-    tables, keys = zip(*routed)
-    return pa.concat_tables(tables), np.concatenate(keys) % partition.groups
 
 
 def _search_groups(batches: Iterator[pa.RecordBatch], window: int, group_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -70,8 +70,9 @@ def test_the_steps_of_the_tasks_are_exact_for_any_partition_and_part_size(monkey
     heavy = np.packbits(np.random.default_rng(seed).random(256) < draws.choice([0, 0.5, 0.9, 1]))
     shared = SimpleNamespace(value=substrings.PrefixPartition(window, draws.choice([1, 3]), heavy))
     batch = pa.record_batch({"id": range(9), "digest": range(9), "text": [text.encode() for text in texts]})
-    dealt = pa.Table.from_batches(substrings._deal_suffixes([batch], shared)).sort_by("group")
-    found = substrings._search_groups(dealt.to_batches(), window, group_bytes=draws.choice([100, 100_000]))
+    group_bytes = draws.choice([100, 100_000])
+    dealt = pa.Table.from_batches(substrings._deal_suffixes([batch], shared, group_bytes)).sort_by("group")
+    found = substrings._search_groups(dealt.to_batches(), window, group_bytes)
     spans = [span for part in found for span in part.to_pylist()]
     for doc_id, (text, kept) in enumerate(zip(texts, kept_words(texts, window))):
         starts, ends = ([span[edge] for span in spans if span["doc_id"] == doc_id] for edge in ("start", "end"))
