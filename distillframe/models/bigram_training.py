@@ -44,7 +44,8 @@ def train_bigram_student(texts: DataFrame, training: Training = Training()) -> T
 
     uses = schedule.groupBy(order).agg(F.collect_list(F.struct("interval", copies)).alias("uses"))
     kept = tokens(F.col("text"), training.max_seq_length).alias("kept")
-    scheduled = distinct.join(uses, "order").select(kept, "uses").select("kept", F.inline("uses"))
+    # Without the hint a small table of texts is broadcast, and tokenized in the few tasks of the narrow side.
+    scheduled = distinct.join(uses.hint("shuffle_hash"), "order").select(kept, "uses").select("kept", F.inline("uses"))
     counts = materialize(count_pairs(scheduled, F.col("kept"), "interval", copies=copies))
 
     train_rows = cut.total - cut.before

@@ -28,7 +28,7 @@ def training_loss_log(examples: DataFrame, key: str, training: Training = Traini
     steps, every = training.epochs * steps_per_epoch, training.logging_steps
     vocabulary_size = examples.select(F.explode("input_ids")).distinct().count() + 1
 
-    scheduled = examples.join(shuffled_batches(keys, key, training).select(key, "step"), key)
+    scheduled = examples.join(shuffled_batches(keys, key, training).select(key, "step").hint("shuffle_hash"), key)
     pairs = materialize(count_pairs(scheduled, F.col("input_ids"), "step"))
     contexts = add_counts(pairs.withColumn("token", F.lit(0)), "step")
     counts = pairs.withColumn("is_context", F.lit(False)).unionByName(contexts.withColumn("is_context", F.lit(True)))
