@@ -15,7 +15,7 @@ from distillframe.functions.arrays import array_literal, quotient
 from distillframe.llm.columns import packed
 from distillframe.llm.splitting_tree import deal_blocks
 from distillframe.llm.words import word_count
-from distillframe.operators.lookup import lookup
+from distillframe.operators.lookup import exclude, lookup, restrict
 from distillframe.operators.ordering import with_preceding
 from distillframe.operators.staging import materialize
 
@@ -23,6 +23,7 @@ from distillframe.operators.staging import materialize
 Weights = Callable[[Column, Column], Column]
 
 _BUCKET_SPAN = 1 << 42
+_COPIES_PER_RUN = 1 << 12
 
 
 def by_name(weights: Mapping[str, float], others: float = 0.0) -> Weights:
@@ -52,10 +53,15 @@ class Mix:
 
 @dataclass(frozen=True)
 class MixPlan:
-    """`documents` has each `key` with its `size`, `source_size` and `target`; `draws` has a row per use of one."""
+    """Every input row, known by its `key` and, among equal rows, its `copy` number.
+
+    `documents` has each with its `size`, `source_size` and `target`, `draws` has a row per use of one, and
+    `repeated` has the keys with several copies.
+    """
 
     documents: DataFrame
     draws: DataFrame
+    repeated: DataFrame
     shards: int
 
 
@@ -63,38 +69,56 @@ def plan_mix(docs: DataFrame, mix: Mix) -> MixPlan:
     """Decide how often and in which shards each document (`doc_id`, `source`, `text`) is used.
 
     A source's words come within half a document of its target. Null is a source like any other. Documents
-    without words and sources without a positive weight are not used. Rows that are equal in id, source
-    and text are drawn together, and a null id is an id. No document is cut, however long. Other columns are
-    ignored, and no rows give an empty plan. The plan depends on neither row order nor partitioning.
+    without words and sources without a positive weight are not used. Each copy of a repeated row is a
+    document of its own, and a null id is an id. No document is cut, however long. Other columns only tell
+    rows apart, and no rows give an empty plan. The plan depends on neither row order nor partitioning.
     """
     sized = docs.select(_key().alias("key"), word_count("text").alias("size"))
-    units = materialize(sized.groupBy("key", "size").agg(F.sum("size").alias("words")))
+    units = materialize(sized.groupBy("key", "size").agg(F.count("*").alias("copies")))
     units = units.withColumn("origin", F.struct("key.source"))
     sources = materialize(_sources(units, mix))
     blocks = sources.agg(F.sum("quota")).first()[0] or 0
     shards = max(1, -(-blocks // mix.shard_blocks))
-    documents = lookup(units, sources, spread_by=["key"])
+    documents = lookup(_each_copy(units), sources, spread_by=["key", "copy"])
     placed = _blocks(documents, mix).join(deal_blocks(sources, blocks, shards, mix.seed), ["source_no", "block"])
-    position = F.xxhash64(F.lit(mix.seed), "shard", "epoch", "key")
-    return MixPlan(documents, placed.select("key", "epoch", "block", "shard", position.alias("position")), shards)
+    position = F.xxhash64(F.lit(mix.seed), "shard", "epoch", "key", "copy")
+    draws = placed.select("key", "copy", "copies", "epoch", "block", "shard", position.alias("position"))
+    return MixPlan(documents, draws, units.where("copies > 1").select("key"), shards)
 
 
 def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The mixed corpus, with the input's columns: one partition per shard, each in its shuffled order."""
-    plan = plan_mix(docs, mix)
-    drawn = packed(docs, _key().alias("key")).join(plan.draws.hint("shuffle_hash"), "key")
+    """The mixed corpus, with the input's columns: one partition per shard, each in its shuffled order.
+
+    Repeated rows are reduced to one where they are read. Their draws, which may be very many, are the
+    streamed side of a join of their own, which adaptive execution can split.
+    """
+    plan, rows = plan_mix(docs, mix), packed(docs, _key().alias("key"))
+    drawn = exclude(rows, plan.repeated).join(plan.draws.where("copies = 1").hint("shuffle_hash"), "key")
+    if not plan.repeated.isEmpty():
+        originals = materialize(restrict(rows, plan.repeated).dropDuplicates(["key"]))
+        drawn = drawn.unionByName(plan.draws.where("copies > 1").join(originals.hint("merge"), "key"))
     return drawn.repartitionById(plan.shards, "shard").sortWithinPartitions("position").select("row.*")
 
 
 def words_taken(plan: MixPlan) -> DataFrame:
     """Each document's `size`, its source's size and target, and the words `taken` from it, repeats counted."""
-    uses = plan.draws.groupBy("key").count()
+    counted = plan.documents.join(plan.draws.groupBy("key", "copy").count(), ["key", "copy"], "left")
     taken = (F.col("size") * F.zeroifnull("count")).alias("taken")
-    return plan.documents.join(uses, "key", "left").select("key.doc_id", "size", "source_size", "target", taken)
+    return counted.select("key.doc_id", "size", "source_size", "target", taken)
 
 
 def _key() -> Column:
-    return F.struct("doc_id", "source", F.xxhash64("text").alias("digest"))
+    """Equal only for rows that are equal in all columns, so that any of them can stand for the others."""
+    beside_text = F.struct("*").withField("text", F.isnull("text")).cast("string")
+    return F.struct("doc_id", "source", F.xxhash64("text", beside_text).alias("digest"))
+
+
+def _each_copy(units: DataFrame) -> DataFrame:
+    """A row for each `copy` of each distinct row. Those of a much repeated one are numbered by many tasks."""
+    starts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_PER_RUN))
+    runs = units.where("copies > 1").withColumn("copy", F.explode(starts)).repartition("key", "copy")
+    numbers = F.sequence("copy", F.least(F.col("copy") + _COPIES_PER_RUN, "copies") - 1)
+    return units.where("copies = 1").withColumn("copy", F.lit(0)).union(runs.withColumn("copy", F.explode(numbers)))
 
 
 def _sources(units: DataFrame, mix: Mix) -> DataFrame:
@@ -103,7 +127,8 @@ def _sources(units: DataFrame, mix: Mix) -> DataFrame:
     Sources reach their limits in the order of limit per weight. Were exactly those before a source at their
     limits, the others would get some number of words per weight; the largest such number is the true one.
     """
-    sources = units.groupBy("origin").agg(F.sum("words").alias("source_size"), F.count("*").alias("documents"))
+    words = F.col("size") * F.col("copies")
+    sources = units.groupBy("origin").agg(F.sum(words).alias("source_size"), F.sum("copies").alias("documents"))
     number = F.row_number().over(Window.orderBy(F.asc_nulls_last("origin.source"))) - 1
     weight = F.greatest(mix.weights(F.col("origin.source"), F.col("source_no")).cast("double"), F.lit(0.0))
     weighted = sources.withColumn("source_no", number).withColumn("weight", weight)
@@ -128,13 +153,13 @@ def _blocks(documents: DataFrame, mix: Mix) -> DataFrame:
     a source's documents, however large a share of the corpus that source is.
     """
     epochs = F.sequence(F.lit(0), F.ceil(F.col("target") / F.col("source_size")) - 1)
-    uses = documents.where("words > 0 and target > 0").withColumn("epoch", F.explode(epochs))
-    lot = F.xxhash64(F.lit(mix.seed), "epoch", "key")
+    uses = documents.where("size > 0 and target > 0").withColumn("epoch", F.explode(epochs))
+    lot = F.xxhash64(F.lit(mix.seed), "epoch", "key", "copy")
     place = F.pmod(lot, 4 * F.ceil(F.sqrt("documents")) * _BUCKET_SPAN)
-    uses = uses.select("key", "words", "source_no", "source_size", "target", "epoch", place.alias("place"))
+    uses = uses.withColumn("place", place)
     summed = with_preceding(
-        uses, "sum", {"before": F.col("words")}, within=["source_no", "epoch"], order=F.col("place"), span=_BUCKET_SPAN
+        uses, "sum", {"before": F.col("size")}, within=["source_no", "epoch"], order=F.col("place"), span=_BUCKET_SPAN
     )
     offset = F.col("epoch") * F.col("source_size") + F.col("before")
-    taken = summed.where(offset + F.col("words") / 2 <= F.col("target"))
+    taken = summed.where(offset + F.col("size") / 2 <= F.col("target"))
     return taken.withColumn("block", quotient(offset, mix.block_words))

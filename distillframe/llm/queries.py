@@ -77,7 +77,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix in which the sources weigh 5, 2 and 1 in turn."""
-    return mixing.words_taken(mixing.plan_mix(read(spark, data_dir, "documents"), SOURCE_MIX))
+    docs = read(spark, data_dir, "documents").select("doc_id", "source", "text")
+    return mixing.words_taken(mixing.plan_mix(docs, SOURCE_MIX))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

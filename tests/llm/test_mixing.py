@@ -91,5 +91,21 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
     assert tuples(mix_sources(docs, Mix(in_turn([1])))) == [(*row, *["mine"] * 5) for row in rows]
 
 
+def test_the_copies_of_a_much_repeated_row_are_drawn_one_by_one_and_spread_over_the_shards(spark):
+    rows = [(None, "spam", "buy now")] * 5000 + [(n, "books", prose(n, 2)) for n in range(5000)]
+    docs, mix = corpus(spark, rows), Mix(by_name({"spam": 1, "books": 4}), block_words=100, shard_blocks=50)
+    report = words_taken(plan_mix(docs, mix)).groupBy("target").agg(F.count("*"), F.sum("size"), F.sum("taken"))
+    assert tuples(report) == [(4000.0, 5000, 10_000, 4000), (16_000.0, 5000, 10_000, 16_000)]
+    mixed = mix_sources(docs, mix).withColumn("shard", F.spark_partition_id()).collect()
+    assert Counter(row.source for row in mixed) == {"spam": 2000, "books": 8000}
+    assert Counter(row.shard for row in mixed) == dict.fromkeys(range(4), 2500)
+
+
+def test_rows_that_differ_only_in_another_column_keep_their_own_values(spark):
+    rows = [(1, "web", "a b", {"crawl": crawl}) for crawl in (1, 1, 2)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string, copy map<string, int>")
+    assert sorted(row.copy["crawl"] for row in mix_sources(docs, Mix(in_turn([1]))).collect()) == [1, 1, 2]
+
+
 def test_empty_table(spark):
     assert mix_sources(corpus(spark, []), Mix(in_turn([1]))).collect() == []
