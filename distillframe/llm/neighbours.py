@@ -75,9 +75,11 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
+    """One vector per id. Rows of one id are reduced where they are read, so they cannot overfill a shard or block."""
     is_finite = F.forall("embedding", lambda component: F.abs(component) < float("inf"))
     usable = F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda component: component != 0)
-    return vectors.where(usable).select(F.col("vec_id").cast("bigint"), "embedding")
+    rows = vectors.where(usable).select(F.col("vec_id").cast("bigint"), "embedding")
+    return rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
 def _spread(parts: int) -> Column:
@@ -95,18 +97,17 @@ def _width(*tables: pa.Table) -> int:
     return max(pc.max(pc.list_value_length(rows["embedding"])).as_py() for rows in tables)
 
 
-def _one_per_id(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
-    """The row that counts for each id, in the order of vector and id, and where each distinct vector begins."""
+def _by_vector(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The rows in the order of vector and id, and where each distinct vector begins."""
     ids, vectors = rows["vec_id"].to_numpy(), np.unique(_matrix(rows, _width(rows)), axis=0, return_inverse=True)[1]
     order = np.lexsort((ids, vectors))
-    order = order[np.sort(np.unique(ids[order], return_index=True)[1])]
     return rows.take(order), run_starts(vectors[order])
 
 
 def _build_shard(batches: Iterator[pa.RecordBatch], settings: GraphSettings) -> Iterator[pa.RecordBatch]:
     if not (batches := list(batches)):
         return
-    rows, starts = _one_per_id(pa.Table.from_batches(batches))
+    rows, starts = _by_vector(pa.Table.from_batches(batches))
     nodes, numbers = rows.take(starts), np.arange(len(starts), dtype=np.int32)
     graph = build_graph(_matrix(nodes, _width(nodes)), settings.degree, settings.beam, settings.alpha)
     columns = {
@@ -124,7 +125,7 @@ def _search_shard(nodes: pa.Table, block: pa.Table, k: int, beam: int | None) ->
     """The `k` best of one shard for each query, scored again from the original vectors."""
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(nodes) and len(block):
-        nodes, (block, _), width = nodes.sort_by("node"), _one_per_id(block), _width(nodes, block)
+        nodes, block, width = nodes.sort_by("node"), block.sort_by("vec_id"), _width(nodes, block)
         vectors, queries, id_lists = _matrix(nodes, width), _matrix(block, width), nodes["vec_ids"].combine_chunks()
         all_ids, offsets = id_lists.values.to_numpy(), id_lists.offsets.to_numpy()
         # Ids of equal vectors are in order, so only the first few can be among the best.

@@ -72,3 +72,11 @@ def test_odd_vectors(spark):
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_nothing_to_find(spark, rows):
     assert nearest(build_index(vectors(spark, rows)), vectors(spark, [(0, [1.0])]), 20).collect() == []
+
+
+def test_a_much_repeated_id_counts_as_one_vector(spark):
+    rows = [(0, [1.0 + n, 1.0]) for n in range(300)] + [(n, [float(n), -1.0]) for n in range(1, 10)]
+    repeated = vectors(spark, rows)
+    index = build_index(repeated, GraphSettings(shard_size=16))
+    assert tuples(index.groupBy("shard").count()) == [(0, 10)]
+    assert tuples(nearest(index, repeated.where("vec_id = 0"), k=2)) == [(0, 1, 9, 8.0), (0, 2, 8, 7.0)]
