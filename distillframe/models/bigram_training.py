@@ -36,7 +36,7 @@ def train_bigram_student(texts: DataFrame, training: Training = Training()) -> T
     order, copies = F.col("order"), F.col("copies")
     hashes = {"order": shuffle_key(training.seed, "text"), "keys": epoch_keys("text", training.seed, training.epochs)}
     distinct = materialize(distinct_texts(texts).withColumns(hashes))
-    cut = find_cut(distinct, order, training.test_rows, copies)
+    cut = find_cut(distinct, order, training.test_rows, copies, cache=False)
     test_copies = cut.copies_before(order, copies)
     test = distinct.select(order, F.lit(_HELD_OUT).alias("interval"), test_copies.alias("copies"))
     train = distinct.select(order, "keys", (copies - test_copies).alias("copies")).where(copies > 0)

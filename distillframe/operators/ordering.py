@@ -44,14 +44,19 @@ class Cut:
         return F.when(key < self.key, copies).when(key == self.key, self.ties).otherwise(0)
 
 
-def find_cut(rows: DataFrame, key: Column, first: int | Callable[[int], int], copies: Column | None = None) -> Cut:
+def find_cut(
+    rows: DataFrame, key: Column, first: int | Callable[[int], int], copies: Column | None = None, cache: bool = True
+) -> Cut:
     """Find where the `first` rows in the order of a `shuffle_key` end.
 
     `first` is a number, or a function of the total. A row stands for `copies` equal ones. Nothing
     is sorted or moved: each pass counts the keys by a longer prefix, in at most 4096 groups, and
-    goes on in the group that holds the place. Three passes settle 10**10 rows.
+    goes on in the group that holds the place. Three passes settle 10**10 rows. Turn off the `cache`
+    for keys that are a stored column.
     """
-    keys = rows.select(key.alias("key"), (F.lit(1) if copies is None else copies).alias("copies")).persist()
+    keys = rows.select(key.alias("key"), (F.lit(1) if copies is None else copies).alias("copies"))
+    if cache:
+        keys.persist()
     try:
         groups = _count_by_prefix(keys, "", _DIGITS_PER_PASS)
         total = sum(size for _, size, _ in groups)
