@@ -17,7 +17,7 @@ from distillframe.settings import Training
 from distillframe.sources.store import Delivery, StoredTable
 
 _FEWEST_BATCHES_PER_RUN = 256
-_RUNS_PER_PARTITION = 4
+_IDS_PER_RUN = 1 << 24
 _MOST_RUNS = 1 << 16
 
 
@@ -40,7 +40,8 @@ def export_training_shards(
     in order, so a trainer can stream any file by itself. `keep_text` adds each row's `training_text`.
 
     The ids move once. Each shuffled order is cut into runs of whole batches by looking at the keys alone,
-    and a row finds its run among the cuts, goes there and is ranked, padded and written.
+    and a row finds its run among the cuts, goes there and is ranked, padded and written. Each run is a task
+    of its own, so more pairs make more tasks, not larger ones.
     """
     training, is_train = config.training, F.col("split") == "train"
     keys = materialize(complete_pairs(pairs).select(key))
@@ -52,7 +53,9 @@ def export_training_shards(
     encoded = truncate(encode(texts.select(key, "text", *extras), key, "text", vocabulary), training.max_seq_length)
     epochs = F.explode(F.sequence(F.lit(0), F.when(is_train, training.epochs - 1).otherwise(0)))
     repeated = encoded.withColumn("split", side).withColumn("epoch", epochs)
-    gathered = repeated.withColumn("_run", last_at_most([cut.place for cut in cuts], _place(key, training)))
+    placed = repeated.withColumn("_run", last_at_most([cut.place for cut in cuts], _place(key, training)))
+    # Left to itself, Spark merges runs by their shuffled size, which is a fraction of what ids take in memory.
+    gathered = placed.repartitionById(max(1, len(cuts)), "_run")
 
     in_run = Window.partitionBy("_run").orderBy(_place(key, training))
     rank = array_literal([cut.rank for cut in cuts], "bigint")[F.col("_run")] + F.row_number().over(in_run) - 1
@@ -60,10 +63,13 @@ def export_training_shards(
     batched = gathered.withColumn("_rank", rank).withColumns(
         {"batch_id": quotient(F.col("_rank"), size), "slot": (F.col("_rank") % size).cast("int")}
     )
-    longest = F.max(F.size("input_ids")).over(Window.partitionBy("_run", "batch_id"))
-    padded = with_padding(batched.withColumn("_width", longest), F.col("_width"), training.pad_id)
-    order = ["split", "epoch", "batch_id", "slot"]
-    shards = padded.select(*order, key, "input_ids", "attention_mask", "labels", *extras).sortWithinPartitions(*order)
+    # One sort serves the widths and the files, so rows are never held with their padding, mask and labels.
+    batch = ["split", "epoch", "_run", "batch_id"]
+    all_rows = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    longest = F.max(F.size("input_ids")).over(all_rows.partitionBy(*batch).orderBy("slot"))
+    ordered = batched.withColumn("_width", longest).sortWithinPartitions(*batch, "slot")
+    padded = with_padding(ordered, F.col("_width"), training.pad_id)
+    shards = padded.select("split", "epoch", "batch_id", "slot", key, "input_ids", "attention_mask", "labels", *extras)
     delivery = Delivery(pairs.sparkSession, config.paths.output("shards"))
     with delivery.writing() as folder:
         shards.write.option("maxRecordsPerFile", 0).parquet(folder, partitionBy=["split", "epoch"])
@@ -77,11 +83,14 @@ def _place(key: str, training: Training) -> Column:
 
 def _run_starts(keys: DataFrame, key: str, training: Training) -> list:
     """The `place` and `rank` of the first row of each run, in order. Their number is bounded."""
-    runs = min(_MOST_RUNS, _RUNS_PER_PARTITION * shuffle_partitions(keys.sparkSession))
+    partitions = shuffle_partitions(keys.sparkSession)
 
     def starts(split: str, epochs: int, batch_size: int) -> DataFrame:
         ranked, rows = rank_shuffled(keys.where(F.col("split") == split), key, training.seed, epochs)
-        run_rows = batch_size * max(_FEWEST_BATCHES_PER_RUN, -(-rows * epochs // (batch_size * runs)))
+        batches = epochs * -(-rows // batch_size)
+        even_share = max(_FEWEST_BATCHES_PER_RUN, -(-batches // partitions))
+        fitting = _IDS_PER_RUN // (batch_size * training.max_seq_length)
+        run_rows = batch_size * max(min(even_share, fitting), 1 + batches // _MOST_RUNS)
         return ranked.where(F.col("rank") % run_rows == 0).select(_place(key, training).alias("place"), "rank")
 
     train = starts("train", training.epochs, training.train_batch_size)

@@ -105,4 +105,5 @@ def training_shards_export(spark: SparkSession, data_dir: str) -> DataFrame:
         "pair_id", batching.unpadded_ids().alias("input_ids"), "split", F.col("batch_id").alias("first_batch")
     )
     second = shards.where(F.col("epoch") == 1).select("pair_id", F.col("batch_id").alias("second_batch"))
-    return first.join(second, "pair_id", "left")
+    # Hashing the narrow side lets the ids stream past it instead of being sorted.
+    return first.join(second.hint("shuffle_hash"), "pair_id", "left")

@@ -189,6 +189,20 @@ def test_shards_hold_whole_padded_batches(spark, config, edge_tables):
             assert row["labels"] == [-100 if token == 1 else token for token in row["input_ids"]]
 
 
+def test_an_export_task_takes_a_bounded_number_of_ids_and_writes_them_in_order(spark, config, edge_tables):
+    config = replace(config, training=replace(config.training, max_seq_length=1 << 17))
+    pairs = spark.range(700).select("id", F.col("id").cast("string").alias("document"), F.lit("a").alias("summary"))
+    export_training_shards(pairs, "id", read_table(spark, edge_tables, "tokenizer_vocab"), config)
+
+    rows_of_task = defaultdict(int)
+    for file in Path(config.paths.output("shards")).glob("*/*/*.parquet"):
+        ranks = [4 * row["batch_id"] + row["slot"] for row in pyarrow.parquet.ParquetFile(file).read().to_pylist()]
+        assert ranks == list(range(ranks[0], ranks[0] + len(ranks))) and ranks[0] % 4 == 0
+        rows_of_task[file.name.split("-")[1]] += len(ranks)
+    assert sum(rows_of_task.values()) == 2 * 560 + 140
+    assert max(rows_of_task.values()) * config.training.max_seq_length <= 1 << 24
+
+
 def test_infer_quarantines_bad_requests_and_stops_at_a_model_error(spark, config, model):
     save_model(spark, model, config.paths.final_model)
     rows = [(1, '{"document": "fine"}'), (2, "{}"), (3, json.dumps({"document": "w " * 3000}))]

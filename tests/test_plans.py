@@ -42,6 +42,13 @@ def test_the_export_moves_the_ids_once_and_joins_nothing_to_them(spark, sample_t
     assert sum("input_ids" in columns for columns in shuffled_columns(plans["write"][-1])) == 1
 
 
+def test_the_export_sorts_no_padded_rows_and_reads_back_without_sorting(spark, sample_tables, plans):
+    exported = training_data.training_shards_export(spark, sample_tables)
+    sorted_columns = re.findall(r"\) Sort\nInput .*", plans["write"][-1])
+    assert sorted_columns and not any("labels" in columns for columns in sorted_columns)
+    assert "ShuffledHashJoin" in plan_of(exported) and "Sort" not in plan_of(exported)
+
+
 def test_a_derived_vocabulary_encodes_inside_the_row(spark):
     vocabulary = spark.createDataFrame([("a", 4)], "token string, token_id bigint")
     encoded = encode_tokens(spark.range(1).withColumn("text", F.lit("a b a")), "id", vocabulary)
