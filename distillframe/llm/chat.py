@@ -22,9 +22,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from distillframe.functions.arrays import quotient
-from distillframe.llm.columns import prepare_workers
 from distillframe.operators.lookup import lookup
 from distillframe.operators.staging import materialize
+from distillframe.session import prepare_workers
 
 _REPLACING_KINDS = ("start", "edit", "regenerate")
 _RENDERED = "section bigint, n_turns bigint, text string, loss_spans array<struct<start: int, end: int>>"

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from distillframe.llm.chat import ChatTemplate, batches_of, rows_of
-from distillframe.llm.columns import prepare_workers
+from distillframe.session import prepare_workers
 
 _DIGESTS = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
 

@@ -9,17 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from distillframe.session import ship_package
-
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 2 << 20
-
-
-def prepare_workers(spark: SparkSession) -> None:
-    """Send the package to the workers, and keep their batches of text small unless the session sets a size."""
-    ship_package(spark)
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+from distillframe.session import prepare_workers
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -18,11 +18,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from distillframe.llm.columns import per_row, prepare_workers, unused_name, with_fields
+from distillframe.llm.columns import per_row, unused_name, with_fields
 from distillframe.llm.numeric import ranges, run_starts
 from distillframe.llm.suffixes import PIECES, SPAN_COLUMNS, Stretch, Suffixes, find_copies, maximal_repeats, stretches
 from distillframe.llm.words import utf8, word_runs
 from distillframe.operators.staging import materialize, releasing_shuffles
+from distillframe.session import prepare_workers
 
 # Pieces overlap, so that together they hold each word about three times.
 _PIECE_BYTES_PER_BYTE = 3

@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from distillframe.session import ship_package
+from distillframe.session import prepare_workers
 from distillframe.settings import Sampling
 
 
@@ -78,7 +78,7 @@ class ExecutorModel(TextModel):
         """Runs once in each Python worker. The result gives one whole text for each request."""
 
     def complete(self, prompts: DataFrame, key: str, generation: Generation) -> DataFrame:
-        ship_package(prompts.sparkSession)
+        prepare_workers(prompts.sparkSession)
         pickled, batch_size = cloudpickle.dumps(self), self.batch_size
 
         @F.arrow_udf("struct<generated_text: string, error: string>")

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
+from itertools import accumulate, batched
 
 import pyarrow as pa
 import pyarrow.fs
@@ -165,10 +165,16 @@ def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             # Threads hide the latency of a remote store; on a local disk they only contend.
             read_all = partial(map if ranges[0]["uri"].startswith("file:") else pool.map, _read_range)
             for start in range(0, len(ranges), step):
-                content = pa.array(read_all(ranges[start : start + step]), pa.binary())
+                content = _binary_array(list(read_all(ranges[start : start + step])))
                 yield batch.slice(start, step).append_column("bytes", content)
 
 
+def _binary_array(values: list[bytes]) -> pa.Array:
+    """Unlike `pa.array`, this makes no copy of a single value, and a large file always comes alone."""
+    offsets = pa.array(accumulate(map(len, values), initial=0), pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(values), [None, offsets, pa.py_buffer(b"".join(values))])
+
+
 def _read_range(item: dict) -> bytes:
     filesystem, path = open_in_task(item["uri"])
     with filesystem.open_input_file(path) as file:

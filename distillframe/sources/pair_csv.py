@@ -18,7 +18,8 @@ from distillframe.sources.quarantine import quarantine, read_quarantine, rejects
 from distillframe.sources.store import Delivery
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-RECORDS_PER_FILE = 15_000
+# A reading task holds a whole file, so files are kept to a few MB.
+RECORDS_PER_FILE = 2_000
 
 # Every repetition is possessive, so matching takes linear time and no stack, whatever the size.
 _FIELD = r'(?>"(?:[^"]++|"")*+"|[^",\r\n]*+)'

@@ -14,6 +14,7 @@ import duckdb
 import pyarrow.parquet
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from distillframe.models.base import Generation, Generator, Request
@@ -53,6 +54,21 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def largest_python_batch(frame: DataFrame, column: str) -> int:
+    """The most bytes of a column that a Python worker is sent at once."""
+
+    @F.arrow_udf("bigint")
+    def batch_bytes(values: pyarrow.Array) -> pyarrow.Array:
+        return pyarrow.repeat(values.nbytes, len(values))
+
+    return frame.select(batch_bytes(column).alias("bytes")).agg(F.max("bytes")).first()[0]
+
+
+def long_documents(spark: SparkSession) -> DataFrame:
+    """One partition with 12 MB of `document`, made up for the tests."""
+    return spark.range(3000, numPartitions=1).withColumn("document", F.lpad(F.col("id").cast("string"), 4000, "x"))
+
+
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 

@@ -21,7 +21,7 @@ from distillframe.operators.generation import generate
 from distillframe.operators.subwords import encode
 from distillframe.operators.templates import TEMPLATES_PER_PASS, fill_templates, try_templates
 from distillframe.settings import Prompting, Sampling
-from tests.support import prompt, tuples, user_turn
+from tests.support import largest_python_batch, long_documents, prompt, tuples, user_turn
 
 
 def documents_of(spark, *texts):
@@ -147,3 +147,8 @@ def test_a_pretrained_model_gets_the_settings_and_decodes_only_new_ids(monkeypat
     network.generate.assert_called_once_with(
         input_ids=[[2, 9]], max_length=2000, do_sample=True, temperature=0.4, top_k=50, top_p=0.95
     )
+
+
+def test_a_models_worker_is_sent_little_text_at_a_time(spark):
+    generated = generate(long_documents(spark.newSession()), "id", LeadSentences())
+    assert largest_python_batch(generated, "prompt") < 3 << 20

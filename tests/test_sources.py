@@ -73,6 +73,16 @@ def test_a_remote_store_is_listed_and_read_like_a_local_folder(tmp_path, monkeyp
     assert [batch["bytes"].to_pylist() for batch in folders._read_batches([ranges])] == [[b"abc", b"b"]]
 
 
+def test_a_large_file_is_handed_on_without_a_copy(tmp_path):
+    content = b"0123456789" * (2 << 20)
+    (tmp_path / "large").write_bytes(content)
+    ranges = pyarrow.record_batch({"uri": [f"file:{tmp_path}/large"], "offset": [0], "size": [len(content)]})
+    before = pyarrow.total_allocated_bytes()
+    (batch,) = folders._read_batches([ranges])
+    assert pyarrow.total_allocated_bytes() - before < 1 << 20
+    assert batch["bytes"].to_pylist() == [content]
+
+
 def test_a_ready_table_of_paths_replaces_the_listing(spark, tmp_path):
     write_files(tmp_path, {"a.json": "abc", "unlisted.json": ""})
     inventory = spark.createDataFrame([("a", f"file:{tmp_path}/a.json", None)], "path string, uri string, size bigint")
@@ -152,6 +162,15 @@ def test_written_pairs_replace_earlier_ones_and_suit_any_csv_reader(spark, tmp_p
     assert tuples(pair_records(check_pair_files(read_pair_files(spark, path))), "document", "summary") == sorted(pairs)
 
 
+def test_a_large_partition_of_pairs_becomes_files_of_a_few_megabytes(spark, tmp_path):
+    text = F.lpad(F.col("id").cast("string"), 1500, "x")
+    pairs = spark.range(6000, numPartitions=1).select(text.alias("document"), text.alias("summary"))
+    write_pairs(pairs, f"{tmp_path}/pairs")
+    contents = [file.read_bytes() for file in (tmp_path / "pairs").glob("*.csv")]
+    assert max(map(len, contents)) < 8 << 20
+    assert sum(content.count(b"\n") - 1 for content in contents) == 6000
+
+
 @pytest.mark.parametrize("section_bytes", [257, 1 << 20])
 def test_records_and_verdicts_do_not_depend_on_the_size_of_sections(spark, tmp_path, section_bytes):
     pairs = [*random_pairs(200), ("long\n" * 600, "field"), *random_pairs(20)]
