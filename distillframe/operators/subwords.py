@@ -17,7 +17,7 @@ from distillframe.functions.arrays import array_literal
 from distillframe.functions.tokenizers import SubwordTokenizer
 from distillframe.operators.lookup import broadcast_limit, fits_broadcast, lookup, row_bytes
 from distillframe.operators.staging import compute_once
-from distillframe.session import ship_package
+from distillframe.session import prepare_workers
 from distillframe.sources.tables import SCHEMAS, read_parquet
 
 # Ids 0 to 5 are padding, end, start, unknown and the two turn markers.
@@ -60,7 +60,7 @@ def encode(texts: DataFrame, key: str, text: str, vocabulary: DataFrame | Subwor
 
 
 def _longest_pieces(text: Column, pieces: DataFrame, unknown_id: int) -> Column:
-    ship_package(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     trie = pieces.sparkSession.sparkContext.broadcast(PieceTrie(pieces.toArrow(), unknown_id))
 
     @F.arrow_udf("array<bigint>")

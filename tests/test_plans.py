@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from distillframe.config import Config
 from distillframe.operators.budget import split_by_length
+from distillframe.operators.subwords import encode
 from distillframe.operators.vocabulary import encode_tokens
 from distillframe.plans.summarize import summarize_documents
 from distillframe.plans.summarize_incrementally import ResumableRun
 from distillframe.queries import calls, prompting, scores, students, training_data
 from distillframe.sources.json_documents import parse_documents
 from distillframe.sources.tables import read_table
-from tests.support import formatted_plan, plan_of, shuffled_columns
+from tests.support import formatted_plan, largest_python_batch, long_documents, plan_of, shuffled_columns
 
 PYTHON_NODE = re.compile(r"EvalPython|MapInArrow|InPandas")
 
@@ -55,6 +56,14 @@ def test_a_derived_vocabulary_encodes_inside_the_row(spark):
     assert "Exchange" not in plan_of(encoded) and encoded.first().input_ids == [4, 3, 4]
 
 
+def test_a_tokenizers_worker_is_sent_little_text_at_a_time(spark):
+    session = spark.newSession()
+    vocabulary = session.createDataFrame([(6, "x")], "token_id bigint, piece string")
+    encoded = encode(long_documents(session).withColumn("text", F.col("document")), "id", "text", vocabulary)
+    assert largest_python_batch(encoded, "document") < 3 << 20
+    assert encoded.where(F.size("input_ids") == 4000).count() == 3000
+
+
 def test_a_restarted_run_shuffles_no_text(spark, sample_tables, config, plans):
     for stop_after in (1, None):
         run = ResumableRun(read_table(spark, sample_tables, "report_texts"), "doc_id", Config(config.paths), chunks=2)
