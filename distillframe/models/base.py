@@ -3,7 +3,7 @@
 import functools
 import pickle
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from distillframe.session import prepare_workers
 from distillframe.settings import Sampling
 
+_MOST_ROWS_WITHOUT_PROMPT = 1024
+
 
 @dataclass(frozen=True)
 class Generation:
@@ -82,16 +84,12 @@ class ExecutorModel(TextModel):
         pickled, batch_size = cloudpickle.dumps(self), self.batch_size
 
         @F.arrow_udf("struct<generated_text: string, error: string>")
-        def run_model(prompt: pa.Array, document: pa.Array, seed: pa.Array) -> pa.Array:
-            requests = list(map(Request, prompt.to_pylist(), document.to_pylist(), seed.to_pylist()))
-            wanted = [index for index, request in enumerate(requests) if request.prompt is not None]
-            results = [(None, None)] * len(requests)
-            for start in range(0, len(wanted), batch_size):
-                batch = wanted[start : start + batch_size]
-                answers = _call(_loaded(pickled), [requests[index] for index in batch], generation)
-                for index, answer in zip(batch, answers):
-                    results[index] = answer
-            return pa.array(results, pa.struct({"generated_text": pa.string(), "error": pa.string()}))
+        def run_model(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            for rows in _rows_per_call(batches, batch_size):
+                wanted = [request for request in rows if request.prompt is not None]
+                answers = iter(_call(_loaded(pickled), wanted, generation) if wanted else ())
+                results = [(None, None) if request.prompt is None else next(answers) for request in rows]
+                yield pa.array(results, pa.struct({"generated_text": pa.string(), "error": pa.string()}))
 
         # Only the arguments travel to Python. Being nondeterministic keeps the optimizer from
         # copying the call into later filters, which would generate rows twice.
@@ -101,6 +99,21 @@ class ExecutorModel(TextModel):
         return dealt.withColumn("_result", result).select(*prompts.columns, "_result.*")
 
 
+def _rows_per_call(batches: Iterator[tuple[pa.Array, ...]], batch_size: int) -> Iterator[list[Request]]:
+    """Consecutive rows with up to `batch_size` prompts among them, wherever the Arrow batches end."""
+    rows, prompts = [], 0
+    for columns in batches:
+        for start in range(0, len(columns[0]), batch_size):
+            for request in map(Request, *(column.slice(start, batch_size).to_pylist() for column in columns)):
+                rows.append(request)
+                prompts += request.prompt is not None
+                if prompts == batch_size or len(rows) - prompts == _MOST_ROWS_WITHOUT_PROMPT:
+                    yield rows
+                    rows, prompts = [], 0
+    if rows:
+        yield rows
+
+
 @functools.lru_cache(maxsize=1)
 def _loaded(pickled_model: bytes) -> Generator:
     """The worker's current model, kept across batches and tasks."""

@@ -152,3 +152,30 @@ def test_a_pretrained_model_gets_the_settings_and_decodes_only_new_ids(monkeypat
 def test_a_models_worker_is_sent_little_text_at_a_time(spark):
     generated = generate(long_documents(spark.newSession()), "id", LeadSentences())
     assert largest_python_batch(generated, "prompt") < 3 << 20
+
+
+def test_calls_stay_full_and_a_worker_keeps_no_earlier_answers(spark):
+    class Answer(str):
+        alive = 0
+
+        def __del__(self):
+            type(self).alive -= 1
+
+    class Counting(ExecutorModel):
+        def load(self):
+            def answer(requests, generation):
+                Answer.alive += len(requests)
+                return [Answer(f"{r.document.lstrip('x')} {len(requests)} {Answer.alive}") for r in requests]
+
+            return answer
+
+    is_wanted = (F.col("id") % 7 > 0) & ~F.col("id").between(100, 1299)
+    generated = generate(long_documents(spark.newSession()), "id", Counting(), where=is_wanted)
+    rows = tuples(generated, "id", "generated_text")
+    answers = {key: list(map(int, text.split())) for key, text in rows if text is not None}
+    echoed, call_sizes, alive = zip(*answers.values())
+
+    assert len(rows) == 3000
+    assert list(answers) == list(echoed) == [n for n in range(3000) if n % 7 and not 100 <= n < 1300]
+    assert set(call_sizes[100:-64]) == {64}
+    assert max(alive) <= 2 * 64
